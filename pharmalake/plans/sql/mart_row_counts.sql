@@ -1,0 +1,11 @@
+SELECT 'ndc_descriptions' AS mart, 'ndc' AS family, count(*) AS row_count FROM ndc_descriptions
+UNION ALL SELECT 'ndc_sources', 'ndc', count(*) FROM ndc_sources
+UNION ALL SELECT 'gtins', 'ndc', count(*) FROM gtins
+UNION ALL SELECT 'ndc_associations', 'ndc', count(*) FROM ndc_associations
+UNION ALL SELECT 'pack_size', 'ndc', count(*) FROM pack_size
+UNION ALL SELECT 'product_atc_classes', 'classification', count(*) FROM product_atc_classes
+UNION ALL SELECT 'product_diseases', 'classification', count(*) FROM product_diseases
+UNION ALL SELECT 'product_sheet', 'products', count(*) FROM product_sheet
+UNION ALL SELECT 'product_synonyms', 'products', count(*) FROM product_synonyms
+UNION ALL SELECT 'product_excipients', 'products', count(*) FROM product_excipients
+UNION ALL SELECT 'brand_related_ndcs', 'products', count(*) FROM brand_related_ndcs

@@ -1,0 +1,42 @@
+"""The standing tests of the sources and models."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pharmalake.directory.listings import LISTINGS, in_listing
+from pharmalake.functions.ndc import ndc11
+from pharmalake.operators.joins import tagged_union, union_all
+from pharmalake.plans.model import intermediate
+from pharmalake.providers.cost_reports import REPORTS
+from pharmalake.providers.covered_entities import ADDRESSES, ENTITIES, ENTITY_ID, PHARMACIES
+from pharmalake.quality.checks import accepted_values, primary_key, relationships
+from pharmalake.sources.landed import landed_lines, ndc_package, recall_reports
+from pharmalake.terminology.ingredients import ingredient_components
+from pharmalake.terminology.package_codes import ndc_to_product
+
+REPORT_STATUSES = ("1", "2", "3", "4", "5")
+
+
+@intermediate(ndc_package, recall_reports, ndc_to_product, ingredient_components, landed_lines)
+def failed_tests(
+    packages: DataFrame, recalls: DataFrame, products: DataFrame, components: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """One row per tested column, test and failing value. All tests run as one job, whatever fails."""
+    keys = {f"{listing}.ndc11": primary_key(in_listing(listing, packages), ndc11("ndcpackagecode")) for listing in LISTINGS}
+    keys["recall_reports.recall_number"] = primary_key(recalls, "recall_number")
+    keys["ndc_to_product.ndc"] = primary_key(products, "ndc")
+    code_lists = {
+        "ingredient_components.ingredient_component_tty": accepted_values(components, "ingredient_component_tty", ["IN"]),
+        "hcris_rpt.rpt_stus_cd": accepted_values(REPORTS.records(lines), "rpt_stus_cd", REPORT_STATUSES),
+    }
+    entities = ENTITIES.layout.records(lines)
+    parents = {
+        f"{sheet.dataset}.{ENTITY_ID}": relationships(sheet.layout.records(lines), "cell_1", entities, "cell_1")
+        for sheet in (ADDRESSES, PHARMACIES)
+    }
+    failures = [
+        tagged_union("subject", keys),
+        tagged_union("subject", code_lists).withColumn("test", F.lit("accepted_values")),
+        tagged_union("subject", parents).withColumn("test", F.lit("relationships")),
+    ]
+    return union_all(failures).select("subject", "test", "value", "row_count")

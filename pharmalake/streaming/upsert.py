@@ -1,0 +1,30 @@
+"""Merging a batch of changes into a stored table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from pharmalake.operators.joins import join_summary
+from pharmalake.storage.warehouse import Warehouse
+
+
+def upsert(
+    warehouse: Warehouse, table: str, changes: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge the changes with the stored rows that have their keys, and return the table as stored.
+
+    `merge` reduces rows to those worth keeping. If neither order nor repeats change its result, a batch
+    that is applied twice, as happens after a stop, does no harm. Rows with other keys are copied as they
+    are, without a shuffle as long as Spark can broadcast the batch's keys.
+    """
+    if not warehouse.exists(table):
+        return warehouse.replace(table, merge(changes))
+    stored = warehouse.read(table)
+    changes.persist()
+    try:
+        keys = changes.select(key).distinct()
+        merged = merge(join_summary(stored, keys, key, "left_semi").unionByName(changes))
+        untouched = join_summary(stored, keys, key, "left_anti")
+        return warehouse.replace(table, untouched.unionByName(merged).select(*stored.columns))
+    finally:
+        changes.unpersist()
