@@ -20,6 +20,7 @@ from pharmalake.terminology.products import (
 CROSSWALK_ANSWER = "result array<struct<rootSource: string, ui: string, name: string, obsolete: boolean>>"
 RELATIONS_ANSWER = "result array<struct<additionalRelationLabel: string, relatedId: string, relatedIdName: string>>"
 
+DISEASE = ("disease_id", "disease_source", "disease_name")
 INGREDIENT_KEY = ["via_ingredient_rxcui", "via_ingredient_tty"]
 
 
@@ -60,8 +61,9 @@ def ingredient_diseases(memberships: DataFrame, crosswalk: DataFrame) -> DataFra
     """Single, multiple and precise ingredients with the current codes of the diseases they are linked to."""
     codes = (
         crosswalk.where(~F.col("obsolete"))
-        .selectExpr("mesh_code AS class_id", "ui AS disease_id", "root_source AS disease_source", "name AS disease_name")
+        .select("mesh_code", "ui", "root_source", "name")
         .distinct()
+        .toDF("class_id", *DISEASE)
     )
     return (
         memberships.where(F.col("tty").isin("IN", "MIN", "PIN"))
@@ -69,7 +71,7 @@ def ingredient_diseases(memberships: DataFrame, crosswalk: DataFrame) -> DataFra
         .select(
             *role("via_ingredient", "rxcui", "name", "tty"),
             *("rela", "rela_source", "class_id", "class_name", "class_type"),
-            *("disease_id", "disease_source", "disease_name"),
+            *DISEASE,
         )
     )
 

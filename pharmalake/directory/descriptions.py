@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.directory.listings import LISTINGS
-from pharmalake.directory.packages import package_facts
+from pharmalake.directory.packages import described_packages
+from pharmalake.functions.lists import computed_once
+from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.text import decode
 from pharmalake.operators.joins import union_all
 from pharmalake.operators.similarity import best_word_matches
 from pharmalake.plans.model import intermediate, mart
+from pharmalake.sources.landed import ndc_package
 from pharmalake.terminology.concepts import FLAGS, PRODUCTS, concepts, of_type
 from pharmalake.terminology.history import historical_ndcs, latest_historical_ndcs
 from pharmalake.terminology.package_codes import ndc_to_product
@@ -23,7 +26,7 @@ SOURCE_FLAGS = ("rxnorm_historical_ndcs", "rxnorm_ndcs", *LISTING_FLAGS.values()
 MIN_SIMILARITY = 0.6
 
 
-@mart(ndc_to_product, latest_historical_ndcs, concepts, package_facts)
+@mart(ndc_to_product, latest_historical_ndcs, concepts, described_packages)
 def ndc_descriptions(current: DataFrame, former: DataFrame, concepts: DataFrame, packages: DataFrame) -> DataFrame:
     """One row per package code with its description in the terminology and in the directories.
 
@@ -38,9 +41,8 @@ def ndc_descriptions(current: DataFrame, former: DataFrame, concepts: DataFrame,
     current = current.withColumnsRenamed({"product_rxcui": "rxcui", "product_name": "name"})
     former = former.join(of_type(concepts, *PRODUCTS).select("rxcui", "name"), "rxcui", "left")
     former = former.withColumns({flag: F.lit(False) for flag in FLAGS})
-    listed = packages.where(F.col("listing").isin(*LISTINGS)).select(
-        "ndc", F.struct(F.array_position(F.lit(list(LISTINGS)), F.col("listing")), "fda_description").alias("directory")
-    )
+    rank = decode("listing", {listing: rank for rank, listing in enumerate(LISTINGS)})
+    listed = packages.where(rank.isNotNull()).select("ndc", F.struct(rank, "fda_description").alias("directory"))
     return (
         union_all([terminology_entries(current, 1), terminology_entries(former, 2), listed])
         .where(F.col("ndc").isNotNull())
@@ -56,7 +58,7 @@ def ndc_descriptions(current: DataFrame, former: DataFrame, concepts: DataFrame,
     )
 
 
-@mart(ndc_to_product, historical_ndcs, package_facts)
+@mart(ndc_to_product, historical_ndcs, ndc_package)
 def ndc_sources(current: DataFrame, history: DataFrame, packages: DataFrame) -> DataFrame:
     """Which of the five sources know each package code that has a description."""
     sightings = union_all(
@@ -64,7 +66,7 @@ def ndc_sources(current: DataFrame, history: DataFrame, packages: DataFrame) ->
             history.selectExpr("ndc", "'rxnorm_historical_ndcs' AS source", "latest IS NOT NULL AS describes"),
             current.selectExpr("ndc", "'rxnorm_ndcs' AS source", "true AS describes"),
             packages.select(
-                "ndc",
+                computed_once(ndc11("ndcpackagecode")).alias("ndc"),
                 decode("listing", LISTING_FLAGS).alias("source"),
                 F.col("listing").isin(*LISTINGS).alias("describes"),
             ),

@@ -23,18 +23,7 @@ LISTINGS = ("finished", "excluded", "unfinished")
 LISTINGS_WITH_UNIQUE_IDS = ("finished", "unfinished")
 
 FILE_NAMES = {ndc_product: "product.txt", ndc_package: "package.txt"}
-FIELDS = {
-    ndc_product: names(
-        """productid productndc producttypename proprietaryname proprietarynamesuffix nonproprietaryname
-        dosageformname routename startmarketingdate endmarketingdate marketingcategoryname applicationnumber
-        labelername substancename active_numerator_strength active_ingred_unit pharm_classes deaschedule
-        ndc_exclude_flag listing_record_certified_through"""
-    ),
-    ndc_package: names(
-        """productid productndc ndcpackagecode packagedescription startmarketingdate endmarketingdate
-        ndc_exclude_flag sample_package"""
-    ),
-}
+FIELDS = {whole: tuple(name for name in whole.column_types if name != "listing") for whole in FILE_NAMES}
 
 # The fields that the files of unfinished drugs are published without.
 FINISHED_ONLY_FIELDS = names(
@@ -48,7 +37,9 @@ def in_listing(listing: str, rows: DataFrame) -> DataFrame:
 
 # Each listing is loaded by itself, into its own share of the two landed tables.
 LISTING_TABLES = {
-    (listing, whole): Model(f"{whole.name}_{listing}", Layer.RAW, whole.description, (whole,), partial(in_listing, listing))
+    (listing, whole): Model(
+        f"{whole.name}_{listing}", Layer.RAW, whole.description, (whole,), partial(in_listing, listing)
+    )
     for listing in LISTINGS
     for whole in FIELDS
 }
@@ -94,5 +85,6 @@ def load_listings(lake: Lake, directory_dir: str, listings: Sequence[str] = LIST
         if listing in listings
     }
     lake.load(tables | reports)
-    run_each(lake.spark, lambda table: write_csv(lake.get(table), lake.warehouse.next_path(f"csv/{table.name}")), tables)
+    copies = {lake.warehouse.next_path(f"csv/{table.name}"): lake.get(table) for table in tables}
+    run_each(lake.spark, lambda path: write_csv(copies[path], path), copies)
     return use_listing_tables(lake, listings)

@@ -52,31 +52,31 @@ def _description() -> Column:
     return F.trim(F.concat_ws(" ", *generic, or_empty(F.lower("dosageformname")), brand))
 
 
-@staging(ndc_package, ndc_product)
-def package_facts(packages: DataFrame, products: DataFrame) -> DataFrame:
-    """Every package with the few facts about its products that the marts use.
+def _with_product_facts(packages: DataFrame, products: DataFrame, *facts: Column | str) -> DataFrame:
+    """Every package, under its eleven-digit `ndc`, with these facts about its products.
 
     Copies of a product are merged first, so that they never multiply with copies of its packages.
     """
-    facts = products.select(
-        *PRODUCT_KEY,
-        _description().alias("fda_description"),
-        "applicationnumber",
-        "labelername",
-        F.col("startmarketingdate").alias("product_startmarketingdate"),
-    )
     listed = packages.select(
         *PRODUCT_KEY,
         computed_once(ndc11("ndcpackagecode")).alias("ndc"),
         F.col("startmarketingdate").alias("package_startmarketingdate"),
     )
-    return listed.join(facts.distinct(), PRODUCT_KEY, "left").fillna({"fda_description": ""})
+    return listed.join(products.select(*PRODUCT_KEY, *facts).distinct(), PRODUCT_KEY, "left")
+
+
+@staging(ndc_package, ndc_product)
+def described_packages(packages: DataFrame, products: DataFrame) -> DataFrame:
+    """The packages of all listings with a description of their product; '' if they have none."""
+    described = _with_product_facts(packages, products, _description().alias("fda_description"))
+    return described.select("listing", "ndc", or_empty("fda_description").alias("fda_description"))
 
 
-@staging(package_facts)
-def finished_packages(packages: DataFrame) -> DataFrame:
-    """The `package_facts` of the drugs that are on the market."""
-    return in_listing("finished", packages)
+@staging(ndc_package, ndc_product)
+def finished_packages(packages: DataFrame, products: DataFrame) -> DataFrame:
+    """The packages that are on the market, with their approval application, labeler and marketing starts."""
+    started = F.col("startmarketingdate").alias("product_startmarketingdate")
+    return _with_product_facts(in_listing("finished", packages), products, "applicationnumber", "labelername", started)
 
 
 @staging(ndc_product)
@@ -141,11 +141,8 @@ def ndc_associations(packages: DataFrame) -> DataFrame:
 def gtins(packages: DataFrame) -> DataFrame:
     """The barcode numbers of every listed package."""
     codes = in_listing("finished", packages).selectExpr("ndcpackagecode AS ndc").dropna().distinct()
-    return codes.withColumn("gtin14", gtin14("ndc")).select(
-        "ndc",
-        ndc11("ndc").alias("ndc11"),
-        without("ndc", "-").alias("ndc10"),
-        "gtin14",
-        F.substring("gtin14", 3, 12).alias("gtin12"),
-        gs1_company_prefix("ndc").alias("gs1_company_prefix"),
+    return (
+        codes.select("ndc", ndc11("ndc").alias("ndc11"), without("ndc", "-").alias("ndc10"))
+        .withColumn("gtin14", gtin14("ndc10"))
+        .withColumns({"gtin12": F.substring("gtin14", 3, 12), "gs1_company_prefix": gs1_company_prefix("ndc")})
     )

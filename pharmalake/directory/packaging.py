@@ -27,18 +27,16 @@ def _level_texts(description: Column) -> Column:
 
 def _quantities(level: Column) -> Column:
     """The text of '<inner> in <outer> (<code>)' with both quantities cut into amount and unit."""
-    inner = F.regexp_extract(level, r"(?s)\A(.*) in ", 1)
-    outer = F.regexp_extract(level, r" in ([^(]*)", 1)
-    return F.struct(
-        level.alias("text"), F.split(F.trim(inner), " ", 2).alias("inner"), F.split(F.trim(outer), " ", 2).alias("outer")
-    )
+    inner = F.split(F.trim(F.regexp_extract(level, r"(?s)\A(.*) in ", 1)), " ", 2)
+    outer = F.split(F.trim(F.regexp_extract(level, r" in ([^(]*)", 1)), " ", 2)
+    return F.struct(level.alias("text"), inner.alias("inner"), outer.alias("outer"))
 
 
 def _component(quantities: Column) -> Column:
     fields = [quantities["text"].alias("component_text")]
     for side in ("inner", "outer"):
-        unit = F.get(quantities[side], 1)
-        fields += [F.when(unit.isNotNull(), number(quantities[side][0])).alias(f"{side}_value"), unit.alias(f"{side}_unit")]
+        amount, unit = quantities[side][0], F.get(quantities[side], 1)
+        fields += [F.when(unit.isNotNull(), number(amount)).alias(f"{side}_value"), unit.alias(f"{side}_unit")]
     return F.struct(*fields)
 
 
@@ -81,7 +79,8 @@ def packaging_kit_parts(descriptions: DataFrame) -> DataFrame:
     """The '*'-separated parts of kit levels, and the '/'-separated packaging levels of each part."""
     kits = descriptions.where(F.col("packagedescription").contains("*"))
     levels = explode_numbered(kits, _level_texts(F.col("packagedescription")), "component_line", "level")
-    parts = explode_numbered(levels.where(F.col("level").contains("*")), F.split("level", r"\*", -1), "part_line", "part")
+    kit_levels = levels.where(F.col("level").contains("*"))
+    parts = explode_numbered(kit_levels, F.split("level", r"\*", -1), "part_line", "part")
     subparts = F.when(F.col("part").contains("/"), F.split("part", "/", -1))
     return explode_numbered(parts, subparts, "subpart_line", "subpart", keep_empty=True).select(
         *PACKAGE,

@@ -1,12 +1,9 @@
 """National Drug Codes: their written shapes, the canonical eleven-digit form and barcodes."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pharmalake.functions.text import as_column, decode, piece, without
+from pharmalake.functions.text import as_column, decode, piece
 
 # Each way to write a package code, with the lengths of its dash-separated runs of digits.
 FORMATS = {
@@ -22,6 +19,9 @@ FORMATS = {
 SEGMENT_WIDTHS = FORMATS["5-4-2"]
 SEGMENTED_FORMATS = tuple(name for name, widths in FORMATS.items() if len(widths) == len(SEGMENT_WIDTHS))
 
+# No packaging level, and the GS1 prefix of US drug codes.
+GTIN_PREFIX = "003"
+
 
 def has_format(code: Column | str, *formats: str) -> Column:
     shapes = ("-".join(f"[0-9]{{{width}}}" for width in FORMATS[name]) for name in formats)
@@ -34,16 +34,12 @@ def ndc_format(code: Column | str) -> Column:
     return decode(F.translate(code, "123456789", "0" * 9), names, "Unknown")
 
 
-def _padded_segments(code: Column | str, widths: tuple[int, ...]) -> Column:
-    return F.concat(*(F.lpad(piece(code, "-", n), width, "0") for n, width in enumerate(widths, 1)))
-
-
 def ndc11(code: Column | str) -> Column:
     """The eleven-digit form; null if the text doesn't show which segment lacks its leading zero."""
     code = as_column(code)
-    return F.when(has_format(code, "11 Digit"), code).when(
-        has_format(code, *SEGMENTED_FORMATS), _padded_segments(code, SEGMENT_WIDTHS)
-    )
+    segments = (F.substring_index(F.substring_index(code, "-", n), "-", -1) for n in (1, 2, 3))
+    padded = F.concat(*(F.lpad(segment, width, "0") for segment, width in zip(segments, SEGMENT_WIDTHS)))
+    return F.when(has_format(code, "11 Digit"), code).when(has_format(code, *SEGMENTED_FORMATS), padded)
 
 
 def ndc9(eleven_digits: Column | str) -> Column:
@@ -53,7 +49,8 @@ def ndc9(eleven_digits: Column | str) -> Column:
 
 def product_ndc9(dashed_product_code: Column | str) -> Column:
     """The nine-digit form of a 'labeler-product' code."""
-    return _padded_segments(dashed_product_code, SEGMENT_WIDTHS[:2])
+    labeler, product = piece(dashed_product_code, "-", 1), piece(dashed_product_code, "-", 2)
+    return F.concat(F.lpad(labeler, 5, "0"), F.lpad(product, 4, "0"))
 
 
 def format_ndc11(eleven_digits: Column | str, target: str) -> Column:
@@ -70,12 +67,12 @@ def format_ndc11(eleven_digits: Column | str, target: str) -> Column:
     return F.when(code.rlike(pattern), F.regexp_replace(code, pattern, "$1-$2-$3"))
 
 
-def gtin14(code: Column | str) -> Column:
-    """The GS1 barcode number of a code with ten digits: '003', the digits and a check digit."""
-    digits = without(code, "-")
-    body = F.concat(F.lit("003"), digits)
-    weighted = reduce(add, (F.substring(body, n, 1).cast("int") * (3 if n % 2 else 1) for n in range(1, 14)))
-    return F.when(has_format(digits, "10 Digit"), F.concat(body, F.pmod(-weighted, F.lit(10)).cast("string")))
+def gtin14(ten_digits: Column | str) -> Column:
+    """The GS1 barcode number of an undashed code: '003', its ten digits and a check digit. Null for other text."""
+    body = F.concat(F.lit(GTIN_PREFIX), ten_digits)
+    digits = [*map(int, GTIN_PREFIX), *(F.ascii(F.substring(ten_digits, n, 1)) - ord("0") for n in range(1, 11))]
+    weighted = 3 * sum(digits[0::2]) + sum(digits[1::2])
+    return F.when(has_format(ten_digits, "10 Digit"), F.concat(body, F.pmod(-weighted, F.lit(10)).cast("string")))
 
 
 def gs1_company_prefix(code: Column | str) -> Column:

@@ -40,7 +40,8 @@ def load_persons(lake: Lake, lines: DataFrame, fields: Sequence[Field]) -> Lake:
 
     `lines` are numbered lines of the file; `sas_input_fields` reads `fields` from its published program.
     """
-    return lake.load({meps_persons: cut_fixed_width(lines, fields, keep=LINE), region_states: _region_states(lake.spark)})
+    persons = cut_fixed_width(lines, fields, keep=LINE)
+    return lake.load({meps_persons: persons, region_states: _region_states(lake.spark)})
 
 
 @staging(meps_persons, region_states)

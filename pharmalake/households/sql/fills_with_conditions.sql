@@ -13,5 +13,6 @@ WITH fills AS (
 )
 SELECT file_name, line_no, f[1] AS dupersid, f[2] AS rxrecidx, f[3] AS rxname, f[4] AS rxdrgnam, f[5] AS rxndc,
        f[6] AS rxquanty, f[7] AS rxdaysup, f[8] AS rxxp18x, f[9] AS perwt18f, f[10] AS varstr, f[11] AS varpsu,
-       (SELECT coalesce(list_sort(list_distinct(list(code))), []) FROM conditions WHERE person = f[1]) AS condition_codes
+       (SELECT coalesce(list_sort(list_distinct(list(code))), []) FROM conditions WHERE person = f[1])
+           AS condition_codes
 FROM fills

@@ -11,7 +11,8 @@ VERSIONS = Layout("label_metadata", names("setid zip_file_name upload_date spl_v
 CONCEPTS = Layout("label_rxnorm", names("setid spl_version rxcui rxstr rxtty"), "|", quoted=False)
 CLASSES = Layout("label_pharm_class", names("spl_setid spl_version pharma_setid pharma_version"), "|", quoted=False)
 
-INDEX_TABLES = (VERSIONS.table, CONCEPTS.table, CLASSES.table, rejects_table("label_index", VERSIONS, CONCEPTS, CLASSES))
+INDEX_FILES = (VERSIONS, CONCEPTS, CLASSES)
+INDEX_TABLES = (*(layout.table for layout in INDEX_FILES), rejects_table("label_index", *INDEX_FILES))
 
 
 @staging(VERSIONS.table, CONCEPTS.table, CLASSES.table)

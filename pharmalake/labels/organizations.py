@@ -1,6 +1,6 @@
 """Who labels, makes and repackages the product on a label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import explode_numbered
@@ -44,12 +44,15 @@ def label_establishment_items(labels: DataFrame) -> DataFrame:
     )
 
 
+def _count_of(org_type: str) -> Column:
+    return F.size(F.filter("organizations", lambda organization: organization["org_type"] == org_type))
+
+
 @intermediate(labels)
 def label_organization_metrics(labels: DataFrame) -> DataFrame:
     """The numbers of organizations over all versions of a label set, for each market status it has had."""
-    types = F.col("organizations.org_type")
     statuses = labels.groupBy("set_id", "market_status").agg(
-        *(F.sum(F.size(types) - F.size(F.array_remove(types, kind))).alias(name) for name, kind in ORGANIZATION_COUNTS.items()),
+        *(F.sum(_count_of(org_type)).alias(name) for name, org_type in ORGANIZATION_COUNTS.items()),
         F.count("organization_text").alias("statements"),
     )
     sets = (

@@ -34,7 +34,8 @@ def label_panels(labels: DataFrame) -> DataFrame:
 @staging(label_panels)
 def label_panel_images(panels: DataFrame) -> DataFrame:
     """The pictures of each package panel, in order."""
-    return explode_numbered(panels, "pictures", "image_no", "picture").select(*PANEL, "section_id", "image_no", "picture.*")
+    pictures = explode_numbered(panels, "pictures", "image_no", "picture")
+    return pictures.select(*PANEL, "section_id", "image_no", "picture.*")
 
 
 @intermediate(label_panels, label_ndcs)

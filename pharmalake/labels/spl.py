@@ -4,7 +4,7 @@ Spark's XML functions can't follow mixed content or find elements at any depth w
 they fail on a broken document. This helper only picks values; all further work on them is done by Spark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import cached_property
 from xml.etree.ElementTree import Element
 
@@ -59,11 +59,11 @@ def _at(element: Element, path: str) -> list[Element]:
     return found
 
 
-def _values(elements: Iterator[Element] | list[Element], attribute: str) -> list[str]:
+def _values(elements: Iterable[Element], attribute: str) -> list[str]:
     return [element.get(attribute) for element in elements if attribute in element.attrib]
 
 
-def _first(elements: Iterator[Element] | list[Element], attribute: str, default: str | None = "") -> str | None:
+def _first(elements: Iterable[Element], attribute: str, default: str | None = "") -> str | None:
     return next(iter(_values(elements, attribute)), default)
 
 
@@ -132,9 +132,9 @@ class Label:
 
     def panels(self) -> list[dict]:
         return [
-            {"section_id": _first(section.iter(), "root"), "text": text_of(section), "pictures": self._pictures(section)}
-            for section in self._anywhere("section")
-            if _has_code(section, PANEL_SECTION)
+            {"section_id": _first(panel.iter(), "root"), "text": text_of(panel), "pictures": self._pictures(panel)}
+            for panel in self._anywhere("section")
+            if _has_code(panel, PANEL_SECTION)
         ]
 
     def repackagings(self) -> list[dict]:
@@ -162,7 +162,11 @@ class Label:
             for wanted in _values(panel.iter(NAMESPACE + "renderMultiMedia"), "referencedObject")
             for medium in self._media_by_id.get(wanted, [])
         ]
-        return [{"image_id": each.get("ID", ""), "image": _first(_at(each, "value/reference"), "value")} for each in media]
+        return [_picture(medium) for medium in media]
+
+
+def _picture(medium: Element) -> dict:
+    return {"image_id": medium.get("ID", ""), "image": _first(_at(medium, "value/reference"), "value")}
 
 
 def _organization(element: Element, org_type: str, dun: str, acts: list[dict]) -> dict:

@@ -13,17 +13,16 @@ def leading_to(links: DataFrame, ids: DataFrame) -> DataFrame:
     return links.join(ids.toDF("target"), "target", "left_semi").select("source", "target")
 
 
-def smallest_reached(path: Sequence[DataFrame]) -> DataFrame:
-    """Link each source of the first step to the smallest node at the end of the path.
+def reach_smallest(path: Sequence[DataFrame]) -> DataFrame:
+    """The links of the first step, each redirected to the smallest node that it leads to at the path's end.
 
-    The walk runs backwards and keeps one value per node after every step, so a hub never multiplies
-    the paths into it by the paths out of it.
+    The walk runs backwards and keeps one value per node at every step, so a hub never multiplies the
+    paths into it by the paths out of it.
     """
-    *earlier, last = path
-    reached = last.groupBy("source").agg(F.min("target").alias("target"))
+    *earlier, reached = path
     for step in reversed(earlier):
-        extended = join_summary(step, reached.toDF("target", "goal"), "target", "inner")
-        reached = extended.groupBy("source").agg(F.min("goal").alias("target"))
+        smallest = reached.groupBy("source").agg(F.min("target")).toDF("target", "goal")
+        reached = join_summary(step, smallest, "target", "inner").selectExpr("source", "goal AS target")
     return reached
 
 

@@ -34,7 +34,7 @@ def count_rows(
     schema = ", ".join([*(f"{key} string" for key in keys), *(f"{total} bigint" for total in totals)])
     zeros = constant_rows(spark, [(*place, *(0 for _ in totals)) for place in tables], schema)
     measured = (
-        rows.select(*map(F.lit, place), F.lit(1), *(measure(rows) for measure in measures.values())).toDF(*keys, *totals)
+        rows.select(*map(F.lit, (*place, 1)), *(measure(rows) for measure in measures.values())).toDF(*keys, *totals)
         for place, rows in tables.items()
     )
     return union_all([zeros, *measured]).groupBy(*keys).agg(*(F.sum(total).alias(total) for total in totals))

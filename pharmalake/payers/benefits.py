@@ -26,8 +26,8 @@ QUANTILE_ACCURACY = 2000
 NETWORK_TABLES = (NETWORKS.table, rejects_table(NETWORKS.dataset, NETWORKS))
 
 # A cost rule or price is worth analysing even if its plan is not named in full.
-cost_rules = replace(BENEFICIARY_COSTS, required=0).table
-negotiated_prices = replace(PLAN_PRICES, required=1).table
+cost_rules = replace(BENEFICIARY_COSTS, required=()).table
+negotiated_prices = replace(PLAN_PRICES, required=("contract_id",)).table
 
 
 @intermediate(NETWORKS.table)
@@ -69,8 +69,9 @@ def plan_cost_sharing(rules: DataFrame) -> DataFrame:
         return [integer(field).alias(f"{field}_id"), decode(integer(field), labels).alias(field)]
 
     def channel_columns(channel: str) -> list[Column]:
-        amounts = (f"{amount}_{channel}" for amount in COST_AMOUNTS)
-        return coded(f"cost_type_{channel}", COST_TYPES) + [number(name, "decimal(14,2)").alias(name) for name in amounts]
+        fields = (f"{amount}_{channel}" for amount in COST_AMOUNTS)
+        amounts = [number(field, "decimal(14,2)").alias(field) for field in fields]
+        return coded(f"cost_type_{channel}", COST_TYPES) + amounts
 
     return rules.select(
         *PLAN_KEY,

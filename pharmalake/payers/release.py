@@ -1,10 +1,9 @@
 """The nine kinds of file in a drug-plan release, and loading them from the release's nested zips."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmalake.functions.lists import computed_once
 from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
@@ -19,7 +18,11 @@ PLAN_KEY = names("contract_id plan_id segment_id")
 CHANNELS = names("pref nonpref mail_pref mail_nonpref")
 COST_AMOUNTS = names("cost_amt cost_min_amt cost_max_amt")
 
-_layout = partial(Layout, separator="|", required=2)
+
+def _layout(dataset: str, fields: tuple[str, ...]) -> Layout:
+    """In every kind of file, the first two fields say what a record is about."""
+    return Layout(dataset, fields, "|", required=fields[:2])
+
 
 PLANS = _layout(
     "plan_information",
@@ -93,18 +96,17 @@ plan_rejects = rejects_table("plan_release", *LAYOUTS)
 
 def _dataset_of(file_name: str) -> Column:
     name = F.lower(F.substring_index(file_name, "/", -1))
-    return F.coalesce(
-        *(F.when(name.startswith(layout.dataset) | name.startswith(title), layout.dataset) for title, layout in FILE_TITLES.items())
-    )
+    beginnings = FILE_TITLES | {layout.dataset: layout for layout in LAYOUTS}
+    return F.coalesce(*(F.when(name.startswith(start), layout.dataset) for start, layout in beginnings.items()))
 
 
 def read_release_lines(spark: SparkSession, archives: str | list[str]) -> DataFrame:
     """The release's files of known kinds, as landed lines. Only the plan file is in Windows-1252."""
-    data = F.col("line_bytes")
-    text = F.when(F.col("dataset") == PLANS.dataset, decode_bytes(data, WINDOWS_1252)).otherwise(decode_bytes(data, UTF_8))
+    data, is_plan_file = F.col("line_bytes"), F.col("dataset") == PLANS.dataset
+    text = F.when(is_plan_file, decode_bytes(data, WINDOWS_1252)).otherwise(decode_bytes(data, UTF_8))
     return (
         read_archived_lines(spark, archives)
-        .withColumn("dataset", _dataset_of("file_name"))
+        .withColumn("dataset", computed_once(_dataset_of("file_name")))
         .where(F.col("dataset").isNotNull())
         .select("file_name", "line_no", "dataset", text.alias("line_text"))
     )
@@ -120,7 +122,8 @@ def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
     lake.load({table: table(lines) for table in (*(layout.table for layout in LAYOUTS), plan_rejects)})
 
     def measured(records: DataFrame) -> DataFrame:
-        return records.select(F.lit(1), null_fields(records), characters(records)).toDF("record_count", "null_fields", "characters")
+        measures = {"record_count": F.lit(1), "null_fields": null_fields(records), "characters": characters(records)}
+        return records.withColumns(measures).select(*measures)
 
     tallies = [
         lines.where(F.col("line_no") == 1).select("dataset", F.lit(1).alias("file_count")),

@@ -7,7 +7,8 @@ WITH typed AS (
 )
 SELECT f[1] AS contract_id, f[2] AS plan_id, f[3] AS segment_id, code[4] AS coverage_level_id,
        (MAP {0: 'pre-deductible', 1: 'initial coverage', 3: 'catastrophic'})[code[4]] AS coverage_level,
-       code[5] AS tier, code[6] AS days_supply_id, (MAP {1: '30', 2: '90', 3: 'other', 4: '60'})[code[6]] AS days_supply,
+       code[5] AS tier, code[6] AS days_supply_id,
+       (MAP {1: '30', 2: '90', 3: 'other', 4: '60'})[code[6]] AS days_supply,
        code[7] AS cost_type_pref_id, cost_types[code[7]] AS cost_type_pref,
        amount[8] AS cost_amt_pref, amount[9] AS cost_min_amt_pref, amount[10] AS cost_max_amt_pref,
        code[11] AS cost_type_nonpref_id, cost_types[code[11]] AS cost_type_nonpref,

@@ -60,11 +60,19 @@ def watched_source_freshness(lake: Lake, now: datetime | None = None) -> DataFra
 
 
 def refresh_sources(lake: Lake, now: datetime | None = None, run_id: str | None = None) -> None:
-    """Load the stale sources again from the landed tables, and the excipient lists in any case."""
-    stale = [row.source for row in watched_source_freshness(lake, now).where("stale").collect()]
-    log.info("stale sources: %s", ", ".join(stale) or "none")
-    lake.store(*(table for source in stale for table in WATCHED_SOURCES[source]), *EXCIPIENT_LISTS, run_id=run_id)
-    if any(lake.is_stored(table) for table in LISTING_TABLES.values()):
+    """Load the stale sources again from the landed tables, and the excipient lists in any case.
+
+    Without a run log every source counts as stale. A table whose data has not landed is left as it is.
+    """
+    stale = list(WATCHED_SOURCES)
+    if lake.is_available(source_runs):
+        stale = [row.source for row in watched_source_freshness(lake, now).where("stale").collect()]
+    due = [*(table for source in stale for table in WATCHED_SOURCES[source]), *EXCIPIENT_LISTS]
+    missing = [table for table in due if not lake.can_compute(table)]
+    if missing:
+        log.warning("nothing has landed for %s", ", ".join(table.name for table in missing))
+    lake.store(*(table for table in due if table not in missing), run_id=run_id)
+    if any(map(lake.is_stored, LISTING_TABLES.values())):
         use_listing_tables(lake)
 
 
@@ -75,6 +83,16 @@ def _is_built(lake: Lake, model: Model) -> bool:
     return model.layer is not Layer.STAGING
 
 
+def _store_descriptions(lake: Lake, built: Sequence[Model]) -> None:
+    """Describe the marts of this build and those that earlier builds left."""
+    marts = {
+        model: lake.get(model) if model in built else lake.warehouse.read(model.table)
+        for model in MARTS.values()
+        if lake.is_stored(model)
+    }
+    lake.warehouse.replace(DESCRIPTIONS_TABLE, mart_descriptions(lake.spark, marts))
+
+
 def build(
     lake: Lake, families: Sequence[str] = WEEKLY_FAMILIES, now: datetime | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -82,10 +100,9 @@ def build(
 
     To resume a build that stopped, run it again with the same `run_id`: finished tables are kept.
     """
-    marts = {(model.name, family): model for family in families for model in FAMILIES[family]}
+    marts = {model: family for family in families for model in FAMILIES[family]}
     refresh_sources(lake, now, run_id)
-    lake.store(*(model for model in lineage(*marts.values()) if _is_built(lake, model)), run_id=run_id)
-    earlier = {model: lake.warehouse.read(model.table) for model in MARTS.values() if model not in marts.values() and lake.is_stored(model)}
-    described = earlier | {model: lake.get(model) for model in marts.values()}
-    lake.warehouse.replace(DESCRIPTIONS_TABLE, mart_descriptions(lake.spark, described), run_id)
-    return count_rows(lake.spark, {place: lake.get(model) for place, model in marts.items()}, ["mart", "family"])
+    lake.store(*(model for model in lineage(*marts) if _is_built(lake, model)), run_id=run_id)
+    _store_descriptions(lake, list(marts))
+    stored = {(model.name, family): lake.get(model) for model, family in marts.items()}
+    return count_rows(lake.spark, stored, ["mart", "family"])

@@ -12,7 +12,9 @@ MAX_AGE_DAYS = 5
 MICROSECONDS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
-def source_freshness(runs: DataFrame, sources: Sequence[str], now: datetime, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+def source_freshness(
+    runs: DataFrame, sources: Sequence[str], now: datetime, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
     """Each source's last run, its age in whole days at `now`, and whether it is `stale`: too old, or never run."""
     last_runs = (
         runs.where(F.col("source").isin(*sources))

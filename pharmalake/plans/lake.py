@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import Future
 from threading import Lock
 
@@ -15,6 +16,9 @@ from pharmalake.storage.concurrent import run_each
 from pharmalake.storage.scratch import materialize, new_folder
 from pharmalake.storage.warehouse import Warehouse
 
+# What Spark gives one scan task. A table with this much per core keeps them all busy without a shuffle.
+SCAN_BYTES_PER_TASK = 128 * 2**20
+
 
 class Lake:
     """One job's view of the data.
@@ -29,7 +33,8 @@ class Lake:
         self.spark = spark
         self.data_dir = data_dir
         self._warehouse_dir = warehouse_dir
-        self._frames: dict[Model, DataFrame] = {}
+        self._given: dict[Model, DataFrame] = {}
+        self._resolved: dict[Model, DataFrame] = {}
         self._locks: dict[object, Lock] = {}
 
     @property
@@ -41,33 +46,34 @@ class Lake:
     def get(self, model: Model) -> DataFrame:
         """The model as a lazy DataFrame that reads what this job has stored instead of computing it again."""
         with self._lock(model):
-            if model not in self._frames:
-                loaded = model.layer is Layer.RAW and self.is_stored(model)
-                self._frames[model] = self.warehouse.read(model.table) if loaded else self.compute(model)
-            return self._frames[model]
+            rows = self._given.get(model, self._resolved.get(model))
+            if rows is None:
+                rows = self.warehouse.read(model.table) if self._is_loaded(model) else self.compute(model)
+                self._resolved[model] = rows
+            return rows
 
     def compute(self, model: Model, **parameters: object) -> DataFrame:
         """The model worked out afresh from its inputs, with any parameters that its function takes."""
-        if model.compute:
-            return model(*map(self.get, model.inputs), **parameters)
-        if self.data_dir is None:
-            raise LookupError(f"{model.name} has not been loaded, and no folder of landed tables was given")
-        return self.spark.read.parquet(self._landed_path(model))
+        return model(*map(self.get, model.inputs), **parameters) if model.compute else self._read_landed(model)
 
     def is_stored(self, model: Model) -> bool:
         return self._warehouse_dir is not None and self.warehouse.exists(model.table)
 
     def is_available(self, model: Model) -> bool:
-        """Whether all the data behind the model exists."""
-        if model in self._frames or (model.layer is Layer.RAW and self.is_stored(model)):
-            return True
+        """Whether `get` would find all the data behind the model."""
+        return model in self._given or self._is_loaded(model) or self.can_compute(model)
+
+    def can_compute(self, model: Model) -> bool:
         if model.compute:
             return all(map(self.is_available, model.inputs))
-        return self.data_dir is not None and folders.exists(self.spark, self._landed_path(model))
+        return self.data_dir is not None and folders.exists(self.spark, self.landed_path(model))
 
     def use(self, model: Model, rows: DataFrame) -> Lake:
         """Let these rows stand for the model, also in the models that descend from it."""
-        self._frames[model] = rows
+        self._given[model] = rows
+        for resolved in list(self._resolved):
+            if model in lineage(resolved):
+                self._resolved.pop(resolved, None)
         return self
 
     def keep(self, *models: Model) -> Lake:
@@ -103,11 +109,25 @@ class Lake:
         run_each(self.spark, store_one, finished)
         return self
 
+    def _is_loaded(self, model: Model) -> bool:
+        return model.layer is Layer.RAW and self.is_stored(model)
+
     def _replace(self, model: Model, rows: DataFrame, run_id: str | None = None) -> None:
         rows = with_comments(rows) if model.layer is Layer.MART else rows
         self.use(model, self.warehouse.replace(model.table, rows, run_id))
 
-    def _landed_path(self, model: Model) -> str:
+    def _read_landed(self, model: Model) -> DataFrame:
+        if self.data_dir is None or not model.schema:
+            raise LookupError(f"{model.name} has neither been loaded nor landed")
+        path = self.landed_path(model)
+        rows = self.spark.read.schema(model.schema).parquet(path)
+        if model.bytes_per_task:
+            size, cores = folders.size_in_bytes(self.spark, path), self.spark.sparkContext.defaultParallelism
+            if model.bytes_per_task < size < cores * SCAN_BYTES_PER_TASK:
+                return rows.repartition(min(cores, math.ceil(size / model.bytes_per_task)))
+        return rows
+
+    def landed_path(self, model: Model) -> str:
         return f"{self.data_dir}/{model.name}.parquet"
 
     def _lock(self, subject: object) -> Lock:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import inspect
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import partial
 
@@ -29,13 +29,20 @@ class Layer(StrEnum):
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A named table. One without `compute` is landed: it is read from the data folder."""
+    """A named table. One without `compute` is read from the data folder, or filled by a load from files."""
 
     name: str
     layer: Layer
     description: str
     inputs: tuple[Model, ...] = ()
     compute: Callable[..., DataFrame] | None = None
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    bytes_per_task: int | None = None
+
+    @property
+    def schema(self) -> str:
+        """The declared columns, as DDL."""
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.column_types.items())
 
     @property
     def table(self) -> str:
@@ -49,6 +56,17 @@ class Model:
         return f"Model({self.table})"
 
 
+def landed(name: str, description: str, columns: str, bytes_per_task: int | None = None) -> Model:
+    """A table in the data folder. Each of its `columns` is written as 'name' if it is text, else 'name:type'.
+
+    Documents compress well and are slow to parse, so a file that looks small to Spark can be a lot of
+    work. For such a table, `bytes_per_task` is how much of its files is worth a task of its own.
+    """
+    entries = (column.partition(":") for column in columns.split())
+    types = {column: data_type or "string" for column, _, data_type in entries}
+    return Model(name, Layer.RAW, description, column_types=types, bytes_per_task=bytes_per_task)
+
+
 def _declare(layer: Layer, *inputs: Model) -> Callable[[Callable[..., DataFrame]], Model]:
     def decorate(compute: Callable[..., DataFrame]) -> Model:
         summary = " ".join((inspect.getdoc(compute) or "").split("\n\n")[0].split())

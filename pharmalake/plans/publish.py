@@ -20,8 +20,8 @@ AUDIT_SCHEMA = """
 """
 
 
-def _describe_columns(rows: DataFrame) -> list[dict]:
-    return [{"name": each.name, "type": each.dataType.simpleString(), "nullable": each.nullable} for each in rows.schema]
+def _columns(rows: DataFrame) -> list[tuple[str, str, bool]]:
+    return [(field.name, field.dataType.simpleString(), field.nullable) for field in rows.schema]
 
 
 def publish(
@@ -41,7 +41,7 @@ def publish(
     lake.store(*(model for model, kind in kinds.items() if kind == "table" and model.compute))
 
     has_data = dict(zip(kinds, run_each(lake.spark, lambda model: not lake.get(model).isEmpty(), kinds), strict=True))
-    findings = [(model.name, kind, has_data[model], _describe_columns(lake.get(model))) for model, kind in kinds.items()]
+    findings = [(model.name, kind, has_data[model], _columns(lake.get(model))) for model, kind in kinds.items()]
     audit = lake.warehouse.replace(AUDIT_TABLE, constant_rows(lake.spark, findings, AUDIT_SCHEMA))
 
     def copy(model: Model) -> tuple[tuple[str], DataFrame]:
@@ -57,3 +57,10 @@ def publish(
         F.col("row_count").isNotNull().alias("published"),
         F.col("row_count").alias("published_rows"),
     )
+
+
+def publish_with_ancestors(lake: Lake, publish_root: str, models: Sequence[Model]) -> DataFrame:
+    """`publish` these models and all that they descend from: raw tables as sources, staging models as views."""
+    family = lineage(*models)
+    sources, views = ([model for model in family if model.layer is layer] for layer in (Layer.RAW, Layer.STAGING))
+    return publish(lake, publish_root, sources, views, [model for model in family if model not in sources + views])

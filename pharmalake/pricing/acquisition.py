@@ -1,33 +1,18 @@
 """Loading the weekly files of the National Average Drug Acquisition Cost (NADAC)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import raw, staging
 from pharmalake.quality.checks import incomplete_rows
 from pharmalake.sources.landed import nadac
 
-NADAC_SCHEMA = """
-    ndc_description string,
-    ndc string,
-    nadac_per_unit decimal(12,5),
-    effective_date date,
-    pricing_unit string,
-    pharmacy_type_indicator string,
-    otc string,
-    explanation_code string,
-    classification_for_rate_setting string,
-    corresponding_generic_drug_nadac_per_unit string,
-    corresponding_generic_drug_effective_date date,
-    as_of_date date
-"""
 NADAC_DATE_FORMAT = "MM/dd/yyyy"
 
 
 def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The typed rows of price files. An unreadable price or date fails the job instead of becoming null."""
-    return spark.read.csv(paths, NADAC_SCHEMA, header=True, escape='"', dateFormat=NADAC_DATE_FORMAT, mode="FAILFAST")
+    return spark.read.csv(paths, nadac.schema, header=True, escape='"', dateFormat=NADAC_DATE_FORMAT, mode="FAILFAST")
 
 
 @raw(nadac)
@@ -44,8 +29,8 @@ def distinct_prices(prices: DataFrame) -> DataFrame:
 
 @staging(nadac)
 def released_prices(prices: DataFrame) -> DataFrame:
-    """The price rows that name their release."""
-    return prices.where(F.col("as_of_date").isNotNull())
+    """The price rows that name their code, their effective date and their release."""
+    return prices.where("ndc IS NOT NULL AND effective_date IS NOT NULL AND as_of_date IS NOT NULL")
 
 
 def load_prices(lake: Lake, paths: str | list[str]) -> Lake:

@@ -20,10 +20,16 @@ def _limit_name(heading: str) -> str:
     return _plain_name(heading).replace("-", "_").replace("%", "_percentage")
 
 
-BILLING_CODES = Sheet("hcpcs", 4, header_line=1, expected=names("hcpc long_description"), column_name=_plain_name)
-PAYMENT_LIMITS = Sheet("asp_limits", 7, header_line=9, expected=names("hcpcs_code payment_limit"), column_name=_limit_name)
+BILLING_CODES = Sheet("hcpcs", width=4, header_line=1, expected=names("hcpc long_description"), column_name=_plain_name)
+PAYMENT_LIMITS = Sheet(
+    "asp_limits", width=7, header_line=9, expected=names("hcpcs_code payment_limit"), column_name=_limit_name
+)
 BILLED_PACKAGES = Sheet(
-    "ndc_hcpcs", 7, header_line=9, expected=names("hcpcs_code labeler_name ndc drug_name billunitspkg"), column_name=_plain_name
+    "ndc_hcpcs",
+    width=7,
+    header_line=9,
+    expected=names("hcpcs_code labeler_name ndc drug_name billunitspkg"),
+    column_name=_plain_name,
 )
 BILLING_TABLES = (BILLED_PACKAGES.table, BILLING_CODES.table, PAYMENT_LIMITS.table)
 

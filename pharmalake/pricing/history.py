@@ -24,6 +24,11 @@ RELEASE_HOLDS_DAYS = 6
 LOOK_BACK_DAYS = (30, 60, 90, 180, 365)
 
 
+def as_sightings(prices: DataFrame) -> DataFrame:
+    renamed = {"effective_date": "start_date", "ndc_description": "nadac_description", "as_of_date": "last_listed"}
+    return prices.withColumnsRenamed(renamed).select(*SIGHTING_KEY, "last_listed")
+
+
 def merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*SIGHTING_KEY).agg(F.max("last_listed").alias("last_listed"))
 
@@ -31,8 +36,7 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 @intermediate(released_prices)
 def price_sightings(prices: DataFrame) -> DataFrame:
     """Each distinct price entry with the last release that listed it: all that the history depends on."""
-    renamed = {"effective_date": "start_date", "ndc_description": "nadac_description", "as_of_date": "last_listed"}
-    return merge_sightings(prices.withColumnsRenamed(renamed))
+    return merge_sightings(as_sightings(prices))
 
 
 @staging(released_prices)
@@ -154,7 +158,9 @@ def _with_products(periods: DataFrame, products: DataFrame, ingredients: DataFra
 
 
 @intermediate(last_prices, ndc_to_product, clinical_product_ingredients)
-def latest_prices(prices: DataFrame, products: DataFrame, ingredients: DataFrame, today: date | None = None) -> DataFrame:
+def latest_prices(
+    prices: DataFrame, products: DataFrame, ingredients: DataFrame, today: date | None = None
+) -> DataFrame:
     """Each package code's last price with its product, and flags for how recently that price still held."""
     return _with_products(prices, products, ingredients, today)
 

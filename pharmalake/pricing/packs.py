@@ -33,7 +33,8 @@ def retail_prices(responses: DataFrame) -> DataFrame:
         json_answers(responses, "retail_prices", PRICE_LIST_ANSWER)
         .select(F.inline("results"))
         .distinct()
-        .withColumns({"unit_amount": dollar_amount("unit_price"), "billing_amount": dollar_amount("unit_billing_price")})
+        .withColumn("unit_amount", dollar_amount("unit_price"))
+        .withColumn("billing_amount", dollar_amount("unit_billing_price"))
     )
 
 

@@ -4,5 +4,6 @@ WITH listed AS (
            r ->> 'unit_price' AS unit_price, r ->> 'unit_billing_price' AS unit_billing_price
     FROM (SELECT unnest(json_extract(body, '$.results[*]')) AS r FROM json_answers WHERE source = 'retail_prices')
 )
-SELECT * EXCLUDE (unit, billing), number_text(unit)::DOUBLE AS unit_amount, number_text(billing)::DOUBLE AS billing_amount
+SELECT * EXCLUDE (unit, billing),
+       number_text(unit)::DOUBLE AS unit_amount, number_text(billing)::DOUBLE AS billing_amount
 FROM (SELECT *, replace(unit_price, '$', '') AS unit, replace(unit_billing_price, '$', '') AS billing FROM listed)

@@ -1,46 +1,42 @@
 """Keeping the stored price history current, one release at a time, without rereading earlier releases."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import join_summary
 from pharmalake.pricing.acquisition import released_prices
-from pharmalake.pricing.history import (
-    PRICE,
-    START_DAY,
-    merge_sightings,
-    price_history,
-    price_sightings,
-)
+from pharmalake.pricing.history import as_sightings, merge_sightings, price_history
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.upsert import upsert
 
+SIGHTINGS, HISTORY = "current/price_sightings", "current/price_history"
+
+
+def _newest_release(sightings: DataFrame) -> DataFrame:
+    return sightings.agg(F.max("last_listed"))
+
 
 def apply_release(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
-    """Merge price rows into the stored history, creating it if need be, and return it as stored.
+    """Merge price rows into the stored `HISTORY`, creating it if need be, and return it as stored.
 
-    The rows first go into the stored `price_sightings`, which also remember withdrawn periods in case
-    they come back. Only the codes in the release then have their periods worked out again. Both steps
-    can be repeated, so after a stop the same release is simply applied again.
+    The rows first go into `SIGHTINGS`, which also remembers withdrawn periods in case they come back.
+    Then only the codes in the release have their periods worked out again. Both writes carry one id; if
+    the stored ids differ, an update stopped between them, and the history is rebuilt from the sightings.
     """
-    arrived = price_sightings(released_prices(prices))
-    sightings = upsert(warehouse, price_sightings.table, arrived, "ndc", merge_sightings)
-    newest_release = sightings.agg(F.max("last_listed"))
-    if not warehouse.exists(price_history.table):
-        return warehouse.replace(price_history.table, price_history(sightings, newest_release))
+    arrived, update = as_sightings(released_prices(prices)), uuid.uuid4().hex
+    in_step = warehouse.exists(HISTORY) and warehouse.last_run_id(HISTORY) == warehouse.last_run_id(SIGHTINGS)
+    before = warehouse.read(SIGHTINGS, arrived.schema) if in_step else None
+    sightings = upsert(warehouse, SIGHTINGS, arrived, "ndc", merge_sightings, update)
+    release = _newest_release(sightings)
+    if not in_step:
+        return warehouse.replace(HISTORY, price_history(sightings, release), update)
 
     codes = arrived.select("ndc").distinct()
-    rebuilt = price_history(join_summary(sightings, codes, "ndc", "left_semi"), newest_release)
-    others = join_summary(warehouse.read(price_history.table), codes, "ndc", "left_anti")
-    return warehouse.replace(price_history.table, rebuilt.unionByName(_refresh_current(others, sightings, newest_release)))
-
-
-def _refresh_current(periods: DataFrame, sightings: DataFrame, newest_release: DataFrame) -> DataFrame:
-    """A period that the release doesn't touch stays current only if the release is a late one."""
-    key = [*START_DAY, PRICE]
-    current = sightings.where(F.col("last_listed") == newest_release.scalar()).select(*key).distinct()
-    return (
-        join_summary(periods, current.withColumn("is_listed", F.lit(True)), key)
-        .withColumn("is_from_current_release", F.col("is_listed").isNotNull())
-        .drop("is_listed")
-    )
+    rebuilt = price_history(join_summary(sightings, codes, "ndc", "left_semi"), release)
+    # Codes that the release leaves out stay current only if it is not a newer one.
+    stays_current = F.col("is_from_current_release") & release.scalar().eqNullSafe(_newest_release(before).scalar())
+    others = join_summary(warehouse.read(HISTORY, rebuilt.schema), codes, "ndc", "left_anti")
+    others = others.withColumn("is_from_current_release", stays_current)
+    return warehouse.replace(HISTORY, rebuilt.unionByName(others), update)

@@ -32,8 +32,8 @@ def lookup_list_lines(lines: DataFrame) -> DataFrame:
     """Every line of the lookup lists, with whether it was `accepted` and, if so, its `fields`."""
     accepted = F.isnull("problem")
     return union_all(
-        layout.check(layout.body(lines)).select(
-            "file_name", "line_no", "dataset", accepted.alias("accepted"), F.when(accepted, layout.values()).alias("fields")
-        )
+        layout.check(layout.body(lines))
+        .withColumns({"accepted": accepted, "fields": F.when(accepted, layout.values())})
+        .select("file_name", "line_no", "dataset", "accepted", "fields")
         for layout in LOOKUP_LISTS
     )

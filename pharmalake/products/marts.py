@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.directory.packages import finished_packages
-from pharmalake.operators.joins import join_summary, left_join_many, tagged_union, union_all
+from pharmalake.directory.listings import in_listing
+from pharmalake.directory.packages import described_packages, finished_packages
+from pharmalake.operators.joins import left_join_many, tagged_union, union_all
 from pharmalake.plans.model import mart
 from pharmalake.sources.landed import nadac, rxnsat
 from pharmalake.terminology.concepts import (
@@ -55,18 +56,19 @@ def product_sheet(catalog: DataFrame, concepts: DataFrame, ingredients: DataFram
     )
 
 
-@mart(concepts, ndc_to_product, nadac, finished_packages)
+@mart(concepts, ndc_to_product, nadac, described_packages)
 def product_synonyms(concepts: DataFrame, products: DataFrame, prices: DataFrame, packages: DataFrame) -> DataFrame:
     """The names that the terminology, the price list and the directory use for each prescribable product."""
     package_names = tagged_union(
         "source",
         {
             "NADAC": prices.selectExpr("ndc", "ndc_description AS synonym"),
-            "FDA": packages.selectExpr("ndc", "fda_description AS synonym"),
+            "FDA": in_listing("finished", packages).selectExpr("ndc", "fda_description AS synonym"),
         },
     )
     by_package = package_names.distinct().join(products.select("ndc", "product_rxcui").distinct(), "ndc")
-    own = of_type(concepts, *SYNONYM_TYPES).selectExpr("name AS synonym", "rxcui AS product_rxcui", "'RXNORM' AS source")
+    synonyms = of_type(concepts, *SYNONYM_TYPES)
+    own = synonyms.selectExpr("name AS synonym", "rxcui AS product_rxcui", "'RXNORM' AS source")
     prescribable = of_type(concepts, *PRODUCTS).where("prescribable").select(*role("product", "rxcui"))
     return union_all([own, by_package]).join(prescribable, "product_rxcui", "left_semi").select(*own.columns).distinct()
 
@@ -76,7 +78,9 @@ def brand_related_ndcs(catalog: DataFrame, products: DataFrame, packages: DataFr
     """Each brand product with all brand and generic packages of its clinical product and their marketing starts."""
     product = ("product_tty", "product_rxcui", "product_name")
     starts = ("product_startmarketingdate", "package_startmarketingdate")
-    brands = of_type(catalog, *BRAND_PRODUCTS).select(*role("product", "tty", "rxcui", "name"), "clinical_product_rxcui")
+    brands = of_type(catalog, *BRAND_PRODUCTS).select(
+        *role("product", "tty", "rxcui", "name"), "clinical_product_rxcui"
+    )
     related = products.join(packages.select("ndc", *starts).distinct(), "ndc", "left").select(
         "clinical_product_rxcui", *role("ndc", *product), "ndc", *starts
     )

@@ -20,12 +20,13 @@ REGISTRY = Layout(
         grin mpns inn_id usan_id mf inchikey smiles ingredient_type substance_type uuid dailymed"""
     ),
     "\t",
-    required=1,
+    required=("unii",),
 )
 REGISTRY_TABLES = (REGISTRY.table, rejects_table("unii", REGISTRY))
 
 # What a label has in place of the code of a substance that it names only in words.
 NO_CODE = "NOCODE"
+SUBSTANCE_KEY = ["substance_unii", "substance_rxcui"]
 
 
 def _mark_listed(substances: DataFrame, key: str, listed: DataFrame, flag: str) -> DataFrame:
@@ -54,12 +55,12 @@ def product_excipients(excipients: DataFrame, registry: DataFrame, preservatives
         .groupBy(*entry.values())
         .agg(F.max("is_preservative").cast("int").alias("preservative"))
     )
-    codes_by_concept = registry.selectExpr("rxcui AS substance_rxcui", "unii AS concept_unii").distinct()
+    uncoded = registry.select(F.lit(NO_CODE), "rxcui", "unii").distinct().toDF(*SUBSTANCE_KEY, "concept_unii")
     code = F.when(F.col("substance_unii") == NO_CODE, F.col("concept_unii")).otherwise(F.col("substance_unii"))
     return (
-        excipients.join(codes_by_concept.withColumn("substance_unii", F.lit(NO_CODE)), ["substance_rxcui", "substance_unii"], "left")
+        excipients.join(uncoded, SUBSTANCE_KEY, "left")
         .join(entries, code == F.col("fda_unii_code"), "left")
-        .groupBy("ndc9", "ndc", "product_rxcui", "substance_unii", "substance_rxcui", *FLAGS, *entry.values())
+        .groupBy("ndc9", "ndc", "product_rxcui", *SUBSTANCE_KEY, *FLAGS, *entry.values())
         .agg(
             *(text_list(sorted_set(name)).alias(name) for name in ("product_name", "substance_name")),
             F.max("preservative").alias("preservative"),

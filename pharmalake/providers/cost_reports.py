@@ -67,7 +67,8 @@ def _unpadded_records(layout: Layout, lines: DataFrame) -> DataFrame:
 def cost_reports(lines: DataFrame) -> DataFrame:
     """The distinct reports with their dates typed, and the number of `copies` in which each was filed."""
     dates = {name: read_date(name, "MM/dd/yyyy") for name in REPORTS.fields if name.endswith("_dt")}
-    return _unpadded_records(REPORTS, lines).groupBy(*REPORTS.fields).agg(F.count("*").alias("copies")).withColumns(dates)
+    reports = _unpadded_records(REPORTS, lines)
+    return reports.groupBy(*REPORTS.fields).agg(F.count("*").alias("copies")).withColumns(dates)
 
 
 @raw(landed_lines)

@@ -42,3 +42,7 @@ def complete(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete statement in `<name>.sql`."""
     return complete(_files()[name])
+
+
+def statement_names() -> set[str]:
+    return set(_files())

@@ -19,14 +19,15 @@ REPORT_STATUSES = ("1", "2", "3", "4", "5")
 
 @intermediate(ndc_package, recall_reports, ndc_to_product, ingredient_components, landed_lines)
 def failed_tests(
-    packages: DataFrame, recalls: DataFrame, products: DataFrame, components: DataFrame, lines: DataFrame
+    packages: DataFrame, recalls: DataFrame, products: DataFrame, parts: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """One row per tested column, test and failing value. All tests run as one job, whatever fails."""
-    keys = {f"{listing}.ndc11": primary_key(in_listing(listing, packages), ndc11("ndcpackagecode")) for listing in LISTINGS}
+    code = ndc11("ndcpackagecode")
+    keys = {f"{listing}.ndc11": primary_key(in_listing(listing, packages), code) for listing in LISTINGS}
     keys["recall_reports.recall_number"] = primary_key(recalls, "recall_number")
     keys["ndc_to_product.ndc"] = primary_key(products, "ndc")
     code_lists = {
-        "ingredient_components.ingredient_component_tty": accepted_values(components, "ingredient_component_tty", ["IN"]),
+        "ingredient_components.ingredient_component_tty": accepted_values(parts, "ingredient_component_tty", ["IN"]),
         "hcris_rpt.rpt_stus_cd": accepted_values(REPORTS.records(lines), "rpt_stus_cd", REPORT_STATUSES),
     }
     entities = ENTITIES.layout.records(lines)

@@ -25,7 +25,7 @@ def _with_features(reasons: DataFrame) -> DataFrame:
 
 
 def predict_classes(training: DataFrame, recalls: DataFrame) -> DataFrame:
-    """Learn from the training rows' reason and `classification`; add `predicted_class` and `confidence` to the recalls."""
+    """Add `predicted_class` and `confidence` to the recalls, learned from the training rows' reasons and classes."""
     classes = sorted(row.classification for row in training.select("classification").distinct().collect())
     if len(classes) < 2:
         predicted, confidence = (classes[0], 1.0) if classes else (None, None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
 from pharmalake.safety import hazard_classes, recalls, shortages
+from pharmalake.terminology.package_codes import ndc_to_product
 
 
 def recall_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +14,7 @@ def recall_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_excipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredients of every package beside the recalls of its product."""
-    return Lake(spark, data_dir).keep(recalls.recall_ndcs).get(recalls.recall_excipients)
+    return Lake(spark, data_dir).keep(recalls.recall_ndcs, ndc_to_product).get(recalls.recall_excipients)
 
 
 def excipient_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +39,4 @@ def shortage_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortage_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unaffected packages that could replace each drug in shortage, and the cheapest of them."""
-    return Lake(spark, data_dir).get(shortages.shortage_alternatives)
+    return Lake(spark, data_dir).keep(shortages.shortage_ndcs, ndc_to_product).get(shortages.shortage_alternatives)

@@ -1,6 +1,6 @@
 """Recall reports: their bulk downloads, the package codes in them, and the excipients of recalled products."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmalake.directory.packages import finished_packages
@@ -11,28 +11,24 @@ from pharmalake.functions.text import all_matches
 from pharmalake.operators.joins import join_summary, left_join_many, tagged_union
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.delimited import names
 from pharmalake.sources.landed import recall_reports
 from pharmalake.terminology.concepts import role
 from pharmalake.terminology.label_substances import SUBSTANCE, label_product_excipients
 from pharmalake.terminology.package_codes import ndc_to_product
 from pharmalake.terminology.products import INGREDIENT, clinical_product_ingredients
 
-# All are read as text, so the nested object `openfda` is kept whole, as JSON.
-REPORT_FIELDS = names(
-    """recall_number status city state country classification openfda product_type event_id recalling_firm
-    address_1 address_2 postal_code voluntary_mandated initial_firm_notification distribution_pattern
-    product_description product_quantity reason_for_recall recall_initiation_date center_classification_date
-    report_date code_info"""
-)
+REPORT_TEXTS = tuple(name for name in recall_reports.column_types if name != "openfda")
 
 # A package code in free text, which no letter, digit or underscore may touch.
 CODE_IN_TEXT = r"(?<![\p{L}0-9_])(?:[0-9]{11}|[0-9]{1,5}-[0-9]{1,4}-[0-9]{1,2})(?![\p{L}0-9_])"
 
 
 def read_report_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The reports in files that each hold one JSON document. A cut-off download fails the job."""
-    schema = f"results array<struct<{', '.join(f'{name}: string' for name in REPORT_FIELDS)}>>"
+    """The reports in files that each hold one JSON document. A cut-off download fails the job.
+
+    The nested object `openfda` is declared as text, which keeps all of it, as JSON.
+    """
+    schema = f"results array<struct<{recall_reports.schema}>>"
     return spark.read.json(paths, schema, multiLine=True, mode="FAILFAST").select(F.inline("results"))
 
 
@@ -41,21 +37,18 @@ def load_reports(lake: Lake, paths: str | list[str]) -> Lake:
     return lake.load({recall_reports: read_report_downloads(lake.spark, paths)})
 
 
-def _listed_codes() -> Column:
-    return computed_once(json_object("openfda", "package_ndc array<string>, application_number array<string>"))
-
-
 @staging(recall_reports)
 def reports_with_codes(reports: DataFrame) -> DataFrame:
     """The reports with the arrays of package codes and application numbers that their JSON lists."""
-    texts = [name for name in REPORT_FIELDS if name != "openfda"]
-    return reports.select(*texts, _listed_codes().alias("listed")).select(*texts, "listed.*")
+    listed = computed_once(json_object("openfda", "package_ndc array<string>, application_number array<string>"))
+    return reports.withColumn("listed", listed).select(*REPORT_TEXTS, "listed.*")
 
 
 @intermediate(recall_reports, reports_with_codes)
 def recall_ndcs(reports: DataFrame, with_codes: DataFrame) -> DataFrame:
     """The package codes of recalls: each mention in the text, and each listed code with each listed application."""
-    mentioned = reports.select("recall_number", F.explode(all_matches("product_description", CODE_IN_TEXT)).alias("code"))
+    mentions = all_matches("product_description", CODE_IN_TEXT)
+    mentioned = reports.select("recall_number", F.explode(mentions).alias("code"))
     listed = with_codes.select("recall_number", "application_number", F.explode("package_ndc").alias("code")).select(
         "recall_number", "code", F.explode("application_number").alias("app_num")
     )

@@ -51,12 +51,11 @@ def listed_shortages(pages: DataFrame, site_url: str = SHORTAGE_SITE) -> DataFra
         .where(F.col("detail_url").isNotNull())
         .distinct()
     )
-    wanted = {name: (element_id, "li") for name, element_id in (NOTE_IDS | ITEM_IDS).items()} | {"dates": (DATES_ID, "p")}
-    on_site = pages.where(F.col("url").startswith(site_url))
-    details = select_elements(
-        on_site.select(F.substr("url", F.lit(len(site_url) + 1)).alias("detail_url"), "html"), wanted
-    )
-    return links.join(details.withColumns({name: F.transform(name, element_text) for name in wanted}), "detail_url", "left")
+    wanted = {name: (block_id, "li") for name, block_id in (NOTE_IDS | ITEM_IDS).items()} | {"dates": (DATES_ID, "p")}
+    address = F.substr("url", F.lit(len(site_url) + 1)).alias("detail_url")
+    details = select_elements(pages.where(F.col("url").startswith(site_url)).select(address, "html"), wanted)
+    texts = details.withColumns({name: F.transform(name, element_text) for name in wanted})
+    return links.join(texts, "detail_url", "left")
 
 
 @raw(listed_shortages)
@@ -122,7 +121,7 @@ def shortage_alternatives(items: DataFrame, products: DataFrame, prices: DataFra
     Alternatives are counted and priced once per clinical product, and never paired with affected packages.
     """
     product = "clinical_product_rxcui"
-    affected = items.where(F.col("ndc_type") == "affected").selectExpr("id", "ndc_11 AS ndc").dropna(subset="ndc").distinct()
+    affected = items.where("ndc_type = 'affected' AND ndc_11 IS NOT NULL").selectExpr("id", "ndc_11 AS ndc").distinct()
     packages = products.dropna(subset=["ndc", product]).groupBy("ndc", product).agg(F.max("active").alias("active"))
     offers = prices.where(F.col("is_from_current_release") & (F.col(PRICE) > 0)).select(
         "ndc", F.struct(PRICE, "ndc").alias("offer")

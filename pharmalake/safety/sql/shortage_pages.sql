@@ -1,6 +1,6 @@
 -- Each link of the list pages with its detail page. Patterns stand in for an HTML parser.
 WITH anchors AS (
-    SELECT unnest(regexp_extract_all(regexp_extract(html, '(?s)id="1_dsGridView".*?</table>'), '(?s)<a href.*?</a>')) AS a
+    SELECT unnest(regexp_extract_all(regexp_extract(html, '(?s)"1_dsGridView".*?</table>'), '(?s)<a href.*?</a>')) AS a
     FROM scraped_pages
     WHERE site = 'shortage_list'
 ), found AS (

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The models share many stages; the default of 100 compiled classes is less than one large mart needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -28,7 +28,7 @@ class Layout:
     """The format of one dataset's files.
 
     A record is a line after `header_line` (0 for files without a header) that has exactly these fields,
-    of which the first `required` are not null. An empty field is null. Where `quoted`, a field may
+    of which the `required` ones are not null. An empty field is null. Where `quoted`, a field may
     stand in double quotes with inner quotes doubled, and `""` is empty text.
     """
 
@@ -37,7 +37,12 @@ class Layout:
     separator: str = ","
     quoted: bool = True
     header_line: int = 1
-    required: int = 0
+    required: Sequence[str] = ()
+
+    @property
+    def _field_pattern(self) -> str:
+        plain = f"[^{re.escape(self.separator)}]*+"
+        return f'(?:"(?:[^"]++|"")*+"|(?!"){plain})' if self.quoted else plain
 
     def cut(self, line: Column) -> Column:
         """The fields as written, still in their quotes; null if the quoting is broken."""
@@ -45,8 +50,8 @@ class Layout:
         plain = F.split(line, separator, -1)
         if not self.quoted:
             return plain
-        field = f'"(?:[^"]++|"")*+"|(?!")[^{separator}]*+'
-        quoting_is_sound = line.rlike(rf"\A(?:{field})(?:{separator}(?:{field}))*+\z")
+        field = self._field_pattern
+        quoting_is_sound = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
         terminated = F.concat(line, F.lit(self.separator))
         return F.when(~line.contains('"'), plain).when(
             quoting_is_sound, F.regexp_extract_all(terminated, F.lit(f"({field}){separator}"), 1)
@@ -75,26 +80,27 @@ class Layout:
         problem = F.when(written.isNull(), "broken quoting").when(
             F.size(written) != len(self.fields), "wrong number of fields"
         )
-        for position, name in enumerate(self.fields[: self.required]):
-            problem = problem.when(written[position] == "", f"no {name}")
-        return body.withColumn("written", computed_once(self.cut(F.col("line_text")))).withColumn(
-            "problem", problem
-        )
+        for name in self.required:
+            problem = problem.when(written[self.fields.index(name)] == "", f"no {name}")
+        return body.withColumn("written", computed_once(self.cut(F.col("line_text")))).withColumn("problem", problem)
 
-    def accepted(self, body: DataFrame) -> DataFrame:
-        return self.check(body).where(F.isnull("problem"))
+    def refused(self, body: DataFrame) -> DataFrame:
+        """The lines that are no records, with their `problem`. One match passes the many sound lines uncut."""
+        separator = re.escape(self.separator)
+        filled = f"(?=[^{separator}])"
+        record = separator.join(filled * (name in self.required) + self._field_pattern for name in self.fields)
+        return self.check(body.where(~F.col("line_text").rlike(rf"\A{record}\z")))
 
     def parse(self, body: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The records among these lines: the `keep` columns, then one text column per field."""
         columns = (f"{self.value_sql(f'written[{n}]')} AS `{name}`" for n, name in enumerate(self.fields))
-        return self.accepted(body).selectExpr(*keep, *columns)
+        return self.check(body).where("problem IS NULL").selectExpr(*keep, *columns)
 
     def records(self, lines: DataFrame) -> DataFrame:
         return self.parse(self.body(lines))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
-        damaged = self.check(self.body(lines)).where(F.col("problem").isNotNull())
-        return damaged.select("dataset", "file_name", "line_no", "line_text", "problem")
+        return self.refused(self.body(lines)).select("dataset", "file_name", "line_no", "line_text", "problem")
 
     @cached_property
     def table(self) -> Model:

@@ -1,19 +1,63 @@
 """The landed tables from which every other model descends."""
 
-from pharmalake.plans.model import Layer, Model
+from pharmalake.plans.model import landed
 
-rxnconso = Model("rxnconso", Layer.RAW, "One name (atom) of a drug concept in one vocabulary.")
-rxnrel = Model("rxnrel", Layer.RAW, "One directed relation between two concepts or two atoms.")
-rxnsat = Model("rxnsat", Layer.RAW, "One attribute of an atom.")
-ndc_product = Model("ndc_product", Layer.RAW, "One product of a package directory.")
-ndc_package = Model("ndc_package", Layer.RAW, "One package of a package directory.")
-nadac = Model("nadac", Layer.RAW, "The acquisition price of one package code in one weekly release.")
-recall_reports = Model("recall_reports", Layer.RAW, "One recall report.")
-label_documents = Model("label_documents", Layer.RAW, "One version of a product label, as XML.")
-api_responses = Model("api_responses", Layer.RAW, "One answer of a web service.")
-scraped_pages = Model("scraped_pages", Layer.RAW, "One fetched web page.")
-landed_lines = Model("landed_lines", Layer.RAW, "One numbered line of a downloaded text file.")
-source_runs = Model("source_runs", Layer.RAW, "One run of a source's load job.")
+KIB = 1024
+
+rxnconso = landed(
+    "rxnconso",
+    "One name (atom) of a drug concept in one vocabulary.",
+    "rxcui lat ts lui stt sui ispref rxaui saui scui sdui sab tty code str srl suppress cvf",
+)
+rxnrel = landed(
+    "rxnrel",
+    "One directed relation between two concepts or two atoms.",
+    "rxcui1 rxaui1 stype1 rel rxcui2 rxaui2 stype2 rela rui srui sab sl dir rg suppress cvf",
+)
+rxnsat = landed(
+    "rxnsat",
+    "One attribute of an atom.",
+    "rxcui lui sui rxaui stype code atui satui atn sab atv suppress cvf",
+)
+ndc_product = landed(
+    "ndc_product",
+    "One product of a package directory.",
+    """productid productndc producttypename proprietaryname proprietarynamesuffix nonproprietaryname
+    dosageformname routename startmarketingdate endmarketingdate marketingcategoryname applicationnumber
+    labelername substancename active_numerator_strength active_ingred_unit pharm_classes deaschedule
+    ndc_exclude_flag listing_record_certified_through listing""",
+)
+ndc_package = landed(
+    "ndc_package",
+    "One package of a package directory.",
+    """productid productndc ndcpackagecode packagedescription startmarketingdate endmarketingdate
+    ndc_exclude_flag sample_package listing""",
+)
+nadac = landed(
+    "nadac",
+    "The acquisition price of one package code in one weekly release.",
+    """ndc_description ndc nadac_per_unit:decimal(12,5) effective_date:date pricing_unit pharmacy_type_indicator
+    otc explanation_code classification_for_rate_setting corresponding_generic_drug_nadac_per_unit
+    corresponding_generic_drug_effective_date:date as_of_date:date""",
+)
+recall_reports = landed(
+    "recall_reports",
+    "One recall report; `openfda` is a JSON object.",
+    """recall_number status city state country classification openfda product_type event_id recalling_firm
+    address_1 address_2 postal_code voluntary_mandated initial_firm_notification distribution_pattern
+    product_description product_quantity reason_for_recall recall_initiation_date center_classification_date
+    report_date code_info""",
+)
+label_documents = landed(
+    "label_documents",
+    "One version of a product label, as XML.",
+    "zip_file folder xml_file xml_content",
+    bytes_per_task=256 * KIB,
+)
+api_responses = landed("api_responses", "One answer of a web service.", "url source response", bytes_per_task=512 * KIB)
+scraped_pages = landed("scraped_pages", "One fetched web page.", "url site html", bytes_per_task=64 * KIB)
+landed_lines = landed("landed_lines", "One line of a downloaded file.", "file_name line_no:bigint dataset line_text")
+source_runs = landed("source_runs", "One run of a load job.", "run_id:bigint source execution_date:timestamp state")
 
 LANDED_TABLES = (
     rxnconso,

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmalake.functions.text import as_column
+from pharmalake.plans.lake import Lake
+from pharmalake.sources.landed import landed_lines
 
 UTF_8, WINDOWS_1252 = "utf-8", "windows-1252"
 
@@ -55,3 +57,12 @@ def read_numbered_lines(
         F.lit(dataset).alias("dataset"),
         "line_text",
     )
+
+
+def land_files(lake: Lake, paths: str | list[str], dataset: str, charset: str = UTF_8) -> None:
+    """Add files to the landed lines in the lake's data folder; files that are already there are skipped."""
+    lines = read_numbered_lines(lake.spark, paths, dataset, charset)
+    if lake.can_compute(landed_lines):
+        known = lake.compute(landed_lines).where(F.col("line_no") == 1).select("file_name")
+        lines = lines.join(known, "file_name", "left_anti")
+    lines.write.parquet(lake.landed_path(landed_lines), mode="append")

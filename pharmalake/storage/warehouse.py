@@ -2,13 +2,14 @@
 
 Every write goes to a new folder, `<root>/<table>/<number>.<kind>.<run id>`, and counts only once Spark
 has put its `_SUCCESS` marker there. A job that stops halfway therefore leaves the table as it was, and a
-job may read the table that it is replacing. Superseded folders are left to the storage's retention rules.
+job may read the table that it is replacing. Nothing is deleted here; `superseded` lists what may go.
 """
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pharmalake.storage import folders
 
@@ -25,20 +26,31 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self._current_writes(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table's current rows. A known schema saves the job that would look it up."""
         paths = self.paths(table)
         if not paths:
             raise LookupError(f"{self.root} has no table {table}")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.load(paths, "parquet", schema)
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's current rows."""
         return [f"{self.root}/{table}/{name}" for name in self._current_writes(table)]
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables that a later replacement has made unnecessary."""
+        found = []
+        for layer in folders.entry_names(self.spark, self.root):
+            for name in folders.entry_names(self.spark, f"{self.root}/{layer}"):
+                table = f"{layer}/{name}"
+                oldest_needed = min(self._current_writes(table), default="")
+                found += [f"{self.root}/{table}/{write}" for write in self._all_writes(table) if write < oldest_needed]
+        return found
+
     def last_run_id(self, table: str) -> str | None:
         """The id of the run that wrote to the table last, if it had one."""
-        writes = self._current_writes(table)
-        return ".".join(writes[0].split(".")[2:]) or None if writes else None
+        newest = next(iter(self._current_writes(table)), "")
+        return ".".join(newest.split(".")[2:]) or None
 
     def replace(self, table: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make these the table's rows, and return them as stored."""

@@ -26,7 +26,12 @@ class Inbox:
         return spark.readStream.schema(schema).options(**options).parquet(self.folder)
 
     def start(
-        self, stream: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        table: str,
+        store: Callable[[DataFrame], object],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch to `store`. Progress is kept beside the table, so a restart goes on from there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

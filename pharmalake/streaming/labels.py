@@ -1,5 +1,7 @@
 """The current version of each label set."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,12 @@ from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.numbers import integer
 from pharmalake.labels.documents import parse_labels
 from pharmalake.operators.ranking import greatest_per_key
+from pharmalake.sources.landed import label_documents
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.inbox import Inbox
 from pharmalake.streaming.upsert import upsert
 
 CURRENT_LABELS = "current/label_versions"
-DOCUMENT_SCHEMA = "zip_file string, folder string, xml_file string, xml_content string"
 
 
 def _versions(documents: DataFrame) -> DataFrame:
@@ -34,7 +36,6 @@ def _keep_current(versions: DataFrame) -> DataFrame:
 
 def follow_label_updates(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `CURRENT_LABELS` current. Broken labels are skipped, and an older version never replaces a newer one."""
-    versions = _versions(inbox.read(warehouse.spark, DOCUMENT_SCHEMA))
-    return inbox.start(
-        versions, warehouse, CURRENT_LABELS, lambda batch: upsert(warehouse, CURRENT_LABELS, batch, "set_id", _keep_current)
-    )
+    versions = _versions(inbox.read(warehouse.spark, label_documents.schema))
+    store = partial(upsert, warehouse, CURRENT_LABELS, key="set_id", merge=_keep_current)
+    return inbox.start(versions, warehouse, CURRENT_LABELS, store)

@@ -1,15 +1,17 @@
 """Distinct recalls per report week and hazard class."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pharmalake.functions.dates import read_date, weekday_on_or_before
+from pharmalake.sources.landed import recall_reports
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.inbox import Inbox
 
 WEEKLY_RECALLS = "current/weekly_recalls"
-REPORT_SCHEMA = "recall_number string, status string, classification string, report_date string"
 
 
 def count_weekly_recalls(reports: DataFrame) -> DataFrame:
@@ -33,5 +35,5 @@ def count_weekly_recalls(reports: DataFrame) -> DataFrame:
 
 def follow_recall_reports(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `WEEKLY_RECALLS` current. It has one row per week and class, so each batch replaces it whole."""
-    counts = count_weekly_recalls(inbox.read(warehouse.spark, REPORT_SCHEMA))
-    return inbox.start(counts, warehouse, WEEKLY_RECALLS, lambda batch: warehouse.replace(WEEKLY_RECALLS, batch), "complete")
+    counts = count_weekly_recalls(inbox.read(warehouse.spark, recall_reports.schema))
+    return inbox.start(counts, warehouse, WEEKLY_RECALLS, partial(warehouse.replace, WEEKLY_RECALLS), mode="complete")

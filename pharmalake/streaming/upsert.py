@@ -9,7 +9,12 @@ from pharmalake.storage.warehouse import Warehouse
 
 
 def upsert(
-    warehouse: Warehouse, table: str, changes: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    key: str,
+    merge: Callable[[DataFrame], DataFrame],
+    run_id: str | None = None,
 ) -> DataFrame:
     """Merge the changes with the stored rows that have their keys, and return the table as stored.
 
@@ -17,14 +22,15 @@ def upsert(
     that is applied twice, as happens after a stop, does no harm. Rows with other keys are copied as they
     are, without a shuffle as long as Spark can broadcast the batch's keys.
     """
+    changes = merge(changes)
     if not warehouse.exists(table):
-        return warehouse.replace(table, merge(changes))
-    stored = warehouse.read(table)
+        return warehouse.replace(table, changes, run_id)
+    stored = warehouse.read(table, changes.schema)
     changes.persist()
     try:
         keys = changes.select(key).distinct()
         merged = merge(join_summary(stored, keys, key, "left_semi").unionByName(changes))
         untouched = join_summary(stored, keys, key, "left_anti")
-        return warehouse.replace(table, untouched.unionByName(merged).select(*stored.columns))
+        return warehouse.replace(table, untouched.unionByName(merged).select(*stored.columns), run_id)
     finally:
         changes.unpersist()

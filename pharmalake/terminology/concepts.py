@@ -19,6 +19,20 @@ INGREDIENTS = ("IN", "MIN")
 INGREDIENT_FORMS = ("SCDF", "SBDF")
 CATALOG_TYPES = (*INGREDIENTS, "PIN", "BN", "DF", "DFG", "SCDC", *INGREDIENT_FORMS, *PRODUCTS)
 
+WALKED_RELATIONS = (
+    "consists_of",
+    "constitutes",
+    "contains",
+    "has_dose_form",
+    "has_ingredient",
+    "has_ingredients",
+    "has_part",
+    "ingredient_of",
+    "isa",
+    "precise_ingredient_of",
+    "tradename_of",
+)
+
 FLAGS = ("active", "prescribable")
 CLINICAL_PRODUCT_COLUMNS = ("clinical_product_rxcui", "clinical_product_name", "clinical_product_tty")
 
@@ -56,12 +70,21 @@ def role(prefix: str, *fields: str) -> list[Column]:
     return [F.col(field).alias(f"{prefix}_{field}") for field in fields]
 
 
-def links(relations: DataFrame, rela: str, among: DataFrame | None = None) -> DataFrame:
-    """One relation as `source` and `target` ids, optionally only where the target is `among` some concepts.
+@intermediate(rxnrel)
+def concept_relations(relations: DataFrame) -> DataFrame:
+    """The distinct `WALKED_RELATIONS` between concepts: a small share of all relations, read by many models.
 
-    A relation row reads '2 rela 1', so its second concept is the source.
+    A raw relation reads '2 rela 1', so its second concept is the `source` and its first the `target`.
     """
-    found = relations.where(F.col("rela") == rela).selectExpr("rxcui2 AS source", "rxcui1 AS target")
+    walked = relations.where(F.col("rela").isin(*WALKED_RELATIONS) & F.col("rxcui2").isNotNull())
+    return walked.selectExpr("rela", "sab", "rxcui2 AS source", "rxcui1 AS target").distinct()
+
+
+def links(relations: DataFrame, rela: str, among: DataFrame | None = None) -> DataFrame:
+    """One relation as `source` and `target` ids, optionally only where the target is `among` some concepts."""
+    if rela not in WALKED_RELATIONS:
+        raise ValueError(f"{rela} is not one of WALKED_RELATIONS")
+    found = relations.where(F.col("rela") == rela).select("source", "target")
     return found if among is None else leading_to(found, among.select("rxcui"))
 
 
@@ -76,7 +99,7 @@ def with_clinical_product(rows: DataFrame, concepts: DataFrame, relations: DataF
     """
     itself = F.struct(*role("clinical_product", "rxcui", "name", "tty"))
     generics = of_type(concepts, *CLINICAL_PRODUCTS).select(F.col("rxcui").alias("target"), itself.alias("generic"))
-    generic_of = links(relations, "tradename_of").distinct().join(generics, "target")
+    generic_of = links(relations, "tradename_of").join(generics, "target")
     clinical = F.when(F.col("tty").isin(*CLINICAL_PRODUCTS), itself).when(
         F.col("tty").isin(*BRAND_PRODUCTS), F.col("generic")
     )
@@ -87,7 +110,7 @@ def with_clinical_product(rows: DataFrame, concepts: DataFrame, relations: DataF
     )
 
 
-@intermediate(concepts, rxnrel)
+@intermediate(concepts, concept_relations)
 def concept_catalog(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """Ingredients, forms, brands and products with their status; products also name their clinical product."""
     listed = with_clinical_product(of_type(concepts, *CATALOG_TYPES), concepts, relations)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pharmalake.operators.graph import parts_or_self, smallest_reached
+from pharmalake.operators.graph import parts_or_self, reach_smallest
 from pharmalake.operators.joins import join_summary, tagged_union
 from pharmalake.operators.pivot import attach_attributes
 from pharmalake.operators.ranking import smallest_per_key
 from pharmalake.plans.model import intermediate
-from pharmalake.sources.landed import rxnrel, rxnsat
-from pharmalake.terminology.concepts import FLAGS, INGREDIENTS, concepts, links, of_type, role
+from pharmalake.sources.landed import rxnsat
+from pharmalake.terminology.concepts import FLAGS, INGREDIENTS, concept_relations, concepts, links, of_type, role
 
 # The columns of a strength, each with the name of the attribute that holds it.
 STRENGTH_ATTRIBUTES = {
@@ -26,7 +26,7 @@ def components(wholes: DataFrame, relations: DataFrame, rela: str, parts: DataFr
     The whole keeps rxcui, name and tty. The part gives these three under the prefix, and the flags.
     """
     columns = ("rxcui", "name", "tty")
-    resolved = parts_or_self(wholes, links(relations, rela).distinct(), parts.select(*columns, *FLAGS), "rxcui")
+    resolved = parts_or_self(wholes, links(relations, rela), parts.select(*columns, *FLAGS), "rxcui")
     return resolved.selectExpr(
         *columns, *(f"part.{name} AS {prefix}_{name}" for name in columns), *(f"part.{flag}" for flag in FLAGS)
     )
@@ -39,7 +39,7 @@ def preferred_ingredient(multiple: DataFrame, single: DataFrame, key: str) -> Da
     return chosen.selectExpr(f"source AS {key}", "target AS ingredient_rxcui")
 
 
-@intermediate(concepts, rxnrel)
+@intermediate(concepts, concept_relations)
 def ingredient_components(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """Every ingredient with the single ingredients it consists of; one without parts stands for itself."""
     ingredients = of_type(concepts, *INGREDIENTS)
@@ -60,7 +60,7 @@ def ingredient_strengths(concepts: DataFrame, attributes: DataFrame) -> DataFram
     return strengths.select("rxcui", "name", *STRENGTH_ATTRIBUTES, *FLAGS).distinct()
 
 
-@intermediate(concepts, rxnrel)
+@intermediate(concepts, concept_relations)
 def brand_ingredients(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """The brand names that some branded drug uses, each with the ingredient it stands for.
 
@@ -69,7 +69,7 @@ def brand_ingredients(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """
     branded_drugs = of_type(concepts, "SBD").selectExpr("rxcui AS source")
     used = links(relations, "has_ingredient").join(branded_drugs, "source", "left_semi")
-    multiple = smallest_reached(
+    multiple = reach_smallest(
         [
             links(relations, "ingredient_of"),
             links(relations, "tradename_of"),

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from pharmalake.functions.ndc import ndc9, ndc11
 from pharmalake.operators.joins import left_join_many, union_all
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.landed import rxnrel, rxnsat
+from pharmalake.sources.landed import rxnsat
 from pharmalake.terminology.concepts import (
     BRAND_PRODUCTS,
     CLINICAL_PRODUCT_COLUMNS,
     FLAGS,
     PRODUCTS,
     clinical_products,
+    concept_relations,
     concepts,
     of_type,
     role,
@@ -45,7 +46,7 @@ def is_brand_product() -> Column:
     return F.col("product_tty").isin(*BRAND_PRODUCTS)
 
 
-@intermediate(ndc_attributes, concepts, rxnrel)
+@intermediate(ndc_attributes, concepts, concept_relations)
 def ndc_to_product(codes: DataFrame, concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """Each package code in the terminology with its product and that product's clinical product."""
     products = with_clinical_product(of_type(concepts, *PRODUCTS), concepts, relations).drop(*FLAGS)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import sorted_set, text_list
-from pharmalake.operators.graph import smallest_reached
+from pharmalake.operators.graph import reach_smallest
 from pharmalake.operators.joins import join_summary
 from pharmalake.operators.ranking import nulls_last
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
+from pharmalake.sources.landed import rxnconso, rxnsat
 from pharmalake.terminology.concepts import (
     BRAND_PRODUCTS,
     CLINICAL_PRODUCT_COLUMNS,
@@ -21,6 +21,7 @@ from pharmalake.terminology.concepts import (
     INGREDIENT_FORMS,
     INGREDIENTS,
     clinical_products,
+    concept_relations,
     concepts,
     in_own_vocabulary,
     links,
@@ -44,16 +45,12 @@ PRECISE_INGREDIENT = ("precise_ingredient_rxcui", "precise_ingredient_name")
 INGREDIENT_LISTS = (*COMPONENT, "dose_form_name", *INGREDIENT, "ingredient_tty", "ingredient_dose_form_name")
 
 
-def _component_targets(found: DataFrame, column: str) -> DataFrame:
-    return found.distinct().toDF("component_rxcui", column)
-
-
-@intermediate(concepts, rxnrel)
+@intermediate(concepts, concept_relations)
 def brand_product_components(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """The components of brand products and packs, each with its clinical counterpart and brand name."""
     wholes, drugs = of_type(concepts, *BRAND_PRODUCTS), of_type(concepts, "SBD", "SCD")
-    generics = _component_targets(links(relations, "tradename_of"), "generic_rxcui")
-    brands = _component_targets(links(relations, "has_ingredient"), "brand_rxcui")
+    generics = links(relations, "tradename_of").toDF("component_rxcui", "generic_rxcui")
+    brands = links(relations, "has_ingredient").toDF("component_rxcui", "brand_rxcui")
     counterpart = F.when(F.col("component_tty") == "SCD", F.col("component_rxcui")).otherwise(F.col("generic_rxcui"))
     return (
         components(wholes, relations, "contains", drugs, "component")
@@ -71,7 +68,7 @@ def brand_product_components(concepts: DataFrame, relations: DataFrame) -> DataF
     )
 
 
-@intermediate(concepts, rxnconso, rxnrel)
+@intermediate(concepts, rxnconso, concept_relations)
 def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations: DataFrame) -> DataFrame:
     """The components of clinical products and packs, with preferred ingredient, dose form and ingredient form.
 
@@ -79,16 +76,16 @@ def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations
     """
     wholes, drugs = of_type(concepts, *CLINICAL_PRODUCTS), of_type(concepts, "SCD")
     multiple = links(relations, "has_ingredients", among=of_type(concepts, "MIN"))
-    single = smallest_reached(
+    single = reach_smallest(
         [
             links(relations, "consists_of", among=atoms.select("rxcui").distinct()),
             links(relations, "has_ingredient", among=of_type(concepts, "IN")),
         ]
     )
     own = in_own_vocabulary(relations)
-    dose_forms = _component_targets(links(own, "has_dose_form"), "dose_form_rxcui")
-    forms = _component_targets(
-        links(own, "isa", among=of_type(concepts, *INGREDIENT_FORMS)), "ingredient_dose_form_rxcui"
+    dose_forms = links(own, "has_dose_form").toDF("component_rxcui", "dose_form_rxcui")
+    forms = links(own, "isa", among=of_type(concepts, *INGREDIENT_FORMS)).toDF(
+        "component_rxcui", "ingredient_dose_form_rxcui"
     )
     resolved = components(wholes, relations, "contains", drugs, "component").join(forms, "component_rxcui")
     return (
@@ -124,10 +121,10 @@ def described_components(concepts: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-@intermediate(concepts, rxnrel, clinical_product_components)
+@intermediate(concepts, concept_relations, clinical_product_components)
 def clinical_product_dose_forms(concepts: DataFrame, relations: DataFrame, parts: DataFrame) -> DataFrame:
     """Every clinical product with its components' dose forms and the groups that these belong to."""
-    memberships = links(in_own_vocabulary(relations), "isa").distinct()
+    memberships = links(in_own_vocabulary(relations), "isa")
     groups = of_type(concepts, "DFG").select(*role("dose_form_group", "rxcui", "name"))
     forms = (
         _dose_forms(concepts)
@@ -168,16 +165,16 @@ def clinical_product_single_ingredients(concepts: DataFrame, parts: DataFrame, s
     )
 
 
-@intermediate(concepts, rxnrel)
+@intermediate(concepts, concept_relations)
 def component_strengths(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     """The strength at which a component holds a single ingredient, with any precise form of the ingredient."""
-    of_ingredient = links(relations, "has_ingredient", among=of_type(concepts, "IN")).distinct()
-    in_component = links(relations, "constitutes").distinct()
+    of_ingredient = links(relations, "has_ingredient", among=of_type(concepts, "IN"))
+    in_component = links(relations, "constitutes")
+    precise_ingredients = of_type(concepts, "PIN").select(*role("precise_ingredient", "rxcui", "name"))
     precise = (
         links(relations, "precise_ingredient_of")
-        .distinct()
         .toDF("precise_ingredient_rxcui", "strength_rxcui")
-        .join(of_type(concepts, "PIN").select(*role("precise_ingredient", "rxcui", "name")), PRECISE_INGREDIENT[0])
+        .join(precise_ingredients, "precise_ingredient_rxcui")
     )
     return (
         of_type(concepts, "SCDC")

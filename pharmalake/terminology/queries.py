@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
-from pharmalake.terminology import concepts, history, ingredients, label_substances, package_codes, prescribing, products
+from pharmalake.terminology import (
+    concepts,
+    history,
+    ingredients,
+    label_substances,
+    package_codes,
+    prescribing,
+    products,
+)
 
 
 def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +54,14 @@ def clinical_product_ingredients(spark: SparkSession, data_dir: str) -> DataFram
     return Lake(spark, data_dir).get(products.clinical_product_ingredients)
 
 
+def clinical_product_single_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single ingredients of each clinical product's components."""
+    return Lake(spark, data_dir).get(products.clinical_product_single_ingredients).distinct()
+
+
 def clinical_product_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each single ingredient a clinical product holds."""
-    return Lake(spark, data_dir).get(products.clinical_product_strengths)
+    return Lake(spark, data_dir).keep(concepts.concept_relations).get(products.clinical_product_strengths)
 
 
 def label_product_substances(spark: SparkSession, data_dir: str) -> DataFrame:

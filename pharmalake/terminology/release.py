@@ -1,100 +1,79 @@
 """Loading a terminology release: files without header or quoting in which a bar follows every field."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
-from pharmalake.plans.model import Layer, Model
+from pharmalake.plans.model import Layer, Model, landed
 from pharmalake.sources.delimited import Layout, names
 from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
 from pharmalake.storage import folders
-from pharmalake.terminology.history import RETIREMENTS
-
-
-class ReleaseFile:
-    """One file of the release, `<TABLE NAME>.RRF`, with its fields and those that must be filled."""
-
-    def __init__(self, table: Model, fields: str, required: str = ""):
-        self.table = table
-        self.file_name = f"{table.name.upper()}.RRF"
-        self.required = names(required)
-        self.layout = Layout(table.name, (*names(fields), "blank"), "|", quoted=False)
 
-    def records(self, lines: DataFrame) -> DataFrame:
-        return self.layout.parse(lines).drop("blank")
-
-    def problems(self, lines: DataFrame) -> DataFrame:
-        """The lines that are damaged, and so not stored, or that are stored without a required field."""
-        lacking = (
-            F.when(F.get("written", self.layout.fields.index(name)) == "", f"no {name}") for name in self.required
-        )
-        checked = self.layout.check(lines).withColumn("problem", F.coalesce("problem", *lacking))
-        return checked.where(F.col("problem").isNotNull()).select("file_name", "line_text", "problem")
-
-
-CORE_FILES = (
-    ReleaseFile(
-        rxnconso,
-        "rxcui lat ts lui stt sui ispref rxaui saui scui sdui sab tty code str srl suppress cvf",
-        required="rxcui lat rxaui sab tty code str",
-    ),
-    ReleaseFile(
-        rxnrel,
-        "rxcui1 rxaui1 stype1 rel rxcui2 rxaui2 stype2 rela rui srui sab sl dir rg suppress cvf",
-        required="sab",
-    ),
-    ReleaseFile(rxnsat, "rxcui lui sui rxaui stype code atui satui atn sab atv suppress cvf", required="atn sab"),
+# The fields that must be filled in the three files that the models read.
+CORE_FILES = {rxnconso: "rxcui lat rxaui sab tty code str", rxnrel: "sab", rxnsat: "atn sab"}
+
+rxncui = landed("rxncui", "One retired concept with a successor.", "cui1 ver_start ver_end cardinality cui2")
+rxncuichanges = landed("rxncuichanges", "One atom that changed concept.", "rxaui code sab tty str old_rxcui new_rxcui")
+rxndoc = landed("rxndoc", "The meaning of one abbreviation.", "dockey value type expl")
+rxnsab = landed(
+    "rxnsab",
+    "One source vocabulary.",
+    """vcui rcui vsab rsab son sf sver vstart vend imeta rmeta slc scc srl tfr cfr cxty ttyl atnl lat cenc
+    curver sabin ssn scit""",
 )
-
-# Only the full release has these files; they are loaded where present.
-EXTRA_FILES = (
-    ReleaseFile(RETIREMENTS.table, "cui1 ver_start ver_end cardinality cui2"),
-    ReleaseFile(
-        Model("rxncuichanges", Layer.RAW, "One atom that moved to another concept."),
-        "rxaui code sab tty str old_rxcui new_rxcui",
-        required="old_rxcui new_rxcui",
-    ),
-    ReleaseFile(
-        Model("rxndoc", Layer.RAW, "The meaning of one abbreviation."),
-        "dockey value type expl",
-        required="dockey type",
-    ),
-    ReleaseFile(
-        Model("rxnsab", Layer.RAW, "One source vocabulary."),
-        """vcui rcui vsab rsab son sf sver vstart vend imeta rmeta slc scc srl tfr cfr cxty ttyl atnl lat cenc
-        curver sabin ssn scit""",
-        required="rsab",
-    ),
-    ReleaseFile(
-        Model("rxnsty", Layer.RAW, "One semantic type of a concept."), "rxcui tui stn sty atui cvf", required="rxcui"
-    ),
-    ReleaseFile(
-        Model("rxnatomarchive", Layer.RAW, "One atom that left the terminology."),
-        """rxaui aui str archive_timestamp created_timestamp updated_timestamp code is_brand lat last_released
-        saui vsab rxcui sab tty merged_to_rxcui""",
-        required="rxaui str archive_timestamp created_timestamp updated_timestamp",
-    ),
+rxnsty = landed("rxnsty", "One semantic type of a concept.", "rxcui tui stn sty atui cvf")
+rxnatomarchive = landed(
+    "rxnatomarchive",
+    "One atom that left the terminology.",
+    """rxaui aui str archive_timestamp created_timestamp updated_timestamp code is_brand lat last_released
+    saui vsab rxcui sab tty merged_to_rxcui""",
 )
 
+# Likewise for the files that only the full release has; they are loaded where present.
+EXTRA_FILES = {
+    rxncui: "",
+    rxncuichanges: "old_rxcui new_rxcui",
+    rxndoc: "dockey type",
+    rxnsab: "rsab",
+    rxnsty: "rxcui",
+    rxnatomarchive: "rxaui str archive_timestamp created_timestamp updated_timestamp",
+}
+
 release_problems = Model("rxnorm_problems", Layer.RAW, "Release lines that are damaged or lack a required field.")
 
 # The column that says what kind of row a core table holds.
 KIND_COLUMNS = {rxnconso: "tty", rxnrel: "rela", rxnsat: "atn"}
 
 
+def file_name(table: Model) -> str:
+    return f"{table.name.upper()}.RRF"
+
+
+def _layout(table: Model) -> Layout:
+    return Layout(table.name, (*table.column_types, "blank"), "|", quoted=False)
+
+
+def _problems(table: Model, lines: DataFrame) -> DataFrame:
+    """The lines that are damaged, and so not stored, or that are stored although they lack a required field."""
+    strict = replace(_layout(table), required=names((CORE_FILES | EXTRA_FILES)[table]))
+    return strict.refused(lines).select("file_name", "line_text", "problem")
+
+
 def load_release(lake: Lake, release_dir: str) -> DataFrame:
     """Replace the raw terminology tables with a release's files, and report what the core tables now hold."""
     present = folders.entry_names(lake.spark, release_dir)
     lines = {
-        file: lake.spark.read.text(f"{release_dir}/{file.file_name}").selectExpr(
+        table: lake.spark.read.text(f"{release_dir}/{file_name(table)}").selectExpr(
             "_metadata.file_path AS file_name", "value AS line_text"
         )
-        for file in (*CORE_FILES, *(extra for extra in EXTRA_FILES if extra.file_name in present))
+        for table in (*CORE_FILES, *(extra for extra in EXTRA_FILES if file_name(extra) in present))
     }
-    problems = union_all(file.problems(text) for file, text in lines.items())
-    lake.load({file.table: file.records(text) for file, text in lines.items()} | {release_problems: problems})
+    records = {table: _layout(table).parse(text).drop("blank") for table, text in lines.items()}
+    lake.load(records | {release_problems: union_all(_problems(table, text) for table, text in lines.items())})
     return release_report(lake)
 
 
