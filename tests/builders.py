@@ -1,5 +1,9 @@
 """Small landed tables written out in the tests themselves."""
 
+import io
+from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZipFile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pharmalake.plans.model import Model
@@ -26,3 +30,18 @@ def lines(spark: SparkSession, dataset: str, *files: list[str]) -> DataFrame:
 def results(spark: SparkSession, expression: Column, texts) -> dict:
     """What an expression over the column `text` gives for each text."""
     return dict(constant_rows(spark, [(text,) for text in texts], "text string").select("text", expression).collect())
+
+
+def zipped(members: dict[str, bytes | str]) -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
+    for name, data in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data.encode() if isinstance(data, str) else data)
+    return str(folder)

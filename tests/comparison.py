@@ -44,3 +44,17 @@ def differences(result: DataFrame | pa.Table, expected: duckdb.DuckDBPyRelation)
         return ""
     extra, missing = found - wanted, wanted - found
     return f"{extra.total()} extra rows, like {list(extra)[:2]}; {missing.total()} missing, like {list(missing)[:2]}"
+
+
+def breadth_first_ends(links: list[tuple]) -> list[tuple]:
+    """Each source with the nodes it reaches that are no source, and the fewest hops; nulls if there are none."""
+    sources = {source for source, _ in links}
+    found = []
+    for start in sources:
+        hops, frontier, depth = {}, {start}, 0
+        while frontier:
+            depth += 1
+            frontier = {target for source, target in links if source in frontier and target} - hops.keys()
+            hops |= dict.fromkeys(frontier, depth)
+        found += [(start, end, count) for end, count in hops.items() if end not in sources] or [(start, None, None)]
+    return found

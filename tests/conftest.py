@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 
 import duckdb
 import pytest
@@ -53,3 +54,20 @@ def rough_database(rough_dir: str) -> duckdb.DuckDBPyConnection:
 def lake(spark: SparkSession, tmp_path) -> Lake:
     """A lake with an empty data folder and an empty warehouse."""
     return Lake(spark, str(tmp_path / "data"), str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def tiny_partitions(spark: SparkSession) -> Iterator[None]:
+    """Make Spark treat test-sized data as large: nothing is broadcast, and files and partitions are split early."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.files.maxPartitionBytes": "1k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
