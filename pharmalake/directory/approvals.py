@@ -8,7 +8,7 @@ from pharmalake.functions.dates import read_date
 from pharmalake.operators.joins import join_summary
 from pharmalake.operators.ranking import only_value
 from pharmalake.plans.model import intermediate, raw, staging
-from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.delimited import REJECT_COLUMNS, Layout, names, rejects_table
 from pharmalake.sources.landed import landed_lines
 from pharmalake.terminology.package_codes import ndc_to_product
 
@@ -67,17 +67,27 @@ def protected_products(products: DataFrame, patents: DataFrame, exclusivities: D
     )
 
 
-@raw(landed_lines)
-def purple_book(lines: DataFrame) -> DataFrame:
-    """The full product list of each biologics report, which follows its list of the month's changes.
-
-    The first blank line divides the two lists, and the full list's header follows it.
-    """
+def _full_list(lines: DataFrame) -> DataFrame:
+    """The lines of each report's full product list: those after the first blank line and the header below it."""
     body = BIOLOGICS.body(lines)
     blank = body.where(F.col("line_text").rlike(r"\A,*+\z"))
     dividers = blank.groupBy("file_name").agg(F.min("line_no").alias("divider"))
-    full_list = join_summary(body, dividers, "file_name", "inner").where(F.col("line_no") > F.col("divider") + 1)
-    return BIOLOGICS.parse(full_list, keep=["file_name", "line_no"])
+    return join_summary(body, dividers, "file_name", "inner").where(F.col("line_no") > F.col("divider") + 1)
+
+
+@raw(landed_lines)
+def purple_book(lines: DataFrame) -> DataFrame:
+    """The full product list of each biologics report, without the list of the month's changes above it."""
+    return BIOLOGICS.parse(_full_list(lines), keep=["file_name", "line_no"])
+
+
+@raw(landed_lines)
+def purple_book_rejects(lines: DataFrame) -> DataFrame:
+    """The lines of the full product lists that are no records."""
+    return BIOLOGICS.refused(_full_list(lines)).select(*REJECT_COLUMNS)
+
+
+PURPLE_BOOK_TABLES = (purple_book, purple_book_rejects)
 
 
 @intermediate(finished_packages, APPROVED_PRODUCTS.table)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pharmalake.functions.ndc import ndc11
 from pharmalake.plans.model import staging
-from pharmalake.sources.delimited import Layout, names
+from pharmalake.sources.delimited import Layout, names, rejects_table
 
 GROUPINGS = Layout(
     "qumi",
@@ -13,6 +13,7 @@ GROUPINGS = Layout(
         generic_description dea"""
     ),
 )
+GROUPING_TABLES = (GROUPINGS.table, rejects_table("qumi", GROUPINGS))
 
 
 @staging(GROUPINGS.table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pharmalake.functions.lists import computed_once, explode_numbered
 from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.numbers import number, product_of
-from pharmalake.functions.text import first_group, non_empty
+from pharmalake.functions.text import first_group
 from pharmalake.plans.model import intermediate, mart, staging
 from pharmalake.sources.landed import ndc_package
 
@@ -59,7 +59,7 @@ def parsed_packaging(descriptions: DataFrame) -> DataFrame:
 @intermediate(parsed_packaging)
 def packaging_components(packaging: DataFrame) -> DataFrame:
     """One row per packaging level, with its amounts, its units and the code of its container."""
-    container = non_empty(F.trim(first_group("component_text", r"(?s)\A[^(]*+\((.*)\)")))
+    container = F.trim(first_group("component_text", r"(?s)\A[^(]*+\((.*)\)"))
     levels = explode_numbered(packaging, "components", "component_line", "level")
     return (
         levels.select(*PACKAGE, "component_line", "level.*", "total_product")

@@ -78,9 +78,10 @@ def orange_book_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def purple_book_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of licensed biologics."""
-    return Lake(spark, data_dir, warehouse_dir).store(approvals.purple_book).get(approvals.purple_book)
+    return Lake(spark, data_dir, warehouse_dir).store(*approvals.PURPLE_BOOK_TABLES).get(approvals.purple_book)
 
 
 def qumi_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of interchangeable packages, and list them with their eleven-digit codes."""
-    return Lake(spark, data_dir, warehouse_dir).store(groupings.GROUPINGS.table).get(groupings.interchangeable_packages)
+    lake = Lake(spark, data_dir, warehouse_dir)
+    return lake.store(*groupings.GROUPING_TABLES).get(groupings.interchangeable_packages)

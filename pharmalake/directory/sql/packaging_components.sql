@@ -14,7 +14,7 @@ WITH described AS (
     SELECT *,
            regexp_extract(trim(regexp_extract(level, '(?s)(.*) in ', 1), ' '), '(?s)^(.*?) (.*)', ['n', 'unit']) AS i,
            regexp_extract(trim(regexp_extract(level, ' in ([^(]*)', 1), ' '), '(?s)^(.*?) (.*)', ['n', 'unit']) AS o,
-           nullif(trim(regexp_extract(level, '(?s)\((.*)\)', 1), ' '), '') AS outer_ndc
+           trim(nullif(regexp_extract(level, '(?s)\((.*)\)', 1), ''), ' ') AS outer_ndc
     FROM levels
 ), amounts AS (
     SELECT ndc11, text AS packagedescription, component_line, level AS component_text,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.numbers import number
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.delimited import names
+from pharmalake.sources.delimited import names, rejects_table
 from pharmalake.sources.landed import rxnconso, rxnsat
 from pharmalake.sources.sheets import Sheet
 from pharmalake.terminology.concepts import PRODUCTS, of_type
@@ -31,10 +31,11 @@ BILLED_PACKAGES = Sheet(
     expected=names("hcpcs_code labeler_name ndc drug_name billunitspkg"),
     column_name=_plain_name,
 )
-BILLING_TABLES = (BILLED_PACKAGES.table, BILLING_CODES.table, PAYMENT_LIMITS.table)
+SHEETS = (BILLED_PACKAGES, BILLING_CODES, PAYMENT_LIMITS)
+BILLING_TABLES = (*(sheet.table for sheet in SHEETS), rejects_table("billing", *(sheet.layout for sheet in SHEETS)))
 
 
-@staging(*BILLING_TABLES)
+@staging(BILLED_PACKAGES.table, BILLING_CODES.table, PAYMENT_LIMITS.table)
 def package_payment_limits(packages: DataFrame, codes: DataFrame, limits: DataFrame) -> DataFrame:
     """Each billed package with its code's payment limit, per billing unit and for the whole package."""
     billed = packages.where(F.col("hcpcs_code").isNotNull()).select(

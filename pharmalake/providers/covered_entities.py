@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import join_summary, tagged_union
 from pharmalake.plans.lake import Lake
-from pharmalake.plans.model import staging
-from pharmalake.sources.delimited import names
+from pharmalake.plans.model import Model, staging
+from pharmalake.sources.delimited import names, rejects_table
 from pharmalake.sources.sheets import Sheet
 from pharmalake.storage.concurrent import run_each
 
@@ -20,22 +20,24 @@ ENTITY_FIELDS = names(
     entity_sub_division_name street_address_1 street_city street_state street_zip"""
 )
 
-ENTITIES = Sheet("covered_entities", 14, header_line=4, expected=(ENTITY_ID, *ENTITY_FIELDS))
-ADDRESSES = Sheet("shipping_addresses", 8, header_line=4, expected=(ENTITY_ID,))
-PHARMACIES = Sheet("contract_pharmacies", 9, header_line=4, expected=(ENTITY_ID,))
+ENTITIES = Sheet("covered_entities", width=14, header_line=4, expected=(ENTITY_ID, *ENTITY_FIELDS))
+ADDRESSES = Sheet("shipping_addresses", width=8, header_line=4, expected=(ENTITY_ID,))
+PHARMACIES = Sheet("contract_pharmacies", width=9, header_line=4, expected=(ENTITY_ID,))
+SHEETS = (ENTITIES, ADDRESSES, PHARMACIES)
+workbook_rejects = rejects_table("340b_workbook", *(sheet.layout for sheet in SHEETS))
 
 
 def load_workbook(lake: Lake) -> Lake:
     """Replace each sheet's raw table. An empty sheet is a failed export, and leaves its table untouched."""
 
-    def load_sheet(sheet: Sheet) -> None:
-        rows = lake.compute(sheet.table)
-        if rows.isEmpty():
-            log.warning("the %s sheet is empty; keeping the stored table", sheet.dataset)
+    def load(table: Model) -> None:
+        rows = lake.compute(table)
+        if table is not workbook_rejects and rows.isEmpty():
+            log.warning("the %s sheet is empty; keeping the stored table", table.name)
         else:
-            lake.load({sheet.table: rows})
+            lake.load({table: rows})
 
-    run_each(lake.spark, load_sheet, (ENTITIES, ADDRESSES, PHARMACIES))
+    run_each(lake.spark, load, (*(sheet.table for sheet in SHEETS), workbook_rejects))
     return lake
 
 

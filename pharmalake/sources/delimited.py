@@ -17,6 +17,8 @@ from pharmalake.operators.joins import union_all
 from pharmalake.plans.model import Layer, Model
 from pharmalake.sources.landed import landed_lines
 
+REJECT_COLUMNS = ("dataset", "file_name", "line_no", "line_text", "problem")
+
 
 def names(text: str) -> tuple[str, ...]:
     """Field names written as one text, separated by white space."""
@@ -100,7 +102,7 @@ class Layout:
         return self.parse(self.body(lines))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
-        return self.refused(self.body(lines)).select("dataset", "file_name", "line_no", "line_text", "problem")
+        return self.refused(self.body(lines)).select(*REJECT_COLUMNS)
 
     @cached_property
     def table(self) -> Model:
