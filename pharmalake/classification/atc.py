@@ -1,10 +1,10 @@
 """The five levels of the Anatomical Therapeutic Chemical (ATC) classification."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.classification.memberships import class_memberships
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import intermediate, mart
 from pharmalake.sources.landed import rxnconso, rxnsat
 from pharmalake.terminology.concepts import PRODUCTS, concepts, of_type, role
@@ -26,20 +26,21 @@ def atc_hierarchy(atoms: DataFrame, attributes: DataFrame) -> DataFrame:
         .agg(F.collect_set("atv").alias("levels"))
     )
     class_atoms = atoms.where((F.col("sab") == "ATC") & ~F.col("tty").startswith("RXN"))
-    classes = join_summary(class_atoms, levels, "code", "inner")
-
-    branches = None
-    for level in CODE_LENGTHS:
-        code = f"atc_{level}_code"
-        ingredient = role("ingredient", "rxcui", "tty") if level == 5 else []
-        rows = classes.where(F.array_contains("levels", str(level))).select(
-            F.col("code").alias(code), F.col("str").alias(f"atc_{level}_name"), *ingredient
-        )
-        if branches is not None:
-            parent = F.substring(code, 1, CODE_LENGTHS[level - 1]) == F.col(f"atc_{level - 1}_code")
-            rows = rows.join(branches, parent, "left")
-        branches = rows.distinct()
-    return branches.select(*_level_columns(5), "ingredient_rxcui", "ingredient_tty")
+    classes = join_lookup(class_atoms, levels, "code", "inner")
+
+    def on_level(level: int, *columns: Column) -> DataFrame:
+        rows = classes.where(F.array_contains("levels", str(level))).withColumnRenamed("str", "name")
+        return rows.select(*role(f"atc_{level}", "code", "name"), *columns).distinct()
+
+    def with_ancestors(rows: DataFrame, level: int) -> DataFrame:
+        if level == 1:
+            return rows
+        parents = with_ancestors(on_level(level - 1), level - 1).withColumn("parent", F.col(f"atc_{level - 1}_code"))
+        children = rows.withColumn("parent", F.substring(f"atc_{level}_code", 1, CODE_LENGTHS[level - 1]))
+        return join_lookup(children, parents, "parent").drop("parent")
+
+    ingredients = on_level(5, *role("ingredient", "rxcui", "tty"))
+    return with_ancestors(ingredients, 5).select(*_level_columns(5), "ingredient_rxcui", "ingredient_tty")
 
 
 @mart(class_memberships, concepts, atc_hierarchy)
@@ -47,10 +48,5 @@ def product_atc_classes(memberships: DataFrame, concepts: DataFrame, hierarchy:
     """Each product with its therapeutic classes on levels one to four."""
     assigned = memberships.where(F.col("rela_source") == "ATCPROD").select("rxcui", "class_id")
     products = of_type(concepts, *PRODUCTS).select("rxcui", F.col("name").alias("rxnorm_description"))
-    classes = hierarchy.select(*_level_columns(4)).distinct()
-    return (
-        assigned.join(products, "rxcui", "left")
-        .join(classes, F.col("class_id") == F.col("atc_4_code"), "left")
-        .drop("class_id")
-        .distinct()
-    )
+    classes = hierarchy.select(*_level_columns(4)).distinct().withColumn("class_id", F.col("atc_4_code"))
+    return join_lookup(assigned.join(products, "rxcui", "left"), classes, "class_id").drop("class_id").distinct()

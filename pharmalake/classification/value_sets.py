@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_summary, tagged_union
+from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.operators.paths import shortest_paths
 from pharmalake.operators.ranking import smallest_per_key
 from pharmalake.plans.model import raw, staging
@@ -86,7 +86,7 @@ def value_set_codes(includes: DataFrame, reached: DataFrame, systems: DataFrame)
     system_names = systems.groupBy("uri").agg(F.min("name").alias("system"))
     key = ["value_set_name", "code", "display"]
     codes = (
-        join_summary(includes.join(reached, "oid"), system_names, "uri")
+        join_lookup(includes.join(reached, "oid"), system_names, "uri")
         .fillna({"system": UNKNOWN_SYSTEM})
         .select("*", F.inline("concepts"))
         .select(*key, "system", "status", "version", "last_updated", "oid", "parent_oid", "depth")

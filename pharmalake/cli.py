@@ -4,12 +4,15 @@ import argparse
 import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+import pharmalake
 from pharmalake.directory.listings import LISTINGS, load_listings
 from pharmalake.households.persons import load_persons
 from pharmalake.labels.documents import load_label_archives, read_label_bundles, read_label_folders
@@ -17,6 +20,7 @@ from pharmalake.payers import release as plan_release
 from pharmalake.plans.build import FAMILIES, MARTS, WEEKLY_FAMILIES, build
 from pharmalake.plans.export import EXPORTED_MARTS, export
 from pharmalake.plans.lake import Lake
+from pharmalake.plans.model import Model, lineage
 from pharmalake.plans.publish import publish_with_ancestors
 from pharmalake.pricing.acquisition import load_prices, read_price_files
 from pharmalake.pricing.updates import apply_release
@@ -34,23 +38,38 @@ FILE_SOURCES = "terminology drug-plans directory prices price-release recalls la
 STREAMS = {"prices": follow_price_releases, "labels": follow_label_updates, "recalls": follow_recall_reports}
 
 
+def _modules() -> list[ModuleType]:
+    found = pkgutil.walk_packages(pharmalake.__path__, "pharmalake.")
+    return [importlib.import_module(module.name) for module in found if module.name.count(".") == 2]
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module, by name."""
-    found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"pharmalake.{path.parent.name}.queries")
-        own = inspect.getmembers(module, lambda member: getattr(member, "__module__", None) == module.__name__)
-        found |= {name: job for name, job in own if not name.startswith("_")}
-    return found
+    return {
+        name: job
+        for module in _modules()
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__.endswith(".queries") and not name.startswith("_")
+    }
+
+
+def models() -> dict[str, Model]:
+    """Every model, by name."""
+    declared = (value for module in _modules() for value in vars(module).values() if isinstance(value, Model))
+    return {model.name: model for model in lineage(*declared)}
 
 
-def _run(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
+def _run(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Run one job over the landed tables."""
     job, now = jobs()[args.job], datetime.now(UTC)
     offered = {"warehouse_dir": args.warehouse, "now": now, "today": now.date(), "run_date": now.date()}
     accepted = inspect.signature(job).parameters
-    result = job(lake.spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
-    return result.write.parquet(args.output) if args.output else result
+    return job(lake.spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
+
+
+def _model(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Work out any one model from the loaded and the landed tables."""
+    return lake.get(models()[args.model])
 
 
 def _land(lake: Lake, args: argparse.Namespace) -> None:
@@ -114,18 +133,21 @@ def _superseded(lake: Lake, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pharmalake", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="name")
-    commands.add_parser("list", help="List the jobs that `run` knows.")
+    commands.add_parser("list", help="List the jobs and the models.")
 
-    def add(command: Callable, needs: str) -> Callable[..., argparse.Action]:
+    def add(command: Callable, needs: str = "") -> Callable[..., argparse.Action]:
         sub = commands.add_parser(command.__name__.strip("_").replace("_", "-"), help=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--data", required=needs == "data", help="folder of landed tables")
         sub.add_argument("--warehouse", required=needs == "warehouse", help="folder of stored tables")
+        sub.add_argument("--output", help="new folder for the result, as Parquet; otherwise its first rows are shown")
         return sub.add_argument
 
     option = add(_run, needs="data")
     option("job", choices=jobs(), metavar="job")
-    option("--output", help="new folder for the result, as Parquet; without it the first rows are shown")
+
+    option = add(_model)
+    option("model", choices=models(), metavar="model")
 
     option = add(_land, needs="data")
     option("dataset")
@@ -165,10 +187,13 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.name == "list":
-        print("\n".join(f"{name:37}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()))
+        print("Jobs", *(f"  {name:37}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()), sep="\n")
+        print("Models", *(f"  {name:37}{model.description}" for name, model in sorted(models().items())), sep="\n")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pharmalake").setLevel(logging.INFO)
     report = args.command(Lake(build_session(f"pharmalake {args.name}"), args.data, args.warehouse), args)
-    if report is not None:
+    if report is not None and args.output:
+        report.write.parquet(args.output)
+    elif report is not None:
         report.show(100, truncate=60)

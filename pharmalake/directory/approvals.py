@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.directory.packages import finished_packages
 from pharmalake.functions.dates import read_date
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.ranking import only_value
 from pharmalake.plans.model import intermediate, raw, staging
 from pharmalake.sources.delimited import REJECT_COLUMNS, Layout, names, rejects_table
@@ -61,7 +61,7 @@ def protected_products(products: DataFrame, patents: DataFrame, exclusivities: D
     )
     counts = ["patent_count", "exclusivity_count"]
     return (
-        join_summary(join_summary(products.distinct(), patented, APPROVAL_KEY), exclusive, APPROVAL_KEY)
+        join_lookup(join_lookup(products.distinct(), patented, APPROVAL_KEY), exclusive, APPROVAL_KEY)
         .fillna(0, counts)
         .select(*products.columns, *counts, "last_patent_expiry", "last_exclusivity_date")
     )
@@ -72,7 +72,7 @@ def _full_list(lines: DataFrame) -> DataFrame:
     body = BIOLOGICS.body(lines)
     blank = body.where(F.col("line_text").rlike(r"\A,*+\z"))
     dividers = blank.groupBy("file_name").agg(F.min("line_no").alias("divider"))
-    return join_summary(body, dividers, "file_name", "inner").where(F.col("line_no") > F.col("divider") + 1)
+    return join_lookup(body, dividers, "file_name", "inner").where(F.col("line_no") > F.col("divider") + 1)
 
 
 @raw(landed_lines)
@@ -107,7 +107,7 @@ def ndc_equivalence_codes(packages: DataFrame, approved: DataFrame) -> DataFrame
         .agg(only_value(F.struct("te_code")).alias("agreed"))
         .where(F.col("agreed").isNotNull())
     )
-    return join_summary(applications, agreed, "ndc11", "inner").selectExpr(
+    return join_lookup(applications, agreed, "ndc11", "inner").selectExpr(
         *applications.columns,
         "agreed.te_code",
         "left(agreed.te_code, 2) AS first_two_te_code",

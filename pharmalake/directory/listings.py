@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pharmalake.operators.joins import tagged_union
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model
-from pharmalake.quality.checks import unique
+from pharmalake.quality.checks import failures, suspects
 from pharmalake.sources.delimited import names
 from pharmalake.sources.landed import ndc_package, ndc_product
 from pharmalake.sources.text_files import reread_as_windows_1252
@@ -80,7 +80,7 @@ def load_listings(lake: Lake, directory_dir: str, listings: Sequence[str] = LIST
         if listing in listings
     }
     reports = {
-        report: unique(tables[LISTING_TABLES[listing, ndc_product]], "productid")
+        report: failures({listing: suspects(tables[LISTING_TABLES[listing, ndc_product]], unique=["productid"])})
         for listing, report in REPEATED_IDS.items()
         if listing in listings
     }

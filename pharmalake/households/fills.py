@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import or_no_items, sorted_set
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import raw, staging
 from pharmalake.sources.delimited import names
 from pharmalake.sources.fixed_width import adjacent_fields, cut_fixed_width
@@ -48,6 +48,6 @@ def fills_with_conditions(fills: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each fill's main fields with the person's distinct three-character diagnosis codes."""
     fields = names("rxrecidx rxname rxdrgnam rxndc rxquanty rxdaysup rxxp18x perwt18f varstr varpsu")
     diagnoses = conditions.groupBy(PERSON).agg(sorted_set("icd10cdx").alias("codes"))
-    return join_summary(fills, diagnoses, PERSON).select(
+    return join_lookup(fills, diagnoses, PERSON).select(
         *LINE, PERSON, *fields, or_no_items("codes").alias("condition_codes")
     )

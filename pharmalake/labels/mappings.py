@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pharmalake.functions.lists import or_no_items, sorted_set
-from pharmalake.operators.joins import join_summary, union_all
+from pharmalake.operators.joins import join_lookup, union_all
 from pharmalake.plans.model import staging
 from pharmalake.sources.delimited import Layout, names, rejects_table
 
@@ -25,6 +25,6 @@ def label_mappings(versions: DataFrame, concepts: DataFrame, classes: DataFrame)
         .groupBy(*key)
         .agg(*(sorted_set(item).alias(name) for name, item in lists.items()))
     )
-    return join_summary(versions.distinct(), linked, key).select(
+    return join_lookup(versions.distinct(), linked, key).select(
         *versions.columns, *(or_no_items(name).alias(name) for name in lists)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pharmalake.functions.lists import explode_numbered
 from pharmalake.labels.documents import labels
 from pharmalake.labels.packages import LABEL
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.paths import resolve_to_ends
 from pharmalake.plans.model import intermediate, staging
 
@@ -62,7 +62,7 @@ def label_organization_metrics(labels: DataFrame) -> DataFrame:
         .where(F.col("row_count") > 0)
     )
     labeler_only = (F.col("labeler_count") == 1) & (F.col("functioner_count") == 0)
-    return join_summary(statuses.select("set_id", "market_status"), sets, "set_id", "inner").select(
+    return join_lookup(statuses.select("set_id", "market_status"), sets, "set_id", "inner").select(
         *("set_id", "market_status", *ORGANIZATION_COUNTS),
         F.when(F.col("statements") > 0, "Yes").otherwise("").alias("organization_text"),
         F.when(labeler_only, "yes").otherwise("").alias("labeler_only"),

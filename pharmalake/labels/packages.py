@@ -7,7 +7,7 @@ from pharmalake.functions.lists import explode_numbered
 from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.text import all_matches
 from pharmalake.labels.documents import LABEL_SITE, label_url, labels
-from pharmalake.operators.joins import join_summary, union_all
+from pharmalake.operators.joins import join_lookup, union_all
 from pharmalake.plans.model import intermediate, mart, staging
 
 # Package codes as printed on a panel, with hyphens or en dashes, and as used in a picture's file name.
@@ -47,7 +47,7 @@ def label_panel_ndcs(panels: DataFrame, declared: DataFrame) -> DataFrame:
     known = declared.select("ndc").distinct().withColumn("known", F.lit(True))
     valid = F.col("known").isNotNull()
     valid_so_far = F.count("known").over(Window.partitionBy(*PANEL).orderBy("mention_no"))
-    return join_summary(mentions, known, "ndc").select(
+    return join_lookup(mentions, known, "ndc").select(
         *mentions.columns, valid.alias("valid"), F.when(valid, valid_so_far.cast("int")).alias("valid_no")
     )
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 
 
 def leading_to(links: DataFrame, ids: DataFrame) -> DataFrame:
     """The links whose target is in the one-column frame `ids`."""
-    return links.join(ids.toDF("target"), "target", "left_semi").select("source", "target")
+    return join_lookup(links, ids.toDF("target"), "target", "left_semi").select("source", "target")
 
 
 def reach_smallest(path: Sequence[DataFrame]) -> DataFrame:
@@ -22,7 +22,7 @@ def reach_smallest(path: Sequence[DataFrame]) -> DataFrame:
     *earlier, reached = path
     for step in reversed(earlier):
         smallest = reached.groupBy("source").agg(F.min("target")).toDF("target", "goal")
-        reached = join_summary(step, smallest, "target", "inner").selectExpr("source", "goal AS target")
+        reached = join_lookup(step, smallest, "target", "inner").selectExpr("source", "goal AS target")
     return reached
 
 

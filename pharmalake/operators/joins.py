@@ -22,14 +22,14 @@ def tagged_union(tag: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(frame.withColumn(tag, F.lit(key)) for key, frame in frames.items())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that was grouped by the join keys, the first of which is text.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that may already be partitioned by the keys, such as an aggregate over them.
 
-    Spark would join such an aggregate where it lies, which leaves all rows of a hot key to one task.
-    Rebuilding the key hides the aggregate's partitioning, so both sides arrive by a shuffle.
+    Spark would join such a table where it lies, which leaves all rows of a hot key to one task. Rebuilding
+    the first key, which must be text, hides the partitioning, so that both sides arrive by a shuffle.
     """
     first_key = keys if isinstance(keys, str) else keys[0]
-    return rows.join(summary.withColumn(first_key, F.concat(first_key)), keys, how)
+    return rows.join(lookup.withColumn(first_key, F.concat(first_key)), keys, how)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -38,6 +38,6 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     Childless keys get one all-null child, which turns the join into an inner one.
     """
     children = children.where(F.col(key).isNotNull())
-    childless = join_summary(parents.select(key), children.select(key).distinct(), key, "left_anti").distinct()
+    childless = join_lookup(parents.select(key), children.select(key).distinct(), key, "left_anti").distinct()
     padded = union_all([children, childless]).withColumnRenamed(key, "parent_key")
     return parents.join(padded, F.col(key).eqNullSafe(F.col("parent_key"))).drop("parent_key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_summary, union_all
+from pharmalake.operators.joins import join_lookup, union_all
 from pharmalake.storage.scratch import materialize
 
 
@@ -65,6 +65,6 @@ def resolve_to_ends(links: DataFrame) -> DataFrame:
     links = materialize(links.select("source", "target").distinct())
     sources = links.select("source").distinct()
     continuing = sources.select(F.col("source").alias("target"), F.lit(True).alias("continues"))
-    marked = join_summary(links.where(F.col("target").isNotNull()), continuing, "target")
+    marked = join_lookup(links.where(F.col("target").isNotNull()), continuing, "target")
     found = shortest_paths(marked.select("source", "target", F.isnull("continues").alias("arrived")))
     return union_all([found, sources.join(found.select("source").distinct(), "source", "left_anti")])

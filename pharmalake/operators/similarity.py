@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.text import words
-from pharmalake.operators.joins import join_summary, tagged_union
+from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.operators.ranking import smallest_per_key
 from pharmalake.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def _ordered_words(texts: DataFrame) -> DataFrame:
         .where(F.col("in_queries").between(1, F.col("frequency") - 1))
     )
     return (
-        join_summary(occurrences, frequencies, "word", "inner")
+        join_lookup(occurrences, frequencies, "word", "inner")
         .groupBy("is_query", "text", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("words"))
     )
@@ -75,7 +75,7 @@ def best_word_matches(queries: DataFrame, candidates: DataFrame, threshold: floa
         .select(*tail_key, "candidate", (-similarity).alias("negated_similarity"))
     )
     best_first = ["negated_similarity", "candidate"]
-    matches = join_summary(query_tails, smallest_per_key(scored, tail_key, best_first), tail_key, "inner")
+    matches = join_lookup(query_tails, smallest_per_key(scored, tail_key, best_first), tail_key, "inner")
     return smallest_per_key(matches.select("text", *best_first), ["text"], best_first).select(
         F.col("text").alias("query"), "candidate", (-F.col("negated_similarity")).alias("similarity")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.functions.numbers import integer, number
 from pharmalake.functions.text import decode
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.payers.release import BENEFICIARY_COSTS, CHANNELS, COST_AMOUNTS, NETWORKS, PLAN_KEY, PLAN_PRICES
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.pricing.history import PRICE, last_prices
@@ -89,7 +89,7 @@ def plan_markup_quantiles(costs: DataFrame, prices: DataFrame) -> DataFrame:
     """Approximate quantiles, per insurer, of the ratio of negotiated unit costs to acquisition prices."""
     quantiles = F.percentile_approx("markup", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        join_summary(costs, prices.where(F.col(PRICE) > 0), "ndc", "inner")
+        join_lookup(costs, prices.where(F.col(PRICE) > 0), "ndc", "inner")
         .select("contract_id", (number("unit_cost") / F.col(PRICE).cast("double")).alias("markup"))
         .groupBy("contract_id")
         .agg(F.count("markup").alias("price_count"), quantiles.alias("quantiles"))

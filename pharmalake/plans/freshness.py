@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pharmalake.operators.joins import union_all
 from pharmalake.sources.constants import constant_rows
 
 MAX_AGE_DAYS = 5
@@ -16,15 +17,12 @@ def source_freshness(
     runs: DataFrame, sources: Sequence[str], now: datetime, max_age_days: int = MAX_AGE_DAYS
 ) -> DataFrame:
     """Each source's last run, its age in whole days at `now`, and whether it is `stale`: too old, or never run."""
-    last_runs = (
-        runs.where(F.col("source").isin(*sources))
-        .groupBy("source")
-        .agg(F.max("execution_date").cast("timestamp").alias("last_run"))
-    )
+    watched = constant_rows(runs.sparkSession, [(source,) for source in sources], "source string")
     age = F.floor((F.unix_micros(F.lit(now)) - F.unix_micros("last_run")) / MICROSECONDS_PER_DAY).cast("int")
     return (
-        constant_rows(runs.sparkSession, [(source,) for source in sources], "source string")
-        .join(last_runs, "source", "left")
+        union_all([watched, runs.where(F.col("source").isin(*sources))])
+        .groupBy("source")
+        .agg(F.max("execution_date").alias("last_run"))
         .withColumn("age_days", age)
         .withColumn("stale", F.coalesce(F.col("age_days") > max_age_days, F.lit(True)))
     )

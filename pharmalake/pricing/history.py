@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.functions.dates import quarter_start
 from pharmalake.functions.text import decode
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.ranking import nulls_last
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.pricing.acquisition import released_prices
@@ -144,7 +144,7 @@ def _kind(is_brand: Column) -> Column:
 def _with_products(periods: DataFrame, products: DataFrame, ingredients: DataFrame, today: date | None) -> DataFrame:
     names = ("product_name", "clinical_product_name", "ingredient_name")
     described = (
-        products.join(ingredients.select("clinical_product_rxcui", "ingredient_name"), "clinical_product_rxcui", "left")
+        join_lookup(products, ingredients.select("clinical_product_rxcui", "ingredient_name"), "clinical_product_rxcui")
         .select("ndc", *names, is_brand_product().alias("is_brand"))
         .distinct()
     )
@@ -179,7 +179,7 @@ def quarterly_price_changes(history: DataFrame, products: DataFrame) -> DataFram
     kinds = products.groupBy("ndc").agg(F.max(is_brand_product()).alias("is_brand"))
     directions = {"increases": 1, "decreases": -1, "unchanged": 0}
     return (
-        join_summary(history.where(F.col("change_type").isNotNull()), kinds, "ndc")
+        join_lookup(history.where(F.col("change_type").isNotNull()), kinds, "ndc")
         .groupBy(
             quarter_start("start_date").alias("quarter_start"),
             F.quarter("start_date").alias("quarter"),

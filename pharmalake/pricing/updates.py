@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.pricing.acquisition import released_prices
 from pharmalake.pricing.history import as_sightings, merge_sightings, price_history
 from pharmalake.storage.warehouse import Warehouse
@@ -34,9 +34,9 @@ def apply_release(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
         return warehouse.replace(HISTORY, price_history(sightings, release), update)
 
     codes = arrived.select("ndc").distinct()
-    rebuilt = price_history(join_summary(sightings, codes, "ndc", "left_semi"), release)
+    rebuilt = price_history(join_lookup(sightings, codes, "ndc", "left_semi"), release)
     # Codes that the release leaves out stay current only if it is not a newer one.
     stays_current = F.col("is_from_current_release") & release.scalar().eqNullSafe(_newest_release(before).scalar())
-    others = join_summary(warehouse.read(HISTORY, rebuilt.schema), codes, "ndc", "left_anti")
+    others = join_lookup(warehouse.read(HISTORY, rebuilt.schema), codes, "ndc", "left_anti")
     others = others.withColumn("is_from_current_release", stays_current)
     return warehouse.replace(HISTORY, rebuilt.unionByName(others), update)

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from pharmalake.directory.listings import in_listing
 from pharmalake.directory.packages import described_packages, finished_packages
-from pharmalake.operators.joins import left_join_many, tagged_union, union_all
+from pharmalake.operators.joins import join_lookup, left_join_many, tagged_union, union_all
 from pharmalake.plans.model import mart
-from pharmalake.sources.landed import nadac, rxnsat
+from pharmalake.sources.landed import nadac
 from pharmalake.terminology.concepts import (
     BRAND_PRODUCTS,
     CLINICAL_PRODUCT_COLUMNS,
     FLAGS,
     PRODUCTS,
+    available_strengths,
     concept_catalog,
     concepts,
-    in_own_vocabulary,
     of_type,
+    prescribable_names,
     role,
 )
 from pharmalake.terminology.package_codes import ndc_to_product
@@ -27,22 +28,13 @@ SYNONYM_TYPES = ("PSN", "SY", "TMSY", "ET")
 BRAND_IN_NAME = r"(?s)\A[^\[]*+\[(.*)\]"
 
 
-@mart(concept_catalog, concepts, clinical_product_ingredients, rxnsat)
-def product_sheet(catalog: DataFrame, concepts: DataFrame, ingredients: DataFrame, attributes: DataFrame) -> DataFrame:
+@mart(concept_catalog, prescribable_names, available_strengths, clinical_product_ingredients)
+def product_sheet(catalog: DataFrame, names: DataFrame, strengths: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Every drug product with its prescribable name, brand, clinical product, ingredients, dose form and strength."""
-    prescribable_names = of_type(concepts, "PSN").selectExpr("rxcui", "name AS prescribable_name")
-    strengths = (
-        in_own_vocabulary(attributes)
-        .where(F.col("atn") == "RXN_AVAILABLE_STRENGTH")
-        .selectExpr("rxcui", "atv AS strength_name")
-        .distinct()
-    )
+    products = of_type(catalog, *PRODUCTS).join(names, "rxcui", "left").join(strengths, "rxcui", "left")
     name = F.col("name")
     return (
-        of_type(catalog, *PRODUCTS)
-        .join(prescribable_names, "rxcui", "left")
-        .join(strengths, "rxcui", "left")
-        .join(ingredients.drop(*FLAGS), "clinical_product_rxcui", "left")
+        join_lookup(products, ingredients.drop(*FLAGS), "clinical_product_rxcui")
         .select(
             *role("product", "rxcui", "name", "tty"),
             "prescribable_name",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import sorted_set, text_list
 from pharmalake.functions.ndc import ndc9
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import intermediate, mart, staging
 from pharmalake.products.lookups import DYES, GLUTEN_SOURCES, PRESERVATIVES
 from pharmalake.sources.delimited import Layout, names, rejects_table
@@ -32,7 +32,7 @@ SUBSTANCE_KEY = ["substance_unii", "substance_rxcui"]
 def _mark_listed(substances: DataFrame, key: str, listed: DataFrame, flag: str) -> DataFrame:
     """Add a flag that is true where the key is in a list's first column, and otherwise null."""
     marks = listed.select(F.col(listed.columns[0]).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return join_summary(substances, marks, key)
+    return join_lookup(substances, marks, key)
 
 
 @staging(REGISTRY.table, GLUTEN_SOURCES.table, DYES.table)
@@ -84,6 +84,6 @@ def ndc_gluten_dye_flags(excipients: DataFrame, substances: DataFrame, packages:
             F.sum(F.col(f"is_{kind}").cast("int")).alias(f"{kind}_count"),
         )
     )
-    products = excipients.join(flagged, "substance_unii", "left").groupBy(*LABEL_PRODUCT).agg(*tallies)
+    products = join_lookup(excipients, flagged, "substance_unii").groupBy(*LABEL_PRODUCT).agg(*tallies)
     codes = packages.select("ndc11").distinct().withColumn("ndc9", ndc9("ndc11"))
     return products.join(codes, "ndc9", "left").select("ndc11", *products.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pharmalake.functions.dates import read_date
 from pharmalake.functions.numbers import number
 from pharmalake.functions.text import decode
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.pivot import pivot_cells
 from pharmalake.plans.model import intermediate, raw
 from pharmalake.sources.delimited import Layout, names, rejects_table
@@ -103,7 +103,7 @@ COST_REPORT_TABLES = (
 def hospital_profiles(reports: DataFrame, texts: DataFrame, numbers: DataFrame) -> DataFrame:
     """One profile per cost report: the hospital's ownership, address, beds, residents and revenue."""
     for cells, wanted in ((texts, PROFILE_TEXTS), (numbers, PROFILE_NUMBERS)):
-        reports = join_summary(reports, pivot_cells(cells, REPORT, CELL, "value", wanted), REPORT)
+        reports = join_lookup(reports, pivot_cells(cells, REPORT, CELL, "value", wanted), REPORT)
     return reports.select(
         REPORT,
         F.col("prvdr_num").alias("cms_id"),

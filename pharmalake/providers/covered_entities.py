@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_summary, tagged_union
+from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Model, staging
 from pharmalake.sources.delimited import names, rejects_table
@@ -15,14 +15,16 @@ from pharmalake.storage.concurrent import run_each
 log = logging.getLogger(__name__)
 
 ENTITY_ID = "340b_id"
+SHARED_FIELDS = (ENTITY_ID, "ce_id", "entity_type", "participating")
 ENTITY_FIELDS = names(
-    """ce_id entity_type participating participating_start_date termination_date entity_name
-    entity_sub_division_name street_address_1 street_city street_state street_zip"""
+    """participating_start_date termination_date entity_name entity_sub_division_name street_address_1
+    street_city street_state street_zip"""
 )
+CONTRACT_FIELDS = names("pharmacy_name contract_id pharmacy_id")
 
-ENTITIES = Sheet("covered_entities", width=14, header_line=4, expected=(ENTITY_ID, *ENTITY_FIELDS))
-ADDRESSES = Sheet("shipping_addresses", width=8, header_line=4, expected=(ENTITY_ID,))
-PHARMACIES = Sheet("contract_pharmacies", width=9, header_line=4, expected=(ENTITY_ID,))
+ENTITIES = Sheet("covered_entities", width=14, header_line=4, expected=(*SHARED_FIELDS, *ENTITY_FIELDS))
+ADDRESSES = Sheet("shipping_addresses", width=8, header_line=4, expected=(*SHARED_FIELDS, "340b_id_street_address"))
+PHARMACIES = Sheet("contract_pharmacies", width=9, header_line=4, expected=(*SHARED_FIELDS, *CONTRACT_FIELDS))
 SHEETS = (ENTITIES, ADDRESSES, PHARMACIES)
 workbook_rejects = rejects_table("340b_workbook", *(sheet.layout for sheet in SHEETS))
 
@@ -50,6 +52,5 @@ def entity_networks(entities: DataFrame, addresses: DataFrame, pharmacies: DataF
         .groupBy(ENTITY_ID)
         .agg(*(F.count_if(F.col("sheet") == name).alias(name) for name in sheets))
     )
-    return join_summary(entities.select(*ENTITIES.expected), counts, ENTITY_ID).select(
-        F.col(ENTITY_ID).alias("id_340b"), *ENTITY_FIELDS, *(F.zeroifnull(name).alias(name) for name in sheets)
-    )
+    counted = join_lookup(entities.select(*ENTITIES.expected), counts, ENTITY_ID).fillna(0, list(sheets))
+    return counted.withColumnRenamed(ENTITY_ID, "id_340b")

@@ -1,37 +1,52 @@
-"""Column tests. Each returns the failing `value`s with their `row_count`, and no rows if it passes."""
+"""Column tests that list the values that fail.
 
-from collections.abc import Sequence
+A table is read once for all its tests, giving *suspects*: rows of `column`, `test` and `value`. The
+suspects of any number of tables are then counted in a single aggregation.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def value_counts(rows: DataFrame, column: Column | str) -> DataFrame:
-    return rows.select(column).toDF("value").groupBy("value").agg(F.count("*").alias("row_count"))
-
-
-def not_null(rows: DataFrame, column: Column | str) -> DataFrame:
-    return value_counts(rows, column).where(F.isnull("value"))
+from pharmalake.operators.joins import join_lookup, tagged_union
 
 
-def unique(rows: DataFrame, column: Column | str) -> DataFrame:
-    return value_counts(rows, column).where(F.col("value").isNotNull() & (F.col("row_count") > 1))
+def _suspect(column: str, test: str) -> Column:
+    value = F.col(column).cast("string")
+    return F.struct(F.lit(column).alias("column"), F.lit(test).alias("test"), value.alias("value"))
 
 
-def primary_key(rows: DataFrame, column: Column | str) -> DataFrame:
-    """`not_null` and `unique` from one pass over the rows; `test` tells which of them a value fails."""
-    failed = F.when(F.isnull("value"), "not_null").when(F.col("row_count") > 1, "unique")
-    return value_counts(rows, column).withColumn("test", failed).where(F.col("test").isNotNull())
+def suspects(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    not_null: Sequence[str] = (),
+    unique: Sequence[str] = (),
+    accepted: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Test a table's columns; `keys` must be both not null and unique. Only 'not_null' objects to nulls."""
+    tests = [
+        *(F.when(F.isnull(name), _suspect(name, "not_null")) for name in (*keys, *not_null)),
+        *(F.when(F.isnotnull(name), _suspect(name, "unique")) for name in (*keys, *unique)),
+        *(F.when(~F.col(name).isin(*ok), _suspect(name, "accepted_values")) for name, ok in (accepted or {}).items()),
+    ]
+    return rows.select(F.inline(F.array(*tests))).where("test IS NOT NULL")
 
 
-def accepted_values(rows: DataFrame, column: Column | str, accepted: Sequence[str]) -> DataFrame:
-    return value_counts(rows, column).where(~F.col("value").isin(*accepted))
+def orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Suspects for the non-null values that the parents' column of the same name lacks."""
+    unknown = join_lookup(rows.dropna(subset=column), parents.select(column).distinct(), column, "left_anti")
+    return unknown.select(_suspect(column, "relationships").alias("suspect")).select("suspect.*")
 
 
-def relationships(rows: DataFrame, column: Column | str, parents: DataFrame, parent_column: Column | str) -> DataFrame:
-    """The non-null values that no parent row has."""
-    known = parents.select(parent_column).toDF("value").distinct()
-    return value_counts(rows, column).where(F.col("value").isNotNull()).join(known, "value", "left_anti")
+def failures(suspects_by_table: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per `subject` (table.column), `test` and failing `value`, with the `row_count` of that value."""
+    return (
+        tagged_union("table", suspects_by_table)
+        .groupBy(F.concat_ws(".", "table", "column").alias("subject"), "test", "value")
+        .agg(F.count("*").alias("row_count"))
+        .where("test != 'unique' OR row_count > 1")
+    )
 
 
 def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
-from pharmalake.quality.suite import failed_tests
+from pharmalake.quality import suites
+from pharmalake.terminology.package_codes import ndc_to_product
+from pharmalake.terminology.products import clinical_product_ingredients
 
 
 def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that fail a not-null, uniqueness, code list or parent test."""
-    return Lake(spark, data_dir).get(failed_tests)
+    """The identifiers and codes that fail a not-null, uniqueness, code list or parent test."""
+    return Lake(spark, data_dir).get(suites.failed_core_tests)
+
+
+def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in cost reports, the 340B workbook and the shortage list that fail a test."""
+    return Lake(spark, data_dir).get(suites.failed_source_tests)
+
+
+def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in terminology models, price periods and marts that fail a test."""
+    return Lake(spark, data_dir).keep(ndc_to_product, clinical_product_ingredients).get(suites.failed_model_tests)

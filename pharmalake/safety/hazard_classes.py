@@ -13,6 +13,10 @@ from pharmalake.sources.landed import recall_reports
 HAZARD_CLASSES = ("Class I", "Class II", "Class III")
 REASON = "reason_for_recall"
 
+# The label always declares all three classes. With two, MLlib would tie the model to its session, which
+# can't be sent to executors once it has observed metrics. A class without examples is never predicted.
+LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(HAZARD_CLASSES)}}
+
 # Words are hashed into this many features, which bounds the model's size whatever the vocabulary.
 FEATURES = 2**14
 REGULARIZATION = 0.003
@@ -26,21 +30,17 @@ def _with_features(reasons: DataFrame) -> DataFrame:
 
 def predict_classes(training: DataFrame, recalls: DataFrame) -> DataFrame:
     """Add `predicted_class` and `confidence` to the recalls, learned from the training rows' reasons and classes."""
-    classes = sorted(row.classification for row in training.select("classification").distinct().collect())
-    if len(classes) < 2:
-        predicted, confidence = (classes[0], 1.0) if classes else (None, None)
-        return recalls.withColumns(
-            {"predicted_class": F.lit(predicted).cast("string"), "confidence": F.lit(confidence).cast("double")}
-        )
-    label = decode("classification", {name: number for number, name in enumerate(classes)})
-    examples = training.groupBy(REASON, label.alias("label")).count()
+    if training.isEmpty():
+        return recalls.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
+    label = decode("classification", {name: number for number, name in enumerate(HAZARD_CLASSES)})
+    examples = training.groupBy(REASON, label.alias("label")).count().withMetadata("label", LABEL_METADATA)
     regression = LogisticRegression(
         weightCol="count", regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS
     )
     model = regression.fit(_with_features(examples))
     return model.transform(_with_features(recalls)).select(
         *recalls.columns,
-        decode("prediction", dict(enumerate(classes))).alias("predicted_class"),
+        decode("prediction", dict(enumerate(HAZARD_CLASSES))).alias("predicted_class"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 

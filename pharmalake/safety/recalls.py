@@ -8,7 +8,7 @@ from pharmalake.functions.documents import json_object
 from pharmalake.functions.lists import computed_once
 from pharmalake.functions.ndc import ndc9, ndc11
 from pharmalake.functions.text import all_matches
-from pharmalake.operators.joins import join_summary, left_join_many, tagged_union
+from pharmalake.operators.joins import join_lookup, left_join_many, tagged_union
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.sources.landed import recall_reports
@@ -81,8 +81,7 @@ def recall_excipients(
     )
     sold = products.select(F.col("ndc").alias("ndc11"), ndc9("ndc").alias("ndc9"), *product)
     described = (
-        left_join_many(sold, recalls, "ndc9")
-        .join(actives, "clinical_product_rxcui", "left")
+        join_lookup(left_join_many(sold, recalls, "ndc9"), actives, "clinical_product_rxcui")
         .join(sellers, "ndc11", "left")
         .withColumn("application_number", F.coalesce("applicationnumber", "app_num"))
         .select(*sold.columns, *actives.columns[1:], "application_number", "labeler", "recall_number")
@@ -102,7 +101,7 @@ def excipient_recall_rates(excipients: DataFrame, recalled: DataFrame) -> DataFr
     recalled_share = F.try_divide(F.count("recalled"), F.count("*"))
     overall = excipients.select("ndc9").distinct().join(recalled_products, "ndc9", "left").agg(recalled_share)
     return (
-        join_summary(uses, recalled_products, "ndc9")
+        join_lookup(uses, recalled_products, "ndc9")
         .groupBy("substance_rxcui")
         .agg(
             F.min("substance_name").alias("substance_name"),

@@ -9,7 +9,7 @@ from pharmalake.functions.dates import DATE_SHAPES, read_date
 from pharmalake.functions.lists import computed_once
 from pharmalake.functions.numbers import integer
 from pharmalake.functions.text import first_group, or_empty, piece, without
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import intermediate, raw, staging
 from pharmalake.pricing.history import PRICE, last_prices
@@ -134,7 +134,7 @@ def shortage_alternatives(items: DataFrame, products: DataFrame, prices: DataFra
         .agg(F.count("*").alias("alternative_ndcs"), F.min("offer").alias("cheapest"))
     )
     in_shortage = affected.join(packages, "ndc").groupBy("id", product).agg(F.count("*").alias("affected_ndcs"))
-    return join_summary(in_shortage, alternatives, product).selectExpr(
+    return join_lookup(in_shortage, alternatives, product).selectExpr(
         *in_shortage.columns,
         "zeroifnull(alternative_ndcs) AS alternative_ndcs",
         "cheapest.ndc AS cheapest_ndc",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pharmalake.functions.text import as_column
 from pharmalake.plans.lake import Lake
 from pharmalake.sources.landed import landed_lines
+from pharmalake.storage.scratch import materialize
 
 UTF_8, WINDOWS_1252 = "utf-8", "windows-1252"
 
@@ -36,15 +37,17 @@ def read_numbered_lines(
     """Files as landed lines: file_name, line_no, dataset and line_text.
 
     A large file is read in many blocks. Lines are numbered within their block, then shifted by the line
-    counts of the blocks before it, so no task ever sees a whole file.
+    counts of the blocks before it, so no task ever sees a whole file. The positions depend on how Spark
+    cut the files, so they are written out once rather than trusted to recur in a second scan.
     """
     block = ["file_name", "block_start"]
-    lines = spark.read.text(paths).select(
+    scanned = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("position"),
         decode_bytes(F.col("value").cast("binary"), charset).alias("line_text"),
     )
+    lines = materialize(scanned)
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = (
         lines.groupBy(*block)

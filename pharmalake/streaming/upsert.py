@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.storage.warehouse import Warehouse
 
 
@@ -29,8 +29,8 @@ def upsert(
     changes.persist()
     try:
         keys = changes.select(key).distinct()
-        merged = merge(join_summary(stored, keys, key, "left_semi").unionByName(changes))
-        untouched = join_summary(stored, keys, key, "left_anti")
+        merged = merge(join_lookup(stored, keys, key, "left_semi").unionByName(changes))
+        untouched = join_lookup(stored, keys, key, "left_anti")
         return warehouse.replace(table, untouched.unionByName(merged).select(*stored.columns), run_id)
     finally:
         changes.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.operators.graph import leading_to
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.landed import rxnconso, rxnrel
+from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
 
 OWN_VOCABULARY = "RXNORM"
 
@@ -65,6 +65,19 @@ def concept_ids(concepts: DataFrame, types: Sequence[str], active_only: bool = F
     return (chosen.where("active") if active_only else chosen).select("rxcui").distinct()
 
 
+@staging(concepts)
+def prescribable_names(concepts: DataFrame) -> DataFrame:
+    """The short names under which products are prescribed."""
+    return of_type(concepts, "PSN").selectExpr("rxcui", "name AS prescribable_name")
+
+
+@staging(rxnsat)
+def available_strengths(attributes: DataFrame) -> DataFrame:
+    """The strength of each product, as text."""
+    strengths = in_own_vocabulary(attributes).where(F.col("atn") == "RXN_AVAILABLE_STRENGTH")
+    return strengths.selectExpr("rxcui", "atv AS strength_name").distinct()
+
+
 def role(prefix: str, *fields: str) -> list[Column]:
     """Concept columns renamed for the part they play, such as 'name' to 'dose_form_name'."""
     return [F.col(field).alias(f"{prefix}_{field}") for field in fields]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.text import first_group
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.paths import resolve_to_ends
 from pharmalake.operators.ranking import only_value
 from pharmalake.plans.model import intermediate, raw, staging
@@ -75,6 +75,6 @@ def retired_concept_resolution(retirements: DataFrame, atoms: DataFrame) -> Data
     """Each retired concept id with the ids that replace it after any number of merges and splits."""
     successions = retirements.where(F.col("cui1").isNotNull()).selectExpr("cui1 AS source", "cui2 AS target")
     released = atoms.selectExpr("rxcui AS target").distinct().withColumn("released", F.lit(True))
-    return join_summary(resolve_to_ends(successions), released, "target").selectExpr(
+    return join_lookup(resolve_to_ends(successions), released, "target").selectExpr(
         "source AS retired_rxcui", "target AS current_rxcui", "hops", "released IS NOT NULL AS in_release"
     )

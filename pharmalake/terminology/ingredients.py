@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame
 
 from pharmalake.operators.graph import parts_or_self, reach_smallest
-from pharmalake.operators.joins import join_summary, tagged_union
+from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.operators.pivot import attach_attributes
 from pharmalake.operators.ranking import smallest_per_key
 from pharmalake.plans.model import intermediate
 from pharmalake.sources.landed import rxnsat
-from pharmalake.terminology.concepts import FLAGS, INGREDIENTS, concept_relations, concepts, links, of_type, role
+from pharmalake.terminology.concepts import (
+    FLAGS,
+    INGREDIENTS,
+    concept_ids,
+    concept_relations,
+    concepts,
+    links,
+    of_type,
+    role,
+)
 
 # The columns of a strength, each with the name of the attribute that holds it.
 STRENGTH_ATTRIBUTES = {
@@ -67,8 +76,8 @@ def brand_ingredients(concepts: DataFrame, relations: DataFrame) -> DataFrame:
     A brand links directly only to single ingredients. Its multiple ingredient is found by way of its
     products and their clinical counterparts, and is preferred.
     """
-    branded_drugs = of_type(concepts, "SBD").selectExpr("rxcui AS source")
-    used = links(relations, "has_ingredient").join(branded_drugs, "source", "left_semi")
+    branded_drugs = concept_ids(concepts, ["SBD"]).toDF("source")
+    used = join_lookup(links(relations, "has_ingredient"), branded_drugs, "source", "left_semi")
     multiple = reach_smallest(
         [
             links(relations, "ingredient_of"),
@@ -77,9 +86,9 @@ def brand_ingredients(concepts: DataFrame, relations: DataFrame) -> DataFrame:
         ]
     )
     single = links(relations, "tradename_of", among=of_type(concepts, "IN"))
-    brands = of_type(concepts, "BN").join(used.selectExpr("target AS rxcui").distinct(), "rxcui", "left_semi")
+    brands = join_lookup(of_type(concepts, "BN"), used.selectExpr("target AS rxcui").distinct(), "rxcui", "left_semi")
     return (
-        join_summary(brands, preferred_ingredient(multiple, single, "rxcui"), "rxcui")
+        join_lookup(brands, preferred_ingredient(multiple, single, "rxcui"), "rxcui")
         .select("rxcui", "name", *FLAGS, "ingredient_rxcui")
         .distinct()
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.ndc import product_ndc9
-from pharmalake.plans.model import intermediate
+from pharmalake.plans.model import intermediate, staging
 from pharmalake.sources.landed import rxnconso, rxnrel
-from pharmalake.terminology.concepts import FLAGS, status_flags
+from pharmalake.terminology.concepts import FLAGS, of_type, status_flags
 
 LABEL_VOCABULARY = "MTHSPL"
 ROLES = ("active_ingredient", "active_moiety", "inactive_ingredient")
@@ -15,29 +15,39 @@ LABEL_PRODUCT = ("ndc9", "ndc", "product_rxcui", "product_name")
 SUBSTANCE = ("substance_unii", "substance_rxcui", "substance_name")
 
 
-@intermediate(rxnconso, rxnrel)
-def label_product_substances(atoms: DataFrame, relations: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+def _label_atoms(atoms: DataFrame, tty: str) -> DataFrame:
+    return of_type(atoms, tty).where(F.col("sab") == LABEL_VOCABULARY)
+
+
+@staging(rxnconso)
+def label_products(atoms: DataFrame) -> DataFrame:
+    """The atoms that stand for the products on labels."""
+    products = _label_atoms(atoms, "DP").select("rxaui", product_ndc9("code"), "code", "rxcui", "str", *status_flags())
+    return products.toDF("product_rxaui", *LABEL_PRODUCT, *FLAGS)
+
+
+@staging(rxnconso)
+def label_substances(atoms: DataFrame) -> DataFrame:
+    """The atoms that stand for the substances on labels."""
+    return _label_atoms(atoms, "SU").select("rxaui", "code", "rxcui", "str").toDF("substance_rxaui", *SUBSTANCE)
+
+
+@intermediate(label_products, label_substances, rxnrel)
+def label_product_substances(
+    products: DataFrame, substances: DataFrame, relations: DataFrame, roles: tuple[str, ...] = ROLES
+) -> DataFrame:
     """Label products with their active ingredients, active moieties and inactive ingredients."""
-    label_atoms = atoms.where(F.col("sab") == LABEL_VOCABULARY)
-    products = (
-        label_atoms.where(F.col("tty") == "DP")
-        .select("rxaui", product_ndc9("code"), "code", "rxcui", "str", *status_flags())
-        .toDF("rxaui2", *LABEL_PRODUCT, *FLAGS)
-    )
-    substances = (
-        label_atoms.where(F.col("tty") == "SU").select("rxaui", "code", "rxcui", "str").toDF("rxaui1", *SUBSTANCE)
-    )
     return (
         relations.where(F.col("rela").isin(*(f"has_{name}" for name in roles)))
-        .select(F.regexp_replace("rela", "^has_", "").alias("role"), "rxaui1", "rxaui2")
-        .join(substances, "rxaui1")
-        .join(products, "rxaui2")
+        .selectExpr("replace(rela, 'has_') AS role", "rxaui1 AS substance_rxaui", "rxaui2 AS product_rxaui")
+        .join(substances, "substance_rxaui")
+        .join(products, "product_rxaui")
         .select("role", *LABEL_PRODUCT, *SUBSTANCE, *FLAGS)
         .distinct()
     )
 
 
-@intermediate(rxnconso, rxnrel)
-def label_product_excipients(atoms: DataFrame, relations: DataFrame) -> DataFrame:
+@intermediate(label_products, label_substances, rxnrel)
+def label_product_excipients(products: DataFrame, substances: DataFrame, relations: DataFrame) -> DataFrame:
     """Label products with their inactive ingredients."""
-    return label_product_substances(atoms, relations, roles=("inactive_ingredient",)).drop("role")
+    return label_product_substances(products, substances, relations, roles=("inactive_ingredient",)).drop("role")

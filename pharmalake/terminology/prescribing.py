@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import or_no_items, sorted_set
 from pharmalake.functions.text import or_empty
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import staging
 from pharmalake.sources.delimited import Layout, names, rejects_table
 
@@ -37,4 +37,4 @@ def prescribing_terms(terms: DataFrame, term_ingredients: DataFrame) -> DataFram
         .distinct()
     )
     ingredients = term_ingredients.groupBy("rxcui").agg(sorted_set("ingredient").alias("ingredients"))
-    return join_summary(in_use, ingredients, "rxcui").withColumn("ingredients", or_no_items("ingredients"))
+    return join_lookup(in_use, ingredients, "rxcui").withColumn("ingredients", or_no_items("ingredients"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import sorted_set, text_list
 from pharmalake.operators.graph import reach_smallest
-from pharmalake.operators.joins import join_summary
+from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.ranking import nulls_last
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.sources.landed import rxnconso, rxnsat
@@ -89,7 +89,7 @@ def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations
     )
     resolved = components(wholes, relations, "contains", drugs, "component").join(forms, "component_rxcui")
     return (
-        join_summary(resolved, preferred_ingredient(multiple, single, "component_rxcui"), "component_rxcui")
+        join_lookup(resolved, preferred_ingredient(multiple, single, "component_rxcui"), "component_rxcui")
         .join(dose_forms, "component_rxcui", "left")
         .select(
             *role("clinical_product", "rxcui"),
@@ -147,17 +147,14 @@ def clinical_product_ingredients(concepts: DataFrame, parts: DataFrame) -> DataF
     items = parts.groupBy("clinical_product_rxcui").agg(sorted_set(nulls_last(*INGREDIENT_LISTS)).alias("items"))
     lists = (text_list(F.col("items")[name]).alias(name) for name in INGREDIENT_LISTS)
     products = clinical_products(concepts).distinct()
-    return products.join(items.select("clinical_product_rxcui", *lists), "clinical_product_rxcui", "left")
+    return join_lookup(products, items.select("clinical_product_rxcui", *lists), "clinical_product_rxcui")
 
 
 @staging(concepts, clinical_product_components, ingredient_components)
 def clinical_product_single_ingredients(concepts: DataFrame, parts: DataFrame, singles: DataFrame) -> DataFrame:
     """Every clinical product down to the single ingredients of its components; rows may repeat."""
-    described = (
-        parts.drop(*FLAGS)
-        .join(_dose_forms(concepts), "dose_form_rxcui", "left")
-        .join(singles.select(*INGREDIENT, *INGREDIENT_COMPONENT), "ingredient_rxcui", "left")
-    )
+    with_forms = parts.drop(*FLAGS).join(_dose_forms(concepts), "dose_form_rxcui", "left")
+    described = join_lookup(with_forms, singles.select(*INGREDIENT, *INGREDIENT_COMPONENT), "ingredient_rxcui")
     return (
         clinical_products(concepts)
         .join(described, "clinical_product_rxcui", "left")

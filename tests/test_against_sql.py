@@ -1,5 +1,8 @@
 """Every job that SQL can state gives the same rows as its statement, on tables with corrupted rows added."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pharmalake.cli import jobs
@@ -20,6 +23,7 @@ RESULT_NAMES = {
     "household_files_load": "fills_with_conditions",
     "label_mappings_load": "label_mappings",
     "lookup_lists_load": "lookup_list_lines",
+    "model_tests": "failed_model_tests",
     "ndc_history_load": "ndc_history",
     "orange_book_load": "protected_products",
     "pharmacy_network_load": "plan_networks",
@@ -27,17 +31,26 @@ RESULT_NAMES = {
     "qumi_load": "interchangeable_packages",
     "retail_price_load": "retail_prices",
     "rxterms_load": "prescribing_terms",
-    "schema_tests": "failed_tests",
+    "schema_tests": "failed_core_tests",
     "shortage_load": "shortages",
+    "source_tests": "failed_source_tests",
     "stale_sources": "source_freshness",
     "substance_registry_load": "registered_substances",
     "value_set_load": "value_set_codes",
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir) -> Iterator[dict[str, Future]]:
+    """The selected jobs' results. On tables this small a job keeps few cores busy, so several run at once."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job=job: JOBS[job](spark, rough_dir).toArrow()) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", sorted(RESULT_NAMES.keys() | (JOBS.keys() & statement_names())))
-def test_job_matches_its_statement(spark, rough_dir, rough_database, job):
-    expected = rough_database.sql(statement(RESULT_NAMES.get(job, job)))
-    result = JOBS[job](spark, rough_dir).toArrow()
+def test_job_matches_its_statement(results, rough_database, job):
+    result = results[job].result()
     assert len(result) > 0
-    assert not differences(result, expected)
+    assert not differences(result, rough_database.sql(statement(RESULT_NAMES.get(job, job))))

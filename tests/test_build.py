@@ -126,4 +126,5 @@ def test_a_download_goes_from_the_command_line_to_a_result(spark, tmp_path):
     main(["land", "qumi", f"{tmp_path}/groups.csv", *places])
     main(["run", "qumi_load", "--output", f"{tmp_path}/result", *places])
     assert spark.read.parquet(f"{tmp_path}/result").first().ndc11 == "01234567890"
-    assert Warehouse(spark, f"{tmp_path}/warehouse").exists("raw/qumi")
+    main(["model", "interchangeable_packages", "--output", f"{tmp_path}/again", *places[2:]])
+    assert spark.read.parquet(f"{tmp_path}/again").first().ndc11 == "01234567890"

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pharmalake.payers.benefits import QUANTILES
@@ -57,6 +58,13 @@ def test_predictions_depend_only_on_the_words_of_the_reason(spark):
     assert rows_of(outcomes) == bag([("Class I", 1)])
 
 
+def test_two_classes_can_be_learned_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    recalls = [("1", "20230101", "glass", "Class I"), ("2", "20230101", "smudge", "Class II"), ("3", "", "glass", "")]
+    predicted = predicted_hazard_classes(table(spark, recall_reports, RECALL, *recalls))
+    assert rows_of(predicted.select("predicted_class")) == bag([("Class I",)])
+
+
 def test_predictions_from_one_class_or_none(spark):
     unknown = (None, None, None, None)
     for earlier, outcome in (([], (None, None)), ([("1", "20230101", None, "Class II")], ("Class II", 1.0))):

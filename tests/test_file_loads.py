@@ -14,7 +14,7 @@ from pharmalake.payers import release as plan_release
 from pharmalake.plans.lake import Lake
 from pharmalake.pricing.acquisition import distinct_prices, incomplete_prices, load_prices
 from pharmalake.providers.cost_reports import COST_REPORT_TABLES, cost_reports, repeated_report_numbers
-from pharmalake.providers.covered_entities import ADDRESSES, load_workbook
+from pharmalake.providers.covered_entities import ADDRESSES, ENTITY_ID, load_workbook
 from pharmalake.safety.recalls import load_reports, reports_with_codes
 from pharmalake.safety.shortages import load_shortages, shortages
 from pharmalake.sources.fixed_width import adjacent_fields
@@ -55,7 +55,7 @@ def test_one_listing_with_its_shorter_layout(lake, tmp_path):
     load_listings(lake, write_files(tmp_path / "directory", files), ["unfinished"])
     packages = lake.get(directory_packages).select("ndc11", "nonproprietaryname", "routename", "packagedescription")
     assert rows_of(packages) == bag([("00001000203", 'Café – "™"\t x', None, " 1 kg ")] * 2)
-    assert rows_of(lake.get(REPEATED_IDS["unfinished"])) == bag([("p1", 2)])
+    assert rows_of(lake.get(REPEATED_IDS["unfinished"])) == bag([("unfinished.productid", "unique", "p1", 2)])
     assert not lake.is_stored(LISTING_TABLES["finished", ndc_product])
     copies = Path(lake.warehouse.root).glob("csv/ndc_product_unfinished/*/*.csv")
     assert any("Café – " in copy.read_text("utf-8") for copy in copies)
@@ -117,7 +117,7 @@ def test_an_empty_sheet_leaves_its_table_untouched(spark, lake):
     heading = ["", "", "", "340B ID,,,,,,,"]
     for rows in (["DSH1,,,,,,,"], [",only an unnamed cell,,,,,,"]):
         load_workbook(reopened(lake).use(landed_lines, lines(spark, ADDRESSES.dataset, heading + rows)))
-    assert rows_of(reopened(lake).get(ADDRESSES.table)) == bag([("DSH1",)])
+    assert rows_of(reopened(lake).get(ADDRESSES.table).select(ENTITY_ID)) == bag([("DSH1",)])
 
 
 def test_a_scrape_without_links_leaves_the_shortages_untouched(spark, lake):

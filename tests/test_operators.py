@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.operators import paths
 from pharmalake.operators.graph import reach_smallest
-from pharmalake.operators.joins import join_summary, left_join_many
+from pharmalake.operators.joins import join_lookup, left_join_many
 from pharmalake.operators.pivot import attach_attributes
 from pharmalake.operators.ranking import greatest_per_key, smallest_per_key
 from pharmalake.operators.similarity import best_word_matches
@@ -94,10 +94,10 @@ def skewed(spark, tiny_partitions) -> DataFrame:
     return spark.range(20_000, numPartitions=8).select(key.alias("k"), F.sha1(F.col("id").cast("string")).alias("v"))
 
 
-def test_a_hot_key_is_split_in_a_join_to_a_summary(skewed):
+def test_a_hot_key_is_split_in_a_join_to_an_aggregate(skewed):
     counts = skewed.groupBy("k").count()
     assert not splits_a_hot_key(skewed.join(counts, "k", "left"))
-    assert splits_a_hot_key(join_summary(skewed, counts, "k"))
+    assert splits_a_hot_key(join_lookup(skewed, counts, "k"))
 
 
 def test_a_hot_key_is_split_on_the_optional_side_of_a_left_join(spark, skewed):
