@@ -1,6 +1,6 @@
 """Text functions with explicit null behaviour."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_one_of(column: str, codes: Iterable[str]) -> Column:
+    """Like `isin`, but built in one call to the JVM instead of several per code, which adds up in large plans."""
+    return F.expr(f"{column} IN ({', '.join(map(repr, codes))})")
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as ''."""
     return F.coalesce(text, F.lit(""))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 def nulls_last(*names: str) -> Column:
     """A struct of these columns that compares by them in turn, with null above every value."""
-    fields = (field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name)))
-    return F.struct(*fields)
+    fields = ", ".join(f"isnull(`{name}`) AS `{name}_is_null`, `{name}`" for name in names)
+    return F.expr(f"struct({fields})")
 
 
 def _compared(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:

@@ -59,15 +59,18 @@ def watched_source_freshness(lake: Lake, now: datetime | None = None) -> DataFra
     return source_freshness(lake.get(source_runs), list(WATCHED_SOURCES), now or datetime.now(UTC))
 
 
-def refresh_sources(lake: Lake, now: datetime | None = None, run_id: str | None = None) -> None:
-    """Load the stale sources again from the landed tables, and the excipient lists in any case.
-
-    Without a run log every source counts as stale. A table whose data has not landed is left as it is.
-    """
+def _stale_tables(lake: Lake, now: datetime | None) -> list[Model]:
+    """The raw tables of the stale sources. Without a run log, every source counts as stale."""
     stale = list(WATCHED_SOURCES)
     if lake.is_available(source_runs):
         stale = [row.source for row in watched_source_freshness(lake, now).where("stale").collect()]
-    due = [*(table for source in stale for table in WATCHED_SOURCES[source]), *EXCIPIENT_LISTS]
+    return [table for source in stale for table in WATCHED_SOURCES[source]]
+
+
+def refresh_sources(lake: Lake, marts: Sequence[Model], now: datetime | None, run_id: str | None) -> None:
+    """Load the excipient lists, the stale sources, and those of the marts' raw tables that have newer landed data."""
+    raw_tables = (model for model in lineage(*marts, *LISTING_TABLES.values()) if model.layer is Layer.RAW)
+    due = [*EXCIPIENT_LISTS, *_stale_tables(lake, now), *filter(lake.is_outdated, raw_tables)]
     missing = [table for table in due if not lake.can_compute(table)]
     if missing:
         log.warning("nothing has landed for %s", ", ".join(table.name for table in missing))
@@ -101,7 +104,7 @@ def build(
     To resume a build that stopped, run it again with the same `run_id`: finished tables are kept.
     """
     marts = {model: family for family in families for model in FAMILIES[family]}
-    refresh_sources(lake, now, run_id)
+    refresh_sources(lake, list(marts), now, run_id)
     lake.store(*(model for model in lineage(*marts) if _is_built(lake, model)), run_id=run_id)
     _store_descriptions(lake, list(marts))
     stored = {(model.name, family): lake.get(model) for model, family in marts.items()}

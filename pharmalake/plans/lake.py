@@ -59,6 +59,14 @@ class Lake:
     def is_stored(self, model: Model) -> bool:
         return self._warehouse_dir is not None and self.warehouse.exists(model.table)
 
+    def is_outdated(self, model: Model) -> bool:
+        """Whether the model is stored, but a landed table behind it has been written since."""
+        if not self.is_stored(model):
+            return False
+        stored_at = folders.written_at(self.spark, self.warehouse.paths(model.table)[0])
+        origins = (table for table in lineage(model) if not table.compute and self.can_compute(table))
+        return any(folders.written_at(self.spark, self.landed_path(table)) > stored_at for table in origins)
+
     def is_available(self, model: Model) -> bool:
         """Whether `get` would find all the data behind the model."""
         return model in self._given or self._is_loaded(model) or self.can_compute(model)

@@ -19,7 +19,7 @@ def recall_excipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excipient_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the products that contain each inactive ingredient were recalled."""
-    return Lake(spark, data_dir).get(recalls.excipient_recall_rates)
+    return Lake(spark, data_dir).keep(recalls.excipient_uses).get(recalls.excipient_recall_rates)
 
 
 def recall_class_model(spark: SparkSession, data_dir: str) -> DataFrame:

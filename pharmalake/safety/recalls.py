@@ -94,19 +94,24 @@ def recall_excipients(
 
 
 @intermediate(label_product_excipients, recall_ndcs)
-def excipient_recall_rates(excipients: DataFrame, recalled: DataFrame) -> DataFrame:
-    """For each inactive ingredient, the share of its products that were recalled, also relative to all products."""
+def excipient_uses(excipients: DataFrame, recalled: DataFrame) -> DataFrame:
+    """One row per inactive ingredient and nine-digit product that contains it, and whether that was `recalled`."""
     recalled_products = recalled.select("ndc9").distinct().withColumn("recalled", F.lit(True))
     uses = excipients.groupBy("substance_rxcui", "ndc9").agg(F.min("substance_name").alias("substance_name"))
-    recalled_share = F.try_divide(F.count("recalled"), F.count("*"))
-    overall = excipients.select("ndc9").distinct().join(recalled_products, "ndc9", "left").agg(recalled_share)
+    return join_lookup(uses, recalled_products, "ndc9").fillna({"recalled": False})
+
+
+@intermediate(excipient_uses)
+def excipient_recall_rates(uses: DataFrame) -> DataFrame:
+    """For each inactive ingredient, the share of its products that were recalled, also relative to all products."""
+    recalled_share = F.avg(F.col("recalled").cast("int"))
+    overall = uses.select("ndc9", "recalled").distinct().agg(recalled_share)
     return (
-        join_lookup(uses, recalled_products, "ndc9")
-        .groupBy("substance_rxcui")
+        uses.groupBy("substance_rxcui")
         .agg(
             F.min("substance_name").alias("substance_name"),
             F.count("*").alias("products"),
-            F.count("recalled").alias("recalled_products"),
+            F.count_if("recalled").alias("recalled_products"),
             recalled_share.alias("recall_rate"),
         )
         .withColumn("relative_rate", F.try_divide("recall_rate", overall.scalar()))

@@ -24,3 +24,10 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a file, or a folder that Spark wrote, was last finished, in milliseconds since 1970."""
+    marker = f"{path}/_SUCCESS"
+    file_system, location = _locate(spark, marker if exists(spark, marker) else path)
+    return file_system.getFileStatus(location).getModificationTime()

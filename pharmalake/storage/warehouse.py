@@ -34,7 +34,7 @@ class Warehouse:
         return self.spark.read.load(paths, "parquet", schema)
 
     def paths(self, table: str) -> list[str]:
-        """The folders that hold the table's current rows."""
+        """The folders that hold the table's current rows, newest first."""
         return [f"{self.root}/{table}/{name}" for name in self._current_writes(table)]
 
     def superseded(self) -> list[str]:

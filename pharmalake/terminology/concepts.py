@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pharmalake.functions.text import is_one_of
 from pharmalake.operators.graph import leading_to
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
@@ -39,10 +40,7 @@ CLINICAL_PRODUCT_COLUMNS = ("clinical_product_rxcui", "clinical_product_name", "
 
 def status_flags() -> list[Column]:
     """`FLAGS` for a raw atom or attribute row; never null."""
-    return [
-        F.col("suppress").eqNullSafe("N").alias("active"),
-        F.col("cvf").eqNullSafe("4096").alias("prescribable"),
-    ]
+    return [F.expr("suppress <=> 'N' AS active"), F.expr("cvf <=> '4096' AS prescribable")]
 
 
 def in_own_vocabulary(rows: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ def concepts(atoms: DataFrame) -> DataFrame:
 
 
 def of_type(concepts: DataFrame, *types: str) -> DataFrame:
-    return concepts.where(F.col("tty").isin(*types))
+    return concepts.where(is_one_of("tty", types))
 
 
 def concept_ids(concepts: DataFrame, types: Sequence[str], active_only: bool = False) -> DataFrame:
@@ -80,7 +78,7 @@ def available_strengths(attributes: DataFrame) -> DataFrame:
 
 def role(prefix: str, *fields: str) -> list[Column]:
     """Concept columns renamed for the part they play, such as 'name' to 'dose_form_name'."""
-    return [F.col(field).alias(f"{prefix}_{field}") for field in fields]
+    return [F.expr(f"{field} AS {prefix}_{field}") for field in fields]
 
 
 @intermediate(rxnrel)
@@ -89,7 +87,7 @@ def concept_relations(relations: DataFrame) -> DataFrame:
 
     A raw relation reads '2 rela 1', so its second concept is the `source` and its first the `target`.
     """
-    walked = relations.where(F.col("rela").isin(*WALKED_RELATIONS) & F.col("rxcui2").isNotNull())
+    walked = relations.where(is_one_of("rela", WALKED_RELATIONS) & F.isnotnull("rxcui2"))
     return walked.selectExpr("rela", "sab", "rxcui2 AS source", "rxcui1 AS target").distinct()
 
 
@@ -113,12 +111,10 @@ def with_clinical_product(rows: DataFrame, concepts: DataFrame, relations: DataF
     itself = F.struct(*role("clinical_product", "rxcui", "name", "tty"))
     generics = of_type(concepts, *CLINICAL_PRODUCTS).select(F.col("rxcui").alias("target"), itself.alias("generic"))
     generic_of = links(relations, "tradename_of").join(generics, "target")
-    clinical = F.when(F.col("tty").isin(*CLINICAL_PRODUCTS), itself).when(
-        F.col("tty").isin(*BRAND_PRODUCTS), F.col("generic")
-    )
+    is_clinical, is_brand = is_one_of("tty", CLINICAL_PRODUCTS), is_one_of("tty", BRAND_PRODUCTS)
     return (
         rows.join(generic_of.selectExpr("source AS rxcui", "generic"), "rxcui", "left")
-        .withColumn("clinical", clinical)
+        .withColumn("clinical", F.when(is_clinical, itself).when(is_brand, F.col("generic")))
         .select(*rows.columns, "clinical.*")
     )
 

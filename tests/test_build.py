@@ -6,7 +6,7 @@ import pytest
 from pharmalake.cli import main
 from pharmalake.directory.packages import gtins
 from pharmalake.labels.queries import ndc_label_images
-from pharmalake.plans.build import DESCRIPTIONS_TABLE, FAMILIES, MARTS
+from pharmalake.plans.build import DESCRIPTIONS_TABLE, FAMILIES, MARTS, WATCHED_SOURCES, refresh_sources
 from pharmalake.plans.export import export
 from pharmalake.plans.freshness import source_freshness
 from pharmalake.plans.lake import Lake
@@ -14,7 +14,7 @@ from pharmalake.plans.model import intermediate, landed
 from pharmalake.plans.publish import AUDIT_TABLE, publish
 from pharmalake.plans.queries import build_marts, export_marts
 from pharmalake.quality.statements import statement
-from pharmalake.sources.landed import nadac, source_runs
+from pharmalake.sources.landed import nadac, rxnconso, source_runs
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.terminology.concepts import concepts
 from tests.builders import table
@@ -72,6 +72,18 @@ def test_a_finished_build_has_nothing_to_resume_and_a_new_one_agrees(spark, tiny
     assert warehouse.last_run_id(gtins.table) == "first"
 
 
+def test_a_source_that_the_log_calls_fresh_is_reloaded_once_newer_data_has_landed(spark, lake):
+    now = datetime(2024, 12, 31, tzinfo=UTC)
+    runs = table(spark, source_runs, "source execution_date", *((source, now) for source in WATCHED_SOURCES))
+    runs.write.parquet(lake.landed_path(source_runs))
+    lake.load({rxnconso: table(spark, rxnconso, "str", ("earlier",))})
+    table(spark, rxnconso, "str", ("newer",)).write.parquet(lake.landed_path(rxnconso))
+    assert lake.is_outdated(rxnconso)
+    refresh_sources(lake, [concepts], now, run_id=None)
+    assert lake.warehouse.read(rxnconso.table).first().str == "newer"
+    assert not lake.is_outdated(rxnconso)
+
+
 def test_export_keeps_earlier_dates_and_skips_unknown_marts(warehouse, report, tmp_path):
     for day in (24, 31):
         export(warehouse, str(tmp_path), date(2024, 12, day), ["gtins", "never_built"])
