@@ -9,6 +9,7 @@ from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
 from pharmalake.sources.archives import read_archived_lines
 from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.landed import landed_lines
 from pharmalake.sources.text_files import UTF_8, WINDOWS_1252, decode_bytes
 from pharmalake.storage.scratch import materialize
 
@@ -119,7 +120,8 @@ def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
     which even a single huge file is parsed by many tasks.
     """
     lines = materialize(read_release_lines(lake.spark, archives))
-    lake.load({table: table(lines) for table in (*(layout.table for layout in LAYOUTS), plan_rejects)})
+    loaded = Lake(lake.spark, warehouse_dir=lake.warehouse.root).use(landed_lines, lines)
+    loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS))
 
     def measured(records: DataFrame) -> DataFrame:
         measures = {"record_count": F.lit(1), "null_fields": null_fields(records), "characters": characters(records)}
@@ -127,8 +129,8 @@ def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
 
     tallies = [
         lines.where(F.col("line_no") == 1).select("dataset", F.lit(1).alias("file_count")),
-        tagged_union("dataset", {layout.dataset: measured(lake.get(layout.table)) for layout in LAYOUTS}),
-        lake.get(plan_rejects).select("dataset", F.lit(1).alias("rejected_count")),
+        tagged_union("dataset", {layout.dataset: measured(loaded.get(layout.table)) for layout in LAYOUTS}),
+        loaded.get(plan_rejects).select("dataset", F.lit(1).alias("rejected_count")),
     ]
     totals = names("file_count record_count rejected_count null_fields characters")
     return union_all(tallies).groupBy("dataset").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))

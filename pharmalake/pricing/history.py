@@ -49,17 +49,22 @@ def _is_current(release: DataFrame) -> Column:
     return (F.col(PRICE).isNotNull() & (F.col("last_seen") == release.scalar())).alias("is_from_current_release")
 
 
+def _listing() -> Column:
+    """Orders a code's sightings; the greatest is its newest listing."""
+    return F.struct("last_listed", "start_date", "nadac_description")
+
+
 def _periods_by_day(sightings: DataFrame) -> DataFrame:
     """One row per period, with its place among the periods of its code that start on the same day."""
     same_day = Window.partitionBy(*START_DAY).orderBy("last_seen", F.asc_nulls_last(PRICE), F.asc_nulls_last(UNIT))
     return (
         sightings.repartition(*START_DAY)
         .groupBy(*START_DAY, PRICE, UNIT)
-        .agg(F.max(F.struct("last_listed", "start_date", "nadac_description")).alias("listing"))
-        .withColumn("last_seen", F.max("listing.last_listed").over(Window.partitionBy(*START_DAY, PRICE)))
+        .agg(F.max("last_listed").alias("last_listed"))
+        .withColumn("last_seen", F.max("last_listed").over(Window.partitionBy(*START_DAY, PRICE)))
         .withColumns(
             {
-                "opens_day": F.row_number().over(same_day) == 1,
+                "opens_day": F.lag("last_seen").over(same_day).isNull(),
                 "closes_day": F.lead("last_seen").over(same_day).isNull(),
                 "earlier_price": F.lag(PRICE).over(same_day),
             }
@@ -67,30 +72,21 @@ def _periods_by_day(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _start_days(periods: DataFrame) -> DataFrame:
-    """One row per code and start day, with what its periods need to know about the code's other days.
+def _link_days(periods: DataFrame) -> DataFrame:
+    """Add each period's neighbours, which for the first and last period of a day lie on other days.
 
-    A start day after that of the code's newest listing has been withdrawn, and is left out.
+    Only those two per day enter the window over the whole code, so the calendar bounds its size.
     """
-    all_days = Window.partitionBy("ndc")
-    in_order = all_days.orderBy("start_date")
-    first_seen = F.struct("first_seen", "start_date")
-    return (
-        periods.groupBy(*START_DAY)
-        .agg(
-            F.max("listing").alias("listing"),
-            F.min("last_seen").alias("first_seen"),
-            F.max(F.when(F.col("closes_day"), F.col(PRICE))).alias("closing_price"),
-        )
-        .withColumn("newest", F.max("listing").over(all_days))
-        .where(F.col("start_date") <= F.col("newest.start_date"))
-        .select(
-            *START_DAY,
-            "newest.nadac_description",
-            F.lead("start_date").over(in_order).alias("next_day"),
-            F.lag("closing_price").over(in_order).alias("previous_close"),
-            (first_seen == F.min(first_seen).over(all_days)).alias("is_first_day"),
-        )
+    opens, closes = F.col("opens_day"), F.col("closes_day")
+    in_order = Window.partitionBy("ndc", "inside_day").orderBy("start_date", closes)
+    seen = F.struct("last_seen", "start_date")
+    first_seen = F.min(seen).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return periods.withColumn("inside_day", F.when(~opens & ~closes, F.col("start_date"))).withColumns(
+        {
+            "previous_price": F.when(opens, F.lag(PRICE).over(in_order)).otherwise(F.col("earlier_price")),
+            "next_start": F.when(closes, F.lead("start_date").over(in_order)).otherwise(F.col("start_date")),
+            "is_first_price": opens & (seen == first_seen),
+        }
     )
 
 
@@ -98,22 +94,28 @@ def _start_days(periods: DataFrame) -> DataFrame:
 def price_history(sightings: DataFrame, release: DataFrame) -> DataFrame:
     """The price periods of each package code, with the change from the period before.
 
-    Periods are ordered first within their start day and then day by day. No window therefore holds all
-    the periods of a code: the one over a whole code sees at most one row per calendar day.
+    A code's newest listing gives its description; periods that start after it have been withdrawn.
+    Periods are ordered first within their start day and then day by day, so that no window has to hold
+    all the periods of a code.
     """
-    periods = _periods_by_day(sightings)
-    next_start = F.when(F.col("closes_day"), F.col("next_day")).otherwise(F.col("start_date"))
-    previous = F.when(F.col("opens_day"), F.col("previous_close")).otherwise(F.col("earlier_price"))
-    change = F.col(PRICE) - previous
+    newest = sightings.groupBy("ndc").agg(F.max(_listing()).alias("newest"))
+    # An inner join would add a null filter to one of the two branches, and Spark would scan once for each.
+    withdrawn = (F.col("start_date") > F.col("newest.start_date")).eqNullSafe(True)
+    standing = (
+        join_lookup(_periods_by_day(sightings), newest, "ndc")
+        .where(~withdrawn)
+        .withColumn("nadac_description", F.col("newest.nadac_description"))
+    )
+    change = F.col(PRICE) - F.col("previous_price")
     return (
-        periods.join(_start_days(periods), START_DAY)
-        .withColumn("end_date", F.coalesce(F.date_sub(next_start, 1), F.date_add("last_seen", RELEASE_HOLDS_DAYS)))
+        _link_days(standing)
+        .withColumn("end_date", F.coalesce(F.date_sub("next_start", 1), F.date_add("last_seen", RELEASE_HOLDS_DAYS)))
         .select(
             *PERIOD,
-            (F.col("is_first_day") & F.col("opens_day")).alias("is_first_price"),
-            next_start.isNull().alias("is_last_price"),
+            "is_first_price",
+            F.isnull("next_start").alias("is_last_price"),
             change.alias("dollar_change"),
-            F.try_divide(change.cast("double"), previous.cast("double")).alias("percent_change"),
+            F.try_divide(change.cast("double"), F.col("previous_price").cast("double")).alias("percent_change"),
             F.signum(change).cast("int").alias("change_type"),
             _is_current(release),
         )
@@ -124,7 +126,7 @@ def price_history(sightings: DataFrame, release: DataFrame) -> DataFrame:
 def last_prices(sightings: DataFrame, release: DataFrame) -> DataFrame:
     """The last period of each code in `price_history`, found by two aggregations without ordering the others."""
     prices = sightings.groupBy(*START_DAY, PRICE).agg(
-        F.max(F.struct("last_listed", "start_date", "nadac_description")).alias("listing"),
+        F.max(_listing()).alias("listing"),
         F.max(nulls_last(UNIT))[UNIT].alias(UNIT),
     )
     return (

@@ -22,9 +22,8 @@ def upsert(
     that is applied twice, as happens after a stop, does no harm. Rows with other keys are copied as they
     are, without a shuffle as long as Spark can broadcast the batch's keys.
     """
-    changes = merge(changes)
     if not warehouse.exists(table):
-        return warehouse.replace(table, changes, run_id)
+        return warehouse.replace(table, merge(changes), run_id)
     stored = warehouse.read(table, changes.schema)
     changes.persist()
     try:
