@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pharmalake.functions.text import or_empty
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
@@ -26,10 +28,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     """Join rows to a table that may already be partitioned by the keys, such as an aggregate over them.
 
     Spark would join such a table where it lies, which leaves all rows of a hot key to one task. Rebuilding
-    the first key, which must be text, hides the partitioning, so that both sides arrive by a shuffle.
+    the first key, which must be text, hides the partitioning, so that both sides arrive by a shuffle. The
+    new key can't be null, or Spark would push a null test for it down to the scan and stop sharing that scan.
     """
     first_key = keys if isinstance(keys, str) else keys[0]
-    return rows.join(lookup.withColumn(first_key, F.concat(first_key)), keys, how)
+    rekeyed = lookup.where(F.isnotnull(first_key)).withColumn(first_key, or_empty(first_key))
+    return rows.join(rekeyed, keys, how)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -99,11 +99,9 @@ def price_history(sightings: DataFrame, release: DataFrame) -> DataFrame:
     all the periods of a code.
     """
     newest = sightings.groupBy("ndc").agg(F.max(_listing()).alias("newest"))
-    # An inner join would add a null filter to one of the two branches, and Spark would scan once for each.
-    withdrawn = (F.col("start_date") > F.col("newest.start_date")).eqNullSafe(True)
     standing = (
-        join_lookup(_periods_by_day(sightings), newest, "ndc")
-        .where(~withdrawn)
+        join_lookup(_periods_by_day(sightings), newest, "ndc", "inner")
+        .where(F.col("start_date") <= F.col("newest.start_date"))
         .withColumn("nadac_description", F.col("newest.nadac_description"))
     )
     change = F.col(PRICE) - F.col("previous_price")
