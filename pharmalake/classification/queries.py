@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.classification import atc, daily_doses, diseases, memberships, value_sets
 from pharmalake.plans.lake import Lake
-from pharmalake.terminology.concepts import concept_relations
+from pharmalake.terminology.graph_lake import graph_lake
 
 
 def class_membership_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def daily_dose_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def product_daily_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defined daily doses that apply to each clinical product."""
-    return Lake(spark, data_dir).keep(daily_doses.index_entries, concept_relations).get(daily_doses.product_daily_doses)
+    return graph_lake(spark, data_dir).keep(daily_doses.index_entries).get(daily_doses.product_daily_doses)
 
 
 def disease_crosswalk_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def ingredient_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disease codes linked to each clinical product."""
-    return Lake(spark, data_dir).keep(concept_relations).get(diseases.product_diseases)
+    return graph_lake(spark, data_dir).get(diseases.product_diseases)
 
 
 def latest_measure_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,17 +94,17 @@ PURPLE_BOOK_TABLES = (purple_book, purple_book_rejects)
 def ndc_equivalence_codes(packages: DataFrame, approved: DataFrame) -> DataFrame:
     """Package codes with their therapeutic equivalence code, where their approvals agree on just one."""
     application = F.concat_ws("", F.when(F.col("appl_type") == "A", "ANDA").otherwise("NDA"), "appl_no")
-    codes = approved.select(application.alias("application_number"), "te_code").distinct()
+    # Inside a struct, a missing code counts as a value of its own.
+    codes = approved.select(application.alias("application_number"), F.struct("te_code").alias("code")).distinct()
     applications = (
         packages.where(F.col("ndc").isNotNull())
         .selectExpr("ndc AS ndc11", "applicationnumber AS application_number")
         .distinct()
     )
-    # Inside a struct, a missing code counts as a value of its own.
     agreed = (
-        applications.join(codes, "application_number")
+        applications.join(codes, "application_number", "left")
         .groupBy("ndc11")
-        .agg(only_value(F.struct("te_code")).alias("agreed"))
+        .agg(only_value(F.col("code")).alias("agreed"))
         .where(F.col("agreed").isNotNull())
     )
     return join_lookup(applications, agreed, "ndc11", "inner").selectExpr(

@@ -1,12 +1,11 @@
 """Who labels, makes and repackages the product on a label."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import explode_numbered
 from pharmalake.labels.documents import labels
 from pharmalake.labels.packages import LABEL
-from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.paths import resolve_to_ends
 from pharmalake.plans.model import intermediate, staging
 
@@ -55,14 +54,15 @@ def label_organization_metrics(labels: DataFrame) -> DataFrame:
         *(F.sum(_count_of(org_type)).alias(name) for name, org_type in ORGANIZATION_COUNTS.items()),
         F.count("organization_text").alias("statements"),
     )
-    sets = (
-        statuses.groupBy("set_id")
-        .agg(*(F.sum(name).alias(name) for name in (*ORGANIZATION_COUNTS, "statements")))
+    # A set's versions have been added up by now; the window sees one row per market status.
+    whole_set = Window.partitionBy("set_id")
+    totals = (
+        statuses.withColumns({name: F.sum(name).over(whole_set) for name in (*ORGANIZATION_COUNTS, "statements")})
         .withColumn("row_count", F.expr(" + ".join(ORGANIZATION_COUNTS)))
         .where(F.col("row_count") > 0)
     )
     labeler_only = (F.col("labeler_count") == 1) & (F.col("functioner_count") == 0)
-    return join_lookup(statuses.select("set_id", "market_status"), sets, "set_id", "inner").select(
+    return totals.select(
         *("set_id", "market_status", *ORGANIZATION_COUNTS),
         F.when(F.col("statements") > 0, "Yes").otherwise("").alias("organization_text"),
         F.when(labeler_only, "yes").otherwise("").alias("labeler_only"),

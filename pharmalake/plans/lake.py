@@ -20,6 +20,11 @@ from pharmalake.storage.warehouse import Warehouse
 SCAN_BYTES_PER_TASK = 128 * 2**20
 
 
+def _for_storage(model: Model, rows: DataFrame) -> DataFrame:
+    rows = rows.sortWithinPartitions(model.cluster_by) if model.cluster_by else rows
+    return with_comments(rows) if model.layer is Layer.MART else rows
+
+
 class Lake:
     """One job's view of the data.
 
@@ -89,7 +94,7 @@ class Lake:
 
     def keep(self, *models: Model) -> Lake:
         """Work the models out once, into scratch space, for a plan that reads them several times."""
-        run_each(self.spark, lambda model: self.use(model, materialize(self.get(model))), models)
+        run_each(self.spark, lambda model: self.use(model, materialize(_for_storage(model, self.get(model)))), models)
         return self
 
     def load(self, tables: dict[Model, DataFrame]) -> Lake:
@@ -124,8 +129,7 @@ class Lake:
         return model.layer is Layer.RAW and self.is_stored(model)
 
     def _replace(self, model: Model, rows: DataFrame, run_id: str | None = None) -> None:
-        rows = with_comments(rows) if model.layer is Layer.MART else rows
-        self.use(model, self.warehouse.replace(model.table, rows, run_id))
+        self.use(model, self.warehouse.replace(model.table, _for_storage(model, rows), run_id))
 
     def _read_landed(self, model: Model) -> DataFrame:
         if self.data_dir is None or not model.schema:

@@ -29,7 +29,10 @@ class Layer(StrEnum):
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A named table. One without `compute` is read from the data folder, or filled by a load from files."""
+    """A named table. One without `compute` is read from the data folder, or filled by a load from files.
+
+    Stored files are sorted by `cluster_by`, so that a filter on that column skips most of their pages.
+    """
 
     name: str
     layer: Layer
@@ -38,6 +41,7 @@ class Model:
     compute: Callable[..., DataFrame] | None = None
     column_types: Mapping[str, str] = field(default_factory=dict)
     bytes_per_task: int | None = None
+    cluster_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -67,10 +71,10 @@ def landed(name: str, description: str, columns: str, bytes_per_task: int | None
     return Model(name, Layer.RAW, description, column_types=types, bytes_per_task=bytes_per_task)
 
 
-def _declare(layer: Layer, *inputs: Model) -> Callable[[Callable[..., DataFrame]], Model]:
+def _declare(layer: Layer, *inputs: Model, cluster_by: str | None = None) -> Callable[[Callable], Model]:
     def decorate(compute: Callable[..., DataFrame]) -> Model:
         summary = " ".join((inspect.getdoc(compute) or "").split("\n\n")[0].split())
-        return Model(compute.__name__, layer, summary, inputs, compute)
+        return Model(compute.__name__, layer, summary, inputs, compute, cluster_by=cluster_by)
 
     return decorate
 

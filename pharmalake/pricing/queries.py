@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
 from pharmalake.pricing import billing, history, packs
+from pharmalake.terminology.graph_lake import graph_lake
 
 # The day from which look-back flags count unless another is given; a fixed day keeps reruns comparable.
 REPORT_DAY = date(2025, 1, 20)
@@ -18,12 +19,12 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """The last price of each package code, with its product and look-back flags."""
-    return Lake(spark, data_dir).compute(history.latest_prices, today=today)
+    return graph_lake(spark, data_dir).compute(history.latest_prices, today=today)
 
 
 def product_price_history(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Every price period with its product and look-back flags."""
-    return Lake(spark, data_dir).compute(history.product_price_history, today=today)
+    return graph_lake(spark, data_dir).compute(history.product_price_history, today=today)
 
 
 def quarterly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
 from pharmalake.products import lookups, marts, substances
+from pharmalake.terminology.graph_lake import graph_lake
 
 
 def product_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, brand, ingredients, dose form and strength of every drug product."""
-    return Lake(spark, data_dir).get(marts.product_sheet)
+    return graph_lake(spark, data_dir).get(marts.product_sheet)
 
 
 def product_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
 from pharmalake.quality import suites
+from pharmalake.terminology.graph_lake import graph_lake
 from pharmalake.terminology.package_codes import ndc_to_product
 from pharmalake.terminology.products import clinical_product_ingredients
 
@@ -20,4 +21,4 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in terminology models, price periods and marts that fail a test."""
-    return Lake(spark, data_dir).keep(ndc_to_product, clinical_product_ingredients).get(suites.failed_model_tests)
+    return graph_lake(spark, data_dir).keep(ndc_to_product, clinical_product_ingredients).get(suites.failed_model_tests)

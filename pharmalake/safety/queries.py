@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
 from pharmalake.safety import hazard_classes, recalls, shortages
+from pharmalake.terminology.graph_lake import graph_lake
 from pharmalake.terminology.package_codes import ndc_to_product
 
 
@@ -14,7 +15,7 @@ def recall_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_excipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredients of every package beside the recalls of its product."""
-    return Lake(spark, data_dir).keep(recalls.recall_ndcs, ndc_to_product).get(recalls.recall_excipients)
+    return graph_lake(spark, data_dir).keep(recalls.recall_ndcs, ndc_to_product).get(recalls.recall_excipients)
 
 
 def excipient_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:

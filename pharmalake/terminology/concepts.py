@@ -47,7 +47,7 @@ def in_own_vocabulary(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("sab") == OWN_VOCABULARY)
 
 
-@staging(rxnconso)
+@intermediate(rxnconso, cluster_by="tty")
 def concepts(atoms: DataFrame) -> DataFrame:
     """The terminology's own atoms, with their names and status flags."""
     return in_own_vocabulary(atoms).select("rxcui", "rxaui", F.col("str").alias("name"), "tty", *status_flags())
@@ -81,7 +81,7 @@ def role(prefix: str, *fields: str) -> list[Column]:
     return [F.expr(f"{field} AS {prefix}_{field}") for field in fields]
 
 
-@intermediate(rxnrel)
+@intermediate(rxnrel, cluster_by="rela")
 def concept_relations(relations: DataFrame) -> DataFrame:
     """The distinct `WALKED_RELATIONS` between concepts: a small share of all relations, read by many models.
 

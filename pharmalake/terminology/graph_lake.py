@@ -1,0 +1,18 @@
+"""The lake for single jobs that take many steps through the concept graph."""
+
+from pyspark.sql import SparkSession
+
+from pharmalake.plans.lake import Lake
+from pharmalake.sources.landed import rxnrel
+from pharmalake.storage.folders import size_in_bytes
+from pharmalake.terminology.concepts import concept_relations, concepts
+
+# Below this size, reading the relations once per step is faster than writing anything.
+NARROW_FIRST_BYTES = 16 * 2**20
+
+
+def graph_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake in which each step reads a narrow, clustered copy instead of the raw atoms and relations."""
+    lake = Lake(spark, data_dir)
+    is_large = size_in_bytes(spark, lake.landed_path(rxnrel)) > NARROW_FIRST_BYTES
+    return lake.keep(concepts, concept_relations) if is_large else lake

@@ -12,6 +12,7 @@ from pharmalake.terminology import (
     prescribing,
     products,
 )
+from pharmalake.terminology.graph_lake import graph_lake
 
 
 def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,27 +42,27 @@ def brand_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """What clinical products and packs contain, with each component's ingredient and forms."""
-    return Lake(spark, data_dir).get(products.clinical_product_components)
+    return graph_lake(spark, data_dir).get(products.clinical_product_components)
 
 
 def clinical_product_dose_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dose forms and dose form groups of each clinical product."""
-    return Lake(spark, data_dir).get(products.clinical_product_dose_forms)
+    return graph_lake(spark, data_dir).get(products.clinical_product_dose_forms)
 
 
 def clinical_product_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row summary of each clinical product's components, dose forms and ingredients."""
-    return Lake(spark, data_dir).get(products.clinical_product_ingredients)
+    return graph_lake(spark, data_dir).get(products.clinical_product_ingredients)
 
 
 def clinical_product_single_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single ingredients of each clinical product's components."""
-    return Lake(spark, data_dir).get(products.clinical_product_single_ingredients).distinct()
+    return graph_lake(spark, data_dir).get(products.clinical_product_single_ingredients).distinct()
 
 
 def clinical_product_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each single ingredient a clinical product holds."""
-    return Lake(spark, data_dir).keep(concepts.concept_relations).get(products.clinical_product_strengths)
+    return graph_lake(spark, data_dir).get(products.clinical_product_strengths)
 
 
 def label_product_substances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def all_source_ndc_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_product_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All generic and brand package codes of each clinical product, beside its ingredients."""
-    return Lake(spark, data_dir).get(package_codes.clinical_product_ndcs)
+    return graph_lake(spark, data_dir).get(package_codes.clinical_product_ndcs)
 
 
 def vocabulary_ndc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

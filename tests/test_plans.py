@@ -12,6 +12,8 @@ from pharmalake.products.substances import ndc_gluten_dye_flags
 from pharmalake.safety.recalls import recall_excipients
 from pharmalake.terminology.ingredients import ingredient_strengths
 from pharmalake.terminology.package_codes import clinical_product_ndcs, ndc_to_product
+from pharmalake.terminology.queries import clinical_product_ingredients
+from tests.comparison import rows_of
 
 JOIN_HEAVY_MODELS = [*MARTS.values(), clinical_product_ndcs, latest_prices, ndc_gluten_dye_flags, recall_excipients]
 
@@ -51,3 +53,12 @@ def test_branches_share_one_scan(spark, tiny_dir, model, column):
     rows = Lake(spark, tiny_dir).get(model)
     rows.collect()
     assert sum("FileScan" in line and column in line for line in plan_of(rows).splitlines()) == 1
+
+
+def test_a_large_terminology_is_narrowed_before_it_is_walked(spark, tiny_dir, monkeypatch):
+    direct = clinical_product_ingredients(spark, tiny_dir)
+    monkeypatch.setattr("pharmalake.terminology.graph_lake.NARROW_FIRST_BYTES", 0)
+    narrowed = clinical_product_ingredients(spark, tiny_dir)
+    assert any("rxnrel" in path for path in direct.inputFiles())
+    assert not any("rxnrel" in path for path in narrowed.inputFiles())
+    assert rows_of(narrowed) == rows_of(direct)
