@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 import pharmalake
-from pharmalake.directory.listings import LISTINGS, load_listings
+from pharmalake.directory.listings import LISTINGS, load_listings, use_loaded_listings
 from pharmalake.households.persons import load_persons
 from pharmalake.labels.documents import load_label_archives, read_label_bundles, read_label_folders
 from pharmalake.payers import release as plan_release
@@ -69,7 +69,7 @@ def _run(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _model(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Work out any one model from the loaded and the landed tables."""
-    return lake.get(models()[args.model])
+    return use_loaded_listings(lake).get(models()[args.model])
 
 
 def _land(lake: Lake, args: argparse.Namespace) -> None:
@@ -117,7 +117,7 @@ def _export(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _publish(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Rebuild and audit all marts and their ancestors, and publish the tables that hold data."""
-    return publish_with_ancestors(lake, args.to, list(MARTS.values()))
+    return publish_with_ancestors(use_loaded_listings(lake), args.to, list(MARTS.values()))
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import tagged_union
+from pharmalake.operators.joins import union_all
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model
 from pharmalake.quality.checks import failures, suspects
@@ -64,11 +64,12 @@ def read_listing_file(spark: SparkSession, directory_dir: str, listing: str, who
     return rows.select(*values, F.lit(listing).alias("listing"))
 
 
-def use_listing_tables(lake: Lake, listings: Sequence[str] = LISTINGS) -> Lake:
-    """Let the listings' own tables stand for the product and package tables."""
-    shares = {whole: {listing: lake.get(LISTING_TABLES[listing, whole]) for listing in listings} for whole in FIELDS}
-    for whole, by_listing in shares.items():
-        lake.use(whole, tagged_union("listing", by_listing))
+def use_loaded_listings(lake: Lake) -> Lake:
+    """Once any listing has been loaded, let the listings' own tables stand for the product and package tables."""
+    for whole in FIELDS:
+        shares = [LISTING_TABLES[listing, whole] for listing in LISTINGS]
+        if any(map(lake.is_stored, shares)):
+            lake.use(whole, union_all([lake.get(share) for share in shares if lake.is_available(share)]))
     return lake
 
 
@@ -87,4 +88,4 @@ def load_listings(lake: Lake, directory_dir: str, listings: Sequence[str] = LIST
     lake.load(tables | reports)
     copies = {lake.warehouse.next_path(f"csv/{table.name}"): lake.get(table) for table in tables}
     run_each(lake.spark, lambda path: write_csv(copies[path], path), copies)
-    return use_listing_tables(lake, listings)
+    return use_loaded_listings(lake)

@@ -10,7 +10,7 @@ from pharmalake.classification.atc import product_atc_classes
 from pharmalake.classification.diseases import product_diseases
 from pharmalake.classification.memberships import class_memberships
 from pharmalake.directory.descriptions import ndc_descriptions, ndc_sources
-from pharmalake.directory.listings import LISTING_TABLES, use_listing_tables
+from pharmalake.directory.listings import LISTING_TABLES, use_loaded_listings
 from pharmalake.directory.packages import gtins, ndc_associations
 from pharmalake.directory.packaging import pack_size
 from pharmalake.labels.packages import ndc_label_images
@@ -75,8 +75,7 @@ def refresh_sources(lake: Lake, marts: Sequence[Model], now: datetime | None, ru
     if missing:
         log.warning("nothing has landed for %s", ", ".join(table.name for table in missing))
     lake.store(*(table for table in due if table not in missing), run_id=run_id)
-    if any(map(lake.is_stored, LISTING_TABLES.values())):
-        use_listing_tables(lake)
+    use_loaded_listings(lake)
 
 
 def _is_built(lake: Lake, model: Model) -> bool:

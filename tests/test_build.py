@@ -5,13 +5,14 @@ import pytest
 
 from pharmalake.cli import main
 from pharmalake.directory.packages import gtins
+from pharmalake.directory.packaging import pack_size
 from pharmalake.labels.queries import ndc_label_images
 from pharmalake.plans.build import DESCRIPTIONS_TABLE, FAMILIES, MARTS, WATCHED_SOURCES, refresh_sources
 from pharmalake.plans.export import export
 from pharmalake.plans.freshness import source_freshness
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import intermediate, landed
-from pharmalake.plans.publish import AUDIT_TABLE, publish
+from pharmalake.plans.publish import AUDIT_TABLE, publish, publish_with_ancestors
 from pharmalake.plans.queries import build_marts, export_marts
 from pharmalake.quality.statements import statement
 from pharmalake.sources.landed import nadac, rxnconso, source_runs
@@ -123,6 +124,16 @@ def test_only_tables_with_rows_are_published(spark, tiny_dir, tmp_path):
     assert lake.warehouse.read(AUDIT_TABLE).where("table_name = 'empty'").first().columns == [("ndc", "string", True)]
 
 
+def test_a_mart_is_published_with_its_ancestors(spark, tiny_dir, tmp_path):
+    audit = publish_with_ancestors(Lake(spark, tiny_dir), str(tmp_path), [pack_size])
+    assert dict(audit.select("table_name", "materialized").collect()) == {
+        "ndc_package": "source",
+        "package_descriptions": "view",
+        "parsed_packaging": "view",
+        "pack_size": "table",
+    }
+
+
 def test_a_source_turns_stale_on_its_sixth_full_day(spark):
     now = datetime(2024, 12, 31, 5, tzinfo=UTC)
     ages = {"old": timedelta(days=6), "recent": timedelta(days=6, seconds=-1), "ahead": timedelta(hours=-1)}
