@@ -35,6 +35,7 @@ def plan_networks(network: DataFrame) -> DataFrame:
     """The size and make-up of each plan's pharmacy network.
 
     Records are first reduced to one row per plan and pharmacy, which spreads a large plan over all tasks.
+    Fees are added as decimals, so that the mean doesn't depend on the order in which they meet.
     """
     traits = {
         "pharmacies": F.lit(True),
@@ -44,7 +45,7 @@ def plan_networks(network: DataFrame) -> DataFrame:
     }
     identified = F.col("pharmacy_number").isNotNull()
     return (
-        network.withColumn("fee", number("generic_dispensing_fee_30"))
+        network.withColumn("fee", number("generic_dispensing_fee_30", "decimal(28,9)"))
         .groupBy(*PLAN_KEY, "pharmacy_number")
         .agg(
             F.count("*").alias("records"),
@@ -56,7 +57,7 @@ def plan_networks(network: DataFrame) -> DataFrame:
         .agg(
             F.sum("records").alias("record_count"),
             *(F.count_if(identified & F.col(name)).alias(name) for name in traits),
-            F.try_divide(F.sum("fee_total"), F.sum("fees")).alias("mean_generic_fee_30"),
+            F.try_divide(F.sum("fee_total").cast("double"), F.sum("fees")).alias("mean_generic_fee_30"),
         )
     )
 

@@ -1,13 +1,12 @@
 """The nine kinds of file in a drug-plan release, and loading them from the release's nested zips."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.functions.lists import computed_once
 from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
-from pharmalake.sources.archives import read_archived_lines
+from pharmalake.sources.archives import block_lines, read_text_blocks
 from pharmalake.sources.delimited import Layout, names, rejects_table
 from pharmalake.sources.landed import landed_lines
 from pharmalake.sources.text_files import UTF_8, WINDOWS_1252, decode_bytes
@@ -101,26 +100,18 @@ def _dataset_of(file_name: str) -> Column:
     return F.coalesce(*(F.when(name.startswith(start), layout.dataset) for start, layout in beginnings.items()))
 
 
-def read_release_lines(spark: SparkSession, archives: str | list[str]) -> DataFrame:
-    """The release's files of known kinds, as landed lines. Only the plan file is in Windows-1252."""
-    data, is_plan_file = F.col("line_bytes"), F.col("dataset") == PLANS.dataset
+def _release_lines(blocks: DataFrame) -> DataFrame:
+    """The blocks as landed lines. Only the plan file is in Windows-1252."""
+    data, is_plan_file = F.col("block"), F.col("dataset") == PLANS.dataset
     text = F.when(is_plan_file, decode_bytes(data, WINDOWS_1252)).otherwise(decode_bytes(data, UTF_8))
-    return (
-        read_archived_lines(spark, archives)
-        .withColumn("dataset", computed_once(_dataset_of("file_name")))
-        .where(F.col("dataset").isNotNull())
-        .select("file_name", "line_no", "dataset", text.alias("line_text"))
-    )
+    return block_lines(blocks, text).select(*landed_lines.column_types)
 
 
 def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
-    """Replace the nine raw tables with a release, set rejected lines aside, and report on each kind of file.
-
-    A compressed file can only be read from its start. The lines are therefore written out once, after
-    which even a single huge file is parsed by many tasks.
-    """
-    lines = materialize(read_release_lines(lake.spark, archives))
-    loaded = Lake(lake.spark, warehouse_dir=lake.warehouse.root).use(landed_lines, lines)
+    """Replace the nine raw tables with a release, set rejected lines aside, and report on each kind of file."""
+    named = read_text_blocks(lake.spark, archives).withColumn("dataset", _dataset_of("file_name"))
+    blocks = materialize(named.where(F.col("dataset").isNotNull()))
+    loaded = Lake(lake.spark, warehouse_dir=lake.warehouse.root).use(landed_lines, _release_lines(blocks))
     loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS))
 
     def measured(records: DataFrame) -> DataFrame:
@@ -128,7 +119,7 @@ def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
         return records.withColumns(measures).select(*measures)
 
     tallies = [
-        lines.where(F.col("line_no") == 1).select("dataset", F.lit(1).alias("file_count")),
+        blocks.where(F.col("lines_before") == 0).select("dataset", F.lit(1).alias("file_count")),
         tagged_union("dataset", {layout.dataset: measured(loaded.get(layout.table)) for layout in LAYOUTS}),
         loaded.get(plan_rejects).select("dataset", F.lit(1).alias("rejected_count")),
     ]

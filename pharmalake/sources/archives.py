@@ -3,9 +3,8 @@
 Archives are opened in place and read member by member, so neither a row nor a task has to hold one.
 """
 
-import io
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import groupby, islice
 from operator import itemgetter
@@ -15,13 +14,15 @@ from zipfile import ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pharmalake.functions.lists import explode_numbered
 from pharmalake.sources.documents import parse_documents
 
-LINES_PER_BATCH = 20_000
-FILES_PER_BATCH = 64
+BLOCK_BYTES = 16 * 1024
+ROWS_PER_BATCH = 64
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
@@ -55,16 +56,21 @@ def list_members(spark: SparkSession, paths: str | list[str], pattern: str) -> D
     return members.repartition(tasks).sortWithinPartitions("path")
 
 
-def _expand(
-    members: DataFrame, read: Callable[[str, ZipFile, Iterable[str]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Call `read` with each archive's path, the open archive and a task's share of its members."""
+def _expand(members: DataFrame, read: Callable[[str, ZipFile, str], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that `read` gives for each member. A task opens an archive once for its share of the members."""
+    columns = StructType.fromDDL(schema).names
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for path, share in groupby(rows, itemgetter("path")):
+    def expanded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        listed = (entry for batch in batches for entry in batch.to_pylist())
+        for path, share in groupby(listed, itemgetter("path")):
             with _open_archive(path) as archive:
-                yield from read(path, archive, (row["member"] for row in share))
+                for entry in share:
+                    yield from read(path, archive, entry["member"])
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = expanded_rows(batches)
+        while batch := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch)), columns)
 
     return members.mapInArrow(expand_batches, schema)
 
@@ -80,34 +86,40 @@ def _text_files(archive: ZipFile, member: str) -> Iterator[tuple[str, BinaryIO]]
                 yield from ((f"{member}/{name}", text) for name, text in _text_files(inner, inner_member))
 
 
-def _line_batches(file_name: str, data: BinaryIO) -> Iterator[pa.RecordBatch]:
-    lines = (line.removesuffix(b"\n").removesuffix(b"\r") for line in io.BufferedReader(data))
-    next_no = 1
-    while batch := list(islice(lines, LINES_PER_BATCH)):
-        numbers = pa.array(range(next_no, next_no + len(batch)), pa.int64())
-        columns = [pa.repeat(file_name, len(batch)), numbers, pa.array(batch, pa.binary())]
-        yield pa.record_batch(columns, ["file_name", "line_no", "line_bytes"])
-        next_no += len(batch)
+def _blocks(file_name: str, data: BinaryIO) -> Iterator[tuple[str, int, bytes]]:
+    """The file in blocks of whole lines, each with the number of lines before it."""
+    lines_before = 0
+    while block := data.read(BLOCK_BYTES) + data.readline():
+        yield file_name, lines_before, block.removesuffix(b"\n").removesuffix(b"\r")
+        lines_before += block.count(b"\n")
 
 
-def read_archived_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """`file_name`, `line_no` and `line_bytes` of every '.txt' file in the archives or in zips inside them."""
+def read_text_blocks(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every '.txt' file in the archives, or in zips inside them, as `file_name`, `lines_before` and `block`.
 
-    def read(path: str, archive: ZipFile, members: Iterable[str]) -> Iterator[pa.RecordBatch]:
-        for member in members:
-            for name, data in _text_files(archive, member):
-                yield from _line_batches(f"{path}/{name}", data)
+    A compressed file can only be read from its start, so its task does no more than inflate it. Once the
+    blocks are stored, many tasks can decode them and cut them up with `block_lines`.
+    """
+
+    def read(path: str, archive: ZipFile, member: str) -> Iterator[tuple]:
+        for name, data in _text_files(archive, member):
+            yield from _blocks(f"{path}/{name}", data)
 
     members = list_members(spark, paths, r"(?i)\.(txt|zip)\z")
-    return _expand(members, read, "file_name string, line_no bigint, line_bytes binary")
+    return _expand(members, read, "file_name string, lines_before bigint, block binary")
+
+
+def block_lines(blocks: DataFrame, text: Column) -> DataFrame:
+    """Add a `line_no` and `line_text` for each line in the decoded `text` of the blocks."""
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n", -1)
+    numbered = explode_numbered(blocks, lines, "line_no", "line_text")
+    return numbered.withColumn("line_no", F.col("lines_before") + F.col("line_no"))
 
 
 def read_archived_files(members: DataFrame) -> DataFrame:
     """The `path` and `content` of each listed member, like Spark's binaryFile source. For small members."""
 
-    def read(path: str, archive: ZipFile, members: Iterable[str]) -> Iterator[pa.RecordBatch]:
-        while batch := list(islice(members, FILES_PER_BATCH)):
-            contents = pa.array(map(archive.read, batch), pa.binary())
-            yield pa.record_batch([[f"{path}/{member}" for member in batch], contents], ["path", "content"])
+    def read(path: str, archive: ZipFile, member: str) -> Iterator[tuple]:
+        yield f"{path}/{member}", archive.read(member)
 
     return _expand(members, read, "path string, content binary")

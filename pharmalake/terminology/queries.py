@@ -1,5 +1,7 @@
 """Terminology jobs over a folder of landed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.lake import Lake
@@ -20,6 +22,13 @@ def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, data_dir).get(concepts.concept_catalog)
 
 
+def concept_ids(
+    spark: SparkSession, data_dir: str, types: Sequence[str] = concepts.PRODUCTS, active_only: bool = True
+) -> DataFrame:
+    """The ids of the concepts of some term types: what a fetcher asks the class and history services about."""
+    return concepts.concept_ids(Lake(spark, data_dir).get(concepts.concepts), types, active_only)
+
+
 def brand_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient behind each brand name in use."""
     return Lake(spark, data_dir).get(ingredients.brand_ingredients)

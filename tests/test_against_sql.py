@@ -16,6 +16,7 @@ RESULT_NAMES = {
     "atc_index_walk": "atc_index",
     "billing_sheets_load": "package_payment_limits",
     "class_membership_load": "class_memberships",
+    "concept_ids": "active_product_ids",
     "covered_entities_load": "entity_networks",
     "daily_dose_load": "daily_doses",
     "disease_crosswalk_load": "disease_crosswalk",

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pharmalake.sources.archives import read_archived_lines
+from pharmalake.sources.archives import block_lines, read_text_blocks
 from pharmalake.sources.constants import constant_rows
 from pharmalake.sources.delimited import Layout
 from pharmalake.sources.fixed_width import Field, adjacent_fields, cut_fixed_width, sas_input_fields
@@ -88,15 +88,26 @@ def test_landing_a_file_again_adds_nothing(lake, tmp_path):
     assert lake.get(landed_lines).count() == 4
 
 
+def archived_lines(spark, folder):
+    found = block_lines(read_text_blocks(spark, str(folder)), F.col("block").cast("string"))
+    return rows_of(found.select(F.substring_index("file_name", "/", -1), "line_no", "line_text"))
+
+
 def test_text_files_are_found_at_any_depth_of_zips(spark, tmp_path):
     inner = zipped({"a.txt": b"one\r\n\r\nthree", "deeper.zip": zipped({"b.TXT": b"four\n"}), "notes.pdf": b"%PDF"})
     (tmp_path / "with space.zip").write_bytes(zipped({"inner.zip": inner, "c.txt": b"five", "readme.md": b"no"}))
-    found = read_archived_lines(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert rows_of(found) == bag(
-        [("a.txt", 1, b"one"), ("a.txt", 2, b""), ("a.txt", 3, b"three"), ("b.TXT", 1, b"four"), ("c.txt", 1, b"five")]
+    assert archived_lines(spark, tmp_path) == bag(
+        [("a.txt", 1, "one"), ("a.txt", 2, ""), ("a.txt", 3, "three"), ("b.TXT", 1, "four"), ("c.txt", 1, "five")]
     )
 
 
+def test_lines_keep_their_numbers_across_the_blocks_of_a_zipped_file(spark, tmp_path):
+    chance = random.Random(6)
+    texts = ["é" * chance.choice([0, 0, 1, 2, 9]) for _ in range(40_000)] + ["x" * 50_000, ""]
+    (tmp_path / "large.zip").write_bytes(zipped({"a.txt": "".join(f"{text}\r\n" for text in texts)}))
+    assert archived_lines(spark, tmp_path) == bag(("a.txt", n, text) for n, text in enumerate(texts, 1))
+
+
 def test_missing_end_tags_are_supplied():
     page = html_tree("<ul><li>a<ul><li>b<li>c</ul><li>d<br>e</b></ul><p>f<p>g")
     assert [text_of(item) for item in page.iter("li")] == ["abc", "b", "c", "de"]
