@@ -70,7 +70,11 @@ def ingredient_diseases(memberships: DataFrame, crosswalk: DataFrame) -> DataFra
         .join(codes, "class_id")
         .select(
             *role("via_ingredient", "rxcui", "name", "tty"),
-            *("rela", "rela_source", "class_id", "class_name", "class_type"),
+            "rela",
+            "rela_source",
+            "class_id",
+            "class_name",
+            "class_type",
             *DISEASE,
         )
     )

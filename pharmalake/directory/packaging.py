@@ -66,7 +66,12 @@ def packaging_components(packaging: DataFrame) -> DataFrame:
         .withColumn("outer_ndc", container)
         .select(
             *PACKAGE,
-            *("component_line", "component_text", "inner_value", "inner_unit", "outer_value", "outer_unit"),
+            "component_line",
+            "component_text",
+            "inner_value",
+            "inner_unit",
+            "outer_value",
+            "outer_unit",
             "outer_ndc",
             ndc11("outer_ndc").alias("outer_ndc11"),
             "total_product",

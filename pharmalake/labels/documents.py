@@ -70,7 +70,12 @@ def label_headers(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "zip_file",
         F.get(F.split("zip_file", "_"), 1).alias("set_id"),
-        *("well_formed", "document_id", "version_number", "effective_date", "market_status", "application_number"),
+        "well_formed",
+        "document_id",
+        "version_number",
+        "effective_date",
+        "market_status",
+        "application_number",
         label_url("set_id").alias("label_url"),
     )
 

@@ -37,7 +37,9 @@ def label_establishment_items(labels: DataFrame) -> DataFrame:
     own_acts = F.filter("acts", lambda act: act["code"] == F.col("activity_code"))
     return activities.withColumn("acts", own_acts).select(
         *LABEL,
-        *("org_no", "dun", "activity_code"),
+        "org_no",
+        "dun",
+        "activity_code",
         F.col("acts")[0]["name"].alias("activity"),
         F.explode_outer(F.flatten("acts.items")).alias("item"),
     )
@@ -63,7 +65,9 @@ def label_organization_metrics(labels: DataFrame) -> DataFrame:
     )
     labeler_only = (F.col("labeler_count") == 1) & (F.col("functioner_count") == 0)
     return totals.select(
-        *("set_id", "market_status", *ORGANIZATION_COUNTS),
+        "set_id",
+        "market_status",
+        *ORGANIZATION_COUNTS,
         F.when(F.col("statements") > 0, "Yes").otherwise("").alias("organization_text"),
         F.when(labeler_only, "yes").otherwise("").alias("labeler_only"),
         "row_count",

@@ -52,7 +52,9 @@ def publish(
     chosen = [model for model, kind in kinds.items() if has_data[model] and kind != "view"]
     counts = count_rows(lake.spark, dict(run_each(lake.spark, copy, chosen)), ["table_name"])
     return audit.join(counts, "table_name", "left").select(
-        *("table_name", "materialized", "has_data"),
+        "table_name",
+        "materialized",
+        "has_data",
         F.col("columns.name").alias("column_names"),
         F.col("row_count").isNotNull().alias("published"),
         F.col("row_count").alias("published_rows"),

@@ -39,7 +39,10 @@ BILLING_TABLES = (*(sheet.table for sheet in SHEETS), rejects_table("billing", *
 def package_payment_limits(packages: DataFrame, codes: DataFrame, limits: DataFrame) -> DataFrame:
     """Each billed package with its code's payment limit, per billing unit and for the whole package."""
     billed = packages.where(F.col("hcpcs_code").isNotNull()).select(
-        *("hcpcs_code", "labeler_name", "ndc", "drug_name"),
+        "hcpcs_code",
+        "labeler_name",
+        "ndc",
+        "drug_name",
         ndc11("ndc").alias("ndc11"),
         number("billunitspkg").alias("billunitspkg"),
     )

@@ -1,6 +1,7 @@
 """Keeping the stored price history current, one release at a time, without rereading earlier releases."""
 
-import uuid
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +9,47 @@ from pyspark.sql import functions as F
 from pharmalake.operators.joins import join_lookup
 from pharmalake.pricing.acquisition import released_prices
 from pharmalake.pricing.history import as_sightings, merge_sightings, price_history
+from pharmalake.sources.constants import constant_rows
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.upsert import upsert
 
 SIGHTINGS, HISTORY = "current/price_sightings", "current/price_history"
 
 
-def _newest_release(sightings: DataFrame) -> DataFrame:
-    return sightings.agg(F.max("last_listed"))
+class _Progress(NamedTuple):
+    """How far the sightings have come. A merge only adds rows or moves dates on, so any change alters the `mark`."""
+
+    newest_release: date | None
+    mark: str
+
+
+def _progress(sightings: DataFrame) -> _Progress:
+    newest, rows, days = sightings.agg(F.max("last_listed"), F.count("*"), F.sum(F.unix_date("last_listed"))).first()
+    return _Progress(newest, f"{rows}-{days}")
 
 
 def apply_release(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     """Merge price rows into the stored `HISTORY`, creating it if need be, and return it as stored.
 
     The rows first go into `SIGHTINGS`, which also remembers withdrawn periods in case they come back.
-    Then only the codes in the release have their periods worked out again. Both writes carry one id; if
-    the stored ids differ, an update stopped between them, and the history is rebuilt from the sightings.
+    Then the periods of the codes in the release are replaced, which inserts, updates and deletes them as
+    needed. The history is stored under the mark of the sightings that it reflects. That tells a repeated
+    release, which needs no more work, and an update that stopped halfway, which needs a full rebuild.
     """
-    arrived, update = as_sightings(released_prices(prices)), uuid.uuid4().hex
-    in_step = warehouse.exists(HISTORY) and warehouse.last_run_id(HISTORY) == warehouse.last_run_id(SIGHTINGS)
-    before = warehouse.read(SIGHTINGS, arrived.schema) if in_step else None
-    sightings = upsert(warehouse, SIGHTINGS, arrived, "ndc", merge_sightings, update)
-    release = _newest_release(sightings)
-    if not in_step:
-        return warehouse.replace(HISTORY, price_history(sightings, release), update)
+    arrived = as_sightings(released_prices(prices))
+    before = _progress(warehouse.read(SIGHTINGS, arrived.schema)) if warehouse.exists(SIGHTINGS) else None
+    sightings = upsert(warehouse, SIGHTINGS, arrived, "ndc", merge_sightings)
+    after, reflected = _progress(sightings), warehouse.last_run_id(HISTORY)
+    if reflected == after.mark:
+        return warehouse.read(HISTORY)
+
+    release = constant_rows(warehouse.spark, [(after.newest_release,)], "as_of_date date")
+    if before is None or reflected != before.mark:
+        return warehouse.replace(HISTORY, price_history(sightings, release), after.mark)
 
     codes = arrived.select("ndc").distinct()
     rebuilt = price_history(join_lookup(sightings, codes, "ndc", "left_semi"), release)
-    # Codes that the release leaves out stay current only if it is not a newer one.
-    stays_current = F.col("is_from_current_release") & release.scalar().eqNullSafe(_newest_release(before).scalar())
     others = join_lookup(warehouse.read(HISTORY, rebuilt.schema), codes, "ndc", "left_anti")
-    others = others.withColumn("is_from_current_release", stays_current)
-    return warehouse.replace(HISTORY, rebuilt.unionByName(others), update)
+    if after.newest_release != before.newest_release:
+        others = others.withColumn("is_from_current_release", F.lit(False))
+    return warehouse.replace(HISTORY, rebuilt.unionByName(others), after.mark)

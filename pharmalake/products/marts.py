@@ -41,7 +41,10 @@ def product_sheet(catalog: DataFrame, names: DataFrame, strengths: DataFrame, in
             F.when(F.col("tty").isin(*BRAND_PRODUCTS), "brand").otherwise("generic").alias("brand_vs_generic"),
             F.when(name.rlike(BRAND_IN_NAME), F.regexp_extract(name, BRAND_IN_NAME, 1)).alias("brand_name"),
             *CLINICAL_PRODUCT_COLUMNS,
-            *("ingredient_name", "dose_form_name", "ingredient_dose_form_name", "strength_name"),
+            "ingredient_name",
+            "dose_form_name",
+            "ingredient_dose_form_name",
+            "strength_name",
             *FLAGS,
         )
         .distinct()

@@ -111,7 +111,10 @@ def hospital_profiles(reports: DataFrame, texts: DataFrame, numbers: DataFrame)
         F.col("prvdr_ctrl_type_cd").alias("ownership_code"),
         decode("prvdr_ctrl_type_cd", OWNERSHIP_TYPES, "unknown").alias("ownership_type"),
         *PROFILE_TEXTS,
-        *("hosp_bed_count", "ld_bed_count"),
+        "hosp_bed_count",
+        "ld_bed_count",
         (F.zeroifnull("hosp_bed_count") + F.zeroifnull("ld_bed_count")).alias("total_bed_count"),
-        *("resident_count", "total_revenue", "net_revenue"),
+        "resident_count",
+        "total_revenue",
+        "net_revenue",
     )

@@ -17,5 +17,5 @@ def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, line breaks inside values included."""
+    """Read what `write_csv` wrote, line breaks inside values included. Empty text comes back as null."""
     return spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(path)

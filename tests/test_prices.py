@@ -57,6 +57,7 @@ def test_releases_may_come_late_or_twice(lake, tangled_prices):
         history = apply_release(lake.warehouse, tangled_prices.where(F.col("as_of_date") == week))
         so_far = tangled_prices.where(F.col("as_of_date").isin(applied))
         assert not differences(history, by_sql(statement("price_history"), so_far))
+    assert sum(HISTORY in path for path in lake.warehouse.superseded()) == 3
 
 
 def test_an_update_that_stopped_is_completed_by_the_next(lake, tangled_prices, monkeypatch):
