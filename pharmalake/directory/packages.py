@@ -15,6 +15,7 @@ from pharmalake.functions.ndc import (
     ndc_format,
 )
 from pharmalake.functions.text import all_matches, first_group, non_empty, or_empty, without
+from pharmalake.operators.joins import left_join_many
 from pharmalake.plans.model import intermediate, mart, staging
 from pharmalake.sources.landed import ndc_package, ndc_product
 from pharmalake.terminology.package_codes import ndc_attributes
@@ -26,7 +27,7 @@ DASHED_CODE = "(?<![0-9])[0-9]++-[0-9]++-[0-9]++"
 
 @staging(ndc_package, ndc_product)
 def directory_packages(packages: DataFrame, products: DataFrame) -> DataFrame:
-    """Every package with its eleven-digit code and the columns of its products, if it has any."""
+    """Every package with its eleven-digit code and the columns of each of its products, copies too."""
     from_package = ("productid", "productndc")
     shared = set(FIELDS[ndc_product]) & set(FIELDS[ndc_package])
 
@@ -34,12 +35,9 @@ def directory_packages(packages: DataFrame, products: DataFrame) -> DataFrame:
         return {name: f"{side}_{name}" if name in shared else name for name in fields if name not in from_package}
 
     of_product, of_package = own_columns("product", FIELDS[ndc_product]), own_columns("package", FIELDS[ndc_package])
-    return (
-        packages.withColumnsRenamed(of_package)
-        .withColumn("ndc11", computed_once(ndc11("ndcpackagecode")))
-        .join(products.drop("productndc").withColumnsRenamed(of_product), PRODUCT_KEY, "left")
-        .select("listing", "ndc11", *from_package, *of_product.values(), *of_package.values())
-    )
+    listed = packages.withColumnsRenamed(of_package).withColumn("ndc11", ndc11("ndcpackagecode"))
+    joined = left_join_many(listed, products.drop("productndc").withColumnsRenamed(of_product), *PRODUCT_KEY)
+    return joined.select("listing", "ndc11", *from_package, *of_product.values(), *of_package.values())
 
 
 def _description() -> Column:

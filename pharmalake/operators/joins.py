@@ -36,12 +36,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     return rows.join(rekeyed, keys, how)
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def left_join_many(parents: DataFrame, children: DataFrame, *keys: str) -> DataFrame:
     """A left join for when one parent may own a large share of the children.
 
     Childless keys get one all-null child, which turns the join into an inner one.
     """
-    children = children.where(F.col(key).isNotNull())
-    childless = join_lookup(parents.select(key), children.select(key).distinct(), key, "left_anti").distinct()
-    padded = union_all([children, childless]).withColumnRenamed(key, "parent_key")
-    return parents.join(padded, F.col(key).eqNullSafe(F.col("parent_key"))).drop("parent_key")
+    children = children.dropna(subset=keys)
+    childless = join_lookup(parents.select(*keys), children.select(*keys).distinct(), list(keys), "left_anti")
+    renamed = {key: f"parent_{key}" for key in keys}
+    padded = union_all([children, childless.distinct()]).withColumnsRenamed(renamed)
+    same_keys = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in renamed.items()]
+    return parents.join(padded, same_keys).drop(*renamed.values())

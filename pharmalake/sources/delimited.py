@@ -89,8 +89,8 @@ class Layout:
     def refused(self, body: DataFrame) -> DataFrame:
         """The lines that are no records, with their `problem`. One match passes the many sound lines uncut."""
         separator = re.escape(self.separator)
-        filled = f"(?=[^{separator}])"
-        record = separator.join(filled * (name in self.required) + self._field_pattern for name in self.fields)
+        filled = f"(?=[^{separator}]){self._field_pattern}"
+        record = separator.join(filled if name in self.required else self._field_pattern for name in self.fields)
         return self.check(body.where(~F.col("line_text").rlike(rf"\A{record}\z")))
 
     def parse(self, body: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
