@@ -1,6 +1,6 @@
 """Shortest paths of any length through graphs that may hold cycles."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import join_lookup, union_all
@@ -39,22 +39,15 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     and one per result. Every pass is written to the shared scratch folder, so a lost executor costs
     only the pass under way.
     """
-    paths = _shortest(links.withColumn("hops", F.lit(1).cast("long")))
-    progress = None
+    paths = materialize(_shortest(links.withColumn("hops", F.lit(1).cast("long"))))
+    earlier = None
     while True:
-        seen = Observation()
-        paths = materialize(
-            paths.observe(
-                seen,
-                F.count_if(~F.col("arrived")).alias("unfinished"),
-                F.count_if("arrived").alias("arrived"),
-                F.sum(F.when(F.col("arrived"), F.col("hops"))).alias("hops"),
-            )
-        )
-        earlier, progress = progress, (seen.get["arrived"], seen.get["hops"])
-        if not seen.get["unfinished"] or progress == earlier:
+        # Results only appear or get shorter, so equal totals mean that the last pass changed none.
+        totals = paths.selectExpr("count_if(NOT arrived)", "count_if(arrived)", "sum(if(arrived, hops, 0))")
+        unfinished, *found = totals.first()
+        if not unfinished or found == earlier:
             return paths.where("arrived").select("source", "target", F.col("hops").cast("int"))
-        paths = _advance(paths)
+        paths, earlier = materialize(_advance(paths)), found
 
 
 def resolve_to_ends(links: DataFrame) -> DataFrame:

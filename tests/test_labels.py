@@ -1,6 +1,10 @@
+import subprocess
+import sys
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from pharmalake.labels import queries
 from pharmalake.labels.documents import (
@@ -11,6 +15,8 @@ from pharmalake.labels.documents import (
     read_label_folders,
 )
 from pharmalake.labels.packages import label_ndcs
+from pharmalake.labels.spl import Label
+from pharmalake.sources.markup import xml_tree
 from tests.builders import write_files, zipped
 from tests.comparison import bag, breadth_first_ends, rows_of
 from tests.label_walk import label_results, parse_all, repackaging_links
@@ -104,3 +110,9 @@ def test_archives_are_added_once_and_broken_ones_set_aside(spark, lake, tmp_path
     )
     assert rows_of(lake.get(broken_labels)) == bag([("2_cut",), ("4_noise",)])
     assert rows_of(lake.get(label_ndcs).select("ndc_no", "ndc")) == bag([(1, "1111-2222-33"), (2, "")])
+
+
+def test_the_parser_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(lambda: Label(xml_tree(ODD_LABEL)).ndcs())
+    executor = [sys.executable, "-I", "-c", "import pickle, sys; print(pickle.load(sys.stdin.buffer)())"]
+    assert subprocess.check_output(executor, input=task, cwd=tmp_path).strip() == b"['1111-2222-33', '']"
