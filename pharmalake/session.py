@@ -16,6 +16,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The models share many stages; the default of 100 compiled classes is less than one large mart needs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams count rows however late they come, so their state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,6 +6,7 @@ job may read the table that it is replacing. Nothing is deleted here; `supersede
 """
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,8 @@ class Warehouse:
 
     def next_path(self, table: str, kind: str = FULL, run_id: str | None = None) -> str:
         """The unused folder for the table's next write."""
+        if run_id and not re.fullmatch(r"[\w.-]+", run_id):
+            raise ValueError(f"run id {run_id!r} names a folder, so it may hold only letters, digits, '_', '.' and '-'")
         taken = self._all_writes(table)
         number = int(taken[-1].split(".")[0]) + 1 if taken else 1
         return f"{self.root}/{table}/{number:08d}.{kind}" + (f".{run_id}" if run_id else "")

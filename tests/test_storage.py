@@ -40,6 +40,11 @@ def test_appended_rows_last_until_the_next_replacement(spark, lake):
     assert warehouse.last_run_id("raw/numbers") == "2024.12"
 
 
+def test_a_run_id_must_fit_in_a_folder_name(lake):
+    with pytest.raises(ValueError, match="run id"):
+        lake.warehouse.next_path("raw/numbers", run_id="../2024-12-31T05:00")
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(2)
     alphabet = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "é", "\U0001f48a"]
