@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,16 @@ LISTINGS = ("finished", "excluded", "unfinished")
 # The excluded listing is known to repeat product ids; the others should not.
 LISTINGS_WITH_UNIQUE_IDS = ("finished", "unfinished")
 
-FILE_NAMES = {ndc_product: "product.txt", ndc_package: "package.txt"}
-FIELDS = {whole: tuple(name for name in whole.column_types if name != "listing") for whole in FILE_NAMES}
+# The names under which the files are published.
+FILE_NAMES = {
+    ("finished", ndc_product): "product.txt",
+    ("finished", ndc_package): "package.txt",
+    ("excluded", ndc_product): "Products_excluded.txt",
+    ("excluded", ndc_package): "Packages_excluded.txt",
+    ("unfinished", ndc_product): "unfinished_product.txt",
+    ("unfinished", ndc_package): "unfinished_package.txt",
+}
+FIELDS = {whole: [name for name in whole.column_types if name != "listing"] for whole in (ndc_product, ndc_package)}
 
 # The fields that the files of unfinished drugs are published without.
 FINISHED_ONLY_FIELDS = names(
@@ -35,23 +44,32 @@ def in_listing(listing: str, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("listing") == listing)
 
 
+def _repeated_ids(listing: str, products: DataFrame) -> DataFrame:
+    return failures({listing: suspects(products, unique=["productid"])})
+
+
 # Each listing is loaded by itself, into its own share of the two landed tables.
 LISTING_TABLES = {
     (listing, whole): Model(
         f"{whole.name}_{listing}", Layer.RAW, whole.description, (whole,), partial(in_listing, listing)
     )
-    for listing in LISTINGS
-    for whole in FIELDS
+    for listing, whole in FILE_NAMES
 }
 REPEATED_IDS = {
-    listing: Model(f"repeated_productids_{listing}", Layer.RAW, "Product ids that the listing holds more than once.")
+    listing: Model(
+        f"repeated_productids_{listing}",
+        Layer.RAW,
+        "Product ids that the listing holds more than once.",
+        (LISTING_TABLES[listing, ndc_product],),
+        partial(_repeated_ids, listing),
+    )
     for listing in LISTINGS_WITH_UNIQUE_IDS
 }
 
 
 def read_listing_file(spark: SparkSession, directory_dir: str, listing: str, whole: Model) -> DataFrame:
-    """The products or packages of one listing, from `<directory_dir>/<listing>/`."""
-    path, fields = f"{directory_dir}/{listing}/{FILE_NAMES[whole]}", FIELDS[whole]
+    """The products or packages of one listing. Unfinished drugs may come in the short or the full layout."""
+    path, fields = f"{directory_dir}/{FILE_NAMES[listing, whole]}", FIELDS[whole]
     present = fields
     if listing == "unfinished":
         header = spark.read.text(path).first()
@@ -80,12 +98,11 @@ def load_listings(lake: Lake, directory_dir: str, listings: Sequence[str] = LIST
         for (listing, whole), table in LISTING_TABLES.items()
         if listing in listings
     }
-    reports = {
-        report: failures({listing: suspects(tables[LISTING_TABLES[listing, ndc_product]], unique=["productid"])})
-        for listing, report in REPEATED_IDS.items()
-        if listing in listings
-    }
-    lake.load(tables | reports)
-    copies = {lake.warehouse.next_path(f"csv/{table.name}"): lake.get(table) for table in tables}
-    run_each(lake.spark, lambda path: write_csv(copies[path], path), copies)
+    lake.load(tables)
+
+    def copy_as_csv(table: Model) -> None:
+        write_csv(lake.get(table), lake.warehouse.next_path(f"csv/{table.name}"))
+
+    reports = [partial(lake.store, report) for listing, report in REPEATED_IDS.items() if listing in listings]
+    run_each(lake.spark, call, reports + [partial(copy_as_csv, table) for table in tables])
     return use_loaded_listings(lake)

@@ -31,7 +31,7 @@ def directory_packages(packages: DataFrame, products: DataFrame) -> DataFrame:
     from_package = ("productid", "productndc")
     shared = set(FIELDS[ndc_product]) & set(FIELDS[ndc_package])
 
-    def own_columns(side: str, fields: tuple[str, ...]) -> dict[str, str]:
+    def own_columns(side: str, fields: list[str]) -> dict[str, str]:
         return {name: f"{side}_{name}" if name in shared else name for name in fields if name not in from_package}
 
     of_product, of_package = own_columns("product", FIELDS[ndc_product]), own_columns("package", FIELDS[ndc_package])

@@ -1,5 +1,7 @@
 """The nine kinds of file in a drug-plan release, and loading them from the release's nested zips."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from pharmalake.sources.landed import landed_lines
 from pharmalake.sources.text_files import UTF_8, WINDOWS_1252, decode_bytes
 from pharmalake.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PLAN_KEY = names("contract_id plan_id segment_id")
 
 # Preferred and other pharmacies, retail and by mail.
@@ -112,7 +116,10 @@ def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
     named = read_text_blocks(lake.spark, archives).withColumn("dataset", _dataset_of("file_name"))
     blocks = materialize(named.where(F.col("dataset").isNotNull()))
     loaded = Lake(lake.spark, warehouse_dir=lake.warehouse.root).use(landed_lines, _release_lines(blocks))
-    loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS))
+    if blocks.isEmpty():
+        log.warning("%s holds no plan files; keeping the stored tables", archives)
+    else:
+        loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS))
 
     def measured(records: DataFrame) -> DataFrame:
         measures = {"record_count": F.lit(1), "null_fields": null_fields(records), "characters": characters(records)}

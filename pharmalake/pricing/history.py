@@ -94,7 +94,10 @@ def _link_days(periods: DataFrame) -> DataFrame:
 def price_history(sightings: DataFrame, release: DataFrame) -> DataFrame:
     """The price periods of each package code, with the change from the period before.
 
-    A code's newest listing gives its description; periods that start after it have been withdrawn.
+    A period ends on the day before the next one starts; the last one ends with the last release that
+    listed it. A code's newest listing gives its description, and periods that start after that listing's
+    effective date have been withdrawn. `is_first_price` marks the period that left the releases first.
+
     Periods are ordered first within their start day and then day by day, so that no window has to hold
     all the periods of a code.
     """

@@ -49,8 +49,8 @@ def test_terminology_release(lake, tmp_path):
 def test_one_listing_with_its_shorter_layout(lake, tmp_path):
     product = "p1\t0001-0002\tBULK\t\"Café – \"\"™\"\"\t x\"" + "\t" * 10 + "\r\n"
     files = {
-        "unfinished/product.txt": ("H\t" * 13 + "H\r\n" + product * 2).encode("windows-1252"),
-        "unfinished/package.txt": "H\t" * 5 + "H\r\n" + "p1\t0001-0002\t0001-0002-03\t 1 kg \t\t\r\n",
+        "unfinished_product.txt": ("H\t" * 13 + "H\r\n" + product * 2).encode("windows-1252"),
+        "unfinished_package.txt": "H\t" * 5 + "H\r\n" + "p1\t0001-0002\t0001-0002-03\t 1 kg \t\t\r\n",
     }
     load_listings(lake, write_files(tmp_path / "directory", files), ["unfinished"])
     packages = lake.get(directory_packages).select("ndc11", "nonproprietaryname", "routename", "packagedescription")
