@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is a complete JSON object. Spark's parser alone overlooks text after its end."""
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & F.json_object_keys(text).isNotNull()
+    return F.btrim(text, F.lit(" \t\r\n")).endswith("}") & F.json_object_keys(text).isNotNull()
 
 
 def json_object(text: Column | str, schema: str) -> Column:

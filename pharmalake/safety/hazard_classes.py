@@ -19,9 +19,11 @@ LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(HAZARD_CLASSES)}}
 
 # Words are hashed into this many features, which bounds the model's size whatever the vocabulary.
 FEATURES = 2**14
-REGULARIZATION = 0.003
 MAX_ITERATIONS = 25
 
+# The penalty on word weights, shared among the distinct examples: few examples give cautious probabilities.
+PENALTY = 5.0
+
 
 def _with_features(reasons: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
@@ -30,12 +32,13 @@ def _with_features(reasons: DataFrame) -> DataFrame:
 
 def predict_classes(training: DataFrame, recalls: DataFrame) -> DataFrame:
     """Add `predicted_class` and `confidence` to the recalls, learned from the training rows' reasons and classes."""
-    if training.isEmpty():
-        return recalls.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
     label = decode("classification", {name: number for number, name in enumerate(HAZARD_CLASSES)})
     examples = training.groupBy(REASON, label.alias("label")).count().withMetadata("label", LABEL_METADATA)
+    example_count = examples.count()
+    if not example_count:
+        return recalls.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
     regression = LogisticRegression(
-        weightCol="count", regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="count", regParam=PENALTY / example_count, standardization=False, maxIter=MAX_ITERATIONS
     )
     model = regression.fit(_with_features(examples))
     return model.transform(_with_features(recalls)).select(
