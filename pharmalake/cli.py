@@ -12,7 +12,6 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import pharmalake
 from pharmalake.directory.listings import LISTINGS, load_listings, use_loaded_listings
 from pharmalake.households.persons import load_persons
 from pharmalake.labels.documents import load_label_archives, read_label_bundles, read_label_folders
@@ -34,13 +33,16 @@ from pharmalake.streaming.prices import follow_price_releases
 from pharmalake.streaming.recalls import follow_recall_reports
 from pharmalake.terminology import release as terminology_release
 
+SUBJECTS = """terminology classification directory products pricing labels safety payers providers households
+    plans quality""".split()
 FILE_SOURCES = "terminology drug-plans directory prices price-release recalls labels label-bundles".split()
 STREAMS = {"prices": follow_price_releases, "labels": follow_label_updates, "recalls": follow_recall_reports}
 
 
 def _modules() -> list[ModuleType]:
-    found = pkgutil.walk_packages(pharmalake.__path__, "pharmalake.")
-    return [importlib.import_module(module.name) for module in found if module.name.count(".") == 2]
+    packages = (importlib.import_module(f"pharmalake.{name}") for name in SUBJECTS)
+    found = ((package, module) for package in packages for module in pkgutil.iter_modules(package.__path__))
+    return [importlib.import_module(f"{package.__name__}.{module.name}") for package, module in found]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -3,31 +3,32 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def written_at(spark: SparkSession, path: str) -> int:
     """When a file, or a folder that Spark wrote, was last finished, in milliseconds since 1970."""
     marker = f"{path}/_SUCCESS"
-    file_system, location = _locate(spark, marker if exists(spark, marker) else path)
+    file_system, location = locate(spark, marker if exists(spark, marker) else path)
     return file_system.getFileStatus(location).getModificationTime()

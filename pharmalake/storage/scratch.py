@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pharmalake.storage.folders import locate
+
+Keep = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +36,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache the copy outlives its executors, and unlike an RDD checkpoint it has a known size for
     join planning and can be read by column.
     """
-    folder = new_folder(frame.sparkSession, "step")
+    return _written(frame, new_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `materialize` whose copies lie in one new folder, which goes when the block ends."""
+    own_folder = new_folder(spark, "steps")
+    try:
+        yield lambda frame: _written(frame, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
