@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from pharmalake.llm.arrays import byte_set, offsets_of, per_row, strings, utf8
 
-FEATURES = """lexicon_density word_density stem_density weight_density lexicon_hits second_person_proximity
-    second_person_rate capitals_rate punctuation_rate obfuscation_rate""".split()
+FEATURES = """lexicon_density word_density stem_density weight_density lexicon_hits distinct_hits
+    second_person_proximity second_person_rate capitals_rate punctuation_rate obfuscation_rate""".split()
 
 STEM_LENGTHS = range(4, 9)
 STEM_MARK = "*"
@@ -73,6 +73,13 @@ def _near(marked: np.ndarray, others: np.ndarray, offsets: np.ndarray) -> np.nda
     return near
 
 
+def _distinct(marked: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many different words are marked in each text."""
+    at = np.flatnonzero(marked)
+    pairs = np.unique(np.stack([np.searchsorted(offsets, at, side="right") - 1, positions[at]]), axis=1)
+    return np.bincount(pairs[0], minlength=len(offsets) - 1)
+
+
 def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
     """A row of `FEATURES` for each text, under the given version of the lexicon. Rates are per word."""
     distinct, positions, offsets = _words(texts)
@@ -96,6 +103,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> n
         "stem_density": rate(as_stem > 0),
         "weight_density": rate(weight),
         "lexicon_hits": per_row(np.add, hit, offsets),
+        "distinct_hits": _distinct(hit, positions, offsets),
         "second_person_proximity": rate(_near(hit, second_person, offsets)),
         "second_person_rate": rate(second_person),
         "capitals_rate": rate((np.asarray(pc.utf8_is_upper(distinct)) & (np.diff(word_offsets) > 2))[positions]),

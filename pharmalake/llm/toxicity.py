@@ -100,7 +100,7 @@ def fit_toxicity(
 
         lexicon = spark.sparkContext.broadcast(tuple(learn_lexicon(examples, max_terms, keep)))
         featured = examples.select("label", "weight", "fold", _features(lexicon, F.col("fold")).alias("features"))
-        # Ten numbers for each example are too little work to be worth more than one task.
+        # A few numbers for each example of a bounded sample are too little work for more than one task.
         featured = keep(featured).coalesce(1).sortWithinPartitions("features", "label")
         boosting = GBTClassifier(
             weightCol="weight", maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=256, minInstancesPerNode=3, seed=0
