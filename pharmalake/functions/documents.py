@@ -3,12 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is a complete JSON object. Spark's parser alone overlooks text after its end."""
-    return F.btrim(text, F.lit(" \t\r\n")).endswith("}") & F.json_object_keys(text).isNotNull()
+    """Whether the whole text is one JSON object.
+
+    Spark's parser overlooks whatever follows the first value. So the text is read inside an array, before an
+    object that holds its hash, and is sound only if that object turns out to be the second element.
+    """
+    mark = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(',{"end_of_text":'), mark.cast("string"), F.lit("}]"))
+    second = F.get(F.from_json(pair, "array<struct<end_of_text: bigint>>", STRICT), 1)
+    return F.btrim(text, F.lit(" \t\r\n")).startswith("{") & second.end_of_text.eqNullSafe(mark)
 
 
 def json_object(text: Column | str, schema: str) -> Column:
     """The object as a struct. Broken text gives null, never the fields that precede the break."""
-    return F.when(is_json_object(text), F.from_json(text, schema, {"allowSingleQuotes": "false"}))
+    return F.when(is_json_object(text), F.from_json(text, schema, STRICT))

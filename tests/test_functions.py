@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmalake.functions.dates import quarter_start, read_date, weekday_on_or_before
-from pharmalake.functions.documents import json_object
+from pharmalake.functions.documents import is_json_object, json_object
 from pharmalake.functions.ndc import FORMATS, format_ndc11, gtin14, ndc11, ndc_format, product_ndc9
 from pharmalake.functions.numbers import dollar_amount, integer, number
 from pharmalake.functions.text import strip_white_space, words
@@ -79,6 +79,9 @@ def test_calendar_helpers(gives):
 
 def test_broken_json_gives_nothing(gives):
     broken = ['{"a": "x", "b": {"c": 1}', '{"a": "x"} and more', '[{"a": "x"}]', "{'a': 'x'}", "", None]
+    broken += [f'{{"a": "x"}}{rest}' for rest in ("}", '{"error": "x"}', ",{}", ',"b": {}', "]}", ',{"end_of_text":0}')]
+    broken += ['{"a": "x", "b": NaN}', '{"a": "x", "b": "line\nbreak"}']
+    gives(is_json_object("text"), {"{}": True, '{"end_of_text": 1}': True} | dict.fromkeys(broken, False))
     gives(json_object("text", "a string")["a"], {' {"a": "x", "b": [1]}\n': "x"} | dict.fromkeys(broken))
 
 
