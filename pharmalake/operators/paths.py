@@ -1,53 +1,65 @@
 """Shortest paths of any length through graphs that may hold cycles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_lookup, union_all
+from pharmalake.operators.joins import join_lookup, tagged_union, union_all
 from pharmalake.storage.scratch import materialize
 
+PATH_KEY = ("source", "target", "arrived")
 
-def _advance(paths: DataFrame) -> DataFrame:
-    """One pass: every open path takes over what its target knows, and skips it if it doesn't branch."""
-    arrived, unfinished = paths.where("arrived"), paths.where(~F.col("arrived"))
+
+def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each path followed by each onward one. One that has circled until its length overflows is no shortest one."""
+    return (
+        paths.select("source", F.col("target").alias("via"), F.col("hops").alias("hops_so_far"))
+        .join(onward.withColumnRenamed("source", "via"), "via")
+        .select("source", "target", "arrived", F.try_add("hops_so_far", "hops").alias("hops"))
+        .where(F.col("hops").isNotNull() & (F.col("arrived") | (F.col("source") != F.col("target"))))
+    )
+
+
+def _advance(last_pass: DataFrame, settled: DataFrame) -> DataFrame:
+    """One pass: the open paths, moved on past targets that don't branch, and the results that are new or shorter.
+
+    An open path has received all its target's results but those of the last pass. So these alone are passed on, from
+    its old target and from its new one.
+    """
+    fresh, unfinished = last_pass.where("arrived"), last_pass.where(~F.col("arrived"))
     stay = F.struct(F.col("source").alias("target"), F.lit(0).cast("long").alias("hops"))
     moves = unfinished.groupBy("source").agg(
         F.when(F.count("*") == 1, F.min(F.struct("target", "hops"))).otherwise(stay).alias("move")
     )
-    onward = union_all([arrived, moves.select("source", "move.*", F.lit(False).alias("arrived"))])
-    extended = (
-        unfinished.select("source", F.col("target").alias("via"), F.col("hops").alias("hops_so_far"))
-        .join(onward.withColumnRenamed("source", "via"), "via")
-        .select("source", "target", F.try_add("hops_so_far", "hops").alias("hops"), "arrived")
+    moves = moves.select("source", "move.*", F.lit(False).alias("arrived"))
+    onward = union_all([fresh, moves, _extended(moves.where(F.col("hops") > 0), fresh)])
+    rivals = settled.join(unfinished, "source", "left_semi")
+    return (
+        tagged_union("is_new", {True: _extended(unfinished, onward), False: rivals})
+        .groupBy(*PATH_KEY)
+        .agg(F.min("hops").alias("hops"), F.min(F.when(~F.col("is_new"), F.col("hops"))).alias("settled_hops"))
+        .where(~F.col("hops").eqNullSafe(F.col("settled_hops")))
+        .drop("settled_hops")
     )
-    # A path that is back at its start, or has circled until its length overflows, is no shortest one.
-    useful = F.col("hops").isNotNull() & (F.col("arrived") | (F.col("source") != F.col("target")))
-    return _shortest(union_all([arrived, extended.where(useful)]))
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target", "arrived").agg(F.min("hops").alias("hops"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The fewest `hops` from every `source` to every goal (`target`) that it reaches.
 
-    `links` has the columns source, target and `arrived`, which is true if the target is a goal.
+    `links` has distinct rows of source, target and `arrived`, which is true if the target is a goal.
 
-    Goals spread backwards along the links while unbranched stretches are skipped by pointer doubling.
-    A chain of n links takes about log2(n) passes, and the table never holds more than one row per link
-    and one per result. Every pass is written to the shared scratch folder, so a lost executor costs
-    only the pass under way.
+    Goals spread backwards along the links while unbranched stretches are skipped by pointer doubling, so a chain of
+    n links takes about log2(n) passes. A pass writes only its open paths and new results to the shared scratch
+    folder, and counts them as it does. A lost executor costs only the pass under way.
     """
-    paths = materialize(_shortest(links.withColumn("hops", F.lit(1).cast("long"))))
-    earlier = None
+    paths, results = links.withColumn("hops", F.lit(1).cast("long")), []
     while True:
-        # Results only appear or get shorter, so equal totals mean that the last pass changed none.
-        totals = paths.selectExpr("count_if(NOT arrived)", "count_if(arrived)", "sum(if(arrived, hops, 0))")
-        unfinished, *found = totals.first()
-        if not unfinished or found == earlier:
-            return paths.where("arrived").select("source", "target", F.col("hops").cast("int"))
-        paths, earlier = materialize(_advance(paths)), found
+        written = Observation()
+        counts = F.count_if("arrived").alias("results"), F.count_if(~F.col("arrived")).alias("open")
+        paths = materialize(paths.observe(written, *counts))
+        results.append(paths.where("arrived"))
+        if not all(written.get.values()):
+            return union_all(results).groupBy("source", "target").agg(F.min("hops").cast("int").alias("hops"))
+        paths = _advance(paths, union_all(results))
 
 
 def resolve_to_ends(links: DataFrame) -> DataFrame:

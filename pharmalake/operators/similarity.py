@@ -1,11 +1,11 @@
 """Exact best-match search by Jaccard similarity of word sets.
 
 It builds on prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", WWW 2008). With every text's words ordered from rare to common, all the words that two texts
-share lie in the *tails* that start at their first shared word, and in similar texts that word comes
-early. Only tails are compared, and equal tails of equally long texts are compared once. A word found in
-a large share of the texts is followed by the few words that are commoner still, so all these texts
-collapse into a handful of tails instead of forming pairs.
+Detection", WWW 2008). With every text's words ordered from rare to common, the first two words that similar
+texts share come early in both, and all others lie in the *tails* that start there. Texts meet only on such a
+pair of words, which stays rare as the vocabulary fills up, and equal tails of equally long texts are compared
+once. A pair found in a large share of the texts is followed by the few words that are commoner still, so all
+these texts collapse into a handful of tails.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +39,19 @@ def _ordered_words(texts: DataFrame) -> DataFrame:
 
 
 def _tails(ordered: DataFrame, threshold: float) -> DataFrame:
-    """The tails of each text that are long enough to reach the threshold."""
+    """Each pair of words that could be a text's first two shared ones, with the tail that starts at the second.
+
+    An empty word ends every text. It stands in for the second word where only one is shared, and among the words that
+    two tails share it makes up for the first.
+    """
+    words, first, second = F.col("words"), F.col("first"), F.col("second")
     return (
-        ordered.select("*", F.posexplode("words").alias("position", "word"))
-        .where((F.size("words") - F.col("position")) / F.col("size") >= threshold)
-        .select("text", "size", "word", F.slice("words", F.col("position") + 1, F.size("words")).alias("tail"))
+        ordered.withColumn("words", F.array_append("words", ""))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
+        .where((F.size(words) - second) / F.col("size") >= threshold)
+        .withColumn("first", F.explode(F.slice(words, 1, second)))
+        .select("text", "size", F.concat_ws(" ", first, words[second]), F.slice(words, second + 1, F.size(words)))
+        .toDF("text", "size", "pair", "tail")
     )
 
 
@@ -56,13 +64,13 @@ def best_word_matches(queries: DataFrame, candidates: DataFrame, threshold: floa
     texts = materialize(tagged_union("is_query", sides).distinct())
     ordered = materialize(_ordered_words(texts))
 
-    tail_key = ["word", "tail", "size"]
+    tail_key = ["pair", "tail", "size"]
     query_tails = _tails(ordered.where("is_query"), threshold)
     candidate_tails = (
         _tails(ordered.where(~F.col("is_query")), threshold)
         .groupBy(*tail_key)
         .agg(F.min("text"))
-        .toDF("word", "other_tail", "other_size", "candidate")
+        .toDF("pair", "other_tail", "other_size", "candidate")
     )
     sizes = F.col("size"), F.col("other_size")
     at_best = _jaccard(F.least(F.size("tail"), F.size("other_tail")), *sizes)
@@ -70,7 +78,7 @@ def best_word_matches(queries: DataFrame, candidates: DataFrame, threshold: floa
     scored = (
         query_tails.select(*tail_key)
         .distinct()
-        .join(candidate_tails, "word")
+        .join(candidate_tails, "pair")
         .where((at_best >= threshold) & (similarity >= threshold))
         .select(*tail_key, "candidate", (-similarity).alias("negated_similarity"))
     )

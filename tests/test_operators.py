@@ -30,12 +30,20 @@ def test_ends_match_a_breadth_first_search(spark):
 
 def test_a_long_chain_takes_logarithmically_many_passes(spark, monkeypatch):
     passes, advance = [], paths._advance
-    monkeypatch.setattr(paths, "_advance", lambda known: passes.append(1) or advance(known))
+    monkeypatch.setattr(paths, "_advance", lambda *known: passes.append(1) or advance(*known))
     chain = constant_rows(spark, [(str(n), str(n + 1)) for n in range(200)], LINKS)
     assert rows_of(paths.resolve_to_ends(chain)) == bag((str(n), "200", 200 - n) for n in range(200))
     assert len(passes) <= 9
 
 
+def test_each_result_of_a_branching_graph_is_written_once(spark, monkeypatch):
+    written, store = [], paths.materialize
+    monkeypatch.setattr(paths, "materialize", lambda rows: written.append(store(rows)) or written[-1])
+    links = [(f"{level}{side}", f"{level + 1}{other}") for level in range(4) for side in "ab" for other in "ab"]
+    assert paths.resolve_to_ends(constant_rows(spark, links, LINKS)).count() == 16
+    assert sum(rows.where("arrived").count() for rows in written[1:]) == 16
+
+
 def test_smallest_node_at_the_end_of_a_path(spark):
     first = constant_rows(spark, [("a", "hub"), ("b", "hub"), ("c", "dead end")], LINKS)
     second = constant_rows(spark, [("hub", "9"), ("hub", "10")], LINKS)
