@@ -2,7 +2,8 @@
 
 import io
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pharmalake.labels.spl import FACT_TYPES, Label
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import raw, staging
-from pharmalake.sources.archives import list_members, read_archived_files
+from pharmalake.sources.archives import list_members, read_archived_files, read_listed_files
 from pharmalake.sources.documents import parse_documents
 from pharmalake.sources.landed import label_documents
 from pharmalake.sources.markup import xml_tree
@@ -80,15 +81,23 @@ def label_headers(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_label_folders(spark: SparkSession, release_dir: str) -> DataFrame:
-    """The `path` and `content` of the archives in an unpacked release's prescription and OTC folders."""
-    folders = f"{release_dir}/{{{','.join(LABEL_FOLDERS)}}}"
-    return spark.read.format("binaryFile").load(folders, pathGlobFilter="*.zip").select("path", "content")
+class Archives(NamedTuple):
+    """Label archives: a table that lists each by `name`, and a function that gives `path` and `content` of its rows."""
 
+    listed: DataFrame
+    read: Callable[[DataFrame], DataFrame]
 
-def read_label_bundles(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Like `read_label_folders`, for a release that is still packed in its large download zips."""
-    return read_archived_files(list_members(spark, paths, rf"\A({'|'.join(LABEL_FOLDERS)})/.*\.zip\z"))
+
+def list_label_folders(spark: SparkSession, release_dir: str) -> Archives:
+    """The archives in an unpacked release's prescription and OTC folders."""
+    files = spark.read.format("binaryFile").load(f"{release_dir}/{{{','.join(LABEL_FOLDERS)}}}", pathGlobFilter="*.zip")
+    return Archives(files.selectExpr("path", "path AS name"), read_listed_files)
+
+
+def list_label_bundles(spark: SparkSession, paths: str | list[str]) -> Archives:
+    """Like `list_label_folders`, for a release that is still packed in its large download zips."""
+    members = list_members(spark, paths, rf"\A({'|'.join(LABEL_FOLDERS)})/.*\.zip\z")
+    return Archives(members.withColumn("name", F.col("member")), read_archived_files)
 
 
 def _xml_member(content: bytes) -> bytes:
@@ -100,13 +109,16 @@ def _xml_member(content: bytes) -> bytes:
         return b""
 
 
-def load_label_archives(lake: Lake, archives: DataFrame) -> Lake:
-    """Add the archives (`path`, `content`) that the label table lacks; known ones are not even unpacked."""
-    name = F.regexp_extract("path", r"(?s)([^/]*)\.zip\z", 1).alias("zip_file")
-    arrived = archives.select(name, "content")
-    warehouse = lake.warehouse
+def _zip_file(path: str) -> Column:
+    return F.regexp_extract(path, r"(?s)([^/]*)\.zip\z", 1).alias("zip_file")
+
+
+def load_label_archives(lake: Lake, archives: Archives) -> Lake:
+    """Add the archives that the label table lacks. Only their names are compared, and known ones are never opened."""
+    warehouse, unknown = lake.warehouse, archives.listed.select("*", _zip_file("name"))
     if warehouse.exists(parsed_labels.table):
-        arrived = arrived.join(warehouse.read(parsed_labels.table).select("zip_file"), "zip_file", "left_anti")
+        unknown = unknown.join(warehouse.read(parsed_labels.table).select("zip_file"), "zip_file", "left_anti")
+    arrived = archives.read(unknown).select(_zip_file("path"), "content")
     parsed = parse_documents(
         arrived, "content", lambda content: _read_label(_xml_member(content), ALL_FACTS), _schema(ALL_FACTS)
     )

@@ -40,7 +40,7 @@ def _open_archive(path: str) -> Iterator[ZipFile]:
 
 
 def list_members(spark: SparkSession, paths: str | list[str], pattern: str) -> DataFrame:
-    """The `path` and `member` name of the matching members of all zip files, spread over the cluster."""
+    """The `path` and `member` name of the matching members of all zip files."""
 
     def member_names(path: str) -> dict:
         with _open_archive(path) as archive:
@@ -50,10 +50,14 @@ def list_members(spark: SparkSession, paths: str | list[str], pattern: str) -> D
     listed = parse_documents(
         reader.load(paths).select("path"), "path", member_names, "path string, members array<string>"
     )
-    members = listed.select("path", F.explode("members").alias("member")).where(F.col("member").rlike(pattern))
-    # The names are tiny but stand for all of the work, so their number of tasks is not left to their size.
+    return listed.select("path", F.explode("members").alias("member")).where(F.col("member").rlike(pattern))
+
+
+def _spread(listed: DataFrame) -> DataFrame:
+    """Names are tiny but stand for all of the work, so their number of tasks is not left to their size."""
+    spark = listed.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return members.repartition(tasks).sortWithinPartitions("path")
+    return listed.repartition(tasks).sortWithinPartitions("path")
 
 
 def _expand(members: DataFrame, read: Callable[[str, ZipFile, str], Iterator[tuple]], schema: str) -> DataFrame:
@@ -72,7 +76,7 @@ def _expand(members: DataFrame, read: Callable[[str, ZipFile, str], Iterator[tup
         while batch := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), columns)
 
-    return members.mapInArrow(expand_batches, schema)
+    return _spread(members).mapInArrow(expand_batches, schema)
 
 
 def _text_files(archive: ZipFile, member: str) -> Iterator[tuple[str, BinaryIO]]:
@@ -123,3 +127,15 @@ def read_archived_files(members: DataFrame) -> DataFrame:
         yield f"{path}/{member}", archive.read(member)
 
     return _expand(members, read, "path string, content binary")
+
+
+def read_listed_files(files: DataFrame) -> DataFrame:
+    """The `path` and `content` of each listed file, for when a query decides which files to open. For small files."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            file_system, location = locate(path)
+            with file_system.open_input_file(location) as data:
+                yield pa.record_batch({"path": [path], "content": [data.read()]})
+
+    return _spread(files.select("path")).mapInArrow(read, "path string, content binary")

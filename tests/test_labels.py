@@ -10,9 +10,9 @@ from pharmalake.labels import queries
 from pharmalake.labels.documents import (
     broken_labels,
     label_headers,
+    list_label_bundles,
+    list_label_folders,
     load_label_archives,
-    read_label_bundles,
-    read_label_folders,
 )
 from pharmalake.labels.packages import label_ndcs
 from pharmalake.labels.spl import Label
@@ -95,9 +95,9 @@ def test_job_matches_a_walk_through_the_documents(spark, label_dir, expected, jo
 def test_archives_are_added_once_and_broken_ones_set_aside(spark, lake, tmp_path):
     odd = zipped({"picture.jpg": b"\xff\xd8", "label.xml": ODD_LABEL})
     first = {"prescription/1_odd.zip": odd, "otc/2_cut.zip": zipped({"a.xml": "<doc"}), "animal/3_skipped.zip": odd}
-    load_label_archives(lake, read_label_folders(spark, write_files(tmp_path / "unpacked", first)))
+    load_label_archives(lake, list_label_folders(spark, write_files(tmp_path / "unpacked", first)))
     second = {"otc/1_odd.zip": odd, "otc/bare.zip": zipped({"a.xml": BARE_LABEL}), "otc/4_noise.zip": b"no zip"}
-    load_label_archives(lake, read_label_bundles(spark, write_files(tmp_path / "packed", {"day.zip": zipped(second)})))
+    load_label_archives(lake, list_label_bundles(spark, write_files(tmp_path / "packed", {"day.zip": zipped(second)})))
 
     headers = lake.get(label_headers).select("zip_file", "set_id", "well_formed", "document_id", "label_url")
     assert rows_of(headers) == bag(
@@ -116,3 +116,17 @@ def test_the_parser_runs_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps(lambda: Label(xml_tree(ODD_LABEL)).ndcs())
     executor = [sys.executable, "-I", "-c", "import pickle, sys; print(pickle.load(sys.stdin.buffer)())"]
     assert subprocess.check_output(executor, input=task, cwd=tmp_path).strip() == b"['1111-2222-33', '']"
+
+
+def test_known_archives_are_not_opened_again(spark, lake, tmp_path):
+    folder = write_files(tmp_path / "unpacked", {"otc/known.zip": zipped({"a.xml": BARE_LABEL})})
+    load_label_archives(lake, list_label_folders(spark, folder))
+    write_files(tmp_path / "unpacked", {"otc/new one.zip": zipped({"a.xml": BARE_LABEL})})
+    archives, opened = list_label_folders(spark, folder), []
+
+    def read(unknown):
+        opened.extend(row.zip_file for row in unknown.collect())
+        return archives.read(unknown)
+
+    load_label_archives(lake, archives._replace(read=read))
+    assert opened == ["new one"] and lake.get(label_headers).where("well_formed").count() == 2
