@@ -1,55 +1,70 @@
-"""Keeping the stored price history current, one release at a time, without rereading earlier releases."""
-
-from datetime import date
-from typing import NamedTuple
+"""Keeping the stored price history current, one release at a time, writing only what the release changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import join_lookup
+from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.pricing.acquisition import released_prices
-from pharmalake.pricing.history import as_sightings, merge_sightings, price_history
-from pharmalake.sources.constants import constant_rows
+from pharmalake.pricing.history import SIGHTING_KEY, as_sightings, merge_sightings, price_history
+from pharmalake.storage.merged import MergedTable
+from pharmalake.storage.scratch import temporary_tables
 from pharmalake.storage.warehouse import Warehouse
-from pharmalake.streaming.upsert import upsert
 
-SIGHTINGS, HISTORY = "current/price_sightings", "current/price_history"
 
+def _last_revisions(periods: DataFrame) -> DataFrame:
+    """All periods of a code are written together, so its last revision inserts, updates and deletes them."""
+    last = periods.groupBy("ndc").agg(F.max("revision").alias("revision"))
+    return join_lookup(periods, last, ["ndc", "revision"], "left_semi").select(*periods.columns)
+
+
+SIGHTINGS = MergedTable("current/price_sightings", merge_sightings)
+HISTORY = MergedTable("current/price_periods", _last_revisions)
 
-class _Progress(NamedTuple):
-    """How far the sightings have come. A merge only adds rows or moves dates on, so any change alters the `mark`."""
 
-    newest_release: date | None
-    mark: str
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """The stored price history. Periods that were written under an earlier release are no longer current."""
+    newest = warehouse.read(HISTORY.table).agg(F.max("newest_release")).scalar()
+    is_current = F.col("is_from_current_release") & (F.col("newest_release") == newest)
+    return HISTORY.read(warehouse).withColumn("is_from_current_release", is_current).drop("revision", "newest_release")
 
 
-def _progress(sightings: DataFrame) -> _Progress:
-    newest, rows, days = sightings.agg(F.max("last_listed"), F.count("*"), F.sum(F.unix_date("last_listed"))).first()
-    return _Progress(newest, f"{rows}-{days}")
+def _news(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived sightings that are unknown, or listed later than was known."""
+    listed, has_arrived = F.col("last_listed"), F.col("arrived")
+    return (
+        tagged_union("arrived", {True: arrived, False: known})
+        .groupBy(*SIGHTING_KEY)
+        .agg(F.max(listed).alias("last_listed"), F.max(F.when(~has_arrived, listed)).alias("known_until"))
+        .where(~listed.eqNullSafe(F.col("known_until")))
+        .drop("known_until")
+    )
+
+
+def _with_codes_of(sightings: DataFrame, others: DataFrame) -> DataFrame:
+    return join_lookup(sightings, others.select("ndc").distinct(), "ndc", "left_semi")
 
 
 def apply_release(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
-    """Merge price rows into the stored `HISTORY`, creating it if need be, and return it as stored.
+    """Merge price rows into the stored history, creating it if need be, and return it as stored.
 
-    The rows first go into `SIGHTINGS`, which also remembers withdrawn periods in case they come back.
-    Then the periods of the codes in the release are replaced, which inserts, updates and deletes them as
-    needed. The history is stored under the mark of the sightings that it reflects. That tells a repeated
-    release, which needs no more work, and an update that stopped halfway, which needs a full rebuild.
+    What is new goes into `SIGHTINGS`, which also remembers withdrawn periods in case they come back. Then the periods
+    of the codes concerned are added to `HISTORY`. Both writes carry the same revision, so an update that stopped
+    between them is recognized, and the next one works out the periods of all codes. A repeated release adds nothing.
     """
-    arrived = as_sightings(released_prices(prices))
-    before = _progress(warehouse.read(SIGHTINGS, arrived.schema)) if warehouse.exists(SIGHTINGS) else None
-    sightings = upsert(warehouse, SIGHTINGS, arrived, "ndc", merge_sightings)
-    after, reflected = _progress(sightings), warehouse.last_run_id(HISTORY)
-    if reflected == after.mark:
-        return warehouse.read(HISTORY)
-
-    release = constant_rows(warehouse.spark, [(after.newest_release,)], "as_of_date date")
-    if before is None or reflected != before.mark:
-        return warehouse.replace(HISTORY, price_history(sightings, release), after.mark)
-
-    codes = arrived.select("ndc").distinct()
-    rebuilt = price_history(join_lookup(sightings, codes, "ndc", "left_semi"), release)
-    others = join_lookup(warehouse.read(HISTORY, rebuilt.schema), codes, "ndc", "left_anti")
-    if after.newest_release != before.newest_release:
-        others = others.withColumn("is_from_current_release", F.lit(False))
-    return warehouse.replace(HISTORY, rebuilt.unionByName(others), after.mark)
+    revision = warehouse.last_run_id(SIGHTINGS.table)
+    in_step = revision is not None and revision == warehouse.last_run_id(HISTORY.table)
+    with temporary_tables(warehouse.spark) as keep:
+        news = keep(merge_sightings(as_sightings(released_prices(prices))))
+        if in_step:
+            news = keep(_news(news, _with_codes_of(warehouse.read(SIGHTINGS.table, news.schema), news)))
+            if news.isEmpty():
+                return read_history(warehouse)
+
+        revision = int(revision or 0) + 1
+        SIGHTINGS.add(warehouse, news, str(revision))
+        stored = warehouse.read(SIGHTINGS.table, news.schema)
+        release = stored.agg(F.max("last_listed"))
+        periods = price_history(merge_sightings(_with_codes_of(stored, news) if in_step else stored), release)
+        stamps = {"revision": F.lit(revision), "newest_release": release.scalar()}
+        HISTORY.add(warehouse, periods.withColumns(stamps), str(revision))
+    return read_history(warehouse)

@@ -11,11 +11,9 @@ from pharmalake.functions.numbers import integer
 from pharmalake.labels.documents import parse_labels
 from pharmalake.operators.ranking import greatest_per_key
 from pharmalake.sources.landed import label_documents
+from pharmalake.storage.merged import MergedTable
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.inbox import Inbox
-from pharmalake.streaming.upsert import upsert
-
-CURRENT_LABELS = "current/label_versions"
 
 
 def _versions(documents: DataFrame) -> DataFrame:
@@ -34,8 +32,10 @@ def _keep_current(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["set_id"], ["version_number", "zip_file"])
 
 
+CURRENT_LABELS = MergedTable("current/label_versions", _keep_current)
+
+
 def follow_label_updates(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `CURRENT_LABELS` current. Broken labels are skipped, and an older version never replaces a newer one."""
     versions = _versions(inbox.read(warehouse.spark, label_documents.schema))
-    store = partial(upsert, warehouse, CURRENT_LABELS, key="set_id", merge=_keep_current)
-    return inbox.start(versions, warehouse, CURRENT_LABELS, store)
+    return inbox.start(versions, warehouse, CURRENT_LABELS.table, partial(CURRENT_LABELS.upsert, warehouse))

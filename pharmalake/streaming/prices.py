@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pharmalake.pricing.acquisition import released_prices
 from pharmalake.sources.landed import nadac
+from pharmalake.storage.merged import MergedTable
 from pharmalake.storage.warehouse import Warehouse
 from pharmalake.streaming.inbox import Inbox
-from pharmalake.streaming.upsert import upsert
 
-NEWEST_PRICES = "current/newest_prices"
 PRICE_COLUMNS = ("ndc_description", "nadac_per_unit", "pricing_unit", "effective_date", "as_of_date")
 
 
@@ -23,9 +22,11 @@ def _keep_newest(prices: DataFrame) -> DataFrame:
     )
 
 
+NEWEST_PRICES = MergedTable("current/newest_prices", _keep_newest)
+
+
 def follow_price_releases(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `NEWEST_PRICES` current. A late row can move a code's first release, but never replaces a newer price."""
     arriving = released_prices(inbox.read(warehouse.spark, nadac.schema))
     prices = arriving.selectExpr("ndc", *PRICE_COLUMNS, "as_of_date AS first_as_of_date")
-    store = partial(upsert, warehouse, NEWEST_PRICES, key="ndc", merge=_keep_newest)
-    return inbox.start(prices, warehouse, NEWEST_PRICES, store)
+    return inbox.start(prices, warehouse, NEWEST_PRICES.table, partial(NEWEST_PRICES.upsert, warehouse))

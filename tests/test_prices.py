@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.pricing.history import last_prices, price_history
-from pharmalake.pricing.updates import HISTORY, apply_release
+from pharmalake.pricing.updates import HISTORY, apply_release, read_history
 from pharmalake.quality.statements import complete, statement
 from pharmalake.sources.landed import nadac
 from pharmalake.storage.warehouse import Warehouse
@@ -57,22 +57,30 @@ def test_releases_may_come_late_or_twice(lake, tangled_prices):
         history = apply_release(lake.warehouse, tangled_prices.where(F.col("as_of_date") == week))
         so_far = tangled_prices.where(F.col("as_of_date").isin(applied))
         assert not differences(history, by_sql(statement("price_history"), so_far))
-    assert sum(HISTORY in path for path in lake.warehouse.superseded()) == 3
+    assert len(lake.warehouse.paths(HISTORY.table)) == 4
+
+
+def test_a_release_of_one_code_writes_only_that_code(spark, lake, tangled_prices):
+    apply_release(lake.warehouse, tangled_prices)
+    release = table(spark, nadac, COLUMNS, ("7", "A", Decimal(9), "EA", WEEKS[5], WEEKS[6]))
+    history = apply_release(lake.warehouse, release)
+    assert not differences(history, by_sql(statement("price_history"), tangled_prices.union(release)))
+    assert {row.ndc for row in spark.read.parquet(lake.warehouse.paths(HISTORY.table)[0]).collect()} == {"7"}
 
 
 def test_an_update_that_stopped_is_completed_by_the_next(lake, tangled_prices, monkeypatch):
     before = rows_of(apply_release(lake.warehouse, tangled_prices.where(F.col("as_of_date") < WEEKS[2])))
-    replace = Warehouse.replace
+    append = Warehouse.append
 
     def stop_before_history(warehouse, name, *rest):
-        if name == HISTORY:
+        if name == HISTORY.table:
             raise RuntimeError("stopped")
-        return replace(warehouse, name, *rest)
+        return append(warehouse, name, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Warehouse, "replace", stop_before_history)
+        patch.setattr(Warehouse, "append", stop_before_history)
         apply_release(lake.warehouse, tangled_prices.where(F.col("as_of_date") == WEEKS[2]))
-    assert rows_of(lake.warehouse.read(HISTORY)) == before
+    assert rows_of(read_history(lake.warehouse)) == before
 
     history = apply_release(lake.warehouse, tangled_prices.where(F.col("as_of_date") == WEEKS[3]))
     assert not differences(history, by_sql(statement("price_history"), tangled_prices))

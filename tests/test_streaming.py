@@ -28,7 +28,7 @@ class CrashingInbox(Inbox):
 
 @pytest.fixture
 def stream(lake, rough_dir, tmp_path):
-    def run(source: str, follow, table: str):
+    def run(source: str, follow):
         rows = pq.read_table(f"{rough_dir}/{source}.parquet")
         order = random.Random(4).sample(range(len(rows)), len(rows))
         inbox = Path(tmp_path, "inbox")
@@ -39,18 +39,18 @@ def stream(lake, rough_dir, tmp_path):
         pq.write_table(rows.take(order[1::3] + order[:50]), inbox / "2.parquet")
         pq.write_table(rows.take(order[2::3]), inbox / "3.parquet")
         follow(lake.warehouse, Inbox(str(inbox), files_per_batch=1)).awaitTermination()
-        return lake.warehouse.read(table)
+        return lake.warehouse
 
     return run
 
 
 def test_newest_prices(stream, rough_database):
-    stored = stream("nadac", follow_price_releases, NEWEST_PRICES)
+    stored = NEWEST_PRICES.read(stream("nadac", follow_price_releases))
     assert not differences(stored, rough_database.sql(statement("newest_prices")))
 
 
 def test_weekly_recalls(stream, rough_database):
-    stored = stream("recall_reports", follow_recall_reports, WEEKLY_RECALLS)
+    stored = stream("recall_reports", follow_recall_reports).read(WEEKLY_RECALLS)
     assert not differences(stored, rough_database.sql(statement("weekly_recalls")))
 
 
@@ -65,4 +65,4 @@ def test_current_labels(stream, rough_dir):
         version = versions[label] if versions[label] >= 0 else None
         current[label[1]] = (label[1], label[0], version, first(labels[label], "id/@root"), codes)
     current.pop("", None)
-    assert rows_of(stream("label_documents", follow_label_updates, CURRENT_LABELS)) == bag(current.values())
+    assert rows_of(CURRENT_LABELS.read(stream("label_documents", follow_label_updates))) == bag(current.values())
