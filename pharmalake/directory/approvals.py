@@ -1,6 +1,6 @@
 """Approvals: the Orange Book of drugs with their patents and equivalence codes, and the Purple Book of biologics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.directory.packages import finished_packages
@@ -8,7 +8,7 @@ from pharmalake.functions.dates import read_date
 from pharmalake.operators.joins import join_lookup
 from pharmalake.operators.ranking import only_value
 from pharmalake.plans.model import intermediate, raw, staging
-from pharmalake.sources.delimited import REJECT_COLUMNS, Layout, names, rejects_table
+from pharmalake.sources.delimited import REJECT_COLUMNS, Layout, names, with_rejects
 from pharmalake.sources.landed import landed_lines
 from pharmalake.terminology.package_codes import ndc_to_product
 
@@ -29,8 +29,7 @@ PATENTS = Layout(
     "~",
 )
 EXCLUSIVITIES = Layout("ob_exclusivity", names("appl_type appl_no product_no exclusivity_code exclusivity_date"), "~")
-ORANGE_BOOK = (APPROVED_PRODUCTS, PATENTS, EXCLUSIVITIES)
-ORANGE_BOOK_TABLES = (*(layout.table for layout in ORANGE_BOOK), rejects_table("orange_book", *ORANGE_BOOK))
+ORANGE_BOOK_TABLES = with_rejects(APPROVED_PRODUCTS, PATENTS, EXCLUSIVITIES)
 APPROVAL_KEY = ["appl_type", "appl_no", "product_no"]
 
 # A report opens with three title lines, which are skipped like a header.
@@ -90,12 +89,16 @@ def purple_book_rejects(lines: DataFrame) -> DataFrame:
 PURPLE_BOOK_TABLES = (purple_book, purple_book_rejects)
 
 
+def application_number() -> Column:
+    """An Orange Book row's application, as the package directory writes it."""
+    return F.concat_ws("", F.when(F.col("appl_type") == "A", "ANDA").otherwise("NDA"), "appl_no")
+
+
 @intermediate(finished_packages, APPROVED_PRODUCTS.table)
 def ndc_equivalence_codes(packages: DataFrame, approved: DataFrame) -> DataFrame:
     """Package codes with their therapeutic equivalence code, where their approvals agree on just one."""
-    application = F.concat_ws("", F.when(F.col("appl_type") == "A", "ANDA").otherwise("NDA"), "appl_no")
     # Inside a struct, a missing code counts as a value of its own.
-    codes = approved.select(application.alias("application_number"), F.struct("te_code").alias("code")).distinct()
+    codes = approved.select(application_number(), F.struct("te_code")).toDF("application_number", "code").distinct()
     applications = (
         packages.where(F.col("ndc").isNotNull())
         .selectExpr("ndc AS ndc11", "applicationnumber AS application_number")

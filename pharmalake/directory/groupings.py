@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pharmalake.functions.ndc import ndc11
 from pharmalake.plans.model import staging
-from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.delimited import Layout, names, with_rejects
 
 GROUPINGS = Layout(
     "qumi",
@@ -13,7 +13,7 @@ GROUPINGS = Layout(
         generic_description dea"""
     ),
 )
-GROUPING_TABLES = (GROUPINGS.table, rejects_table("qumi", GROUPINGS))
+GROUPING_TABLES = with_rejects(GROUPINGS)
 
 
 @staging(GROUPINGS.table)

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame
 from pharmalake.functions.lists import or_no_items, sorted_set
 from pharmalake.operators.joins import join_lookup, union_all
 from pharmalake.plans.model import staging
-from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.delimited import Layout, names, with_rejects
 
 VERSIONS = Layout("label_metadata", names("setid zip_file_name upload_date spl_version title"), "|", quoted=False)
 CONCEPTS = Layout("label_rxnorm", names("setid spl_version rxcui rxstr rxtty"), "|", quoted=False)
 CLASSES = Layout("label_pharm_class", names("spl_setid spl_version pharma_setid pharma_version"), "|", quoted=False)
 
-INDEX_FILES = (VERSIONS, CONCEPTS, CLASSES)
-INDEX_TABLES = (*(layout.table for layout in INDEX_FILES), rejects_table("label_index", *INDEX_FILES))
+INDEX_TABLES = with_rejects(VERSIONS, CONCEPTS, CLASSES)
 
 
 @staging(VERSIONS.table, CONCEPTS.table, CLASSES.table)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import union_all
+from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.sources.constants import constant_rows
 
 
@@ -38,3 +38,24 @@ def count_rows(
         for place, rows in tables.items()
     )
     return union_all([zeros, *measured]).groupBy(*keys).agg(*(F.sum(total).alias(total) for total in totals))
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each `table_name` and `column_name` of text tables: its filled and distinct values, and their extremes."""
+
+    def cells(rows: DataFrame) -> DataFrame:
+        numbered = rows.toDF(*(f"column_{n}" for n in range(len(rows.columns))))
+        by_name = F.map_from_arrays(F.lit(rows.columns), F.array(*numbered.columns))
+        names = constant_rows(rows.sparkSession, list(zip(rows.columns)), "column_name string")
+        return union_all([numbered.select(F.explode(by_name).alias("column_name", "value")), names])
+
+    return (
+        tagged_union("table_name", {name: cells(rows) for name, rows in tables.items()})
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count("value").alias("filled"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )

@@ -11,7 +11,7 @@ from pharmalake.operators.joins import join_lookup
 from pharmalake.payers.release import BENEFICIARY_COSTS, CHANNELS, COST_AMOUNTS, NETWORKS, PLAN_KEY, PLAN_PRICES
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.pricing.history import PRICE, last_prices
-from pharmalake.sources.delimited import rejects_table
+from pharmalake.sources.delimited import with_rejects
 
 # The code lists of the beneficiary cost file.
 COVERAGE_LEVELS = {0: "pre-deductible", 1: "initial coverage", 3: "catastrophic"}
@@ -23,7 +23,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
 
-NETWORK_TABLES = (NETWORKS.table, rejects_table(NETWORKS.dataset, NETWORKS))
+NETWORK_TABLES = with_rejects(NETWORKS)
 
 # A cost rule or price is worth analysing even if its plan is not named in full.
 cost_rules = replace(BENEFICIARY_COSTS, required=()).table
@@ -35,7 +35,6 @@ def plan_networks(network: DataFrame) -> DataFrame:
     """The size and make-up of each plan's pharmacy network.
 
     Records are first reduced to one row per plan and pharmacy, which spreads a large plan over all tasks.
-    Fees are added as decimals, so that the mean doesn't depend on the order in which they meet.
     """
     traits = {
         "pharmacies": F.lit(True),
@@ -45,7 +44,7 @@ def plan_networks(network: DataFrame) -> DataFrame:
     }
     identified = F.col("pharmacy_number").isNotNull()
     return (
-        network.withColumn("fee", number("generic_dispensing_fee_30", "decimal(28,9)"))
+        network.withColumn("fee", number("generic_dispensing_fee_30"))
         .groupBy(*PLAN_KEY, "pharmacy_number")
         .agg(
             F.count("*").alias("records"),

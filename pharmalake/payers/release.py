@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import tagged_union, union_all
+from pharmalake.operators.joins import union_all
 from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
+from pharmalake.plans.model import Layer, Model
 from pharmalake.sources.archives import block_lines, read_text_blocks
 from pharmalake.sources.delimited import Layout, names, rejects_table
 from pharmalake.sources.landed import landed_lines
@@ -95,7 +96,8 @@ FILE_TITLES = {
     "geographic locator": GEOGRAPHY,
 }
 LAYOUTS = tuple(FILE_TITLES.values())
-plan_rejects = rejects_table("plan_release", *LAYOUTS)
+plan_rejects = rejects_table("plan_release", *(layout.rejects for layout in LAYOUTS))
+unknown_plan_files = Model("unknown_plan_files", Layer.RAW, "Text files of the last plan release of no known kind.")
 
 
 def _dataset_of(file_name: str) -> Column:
@@ -112,23 +114,33 @@ def _release_lines(blocks: DataFrame) -> DataFrame:
 
 
 def load_release(lake: Lake, archives: str | list[str]) -> DataFrame:
-    """Replace the nine raw tables with a release, set rejected lines aside, and report on each kind of file."""
-    named = read_text_blocks(lake.spark, archives).withColumn("dataset", _dataset_of("file_name"))
-    blocks = materialize(named.where(F.col("dataset").isNotNull()))
+    """Replace the nine raw tables with a release, set rejected lines aside, and report on each kind of file.
+
+    Files of no known kind are listed in `unknown_plan_files`. A kind without a file, which may just have been
+    renamed, keeps its stored table.
+    """
+    blocks = materialize(read_text_blocks(lake.spark, archives).withColumn("dataset", _dataset_of("file_name")))
+    files = blocks.where(F.col("lines_before") == 0).select("file_name", "dataset")
+    kinds = {row.dataset for row in files.select("dataset").distinct().collect()}
+    delivered = [layout for layout in LAYOUTS if layout.dataset in kinds]
+    kept = [layout for layout in LAYOUTS if layout not in delivered and lake.is_stored(layout.table)]
+    if None in kinds:
+        log.warning("%s holds text files of no known kind; see %s", archives, unknown_plan_files.table)
+    for layout in kept:
+        log.warning("%s holds no %s file; keeping the stored table", archives, layout.dataset)
+
     loaded = Lake(lake.spark, warehouse_dir=lake.warehouse.root).use(landed_lines, _release_lines(blocks))
-    if blocks.isEmpty():
-        log.warning("%s holds no plan files; keeping the stored tables", archives)
-    else:
-        loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS))
+    loaded.load({unknown_plan_files: files.where(F.isnull("dataset")).select("file_name")})
+    loaded.store(plan_rejects, *(layout.table for layout in LAYOUTS if layout not in kept))
 
     def measured(records: DataFrame) -> DataFrame:
         measures = {"record_count": F.lit(1), "null_fields": null_fields(records), "characters": characters(records)}
         return records.withColumns(measures).select(*measures)
 
+    totals = names("file_count record_count rejected_count null_fields characters")
     tallies = [
-        blocks.where(F.col("lines_before") == 0).select("dataset", F.lit(1).alias("file_count")),
-        tagged_union("dataset", {layout.dataset: measured(loaded.get(layout.table)) for layout in LAYOUTS}),
+        files.dropna().withColumns(dict.fromkeys(totals, F.lit(0)) | {"file_count": F.lit(1)}),
+        *(measured(loaded.get(layout.table)).withColumn("dataset", F.lit(layout.dataset)) for layout in delivered),
         loaded.get(plan_rejects).select("dataset", F.lit(1).alias("rejected_count")),
     ]
-    totals = names("file_count record_count rejected_count null_fields characters")
     return union_all(tallies).groupBy("dataset").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))

@@ -1,38 +1,35 @@
 """HCPCS billing codes, their Medicare payment limits and the products and packages billed under them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.ndc import ndc11
 from pharmalake.functions.numbers import number
 from pharmalake.plans.model import intermediate, staging
-from pharmalake.sources.delimited import names, rejects_table
+from pharmalake.sources.delimited import names, with_rejects
 from pharmalake.sources.landed import rxnconso, rxnsat
 from pharmalake.sources.sheets import Sheet
 from pharmalake.terminology.concepts import PRODUCTS, of_type
 
 
-def _plain_name(heading: str) -> str:
-    return heading.lower().replace(" ", "_")
+def _plain_name(heading: Column) -> Column:
+    return F.translate(F.lower(heading), " ", "_")
 
 
-def _limit_name(heading: str) -> str:
-    return _plain_name(heading).replace("-", "_").replace("%", "_percentage")
+def _limit_name(heading: Column) -> Column:
+    return F.replace(F.translate(_plain_name(heading), "-", "_"), F.lit("%"), F.lit("_percentage"))
 
 
-BILLING_CODES = Sheet("hcpcs", width=4, header_line=1, expected=names("hcpc long_description"), column_name=_plain_name)
-PAYMENT_LIMITS = Sheet(
-    "asp_limits", width=7, header_line=9, expected=names("hcpcs_code payment_limit"), column_name=_limit_name
-)
+BILLING_CODES = Sheet("hcpcs", header_line=1, expected=names("hcpc long_description"), column_name=_plain_name)
+PAYMENT_LIMITS = Sheet("asp_limits", header_line=9, expected=names("hcpcs_code payment_limit"), column_name=_limit_name)
 BILLED_PACKAGES = Sheet(
     "ndc_hcpcs",
-    width=7,
     header_line=9,
     expected=names("hcpcs_code labeler_name ndc drug_name billunitspkg"),
     column_name=_plain_name,
 )
 SHEETS = (BILLED_PACKAGES, BILLING_CODES, PAYMENT_LIMITS)
-BILLING_TABLES = (*(sheet.table for sheet in SHEETS), rejects_table("billing", *(sheet.layout for sheet in SHEETS)))
+BILLING_TABLES = with_rejects(*SHEETS)
 
 
 @staging(BILLED_PACKAGES.table, BILLING_CODES.table, PAYMENT_LIMITS.table)

@@ -8,7 +8,7 @@ from pharmalake.functions.ndc import ndc9
 from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import intermediate, mart, staging
 from pharmalake.products.lookups import DYES, GLUTEN_SOURCES, PRESERVATIVES
-from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.delimited import Layout, names, with_rejects
 from pharmalake.terminology.concepts import FLAGS
 from pharmalake.terminology.label_substances import LABEL_PRODUCT, label_product_excipients
 from pharmalake.terminology.package_codes import all_source_ndc_products
@@ -22,7 +22,7 @@ REGISTRY = Layout(
     "\t",
     required=("unii",),
 )
-REGISTRY_TABLES = (REGISTRY.table, rejects_table("unii", REGISTRY))
+REGISTRY_TABLES = with_rejects(REGISTRY)
 
 # What a label has in place of the code of a substance that it names only in words.
 NO_CODE = "NOCODE"

@@ -95,7 +95,7 @@ COST_REPORT_TABLES = (
     cost_report_texts,
     cost_report_numbers,
     repeated_report_numbers,
-    rejects_table("cost_report", REPORTS, TEXT_CELLS, NUMBER_CELLS),
+    rejects_table("cost_report", REPORTS.rejects, TEXT_CELLS.rejects, NUMBER_CELLS.rejects),
 )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.plans.lake import Lake
-from pharmalake.plans.model import Model, staging
-from pharmalake.sources.delimited import names, rejects_table
+from pharmalake.plans.model import staging
+from pharmalake.sources.delimited import names
 from pharmalake.sources.sheets import Sheet
 from pharmalake.storage.concurrent import run_each
 
@@ -22,24 +22,23 @@ ENTITY_FIELDS = names(
 )
 CONTRACT_FIELDS = names("pharmacy_name contract_id pharmacy_id")
 
-ENTITIES = Sheet("covered_entities", width=14, header_line=4, expected=(*SHARED_FIELDS, *ENTITY_FIELDS))
-ADDRESSES = Sheet("shipping_addresses", width=8, header_line=4, expected=(*SHARED_FIELDS, "340b_id_street_address"))
-PHARMACIES = Sheet("contract_pharmacies", width=9, header_line=4, expected=(*SHARED_FIELDS, *CONTRACT_FIELDS))
+ENTITIES = Sheet("covered_entities", header_line=4, expected=(*SHARED_FIELDS, *ENTITY_FIELDS))
+ADDRESSES = Sheet("shipping_addresses", header_line=4, expected=(*SHARED_FIELDS, "340b_id_street_address"))
+PHARMACIES = Sheet("contract_pharmacies", header_line=4, expected=(*SHARED_FIELDS, *CONTRACT_FIELDS))
 SHEETS = (ENTITIES, ADDRESSES, PHARMACIES)
-workbook_rejects = rejects_table("340b_workbook", *(sheet.layout for sheet in SHEETS))
 
 
 def load_workbook(lake: Lake) -> Lake:
     """Replace each sheet's raw table. An empty sheet is a failed export, and leaves its table untouched."""
 
-    def load(table: Model) -> None:
-        rows = lake.compute(table)
-        if table is not workbook_rejects and rows.isEmpty():
-            log.warning("the %s sheet is empty; keeping the stored table", table.name)
-        else:
-            lake.load({table: rows})
+    def load(sheet: Sheet) -> None:
+        tables = {table: lake.compute(table) for table in (sheet.table, sheet.rejects_table)}
+        if tables[sheet.table].isEmpty():
+            log.warning("the %s sheet is empty; keeping the stored table", sheet.dataset)
+            del tables[sheet.table]
+        lake.load(tables)
 
-    run_each(lake.spark, load, (*(sheet.table for sheet in SHEETS), workbook_rejects))
+    run_each(lake.spark, load, SHEETS)
     return lake
 
 

@@ -5,7 +5,7 @@ set exactly the damaged lines aside, so lines are cut here with built-in string
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,11 +76,14 @@ class Layout:
         """The landed lines of this dataset that follow their file's header."""
         return self.own_lines(lines).where(F.col("line_no") > self.header_line)
 
-    def check(self, body: DataFrame) -> DataFrame:
-        """Add each `line_text`'s `written` fields and the `problem`, if any, that makes it no record."""
+    def check(self, body: DataFrame, width: Column | None = None) -> DataFrame:
+        """Add each `line_text`'s `written` fields and the `problem`, if any, that makes it no record.
+
+        `width` is the number of fields where that differs from line to line.
+        """
         written = F.col("written")
         problem = F.when(written.isNull(), "broken quoting").when(
-            F.size(written) != len(self.fields), "wrong number of fields"
+            F.size(written) != (len(self.fields) if width is None else width), "wrong number of fields"
         )
         for name in self.required:
             problem = problem.when(written[self.fields.index(name)] == "", f"no {name}")
@@ -108,14 +111,23 @@ class Layout:
     def table(self) -> Model:
         """The dataset's raw table."""
         description = f"The records of the {self.dataset} files."
-        return Model(self.dataset, Layer.RAW, description, (landed_lines,), self.records)
+        return Model(self.dataset, Layer.RAW, description, (landed_lines,), self.records, dataset=self.dataset)
+
+    @cached_property
+    def rejects_table(self) -> Model:
+        return rejects_table(self.dataset, self.rejects)
 
 
-def rejects_table(source: str, *layouts: Layout) -> Model:
-    """The table in which a load sets its damaged lines aside."""
+def rejects_table(source: str, *finders: Callable[[DataFrame], DataFrame]) -> Model:
+    """The table in which a load sets aside the damaged lines that these functions find."""
 
     def rejected_lines(lines: DataFrame) -> DataFrame:
-        return union_all(layout.rejects(lines) for layout in layouts)
+        return union_all(find(lines) for find in finders)
 
     description = f"The lines of the {source} files that are no records, with file, number and problem."
     return Model(f"{source}_rejects", Layer.RAW, description, (landed_lines,), rejected_lines)
+
+
+def with_rejects(*sources) -> tuple[Model, ...]:
+    """The raw table and the rejects table of each layout or sheet."""
+    return tuple(table for source in sources for table in (source.table, source.rejects_table))

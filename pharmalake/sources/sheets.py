@@ -1,77 +1,84 @@
-"""Spreadsheets saved as CSV: title rows, then a free-text header that names the columns."""
+"""Spreadsheets saved as CSV: title rows, then a free-text header that decides the columns of its file."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.operators.joins import union_all
+from pharmalake.functions.lists import computed_once
+from pharmalake.functions.text import or_empty
 from pharmalake.plans.model import Layer, Model
-from pharmalake.sources.delimited import Layout
+from pharmalake.sources.delimited import REJECT_COLUMNS, Layout, rejects_table
 from pharmalake.sources.landed import landed_lines
+from pharmalake.storage.scratch import materialize
 
-# Files of one sheet share a header, give or take a few revisions. More than this means a wrong header line.
-MAX_HEADER_VARIANTS = 100
 
-
-def snake_case(heading: str) -> str:
-    """'Street Address (1)' becomes 'street_address_1'."""
-    return "_".join(re.findall("[A-Za-z0-9]+", heading)).lower()
+def snake_case(heading: Column) -> Column:
+    """'Street Address (1)' becomes 'street_address_1'. A spreadsheet's own 'Unnamed: 3' is no name."""
+    name = F.lower(F.btrim(F.regexp_replace(heading, "[^A-Za-z0-9]+", "_"), F.lit("_")))
+    return F.when(~name.startswith("unnamed"), name)
 
 
 @dataclass(frozen=True)
 class Sheet:
-    """One sheet's files. The `expected` columns exist in its table even if no header names them."""
+    """One sheet's files, each with any number and order of columns.
+
+    A record is a line below the header that has as many cells as the header of its own file. The `expected`
+    columns exist in the sheet's table even if no header names them.
+    """
 
     dataset: str
-    width: int
     header_line: int
-    expected: Sequence[str]
-    column_name: Callable[[str], str] = snake_case
+    expected: Sequence[str] = ()
+    column_name: Callable[[Column], Column] = snake_case
+
+    @cached_property
+    def table(self) -> Model:
+        description = f"The rows of the {self.dataset} sheet, under the names in its headers."
+        return Model(self.dataset, Layer.RAW, description, (landed_lines,), self.rows, dataset=self.dataset)
 
     @cached_property
-    def layout(self) -> Layout:
-        """The sheet's cells by position: cell_1, cell_2 and so on."""
-        cells = [f"cell_{n}" for n in range(1, self.width + 1)]
-        return Layout(self.dataset, cells, header_line=self.header_line)
+    def rejects_table(self) -> Model:
+        return rejects_table(self.dataset, self.rejects)
 
     @cached_property
-    def table(self) -> Model:
-        description = f"The rows of the {self.dataset} sheet, under the names in its header."
-        return Model(self.dataset, Layer.RAW, description, (landed_lines,), self.rows)
+    def _csv(self) -> Layout:
+        return Layout(self.dataset, (), header_line=self.header_line)
 
     def rows(self, lines: DataFrame) -> DataFrame:
-        """Every file's records under its own header's names, without unnamed columns and empty rows."""
-        headers = self.layout.own_lines(lines).where(F.col("line_no") == self.header_line)
-        variants = self._header_variants(headers)
-        records = self.layout.parse(self.layout.body(lines), keep=["file_name"])
-        if len(variants) > 1:
-            records = records.join(headers.select("file_name", "line_text"), "file_name")
-        named = [
-            self._name_cells(records if len(variants) == 1 else records.where(F.col("line_text") == text), cells)
-            for text, cells in variants
-        ]
-        no_rows = records.where(F.lit(False)).select(
-            *(F.lit(None).cast("string").alias(name) for name in self.expected)
-        )
-        return union_all([*named, no_rows])
-
-    def _header_variants(self, headers: DataFrame) -> list[tuple[str, list[str | None]]]:
-        """The distinct header lines with their cells; only these decide the table's schema."""
-        distinct = self.layout.check(headers.select("line_text").distinct())
-        variants = distinct.select("line_text", self.layout.values()).limit(MAX_HEADER_VARIANTS + 1).collect()
-        if len(variants) > MAX_HEADER_VARIANTS:
-            raise ValueError(f"line {self.header_line} of the {self.dataset} files is not a shared header")
-        return sorted((text, cells or []) for text, cells in variants)
-
-    def _name_cells(self, records: DataFrame, headings: list[str | None]) -> DataFrame:
-        cell_of: dict[str, str] = {}
-        for cell, heading in zip(self.layout.fields, headings):
-            name = self.column_name(heading or "")
-            if name and not name.startswith("unnamed"):
-                cell_of.setdefault(name, cell)
-        has_value = F.coalesce(*cell_of.values(), F.lit(None)).isNotNull()
-        return records.where(has_value).select(*(F.col(cell).alias(name) for name, cell in cell_of.items()))
+        """All files' records with their columns matched by name, without nameless columns and empty rows.
+
+        Of equal names a file's first counts. Only the distinct names are collected, as the schema needs them.
+        """
+        headers = self._headers(lines)
+        named = headers.select(F.posexplode("names").alias("position", "name")).where(F.col("name") != "")
+        found = [name for _, name in sorted(row[::-1] for row in named.groupBy("name").min("position").collect())]
+        columns = list(dict.fromkeys([*found, *self.expected]))
+        places = F.transform(F.lit(columns).cast("array<string>"), lambda name: F.array_position("names", name))
+        records = self._records(lines, headers.withColumn("places", places.cast("array<int>")))
+        values = [F.get("cells", F.col("places")[n] - 1) for n in range(len(columns))]
+        filled = records.where(F.coalesce(*values, F.lit(None)).isNotNull())
+        return filled.select(*values).toDF(*columns)
+
+    def cells(self, lines: DataFrame) -> DataFrame:
+        """Every record's `cells` by position, whatever their headings."""
+        return self._records(lines, self._headers(lines)).select("cells")
+
+    def rejects(self, lines: DataFrame) -> DataFrame:
+        return self._checked(lines, self._headers(lines)).where("problem IS NOT NULL").select(*REJECT_COLUMNS)
+
+    def _headers(self, lines: DataFrame) -> DataFrame:
+        """Each file's column `names`. Stored, their size is known when Spark plans the join to the lines."""
+        headers = self._csv.check(self._csv.own_lines(lines).where(F.col("line_no") == self.header_line))
+        names = F.transform(self._csv.values(), lambda heading: self.column_name(or_empty(heading)))
+        return materialize(headers.select("file_name", names.alias("names")).distinct())
+
+    def _checked(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        body = self._csv.body(lines).join(headers, "file_name", "left")
+        return self._csv.check(body, width=F.zeroifnull(F.array_size("names")))
+
+    def _records(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        sound = self._checked(lines, headers).where("problem IS NULL")
+        return sound.withColumn("cells", computed_once(self._csv.values()))

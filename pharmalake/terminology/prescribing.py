@@ -7,7 +7,7 @@ from pharmalake.functions.lists import or_no_items, sorted_set
 from pharmalake.functions.text import or_empty
 from pharmalake.operators.joins import join_lookup
 from pharmalake.plans.model import staging
-from pharmalake.sources.delimited import Layout, names, rejects_table
+from pharmalake.sources.delimited import Layout, names, with_rejects
 
 TERMS = Layout(
     "rxterms",
@@ -20,7 +20,7 @@ TERMS = Layout(
 )
 TERM_INGREDIENTS = Layout("rxterms_ingredients", names("rxcui ingredient ing_rxcui"), "|", quoted=False)
 
-RAW_TABLES = (TERMS.table, TERM_INGREDIENTS.table, rejects_table("rxterms", TERMS, TERM_INGREDIENTS))
+RAW_TABLES = with_rejects(TERMS, TERM_INGREDIENTS)
 
 
 @staging(TERMS.table, TERM_INGREDIENTS.table)
