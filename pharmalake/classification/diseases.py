@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from pharmalake.classification.memberships import class_memberships
 from pharmalake.functions.text import first_group, or_empty
-from pharmalake.operators.joins import tagged_union, union_all
-from pharmalake.plans.model import intermediate, mart, raw
+from pharmalake.operators.joins import join_lookup, tagged_union
+from pharmalake.operators.ranking import only_value
+from pharmalake.plans.model import intermediate, mart, raw, staging
 from pharmalake.sources.landed import api_responses
 from pharmalake.sources.responses import json_answers
-from pharmalake.terminology.concepts import CLINICAL_PRODUCT_COLUMNS, role
+from pharmalake.terminology.concepts import CLINICAL_PRODUCT_COLUMNS, clinical_products, concepts, role
+from pharmalake.terminology.ingredients import ingredient_components
 from pharmalake.terminology.products import (
-    clinical_product_ingredients,
-    clinical_product_single_ingredients,
+    INGREDIENT_LISTS,
+    clinical_product_components,
     component_strengths,
+    described_components,
     with_strengths,
 )
 
@@ -80,15 +83,30 @@ def ingredient_diseases(memberships: DataFrame, crosswalk: DataFrame) -> DataFra
     )
 
 
-@mart(clinical_product_single_ingredients, component_strengths, clinical_product_ingredients, ingredient_diseases)
-def product_diseases(singles: DataFrame, strengths: DataFrame, summaries: DataFrame, diseases: DataFrame) -> DataFrame:
-    """The disease codes linked to each clinical product through its single, multiple or precise ingredients."""
-    single_and_precise = with_strengths(singles, strengths).selectExpr(
-        *CLINICAL_PRODUCT_COLUMNS,
-        f"stack(2, ingredient_component_rxcui, 'IN', precise_ingredient_rxcui, 'PIN') AS ({', '.join(INGREDIENT_KEY)})",
+@staging(clinical_product_components, described_components, ingredient_components, component_strengths)
+def ingredient_routes(parts: DataFrame, described: DataFrame, singles: DataFrame, strengths: DataFrame) -> DataFrame:
+    """The distinct single, precise and multiple ingredients through which a clinical product can be classified.
+
+    A multiple ingredient counts only if the product has just one distinct described component with an ingredient.
+    """
+    product = "clinical_product_rxcui"
+    contained = join_lookup(parts, singles, "ingredient_rxcui", "inner")
+    single_and_precise = with_strengths(contained, strengths).selectExpr(
+        product, "stack(2, ingredient_component_rxcui, 'IN', precise_ingredient_rxcui, 'PIN')"
     )
-    multiple = summaries.where(F.col("ingredient_tty") == "MIN").select(
-        *CLINICAL_PRODUCT_COLUMNS, *role("via", "ingredient_rxcui", "ingredient_tty")
+    multiple = (
+        described.dropna(subset="ingredient_tty")
+        .groupBy(product)
+        .agg(only_value(F.struct(*INGREDIENT_LISTS)).alias("sole"))
+        .where(F.col("sole.ingredient_tty") == "MIN")
+        .select(product, "sole.ingredient_rxcui", "sole.ingredient_tty")
     )
-    ingredients = union_all([single_and_precise, multiple]).distinct()
-    return ingredients.join(diseases, INGREDIENT_KEY).select(*CLINICAL_PRODUCT_COLUMNS, *diseases.columns)
+    return single_and_precise.union(multiple).toDF(product, *INGREDIENT_KEY).distinct()
+
+
+@mart(concepts, ingredient_routes, ingredient_diseases)
+def product_diseases(concepts: DataFrame, routes: DataFrame, diseases: DataFrame) -> DataFrame:
+    """The disease codes linked to each clinical product through its single, multiple or precise ingredients."""
+    products = clinical_products(concepts).select(*CLINICAL_PRODUCT_COLUMNS).distinct()
+    named = routes.join(products, "clinical_product_rxcui")
+    return named.join(diseases, INGREDIENT_KEY).select(*CLINICAL_PRODUCT_COLUMNS, *diseases.columns)

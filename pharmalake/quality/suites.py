@@ -10,16 +10,30 @@ from pharmalake.functions.ndc import ndc11
 from pharmalake.plans.model import intermediate
 from pharmalake.pricing.history import PRICE, UNIT, latest_prices, price_history
 from pharmalake.products.marts import product_sheet
-from pharmalake.providers.cost_reports import CELL, NUMBER_CELLS, OWNERSHIP_TYPES, REPORT, REPORTS, TEXT_CELLS
+from pharmalake.providers.cost_reports import (
+    CELL,
+    NUMBER_CELLS,
+    OWNERSHIP_TYPES,
+    REPORT,
+    REPORTS,
+    TEXT_CELLS,
+    hospital_profiles,
+)
 from pharmalake.providers.covered_entities import ADDRESSES, ENTITIES, ENTITY_ID, PHARMACIES
 from pharmalake.quality.checks import failures, orphans, suspects
 from pharmalake.safety.shortages import shortages
 from pharmalake.sources.landed import landed_lines, ndc_package, recall_reports
 from pharmalake.sources.sheets import Sheet
-from pharmalake.terminology.concepts import concept_catalog, prescribable_names
-from pharmalake.terminology.ingredients import ingredient_components
+from pharmalake.terminology.concepts import available_strengths, concept_catalog, prescribable_names
+from pharmalake.terminology.ingredients import brand_ingredients, ingredient_components, ingredient_strengths
+from pharmalake.terminology.label_substances import label_products, label_substances
 from pharmalake.terminology.package_codes import ndc_to_product
-from pharmalake.terminology.products import brand_product_components
+from pharmalake.terminology.products import (
+    brand_product_components,
+    clinical_product_components,
+    component_strengths,
+    dose_form_groups,
+)
 
 REPORT_STATUSES = ("1", "2", "3", "4", "5")
 
@@ -31,7 +45,7 @@ def failed_core_tests(
     """The failures among the identifiers and code lists on which other tables depend."""
 
     def entity_ids(sheet: Sheet) -> DataFrame:
-        return sheet.layout.records(lines).select(sheet.layout.fields[0]).toDF(ENTITY_ID)
+        return sheet.cells(lines).selectExpr("cells[0]").toDF(ENTITY_ID)
 
     codes = packages.withColumn("ndc11", computed_once(ndc11("ndcpackagecode")))
     return failures(
@@ -88,7 +102,17 @@ def failed_source_tests(
 MODEL_EXPECTATIONS = {
     concept_catalog: {"keys": ["rxcui"]},
     prescribable_names: {"keys": ["rxcui"]},
-    brand_product_components: {"not_null": ["clinical_component_rxcui"]},
+    available_strengths: {"not_null": ["rxcui"]},
+    brand_ingredients: {"keys": ["rxcui"]},
+    ingredient_strengths: {"keys": ["rxcui"]},
+    brand_product_components: {"not_null": ["brand_product_rxcui", "component_rxcui", "clinical_component_rxcui"]},
+    clinical_product_components: {"not_null": ["clinical_product_rxcui", "component_rxcui"]},
+    ingredient_components: {"not_null": ["ingredient_rxcui", "ingredient_component_rxcui"]},
+    component_strengths: {"not_null": ["component_rxcui", "ingredient_component_rxcui", "strength_rxcui"]},
+    dose_form_groups: {"not_null": ["dose_form_rxcui", "dose_form_group_rxcui"]},
+    label_products: {"not_null": ["product_rxcui"], "unique": ["product_rxaui"]},
+    label_substances: {"not_null": ["substance_rxcui"]},
+    hospital_profiles: {"not_null": ["cms_id"], "accepted": {"ownership_code": list(OWNERSHIP_TYPES)}},
     price_history: {"not_null": [PRICE, UNIT]},
     latest_prices: {"keys": ["ndc"]},
     ndc_descriptions: {"keys": ["ndc"]},

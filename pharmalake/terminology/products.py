@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.lists import sorted_set, text_list
-from pharmalake.operators.graph import reach_smallest
-from pharmalake.operators.joins import join_lookup
+from pharmalake.operators.joins import join_lookup, union_all
 from pharmalake.operators.ranking import nulls_last
 from pharmalake.plans.model import intermediate, staging
 from pharmalake.sources.landed import rxnconso, rxnsat
@@ -20,6 +19,7 @@ from pharmalake.terminology.concepts import (
     FLAGS,
     INGREDIENT_FORMS,
     INGREDIENTS,
+    OWN_VOCABULARY,
     clinical_products,
     concept_relations,
     concepts,
@@ -32,7 +32,6 @@ from pharmalake.terminology.ingredients import (
     STRENGTH_ATTRIBUTES,
     components,
     ingredient_components,
-    preferred_ingredient,
     with_strength_attributes,
 )
 
@@ -68,6 +67,21 @@ def brand_product_components(concepts: DataFrame, relations: DataFrame) -> DataF
     )
 
 
+def _component_ingredients(atoms: DataFrame, concepts: DataFrame, relations: DataFrame) -> DataFrame:
+    """Each component's smallest multiple ingredient, else the smallest single ingredient of its strengths."""
+    singles = links(relations, "has_ingredient", among=of_type(concepts, "IN")).toDF("target", "single")
+    kinds = atoms.selectExpr("rxcui AS target", f"sab = '{OWN_VOCABULARY}' AND tty = 'MIN' AS is_multiple")
+    targets = union_all([kinds, singles]).groupBy("target").agg(F.max("is_multiple"), F.min("single"))
+    known = targets.toDF("target", "is_multiple", "single").dropna(subset="is_multiple")
+    multiple = F.min(F.when((F.col("rela") == "has_ingredients") & F.col("is_multiple"), F.col("target")))
+    single = F.min(F.when(F.col("rela") == "consists_of", F.col("single")))
+    return (
+        join_lookup(relations.where(F.col("rela").isin("has_ingredients", "consists_of")), known, "target", "inner")
+        .groupBy(F.col("source").alias("component_rxcui"))
+        .agg(F.coalesce(multiple, single).alias("ingredient_rxcui"))
+    )
+
+
 @intermediate(concepts, rxnconso, concept_relations)
 def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations: DataFrame) -> DataFrame:
     """The components of clinical products and packs, with preferred ingredient, dose form and ingredient form.
@@ -75,13 +89,6 @@ def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations
     A component without an ingredient form is left out.
     """
     wholes, drugs = of_type(concepts, *CLINICAL_PRODUCTS), of_type(concepts, "SCD")
-    multiple = links(relations, "has_ingredients", among=of_type(concepts, "MIN"))
-    single = reach_smallest(
-        [
-            links(relations, "consists_of", among=atoms.select("rxcui").distinct()),
-            links(relations, "has_ingredient", among=of_type(concepts, "IN")),
-        ]
-    )
     own = in_own_vocabulary(relations)
     dose_forms = links(own, "has_dose_form").toDF("component_rxcui", "dose_form_rxcui")
     forms = links(own, "isa", among=of_type(concepts, *INGREDIENT_FORMS)).toDF(
@@ -89,7 +96,7 @@ def clinical_product_components(concepts: DataFrame, atoms: DataFrame, relations
     )
     resolved = components(wholes, relations, "contains", drugs, "component").join(forms, "component_rxcui")
     return (
-        join_lookup(resolved, preferred_ingredient(multiple, single, "component_rxcui"), "component_rxcui")
+        join_lookup(resolved, _component_ingredients(atoms, concepts, relations), "component_rxcui")
         .join(dose_forms, "component_rxcui", "left")
         .select(
             *role("clinical_product", "rxcui"),
@@ -121,22 +128,24 @@ def described_components(concepts: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-@intermediate(concepts, concept_relations, clinical_product_components)
-def clinical_product_dose_forms(concepts: DataFrame, relations: DataFrame, parts: DataFrame) -> DataFrame:
-    """Every clinical product with its components' dose forms and the groups that these belong to."""
-    memberships = links(in_own_vocabulary(relations), "isa")
+@staging(concepts, concept_relations)
+def dose_form_groups(concepts: DataFrame, relations: DataFrame) -> DataFrame:
+    """Every dose form with each group that it belongs to; nulls if there is none."""
+    memberships = links(in_own_vocabulary(relations), "isa").toDF("dose_form_rxcui", "dose_form_group_rxcui")
     groups = of_type(concepts, "DFG").select(*role("dose_form_group", "rxcui", "name"))
-    forms = (
-        _dose_forms(concepts)
-        .join(memberships.toDF("dose_form_rxcui", "dose_form_group_rxcui"), "dose_form_rxcui", "left")
-        .join(groups, "dose_form_group_rxcui", "left")
-    )
+    grouped = _dose_forms(concepts).join(memberships, "dose_form_rxcui", "left")
+    return grouped.join(groups, "dose_form_group_rxcui", "left").select(*grouped.columns, "dose_form_group_name")
+
+
+@intermediate(concepts, dose_form_groups, clinical_product_components)
+def clinical_product_dose_forms(concepts: DataFrame, forms: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every clinical product with its components' dose forms and the groups that these belong to."""
     stated = parts.selectExpr("clinical_product_rxcui", *COMPONENT, "dose_form_rxcui AS stated_form")
     with_forms = stated.join(forms, F.col("stated_form") == F.col("dose_form_rxcui"), "left")
     return (
         clinical_products(concepts)
         .join(with_forms, "clinical_product_rxcui", "left")
-        .select(*PRODUCT, *COMPONENT, "dose_form_rxcui", "dose_form_name", *groups.columns)
+        .select(*PRODUCT, *COMPONENT, *forms.columns)
         .distinct()
     )
 
@@ -183,7 +192,7 @@ def component_strengths(concepts: DataFrame, relations: DataFrame) -> DataFrame:
 
 
 def with_strengths(single_ingredients: DataFrame, strengths: DataFrame) -> DataFrame:
-    """Add `component_strengths` rows to `clinical_product_single_ingredients` rows."""
+    """Add `component_strengths` rows to rows of a component and one of its single ingredients."""
     return single_ingredients.join(strengths, ["component_rxcui", "ingredient_component_rxcui"], "left")
 
 

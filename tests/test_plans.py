@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from pharmalake.classification.queries import product_diseases
 from pharmalake.plans.build import MARTS
 from pharmalake.plans.lake import Lake
 from pharmalake.pricing.history import latest_prices, price_history
@@ -12,8 +13,6 @@ from pharmalake.products.substances import ndc_gluten_dye_flags
 from pharmalake.safety.recalls import recall_excipients
 from pharmalake.terminology.ingredients import ingredient_strengths
 from pharmalake.terminology.package_codes import clinical_product_ndcs, ndc_to_product
-from pharmalake.terminology.queries import clinical_product_ingredients
-from tests.comparison import rows_of
 
 JOIN_HEAVY_MODELS = [*MARTS.values(), clinical_product_ndcs, latest_prices, ndc_gluten_dye_flags, recall_excipients]
 
@@ -55,10 +54,8 @@ def test_branches_share_one_scan(spark, tiny_dir, model, column):
     assert sum("FileScan" in line and column in line for line in plan_of(rows).splitlines()) == 1
 
 
-def test_a_large_terminology_is_narrowed_before_it_is_walked(spark, tiny_dir, monkeypatch):
-    direct = clinical_product_ingredients(spark, tiny_dir)
-    monkeypatch.setattr("pharmalake.terminology.graph_lake.NARROW_FIRST_BYTES", 0)
-    narrowed = clinical_product_ingredients(spark, tiny_dir)
-    assert any("rxnrel" in path for path in direct.inputFiles())
-    assert not any("rxnrel" in path for path in narrowed.inputFiles())
-    assert rows_of(narrowed) == rows_of(direct)
+def test_the_disease_mart_reads_narrow_copies_a_bounded_number_of_times(spark, tiny_dir):
+    rows = product_diseases(spark, tiny_dir)
+    rows.collect()
+    assert not any("rxnrel" in path or "rxnconso" in path for path in rows.inputFiles())
+    assert plan_of(rows).count("FileScan") <= 19
