@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pharmalake.operators.joins import union_all
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model
+from pharmalake.plans.run_log import log_loads
 from pharmalake.quality.checks import failures, suspects
-from pharmalake.sources.delimited import names
+from pharmalake.sources.delimited import Layout, names
 from pharmalake.sources.landed import ndc_package, ndc_product
-from pharmalake.sources.text_files import reread_as_windows_1252
+from pharmalake.sources.text_files import WINDOWS_1252, read_numbered_lines
 from pharmalake.storage.concurrent import run_each
 from pharmalake.storage.csv_files import write_csv
 
 # In order of precedence, where several list one package.
 LISTINGS = ("finished", "excluded", "unfinished")
 
+# Their names in the run log.
+LISTING_SOURCES = {"finished": "fda_ndc", "excluded": "fda_excluded", "unfinished": "fda_unfinished"}
+
 # The excluded listing is known to repeat product ids; the others should not.
 LISTINGS_WITH_UNIQUE_IDS = ("finished", "unfinished")
 
@@ -55,6 +59,10 @@ LISTING_TABLES = {
     )
     for listing, whole in FILE_NAMES
 }
+LISTING_REJECTS = {
+    file: Model(f"{table.name}_rejects", Layer.RAW, "The file's lines that are no records, with number and problem.")
+    for file, table in LISTING_TABLES.items()
+}
 REPEATED_IDS = {
     listing: Model(
         f"repeated_productids_{listing}",
@@ -67,19 +75,16 @@ REPEATED_IDS = {
 }
 
 
-def read_listing_file(spark: SparkSession, directory_dir: str, listing: str, whole: Model) -> DataFrame:
-    """The products or packages of one listing. Unfinished drugs may come in the short or the full layout."""
-    path, fields = f"{directory_dir}/{FILE_NAMES[listing, whole]}", FIELDS[whole]
-    present = fields
-    if listing == "unfinished":
-        header = spark.read.text(path).first()
-        if header and header.value.count("\t") + 1 < len(fields):
-            present = [name for name in fields if name not in FINISHED_ONLY_FIELDS]
-    schema = ", ".join(f"{name} string" for name in present)
-    rows = spark.read.csv(path, schema, sep="\t", header=True, escape='"', encoding="iso-8859-1")
-    missing = F.lit(None).cast("string")
-    values = ((reread_as_windows_1252(name) if name in present else missing).alias(name) for name in fields)
-    return rows.select(*values, F.lit(listing).alias("listing"))
+def read_listing_file(spark: SparkSession, directory_dir: str, listing: str, whole: Model) -> dict[Model, DataFrame]:
+    """One listing's products or packages, and its damaged lines. Unfinished drugs come in a short or a full layout."""
+    table, fields = LISTING_TABLES[listing, whole], FIELDS[whole]
+    lines = read_numbered_lines(spark, f"{directory_dir}/{FILE_NAMES[listing, whole]}", table.name, WINDOWS_1252)
+    header = lines.where(F.col("line_no") == 1).first() if listing == "unfinished" else None
+    is_short = header is not None and header.line_text.count("\t") + 1 < len(fields)
+    absent = {name: F.lit(None).cast("string") for name in FINISHED_ONLY_FIELDS if is_short}
+    layout = Layout(table.name, [name for name in fields if name not in absent], "\t")
+    rows = layout.records(lines).withColumns(absent).select(*fields, F.lit(listing).alias("listing"))
+    return {table: rows, LISTING_REJECTS[listing, whole]: layout.rejects(lines)}
 
 
 def use_loaded_listings(lake: Lake) -> Lake:
@@ -92,17 +97,15 @@ def use_loaded_listings(lake: Lake) -> Lake:
 
 
 def load_listings(lake: Lake, directory_dir: str, listings: Sequence[str] = LISTINGS) -> Lake:
-    """Replace the raw tables of these listings, report repeated product ids and keep UTF-8 CSV copies."""
-    tables = {
-        table: read_listing_file(lake.spark, directory_dir, listing, whole)
-        for (listing, whole), table in LISTING_TABLES.items()
-        if listing in listings
-    }
-    lake.load(tables)
+    """Replace these listings' raw tables, report damaged lines and repeated product ids, and keep UTF-8 CSV copies."""
+    files = [(listing, whole) for listing, whole in FILE_NAMES if listing in listings]
+    read = run_each(lake.spark, lambda file: read_listing_file(lake.spark, directory_dir, *file), files)
+    lake.load({table: rows for found in read for table, rows in found.items()})
+    log_loads(lake.warehouse, *(LISTING_SOURCES[listing] for listing in listings))
 
     def copy_as_csv(table: Model) -> None:
         write_csv(lake.get(table), lake.warehouse.next_path(f"csv/{table.name}"))
 
     reports = [partial(lake.store, report) for listing, report in REPEATED_IDS.items() if listing in listings]
-    run_each(lake.spark, call, reports + [partial(copy_as_csv, table) for table in tables])
+    run_each(lake.spark, call, reports + [partial(copy_as_csv, LISTING_TABLES[file]) for file in files])
     return use_loaded_listings(lake)

@@ -10,15 +10,17 @@ from pharmalake.classification.atc import product_atc_classes
 from pharmalake.classification.diseases import product_diseases
 from pharmalake.classification.memberships import class_memberships
 from pharmalake.directory.descriptions import ndc_descriptions, ndc_sources
-from pharmalake.directory.listings import LISTING_TABLES, use_loaded_listings
+from pharmalake.directory.listings import LISTING_SOURCES, LISTING_TABLES, use_loaded_listings
 from pharmalake.directory.packages import gtins, ndc_associations
 from pharmalake.directory.packaging import pack_size
 from pharmalake.labels.packages import ndc_label_images
+from pharmalake.operators.joins import union_all
 from pharmalake.operators.profile import count_rows
 from pharmalake.plans.freshness import source_freshness
 from pharmalake.plans.glossary import mart_descriptions
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model, lineage
+from pharmalake.plans.run_log import log_loads, logged_loads, resumable_run
 from pharmalake.pricing.packs import pack_pricing, pack_pricing_history
 from pharmalake.products.lookups import DYES, GLUTEN_SOURCES, PRESERVATIVES
 from pharmalake.products.marts import brand_related_ndcs, product_sheet, product_synonyms
@@ -43,10 +45,9 @@ def _listing_tables(wanted: str) -> tuple[Model, ...]:
 
 
 # The sources that must be fresh before a build, by their names in the run log, with their raw tables.
+# The last of these is the one by which a source's size is reported.
 WATCHED_SOURCES = {
-    "fda_ndc": _listing_tables("finished"),
-    "fda_unfinished": _listing_tables("unfinished"),
-    "fda_excluded": _listing_tables("excluded"),
+    **{source: _listing_tables(listing) for listing, source in LISTING_SOURCES.items()},
     "rxnorm": (rxnconso, rxnrel, rxnsat),
     "rxclass": (class_memberships,),
     "rxnorm_historical": (ndc_history,),
@@ -55,26 +56,45 @@ EXCIPIENT_LISTS = (GLUTEN_SOURCES.table, DYES.table, PRESERVATIVES.table)
 DESCRIPTIONS_TABLE = "marts/descriptions"
 
 
-def watched_source_freshness(lake: Lake, now: datetime | None = None) -> DataFrame:
-    return source_freshness(lake.get(source_runs), list(WATCHED_SOURCES), now or datetime.now(UTC))
+def _all_runs(lake: Lake) -> DataFrame:
+    """The loads in the warehouse's log, and the runs in a landed log, such as an orchestrator's, if there is one."""
+    landed = [lake.get(source_runs)] if lake.is_available(source_runs) else []
+    return union_all(runs.select("source", "execution_date") for runs in (logged_loads(lake.warehouse), *landed))
 
 
-def _stale_tables(lake: Lake, now: datetime | None) -> list[Model]:
-    """The raw tables of the stale sources. Without a run log, every source counts as stale."""
-    stale = list(WATCHED_SOURCES)
-    if lake.is_available(source_runs):
-        stale = [row.source for row in watched_source_freshness(lake, now).where("stale").collect()]
-    return [table for source in stale for table in WATCHED_SOURCES[source]]
+def watched_source_freshness(lake: Lake, now: datetime) -> DataFrame:
+    return source_freshness(_all_runs(lake), list(WATCHED_SOURCES), now)
 
 
-def refresh_sources(lake: Lake, marts: Sequence[Model], now: datetime | None, run_id: str | None) -> None:
-    """Load the excipient lists, the stale sources, and those of the marts' raw tables that have newer landed data."""
-    raw_tables = (model for model in lineage(*marts, *LISTING_TABLES.values()) if model.layer is Layer.RAW)
-    due = [*EXCIPIENT_LISTS, *_stale_tables(lake, now), *filter(lake.is_outdated, raw_tables)]
-    missing = [table for table in due if not lake.can_compute(table)]
-    if missing:
-        log.warning("nothing has landed for %s", ", ".join(table.name for table in missing))
-    lake.store(*(table for table in due if table not in missing), run_id=run_id)
+def stale_in(runs: DataFrame, now: datetime) -> list[str]:
+    """The watched sources that are stale by these runs."""
+    return [row.source for row in source_freshness(runs, list(WATCHED_SOURCES), now).where("stale").collect()]
+
+
+def load_sources(lake: Lake, sources: Sequence[str], now: datetime | None = None, run_id: str | None = None) -> Lake:
+    """Replace these watched sources' raw tables with the releases in the lake's data folder, and log the loads."""
+    landed = [source for source in sources if all(map(lake.can_compute, WATCHED_SOURCES[source]))]
+    for source in set(sources).difference(landed):
+        log.warning("no complete release of %s has landed", source)
+    tables = (table for source in sources for table in WATCHED_SOURCES[source])
+    lake.store(*filter(lake.can_compute, tables), run_id=run_id)
+    log_loads(lake.warehouse, *landed, now=now, run_id=run_id)
+    return lake
+
+
+def refresh_sources(lake: Lake, marts: Sequence[Model], now: datetime, run_id: str | None) -> None:
+    """Load the excipient lists, the stale sources, and those of the marts' raw tables that have newer landed data.
+
+    A source that was recently loaded into this warehouse stays as it is, whatever lies in the data folder.
+    """
+    stale = stale_in(_all_runs(lake), now)
+    candidates = stale_in(logged_loads(lake.warehouse), now)
+    due = [source for source in candidates if source in stale or any(map(lake.is_outdated, WATCHED_SOURCES[source]))]
+    load_sources(lake, due, now, run_id)
+
+    watched = {table for tables in WATCHED_SOURCES.values() for table in tables}
+    others = (model for model in lineage(*marts) if model.layer is Layer.RAW and model not in watched)
+    lake.store(*filter(lake.can_compute, (*EXCIPIENT_LISTS, *filter(lake.is_outdated, others))), run_id=run_id)
     use_loaded_listings(lake)
 
 
@@ -95,16 +115,22 @@ def _store_descriptions(lake: Lake, built: Sequence[Model]) -> None:
     lake.warehouse.replace(DESCRIPTIONS_TABLE, mart_descriptions(lake.spark, marts))
 
 
+def store_marts(lake: Lake, marts: Sequence[Model], run_id: str) -> None:
+    """Store the marts, their descriptions, and every table that they need."""
+    lake.store(*(model for model in lineage(*marts) if _is_built(lake, model)), run_id=run_id)
+    _store_descriptions(lake, marts)
+
+
 def build(
     lake: Lake, families: Sequence[str] = WEEKLY_FAMILIES, now: datetime | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Refresh stale sources, store the families' marts and all that they need, and count the marts' rows.
 
-    To resume a build that stopped, run it again with the same `run_id`: finished tables are kept.
+    A build that stopped is resumed by the next one, which keeps its finished tables. A new `run_id` starts over.
     """
     marts = {model: family for family in families for model in FAMILIES[family]}
-    refresh_sources(lake, list(marts), now, run_id)
-    lake.store(*(model for model in lineage(*marts) if _is_built(lake, model)), run_id=run_id)
-    _store_descriptions(lake, list(marts))
+    with resumable_run(lake.warehouse, "build", run_id) as run_id:
+        refresh_sources(lake, list(marts), now or datetime.now(UTC), run_id)
+        store_marts(lake, list(marts), run_id)
     stored = {(model.name, family): lake.get(model) for model, family in marts.items()}
     return count_rows(lake.spark, stored, ["mart", "family"])

@@ -5,39 +5,54 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pharmalake.operators.profile import characters, count_rows
 from pharmalake.plans.model import Layer
 from pharmalake.storage.concurrent import run_each
+from pharmalake.storage.copies import replacing
 from pharmalake.storage.csv_files import read_csv, write_csv
 from pharmalake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-EXPORTED_MARTS = (
-    "ndc_descriptions",
-    "ndc_sources",
-    "product_atc_classes",
-    "product_excipients",
-    "product_sheet",
-    "brand_related_ndcs",
-)
+FORMATS = ("csv", "parquet")
 
+# The marts that are exported unless others are named, each with the order of the rows in its files. Any other mart
+# is sorted by its first column.
+SORT_KEYS = {
+    "ndc_descriptions": ("ndc",),
+    "ndc_sources": ("ndc",),
+    "product_atc_classes": ("rxcui", "atc_4_code"),
+    "product_excipients": ("ndc9", "substance_unii"),
+    "product_sheet": ("product_rxcui",),
+    "brand_related_ndcs": ("product_rxcui", "ndc"),
+}
+EXPORTED_MARTS = tuple(SORT_KEYS)
 
-def _write_copy(rows: DataFrame, file_format: str, path: str) -> DataFrame:
-    """Write or replace one copy, and return it as read back."""
+
+def write_sorted(rows: DataFrame, order: Sequence[str], file_format: str, path: str) -> None:
+    """Write files whose rows ascend, nulls last. Each task sorts its own, so there is no shuffle."""
+    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, order))
     if file_format == "csv":
-        write_csv(rows, path, mode="overwrite")
-        return read_csv(rows.sparkSession, path, rows.schema)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        write_csv(ordered, path)
+    else:
+        ordered.write.parquet(path)
+
+
+def _write_copy(rows: DataFrame, order: Sequence[str], file_format: str, path: str) -> DataFrame:
+    """Write or replace one copy, and return it as read back."""
+    spark = rows.sparkSession
+    with replacing(spark, path) as new_path:
+        write_sorted(rows, order, file_format, new_path)
+    return read_csv(spark, path, rows.schema) if file_format == "csv" else spark.read.schema(rows.schema).parquet(path)
 
 
 def export(warehouse: Warehouse, export_root: str, run_date: date, marts: Sequence[str] = EXPORTED_MARTS) -> DataFrame:
     """Write a dated and a latest copy of each stored mart, as CSV and as Parquet, and measure what was written.
 
     Copies of other dates stay, and marts that the warehouse lacks are skipped. Each copy is a folder of
-    part files, so its size is not limited by one task.
+    sorted part files, so its size is not limited by one task, and it replaces an old one only when complete.
     """
     tables = {}
     for name in marts:
@@ -54,7 +69,8 @@ def export(warehouse: Warehouse, export_root: str, run_date: date, marts: Sequen
 
     def write(copy: tuple[str, str, str, str]) -> DataFrame:
         name, file_format, _, path = copy
-        return _write_copy(tables[name], file_format, f"{export_root}/{path}")
+        order = SORT_KEYS.get(name, tables[name].columns[:1])
+        return _write_copy(tables[name], order, file_format, f"{export_root}/{path}")
 
     written = dict(zip(copies, run_each(warehouse.spark, write, copies), strict=True))
     return count_rows(warehouse.spark, written, ["mart", "format", "edition", "path"], characters=characters)

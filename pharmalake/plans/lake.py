@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import Future
 from threading import Lock
 
@@ -16,9 +15,6 @@ from pharmalake.storage.concurrent import run_each
 from pharmalake.storage.scratch import materialize, new_folder
 from pharmalake.storage.warehouse import Warehouse
 
-# What Spark gives one scan task. A table with this much per core keeps them all busy without a shuffle.
-SCAN_BYTES_PER_TASK = 128 * 2**20
-
 
 def _for_storage(model: Model, rows: DataFrame) -> DataFrame:
     rows = rows.sortWithinPartitions(model.cluster_by) if model.cluster_by else rows
@@ -71,9 +67,8 @@ class Lake:
         """Whether the model is stored, but a landed table behind it has been written since."""
         if not self.is_stored(model):
             return False
-        stored_at = folders.written_at(self.spark, self.warehouse.paths(model.table)[0])
         origins = (table for table in lineage(model) if not table.compute and self.can_compute(table))
-        return any(folders.written_at(self.spark, self.landed_path(table)) > stored_at for table in origins)
+        return any(self._landed_at(table, model.dataset) > self._stored_at(model) for table in origins)
 
     def is_available(self, model: Model) -> bool:
         """Whether `get` would find all the data behind the model."""
@@ -105,7 +100,8 @@ class Lake:
     def store(self, *models: Model, run_id: str | None = None) -> Lake:
         """Compute the models and replace their warehouse tables, side by side as far as their inputs allow.
 
-        A table that was already written under this `run_id` is kept, which resumes a stopped run.
+        A table that was already written under this `run_id` is kept, which resumes a stopped run, unless
+        something behind it has been written since.
         """
         finished = {model: Future() for model in lineage(*models) if model in models}
 
@@ -113,7 +109,7 @@ class Lake:
             try:
                 for ancestor in finished.keys() & lineage(*model.inputs):
                     finished[ancestor].result()
-                if run_id and self.warehouse.last_run_id(model.table) == run_id:
+                if run_id and self._is_finished(model, run_id):
                     self.use(model, self.warehouse.read(model.table))
                 else:
                     self._replace(model, self.compute(model), run_id)
@@ -128,19 +124,28 @@ class Lake:
     def _is_loaded(self, model: Model) -> bool:
         return model.layer is Layer.RAW and self.is_stored(model)
 
+    def _is_finished(self, model: Model, run_id: str) -> bool:
+        if self.warehouse.last_run_id(model.table) != run_id or self.is_outdated(model):
+            return False
+        return self._stored_at(model) == max(map(self._stored_at, filter(self.is_stored, lineage(model))))
+
+    def _stored_at(self, model: Model) -> int:
+        return folders.written_at(self.spark, self.warehouse.paths(model.table)[0])
+
+    def _landed_at(self, table: Model, dataset: str | None) -> int:
+        """When a landed table was written. If it lies in folders by dataset, only the given dataset's counts."""
+        path = self.landed_path(table)
+        if dataset and any(name.startswith("dataset=") for name in folders.entry_names(self.spark, path)):
+            path = f"{path}/dataset={dataset}"
+        return folders.written_at(self.spark, path) if folders.exists(self.spark, path) else 0
+
     def _replace(self, model: Model, rows: DataFrame, run_id: str | None = None) -> None:
         self.use(model, self.warehouse.replace(model.table, _for_storage(model, rows), run_id))
 
     def _read_landed(self, model: Model) -> DataFrame:
         if self.data_dir is None or not model.schema:
             raise LookupError(f"{model.name} has neither been loaded nor landed")
-        path = self.landed_path(model)
-        rows = self.spark.read.schema(model.schema).parquet(path)
-        if model.bytes_per_task:
-            size, cores = folders.size_in_bytes(self.spark, path), self.spark.sparkContext.defaultParallelism
-            if model.bytes_per_task < size < cores * SCAN_BYTES_PER_TASK:
-                return rows.repartition(min(cores, math.ceil(size / model.bytes_per_task)))
-        return rows
+        return self.spark.read.schema(model.schema).parquet(self.landed_path(model))
 
     def _lock(self, subject: object) -> Lock:
         return self._locks.setdefault(subject, Lock())

@@ -31,7 +31,8 @@ class Layer(StrEnum):
 class Model:
     """A named table. One without `compute` is read from the data folder, or filled by a load from files.
 
-    Stored files are sorted by `cluster_by`, so that a filter on that column skips most of their pages.
+    Stored files are sorted by `cluster_by`, so that a filter on that column skips most of their pages. A table
+    that is made of the landed lines of just one `dataset` names it.
     """
 
     name: str
@@ -40,8 +41,8 @@ class Model:
     inputs: tuple[Model, ...] = ()
     compute: Callable[..., DataFrame] | None = None
     column_types: Mapping[str, str] = field(default_factory=dict)
-    bytes_per_task: int | None = None
     cluster_by: str | None = None
+    dataset: str | None = None
 
     @property
     def schema(self) -> str:
@@ -60,15 +61,11 @@ class Model:
         return f"Model({self.table})"
 
 
-def landed(name: str, description: str, columns: str, bytes_per_task: int | None = None) -> Model:
-    """A table in the data folder. Each of its `columns` is written as 'name' if it is text, else 'name:type'.
-
-    Documents compress well and are slow to parse, so a file that looks small to Spark can be a lot of
-    work. For such a table, `bytes_per_task` is how much of its files is worth a task of its own.
-    """
+def landed(name: str, description: str, columns: str) -> Model:
+    """A table in the data folder. Each of its `columns` is written as 'name' if it is text, else 'name:type'."""
     entries = (column.partition(":") for column in columns.split())
     types = {column: data_type or "string" for column, _, data_type in entries}
-    return Model(name, Layer.RAW, description, column_types=types, bytes_per_task=bytes_per_task)
+    return Model(name, Layer.RAW, description, column_types=types)
 
 
 def _declare(layer: Layer, *inputs: Model, cluster_by: str | None = None) -> Callable[[Callable], Model]:

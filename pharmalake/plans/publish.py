@@ -10,6 +10,7 @@ from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model, lineage
 from pharmalake.sources.constants import constant_rows
 from pharmalake.storage.concurrent import run_each
+from pharmalake.storage.copies import replacing
 
 AUDIT_TABLE = "audit/data_availability"
 AUDIT_SCHEMA = """
@@ -46,7 +47,8 @@ def publish(
 
     def copy(model: Model) -> tuple[tuple[str], DataFrame]:
         rows, path = lake.get(model), f"{publish_root}/{model.name}"
-        rows.write.parquet(path, mode="overwrite")
+        with replacing(lake.spark, path) as new_path:
+            rows.write.parquet(new_path)
         return (model.name,), lake.spark.read.schema(rows.schema).parquet(path)
 
     chosen = [model for model, kind in kinds.items() if has_data[model] and kind != "view"]

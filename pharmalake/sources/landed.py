@@ -2,8 +2,6 @@
 
 from pharmalake.plans.model import landed
 
-KIB = 1024
-
 rxnconso = landed(
     "rxnconso",
     "One name (atom) of a drug concept in one vocabulary.",
@@ -52,10 +50,9 @@ label_documents = landed(
     "label_documents",
     "One version of a product label, as XML.",
     "zip_file folder xml_file xml_content",
-    bytes_per_task=256 * KIB,
 )
-api_responses = landed("api_responses", "One answer of a web service.", "url source response", bytes_per_task=512 * KIB)
-scraped_pages = landed("scraped_pages", "One fetched web page.", "url site html", bytes_per_task=64 * KIB)
+api_responses = landed("api_responses", "One answer of a web service.", "url source response")
+scraped_pages = landed("scraped_pages", "One fetched web page.", "url site html")
 landed_lines = landed("landed_lines", "One line of a downloaded file.", "file_name line_no:bigint dataset line_text")
 source_runs = landed("source_runs", "One run of a load job.", "run_id:bigint source execution_date:timestamp state")
 

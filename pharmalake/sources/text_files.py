@@ -1,11 +1,15 @@
 """Downloaded text files as numbered lines."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmalake.functions.text import as_column
 from pharmalake.plans.lake import Lake
 from pharmalake.sources.landed import landed_lines
+from pharmalake.storage.copies import replacing
+from pharmalake.storage.folders import entry_names
 from pharmalake.storage.scratch import materialize
 
 UTF_8, WINDOWS_1252 = "utf-8", "windows-1252"
@@ -49,7 +53,7 @@ def read_numbered_lines(
     )
     lines = materialize(scanned)
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*block)
         .agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
         .select(*block, (lines_so_far - F.col("last_position")).alias("shift"))
@@ -62,10 +66,20 @@ def read_numbered_lines(
     )
 
 
-def land_files(lake: Lake, paths: str | list[str], dataset: str, charset: str = UTF_8) -> None:
-    """Add files to the landed lines in the lake's data folder; files that are already there are skipped."""
+def land_files(lake: Lake, paths: str | list[str], dataset: str, charset: str = UTF_8, add: bool = False) -> None:
+    """Make these files the dataset's landed lines, in place of its earlier release; other datasets stay as they are.
+
+    With `add`, they join the files that have landed, as further parts of the same release, and replace only those
+    with the same path. A stop leaves the earlier lines readable.
+    """
+    table = lake.landed_path(landed_lines)
+    if not re.fullmatch(r"\w+", dataset, re.ASCII):
+        raise ValueError(f"dataset {dataset!r} names a folder, so it may hold only letters, digits and '_'")
+    if not all(name.startswith(("dataset=", "_", ".")) for name in entry_names(lake.spark, table)):
+        raise ValueError(f"{table} is not partitioned by dataset; land into a new data folder")
     lines = read_numbered_lines(lake.spark, paths, dataset, charset)
-    if lake.can_compute(landed_lines):
-        known = lake.compute(landed_lines).where(F.col("line_no") == 1).select("file_name")
-        lines = lines.join(known, "file_name", "left_anti")
-    lines.write.parquet(lake.landed_path(landed_lines), mode="append")
+    if add and lake.can_compute(landed_lines):
+        earlier = lake.compute(landed_lines).where(F.col("dataset") == dataset)
+        lines = lines.unionByName(earlier.join(lines.where(F.col("line_no") == 1), "file_name", "left_anti"))
+    with replacing(lake.spark, f"{table}/dataset={dataset}") as folder:
+        lines.drop("dataset").write.parquet(folder)

@@ -38,6 +38,11 @@ class Warehouse:
         """The folders that hold the table's current rows, newest first."""
         return [f"{self.root}/{table}/{name}" for name in self._current_writes(table)]
 
+    def names(self, layer: str) -> list[str]:
+        """The names of the layer's tables."""
+        entries = folders.entry_names(self.spark, f"{self.root}/{layer}")
+        return [name for name in entries if self.exists(f"{layer}/{name}")]
+
     def superseded(self) -> list[str]:
         """The folders of all tables that a later replacement has made unnecessary."""
         found = []

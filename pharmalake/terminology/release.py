@@ -9,6 +9,7 @@ from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.operators.profile import characters, null_fields
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import Layer, Model, landed
+from pharmalake.plans.run_log import log_loads
 from pharmalake.sources.delimited import Layout, names
 from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
 from pharmalake.storage import folders
@@ -74,6 +75,7 @@ def load_release(lake: Lake, release_dir: str) -> DataFrame:
     }
     records = {table: _layout(table).parse(text).drop("blank") for table, text in lines.items()}
     lake.load(records | {release_problems: union_all(_problems(table, text) for table, text in lines.items())})
+    log_loads(lake.warehouse, "rxnorm")
     return release_report(lake)
 
 

@@ -1,6 +1,7 @@
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pharmalake.cli import main
@@ -90,7 +91,10 @@ def test_export_keeps_earlier_dates_and_skips_unknown_marts(warehouse, report, t
         export(warehouse, str(tmp_path), date(2024, 12, day), ["gtins", "never_built"])
     editions = ("gtins", "gtins_2024-12-24", "gtins_2024-12-31")
     expected = {f"gtins/{edition}.{suffix}" for edition in editions for suffix in ("csv", "parquet")}
-    assert {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")} == expected
+    assert {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/[!_]*")} == expected
+    for part in tmp_path.glob("gtins/gtins.parquet/*.parquet"):
+        codes = pq.read_table(part).column(0).drop_null().to_pylist()
+        assert codes == sorted(codes)
 
 
 def test_all_four_copies_hold_the_whole_mart(spark, tiny_dir):
@@ -120,7 +124,7 @@ def test_only_tables_with_rows_are_published(spark, tiny_dir, tmp_path):
             ("empty", "table", False, False, None),
         ]
     )
-    assert {path.name for path in Path(tmp_path, "published").iterdir()} == {"source_runs", "gtins"}
+    assert {path.name for path in Path(tmp_path, "published").glob("[!_]*")} == {"source_runs", "gtins"}
     assert lake.warehouse.read(AUDIT_TABLE).where("table_name = 'empty'").first().columns == [("ndc", "string", True)]
 
 

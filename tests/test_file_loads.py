@@ -7,17 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from pharmalake.directory.listings import LISTING_TABLES, REPEATED_IDS, load_listings
+from pharmalake.directory.listings import LISTING_REJECTS, LISTING_TABLES, REPEATED_IDS, load_listings
 from pharmalake.directory.packages import directory_packages
-from pharmalake.households.persons import load_persons, population_by_region, region_states
+from pharmalake.households.persons import load_persons, meps_persons, population_by_region, region_states
 from pharmalake.payers import release as plan_release
+from pharmalake.payers.benefits import plan_networks
 from pharmalake.plans.lake import Lake
 from pharmalake.pricing.acquisition import distinct_prices, incomplete_prices, load_prices
 from pharmalake.providers.cost_reports import COST_REPORT_TABLES, cost_reports, repeated_report_numbers
 from pharmalake.providers.covered_entities import ADDRESSES, ENTITY_ID, load_workbook
 from pharmalake.safety.recalls import load_reports, reports_with_codes
 from pharmalake.safety.shortages import load_shortages, shortages
-from pharmalake.sources.fixed_width import adjacent_fields
+from pharmalake.sources.fixed_width import adjacent_fields, sas_input_fields
 from pharmalake.sources.landed import landed_lines, nadac, ndc_product, recall_reports, rxnconso, scraped_pages
 from pharmalake.terminology import release as terminology_release
 from tests.builders import lines, table, write_files, zipped
@@ -48,14 +49,16 @@ def test_terminology_release(lake, tmp_path):
 
 def test_one_listing_with_its_shorter_layout(lake, tmp_path):
     product = "p1\t0001-0002\tBULK\t\"Café – \"\"™\"\"\t x\"" + "\t" * 10 + "\r\n"
+    damaged = "p2\tcut short\r\n" + "p3" + "\t" * 14
     files = {
-        "unfinished_product.txt": ("H\t" * 13 + "H\r\n" + product * 2).encode("windows-1252"),
+        "unfinished_product.txt": ("H\t" * 13 + "H\r\n" + product * 2 + damaged).encode("windows-1252"),
         "unfinished_package.txt": "H\t" * 5 + "H\r\n" + "p1\t0001-0002\t0001-0002-03\t 1 kg \t\t\r\n",
     }
     load_listings(lake, write_files(tmp_path / "directory", files), ["unfinished"])
     packages = lake.get(directory_packages).select("ndc11", "nonproprietaryname", "routename", "packagedescription")
     assert rows_of(packages) == bag([("00001000203", 'Café – "™"\t x', None, " 1 kg ")] * 2)
     assert rows_of(lake.get(REPEATED_IDS["unfinished"])) == bag([("unfinished.productid", "unique", "p1", 2)])
+    assert rows_of(lake.get(LISTING_REJECTS["unfinished", ndc_product]).select("line_no")) == bag([(4,), (5,)])
     assert not lake.is_stored(LISTING_TABLES["finished", ndc_product])
     copies = Path(lake.warehouse.root).glob("csv/ndc_product_unfinished/*/*.csv")
     assert any("Café – " in copy.read_text("utf-8") for copy in copies)
@@ -96,6 +99,29 @@ def test_drug_plan_release_under_its_published_file_names(lake, tmp_path):
     assert lake.get(plan_release.PLANS.table).first().contract_name == "Médico’s"
     assert rows_of(lake.get(plan_release.plan_rejects).select("line_no")) == bag([(3,), (4,)])
 
+    renamed = {"Q2.zip": zipped({"plan details.txt": plans, "pricing file.txt": "header\n"})}
+    plan_release.load_release(lake, write_files(tmp_path / "next", renamed))
+    stored = reopened(lake)
+    assert stored.get(plan_release.unknown_plan_files).first().file_name.endswith("plan details.txt")
+    assert (stored.get(plan_release.PLANS.table).count(), stored.get(plan_release.PLAN_PRICES.table).count()) == (1, 0)
+
+
+def test_fees_of_any_size_are_averaged(spark, lake):
+    fees = [("large", "1"), ("large", "1" + "0" * 19), ("small", "0.0000000004")]
+    records = [f"{plan}|001" + "|" * 13 + fee + "|" * 5 for plan, fee in fees]
+    lake.use(landed_lines, lines(spark, plan_release.NETWORKS.dataset, ["header", *records]))
+    means = dict(lake.get(plan_networks).select("contract_id", "mean_generic_fee_30").collect())
+    assert means == {"large": 5e18, "small": 4e-10}
+
+
+def test_a_person_file_loads_at_its_published_width(spark, lake):
+    fields = sas_input_fields("\n".join(f"@{1 + 5 * n} FIELD{n} 5.0" for n in range(1500)))
+    line = "".join(f"{n:5}" for n in range(1500))
+    load_persons(lake, lines(spark, "persons", [line, f"é{line[1:-5]}"]), fields)
+    whole, cut_off = sorted(lake.get(meps_persons).collect())
+    assert whole[2:] == tuple(map(str, range(1500)))
+    assert (cut_off.field0, cut_off.field1498, cut_off.field1499) == ("é   0", "1498", None)
+
 
 def test_persons_are_counted_by_region(spark, lake):
     persons = lines(spark, "persons", ["p1 1  1.5", "p2 1  2.0", "p3-1  4.0", ""])

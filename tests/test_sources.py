@@ -56,9 +56,21 @@ def test_quotes_are_ordinary_characters_without_quoting(spark):
 def test_each_file_of_a_sheet_is_named_by_its_own_header(spark):
     first = ["Title,,,", " Site ID ,,City (main),Unnamed: 3", "1,x,Aville,y", ",x,,y", "cut,short"]
     second = ["Title,,,", "City (main),Site ID,Beds,", "Btown,2,40,"]
-    rows = Sheet("sites", 4, header_line=2, expected=("site_id", "state")).rows(lines(spark, "sites", first, second))
-    assert rows.columns == ["site_id", "city_main", "beds", "state"]
-    assert rows_of(rows) == bag([("1", "Aville", None, None), ("2", "Btown", "40", None)])
+    rows = Sheet("sites", header_line=2, expected=("site_id", "state")).rows(lines(spark, "sites", first, second))
+    assert rows.columns == ["city_main", "site_id", "beds", "state"]
+    assert rows_of(rows) == bag([("Aville", "1", None, None), ("Btown", "2", "40", None)])
+
+
+def test_sheet_files_of_any_width_load_whole(spark):
+    wide = [",".join(f"Column {n}" for n in range(44)), ",".join(map(str, range(44))), "too,short"]
+    narrow = [[f"Column 1,Own {n},Column 1", f"first,{n},second"] for n in range(120)]
+    sheet, landed = Sheet("sites", header_line=1), lines(spark, "sites", wide, ['"broken header', "x"], *narrow)
+    rows = sheet.rows(landed)
+    assert len(rows.columns) == 44 + 120
+    assert rows_of(rows.select("column_1", "column_43", "own_119")) == bag(
+        [("1", "43", None), ("first", None, "119"), *[("first", None, None)] * 119]
+    )
+    assert rows_of(sheet.rejects(landed).select("file_name", "line_no")) == bag([("file_1", 3), ("file_2", 2)])
 
 
 def test_fixed_width_fields_count_characters(spark):
@@ -81,11 +93,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tiny_part
     assert rows_of(found) == bag((name, n, f"{n} “é”") for name, count in sizes.items() for n in range(1, count + 1))
 
 
-def test_landing_a_file_again_adds_nothing(lake, tmp_path):
-    for name in ("first.txt", "second.txt"):
-        (tmp_path / name).write_text("header\nrow\n")
-        land_files(lake, f"{tmp_path}/*.txt", "things")
-    assert lake.get(landed_lines).count() == 4
+def test_a_landing_replaces_its_dataset_unless_it_adds_parts(lake, tmp_path):
+    def land(name: str, text: str, dataset: str = "things", add: bool = False) -> list[str]:
+        (tmp_path / name).write_text(text)
+        land_files(lake, f"{tmp_path}/{name}", dataset, add=add)
+        return sorted(row.line_text for row in lake.compute(landed_lines).collect())
+
+    land("other.txt", "other", dataset="others")
+    land("a.txt", "1")
+    assert land("a.txt", "2") == ["2", "other"]
+    assert land("b.txt", "3") == ["3", "other"]
+    assert land("c.txt", "4", add=True) == ["3", "4", "other"]
+    assert land("c.txt", "5", add=True) == ["3", "5", "other"]
 
 
 def archived_lines(spark, folder):

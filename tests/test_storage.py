@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import intermediate, landed, lineage, mart, staging
 from pharmalake.sources.constants import constant_rows
+from pharmalake.storage.copies import replacing
 from pharmalake.storage.csv_files import read_csv, write_csv
-from pharmalake.storage.scratch import shared_folder
+from pharmalake.storage.folders import exists
+from pharmalake.storage.merged import MergedTable
+from pharmalake.storage.scratch import materialize, shared_folder, temporary_tables
 from tests.comparison import bag, rows_of
 
 
@@ -99,3 +102,44 @@ def test_given_rows_reach_models_that_were_resolved_before(spark, lake):
     shifted = staging(numbers)(lambda rows: rows.selectExpr("id + 1 AS id"))
     assert ids(lake.use(numbers, spark.range(1)).get(shifted)) == [1]
     assert ids(lake.use(numbers, spark.range(5, 6)).get(shifted)) == [6]
+
+
+def test_a_resumed_run_rebuilds_tables_whose_input_was_loaded_again(spark, lake):
+    numbers = landed("numbers", "Test input.", "id:bigint")
+
+    @intermediate(numbers)
+    def copied(rows):
+        return rows
+
+    for size in (1, 2):
+        reopened = Lake(spark, warehouse_dir=lake.warehouse.root).load({numbers: spark.range(size)})
+        assert ids(reopened.store(copied, run_id="same").get(copied)) == list(range(size))
+
+
+def test_a_merged_table_appends_batches_and_is_compacted_now_and_then(spark, lake):
+    table, writes = MergedTable("current/ids", lambda rows: rows.distinct(), compact_every=2), []
+    for start in range(4):
+        table.upsert(lake.warehouse, spark.range(start, start + 2))
+        writes.append(len(lake.warehouse.paths(table.table)))
+        assert ids(table.read(lake.warehouse)) == list(range(start + 2))
+    assert writes == [1, 2, 1, 2]
+
+
+def test_a_copy_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    def write(rows) -> None:
+        with replacing(spark, f"{tmp_path}/copy") as new_path:
+            rows.write.parquet(new_path)
+
+    write(spark.range(1))
+    with pytest.raises(PySparkException):
+        write(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
+    assert ids(spark.read.parquet(f"{tmp_path}/copy")) == [0]
+    write(spark.range(5, 6))
+    assert ids(spark.read.parquet(f"{tmp_path}/copy")) == [5]
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    with temporary_tables(spark) as keep:
+        step = keep(spark.range(2))
+        result = materialize(step)
+    assert not exists(spark, step.inputFiles()[0]) and ids(result) == [0, 1]
