@@ -12,6 +12,7 @@ from pharmalake.sources.landed import landed_lines
 
 PERSON = "dupersid"
 LINE = ("file_name", "line_no")
+MAIN_FIELDS = names("rxrecidx rxname rxdrgnam rxndc rxquanty rxdaysup rxxp18x perwt18f varstr varpsu")
 
 # The published layouts of the 2018 files: each field with its width.
 FILL_FIELDS = adjacent_fields(
@@ -46,8 +47,7 @@ def meps_conditions(lines: DataFrame) -> DataFrame:
 @staging(meps_medicines, meps_conditions)
 def fills_with_conditions(fills: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each fill's main fields with the person's distinct three-character diagnosis codes."""
-    fields = names("rxrecidx rxname rxdrgnam rxndc rxquanty rxdaysup rxxp18x perwt18f varstr varpsu")
     diagnoses = conditions.groupBy(PERSON).agg(sorted_set("icd10cdx").alias("codes"))
     return join_lookup(fills, diagnoses, PERSON).select(
-        *LINE, PERSON, *fields, or_no_items("codes").alias("condition_codes")
+        *LINE, PERSON, *MAIN_FIELDS, or_no_items("codes").alias("condition_codes")
     )
