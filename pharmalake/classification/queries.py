@@ -3,67 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.classification import atc, daily_doses, diseases, memberships, value_sets
-from pharmalake.plans.lake import Lake
-from pharmalake.terminology.graph_lake import graph_lake
+from pharmalake.plans.build import load_sources
+from pharmalake.plans.job_lakes import graph_lake, open_lake
+from pharmalake.terminology.products import clinical_product_components
 
 
 def class_membership_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of class memberships with those in the drug-class service's answers."""
-    return Lake(spark, data_dir, warehouse_dir).store(memberships.class_memberships).get(memberships.class_memberships)
+    lake = open_lake(spark, data_dir, warehouse_dir)
+    return load_sources(lake, ["rxclass"]).get(memberships.class_memberships)
 
 
-def ndc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The therapeutic class, vaccine code, control schedule and formulary class of package codes."""
-    return Lake(spark, data_dir).get(memberships.ndc_classes)
+    return open_lake(spark, data_dir, warehouse_dir).get(memberships.ndc_classes)
 
 
-def atc_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def atc_hierarchy(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five therapeutic class levels side by side, with the ingredient at the bottom."""
-    return Lake(spark, data_dir).get(atc.atc_hierarchy)
+    return open_lake(spark, data_dir, warehouse_dir).get(atc.atc_hierarchy)
 
 
-def product_atc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_atc_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The therapeutic classes of each product."""
-    return Lake(spark, data_dir).get(atc.product_atc_classes)
+    return open_lake(spark, data_dir, warehouse_dir).get(atc.product_atc_classes)
 
 
-def atc_index_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def atc_index_walk(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every class that the index pages lead to from the main groups."""
-    return Lake(spark, data_dir).keep(daily_doses.index_entries).get(daily_doses.atc_index)
+    return open_lake(spark, data_dir, warehouse_dir).keep(daily_doses.index_entries).get(daily_doses.atc_index)
 
 
 def daily_dose_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of defined daily doses with those on the index pages."""
-    lake = Lake(spark, data_dir, warehouse_dir)
+    lake = open_lake(spark, data_dir, warehouse_dir)
     return lake.store(daily_doses.index_entries, daily_doses.daily_doses).get(daily_doses.daily_doses)
 
 
-def product_daily_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_daily_doses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The defined daily doses that apply to each clinical product."""
-    return graph_lake(spark, data_dir).keep(daily_doses.index_entries).get(daily_doses.product_daily_doses)
+    lake = graph_lake(spark, data_dir, warehouse_dir)
+    return lake.keep(daily_doses.index_entries).get(daily_doses.product_daily_doses)
 
 
 def disease_crosswalk_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw crosswalk from disease headings to clinical and billing codes."""
-    return Lake(spark, data_dir, warehouse_dir).store(diseases.disease_crosswalk).get(diseases.disease_crosswalk)
+    return open_lake(spark, data_dir, warehouse_dir).store(diseases.disease_crosswalk).get(diseases.disease_crosswalk)
 
 
-def ingredient_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_diseases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The disease codes linked to each ingredient."""
-    return Lake(spark, data_dir).get(diseases.ingredient_diseases)
+    return open_lake(spark, data_dir, warehouse_dir).get(diseases.ingredient_diseases)
 
 
-def product_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_diseases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The disease codes linked to each clinical product."""
-    return graph_lake(spark, data_dir).get(diseases.product_diseases)
+    return graph_lake(spark, data_dir, warehouse_dir).keep(clinical_product_components).get(diseases.product_diseases)
 
 
-def latest_measure_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_measure_versions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest version of each quality measure."""
-    return Lake(spark, data_dir).get(value_sets.latest_measure_versions)
+    return open_lake(spark, data_dir, warehouse_dir).get(value_sets.latest_measure_versions)
 
 
 def value_set_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of the measures' value sets, expanded into their codes."""
-    lake = Lake(spark, data_dir, warehouse_dir)
+    lake = open_lake(spark, data_dir, warehouse_dir)
     return lake.store(value_sets.value_set_includes, value_sets.value_set_codes).get(value_sets.value_set_codes)

@@ -1,31 +1,35 @@
 """The command line: load sources, run single jobs, build, export and publish marts, follow streams."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from pharmalake.directory.listings import LISTINGS, load_listings, use_loaded_listings
 from pharmalake.households.persons import load_persons
-from pharmalake.labels.documents import load_label_archives, read_label_bundles, read_label_folders
+from pharmalake.labels.documents import list_label_bundles, list_label_folders, load_label_archives
+from pharmalake.operators.profile import profile_columns
 from pharmalake.payers import release as plan_release
 from pharmalake.plans.build import FAMILIES, MARTS, WEEKLY_FAMILIES, build
+from pharmalake.plans.catalog import jobs, layouts, models
 from pharmalake.plans.export import EXPORTED_MARTS, export
 from pharmalake.plans.lake import Lake
-from pharmalake.plans.model import Model, lineage
 from pharmalake.plans.publish import publish_with_ancestors
+from pharmalake.plans.refresh import refresh
+from pharmalake.plans.views import answer_sql
+from pharmalake.pricing import billing
 from pharmalake.pricing.acquisition import load_prices, read_price_files
+from pharmalake.pricing.delivery import deliver_pricing
 from pharmalake.pricing.updates import apply_release
+from pharmalake.providers import covered_entities
 from pharmalake.safety.recalls import load_reports
 from pharmalake.session import build_session
 from pharmalake.sources.fixed_width import sas_input_fields
+from pharmalake.sources.releases import load_files, load_release
 from pharmalake.sources.text_files import UTF_8, WINDOWS_1252, land_files, read_numbered_lines
 from pharmalake.streaming.inbox import Inbox
 from pharmalake.streaming.labels import follow_label_updates
@@ -33,36 +37,13 @@ from pharmalake.streaming.prices import follow_price_releases
 from pharmalake.streaming.recalls import follow_recall_reports
 from pharmalake.terminology import release as terminology_release
 
-SUBJECTS = """terminology classification directory products pricing labels safety payers providers households
-    plans quality""".split()
 FILE_SOURCES = "terminology drug-plans directory prices price-release recalls labels label-bundles".split()
+SHEETS = {sheet.dataset: sheet for sheet in (*covered_entities.SHEETS, *billing.SHEETS)}
 STREAMS = {"prices": follow_price_releases, "labels": follow_label_updates, "recalls": follow_recall_reports}
 
 
-def _modules() -> list[ModuleType]:
-    packages = (importlib.import_module(f"pharmalake.{name}") for name in SUBJECTS)
-    found = ((package, module) for package in packages for module in pkgutil.iter_modules(package.__path__))
-    return [importlib.import_module(f"{package.__name__}.{module.name}") for package, module in found]
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's `queries` module, by name."""
-    return {
-        name: job
-        for module in _modules()
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__.endswith(".queries") and not name.startswith("_")
-    }
-
-
-def models() -> dict[str, Model]:
-    """Every model, by name."""
-    declared = (value for module in _modules() for value in vars(module).values() if isinstance(value, Model))
-    return {model.name: model for model in lineage(*declared)}
-
-
 def _run(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Run one job over the landed tables."""
+    """Run one job over the landed tables, and over what has been loaded into the warehouse."""
     job, now = jobs()[args.job], datetime.now(UTC)
     offered = {"warehouse_dir": args.warehouse, "now": now, "today": now.date(), "run_date": now.date()}
     accepted = inspect.signature(job).parameters
@@ -75,8 +56,16 @@ def _model(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _land(lake: Lake, args: argparse.Namespace) -> None:
-    """Add downloaded text files to the landed lines."""
-    land_files(lake, args.path, args.dataset, args.charset)
+    """Make downloaded text files a dataset's landed lines."""
+    land_files(lake, args.path, args.dataset, args.charset, args.add)
+
+
+def _load_text(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Replace the raw table of a delimited dataset or a sheet with the files of its new release."""
+    if args.dataset not in SHEETS:
+        return load_release(lake.warehouse, layouts()[args.dataset], args.path, args.charset)
+    sheet = SHEETS[args.dataset]
+    return profile_columns({sheet.dataset: load_files(lake.warehouse, sheet, args.path, args.charset).get(sheet.table)})
 
 
 def _load(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
@@ -95,9 +84,9 @@ def _load(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
         case "recalls":
             load_reports(lake, args.path)
         case "labels":
-            load_label_archives(lake, read_label_folders(lake.spark, args.path))
+            load_label_archives(lake, list_label_folders(lake.spark, args.path))
         case "label-bundles":
-            load_label_archives(lake, read_label_bundles(lake.spark, args.path))
+            load_label_archives(lake, list_label_bundles(lake.spark, args.path))
     return None
 
 
@@ -112,6 +101,21 @@ def _build(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return build(lake, args.families, run_id=args.run_id)
 
 
+def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Reload the stale sources and rebuild the marts that they feed."""
+    return refresh(lake, datetime.now(UTC))
+
+
+def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Answer a query that names tables, models and marts."""
+    return answer_sql(lake.warehouse, args.query, args.data)
+
+
+def _deliver_pricing(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Build the pricing marts and replace their last delivery."""
+    return deliver_pricing(use_loaded_listings(lake), args.to).groupBy("mart").count()
+
+
 def _export(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Export built marts as CSV and Parquet."""
     return export(lake.warehouse, args.to, args.date, args.marts)
@@ -155,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     option("dataset")
     option("path")
     option("--charset", choices=(UTF_8, WINDOWS_1252), default=UTF_8)
+    option("--add", action="store_true", help="keep the dataset's other files, as parts of the same release")
+
+    option = add(_load_text, needs="warehouse")
+    option("dataset", choices=[*layouts(), *SHEETS], metavar="dataset")
+    option("path")
+    option("--charset", choices=(UTF_8, WINDOWS_1252), default=UTF_8)
 
     option = add(_load, needs="warehouse")
     option("source", choices=FILE_SOURCES)
@@ -167,7 +177,15 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(_build, needs="warehouse")
     option("--families", nargs="+", choices=FAMILIES, default=WEEKLY_FAMILIES)
-    option("--run-id", help="give the id of a build that stopped to resume it")
+    option("--run-id", help="a new id starts over instead of resuming a build that stopped")
+
+    add(_refresh, needs="warehouse")
+
+    option = add(_sql, needs="warehouse")
+    option("query")
+
+    option = add(_deliver_pricing, needs="warehouse")
+    option("--to", required=True)
 
     option = add(_export, needs="warehouse")
     option("--to", required=True)

@@ -3,85 +3,86 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.directory import approvals, descriptions, groupings, packages, packaging
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.job_lakes import open_lake
 
 
-def ndc_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_descriptions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One description row per package code, merged by precedence from five sources."""
-    return Lake(spark, data_dir).get(descriptions.ndc_descriptions)
+    return open_lake(spark, data_dir, warehouse_dir).get(descriptions.ndc_descriptions)
 
 
-def ndc_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which sources know each described package code."""
-    return Lake(spark, data_dir).get(descriptions.ndc_sources)
+    return open_lake(spark, data_dir, warehouse_dir).get(descriptions.ndc_sources)
 
 
-def unmapped_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_product_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A suggested product concept for each directory description that the terminology doesn't map."""
-    return Lake(spark, data_dir).get(descriptions.unmapped_product_match)
+    return open_lake(spark, data_dir, warehouse_dir).get(descriptions.unmapped_product_match)
 
 
-def ndc_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_formats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every package code with its format and its conversions."""
-    return Lake(spark, data_dir).get(packages.ndc_formats)
+    return open_lake(spark, data_dir, warehouse_dir).get(packages.ndc_formats)
 
 
-def directory_substances(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_substances(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The substances of directory products, each with its strength and unit."""
-    return Lake(spark, data_dir).get(packages.directory_substances)
+    return open_lake(spark, data_dir, warehouse_dir).get(packages.directory_substances)
 
 
-def directory_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The pharmacologic classes of directory products."""
-    return Lake(spark, data_dir).get(packages.directory_classes)
+    return open_lake(spark, data_dir, warehouse_dir).get(packages.directory_classes)
 
 
-def ndc_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_associations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Outer packages with the codes that their descriptions mention."""
-    return Lake(spark, data_dir).get(packages.ndc_associations)
+    return open_lake(spark, data_dir, warehouse_dir).get(packages.ndc_associations)
 
 
-def gtins(spark: SparkSession, data_dir: str) -> DataFrame:
+def gtins(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The barcode numbers of listed packages."""
-    return Lake(spark, data_dir).get(packages.gtins)
+    return open_lake(spark, data_dir, warehouse_dir).get(packages.gtins)
 
 
-def packaging_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def packaging_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Package descriptions parsed into packaging levels."""
-    return Lake(spark, data_dir).get(packaging.packaging_components)
+    return open_lake(spark, data_dir, warehouse_dir).get(packaging.packaging_components)
 
 
-def packaging_kit_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def packaging_kit_parts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The parts of kits and their packaging levels."""
-    return Lake(spark, data_dir).get(packaging.packaging_kit_parts)
+    return open_lake(spark, data_dir, warehouse_dir).get(packaging.packaging_kit_parts)
 
 
-def pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_size(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How much each package holds, and in what units."""
-    return Lake(spark, data_dir).get(packaging.pack_size)
+    return open_lake(spark, data_dir, warehouse_dir).get(packaging.pack_size)
 
 
-def ndc_equivalence_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_equivalence_codes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The therapeutic equivalence code of each package that has just one."""
-    return Lake(spark, data_dir).get(approvals.ndc_equivalence_codes)
+    return open_lake(spark, data_dir, warehouse_dir).get(approvals.ndc_equivalence_codes)
 
 
-def product_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_applications(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The approval applications under which each product is sold."""
-    return Lake(spark, data_dir).get(approvals.product_applications)
+    return open_lake(spark, data_dir, warehouse_dir).get(approvals.product_applications)
 
 
 def orange_book_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of approved products, patents and exclusivities, and show each product's protection."""
-    return Lake(spark, data_dir, warehouse_dir).store(*approvals.ORANGE_BOOK_TABLES).get(approvals.protected_products)
+    lake = open_lake(spark, data_dir, warehouse_dir)
+    return lake.store(*approvals.ORANGE_BOOK_TABLES).get(approvals.protected_products)
 
 
 def purple_book_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of licensed biologics."""
-    return Lake(spark, data_dir, warehouse_dir).store(*approvals.PURPLE_BOOK_TABLES).get(approvals.purple_book)
+    return open_lake(spark, data_dir, warehouse_dir).store(*approvals.PURPLE_BOOK_TABLES).get(approvals.purple_book)
 
 
 def qumi_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of interchangeable packages, and list them with their eleven-digit codes."""
-    lake = Lake(spark, data_dir, warehouse_dir)
+    lake = open_lake(spark, data_dir, warehouse_dir)
     return lake.store(*groupings.GROUPING_TABLES).get(groupings.interchangeable_packages)

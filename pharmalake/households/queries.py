@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pharmalake.households.estimates import ingredient_estimates, ingredient_fills
 from pharmalake.households.fills import fills_with_conditions, meps_conditions, meps_medicines
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.job_lakes import graph_lake, open_lake
 
 
 def household_files_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of fills and conditions, and list each fill with the person's conditions."""
-    return Lake(spark, data_dir, warehouse_dir).store(meps_medicines, meps_conditions).get(fills_with_conditions)
+    return open_lake(spark, data_dir, warehouse_dir).store(meps_medicines, meps_conditions).get(fills_with_conditions)
+
+
+def household_ingredient_estimates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each ingredient's fills, users and spending in the population, estimated from the weighted sample."""
+    return graph_lake(spark, data_dir, warehouse_dir).keep(ingredient_fills).get(ingredient_estimates)

@@ -2,63 +2,73 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.labels import mappings, organizations, packages
+from pharmalake.labels import mappings, organizations, packages, versions
 from pharmalake.labels.documents import parsed_labels
+from pharmalake.plans.job_lakes import open_lake
 from pharmalake.plans.lake import Lake
 
 
-def _reading(spark: SparkSession, data_dir: str, *facts: str) -> Lake:
-    """A lake whose labels hold just these facts, since Spark can't prune the columns of a Python parse."""
-    lake = Lake(spark, data_dir)
+def _reading(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *facts: str) -> Lake:
+    """A lake that parses landed labels for just these facts, since Spark can't prune the columns of a Python parse."""
+    lake = open_lake(spark, data_dir, warehouse_dir)
+    if lake.is_stored(parsed_labels):
+        return lake
     return lake.use(parsed_labels, lake.compute(parsed_labels, facts=("set_id", *facts)))
 
 
-def label_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The package codes that each label declares."""
-    return _reading(spark, data_dir, "ndcs").get(packages.label_ndcs)
+    return _reading(spark, data_dir, warehouse_dir, "ndcs").get(packages.label_ndcs)
 
 
-def label_panel_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_panel_images(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The pictures of each package panel."""
-    return _reading(spark, data_dir, "panels").get(packages.label_panel_images)
+    return _reading(spark, data_dir, warehouse_dir, "panels").get(packages.label_panel_images)
 
 
-def label_panel_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_panel_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The package codes printed on each package panel."""
-    return _reading(spark, data_dir, "panels", "ndcs").keep(parsed_labels).get(packages.label_panel_ndcs)
+    return _reading(spark, data_dir, warehouse_dir, "panels", "ndcs").keep(parsed_labels).get(packages.label_panel_ndcs)
 
 
-def ndc_label_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_label_images(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The label picture of each package code."""
-    return _reading(spark, data_dir, "panels", "ndcs").keep(parsed_labels).get(packages.ndc_label_images)
+    return _reading(spark, data_dir, warehouse_dir, "panels", "ndcs").keep(parsed_labels).get(packages.ndc_label_images)
 
 
-def label_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_texts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each label's drug-interaction text and its statement about the maker."""
-    return _reading(spark, data_dir, "interaction_text", "organization_text").get(organizations.label_texts)
+    lake = _reading(spark, data_dir, warehouse_dir, "interaction_text", "organization_text")
+    return lake.get(organizations.label_texts)
 
 
-def label_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The organizations named on each label."""
-    return _reading(spark, data_dir, "organizations").get(organizations.label_organizations)
+    return _reading(spark, data_dir, warehouse_dir, "organizations").get(organizations.label_organizations)
 
 
-def label_establishment_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_establishment_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The activities of each establishment on a label, with the products they concern."""
-    return _reading(spark, data_dir, "organizations").get(organizations.label_establishment_items)
+    return _reading(spark, data_dir, warehouse_dir, "organizations").get(organizations.label_establishment_items)
 
 
-def label_organization_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_organization_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The numbers of labelers, repackers and establishments of each label set."""
-    lake = _reading(spark, data_dir, "market_status", "organizations", "organization_text")
+    lake = _reading(spark, data_dir, warehouse_dir, "market_status", "organizations", "organization_text")
     return lake.get(organizations.label_organization_metrics)
 
 
-def repackager_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def repackager_origins(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The original products behind repackaged ones."""
-    return _reading(spark, data_dir, "repackagings").get(organizations.repackager_origins)
+    return _reading(spark, data_dir, warehouse_dir, "repackagings").get(organizations.repackager_origins)
 
 
 def label_mappings_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of the label index, and list each label version's concepts and classes."""
-    return Lake(spark, data_dir, warehouse_dir).store(*mappings.INDEX_TABLES).get(mappings.label_mappings)
+    return open_lake(spark, data_dir, warehouse_dir).store(*mappings.INDEX_TABLES).get(mappings.label_mappings)
+
+
+def label_version_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What each label version changed: package codes, establishments and the interaction text."""
+    lake = _reading(spark, data_dir, warehouse_dir, "version_number", "ndcs", "organizations", "interaction_text")
+    return lake.get(versions.label_version_changes)

@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.payers import benefits
-from pharmalake.plans.lake import Lake
+from pharmalake.payers import benefits, coverage
+from pharmalake.plans.job_lakes import open_lake
 
 
 def pharmacy_network_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of pharmacy networks with all their files, and summarize each plan's network."""
-    return Lake(spark, data_dir, warehouse_dir).store(*benefits.NETWORK_TABLES).get(benefits.plan_networks)
+    return open_lake(spark, data_dir, warehouse_dir).store(*benefits.NETWORK_TABLES).get(benefits.plan_networks)
 
 
-def plan_cost_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_cost_sharing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What members of each plan pay, by tier, supply and pharmacy channel."""
-    return Lake(spark, data_dir).get(benefits.plan_cost_sharing)
+    return open_lake(spark, data_dir, warehouse_dir).get(benefits.plan_cost_sharing)
 
 
-def plan_markup_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_markup_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far each insurer's negotiated costs lie above acquisition prices."""
-    return Lake(spark, data_dir).get(benefits.plan_markup_quantiles)
+    return open_lake(spark, data_dir, warehouse_dir).get(benefits.plan_markup_quantiles)
+
+
+def plan_drug_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every drug that each plan covers, with its restrictions, its cost and what members pay."""
+    return open_lake(spark, data_dir, warehouse_dir).get(coverage.plan_drug_coverage)

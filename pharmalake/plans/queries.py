@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmalake.plans.build import MARTS, WEEKLY_FAMILIES, build, watched_source_freshness
 from pharmalake.plans.export import EXPORTED_MARTS, export
+from pharmalake.plans.job_lakes import open_lake
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.model import shared_ancestors
+from pharmalake.plans.package_profiles import PACKAGE_PROFILES_SQL, PROFILED_TABLES
+from pharmalake.plans.views import answer_sql
 from pharmalake.storage.scratch import new_folder
 
 # The scheduled time that these jobs assume unless another is given; a fixed time keeps reruns comparable.
@@ -16,9 +19,11 @@ RUN_TIME = datetime(2024, 12, 31, 5, tzinfo=UTC)
 RUN_DATE = RUN_TIME.date()
 
 
-def stale_sources(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def stale_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
     """Which sources must be loaded again before the marts are built."""
-    return watched_source_freshness(Lake(spark, data_dir), now)
+    return watched_source_freshness(Lake(spark, data_dir, warehouse_dir), now)
 
 
 def build_marts(
@@ -29,18 +34,25 @@ def build_marts(
     now: datetime = RUN_TIME,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Build and store the marts of these families, and count their rows; the same `run_id` resumes a build."""
+    """Build and store the marts of these families, and count their rows. A build that stopped is resumed."""
     return build(Lake(spark, data_dir, warehouse_dir), families, now, run_id)
 
 
 def export_marts(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     export_root: str | None = None,
     run_date: date = RUN_DATE,
     marts: Sequence[str] = EXPORTED_MARTS,
 ) -> DataFrame:
-    """Work out these marts from the landed tables, export them, and measure every copy."""
+    """Work out these marts, export them, and measure every copy."""
     known = [MARTS[name] for name in marts if name in MARTS]
-    lake = Lake(spark, data_dir).store(*shared_ancestors(*known), *known)
+    lake = open_lake(spark, data_dir, warehouse_dir).store(*shared_ancestors(*known), *known)
     return export(lake.warehouse, export_root or new_folder(spark, "export"), run_date, marts)
+
+
+def package_profiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each package code with its classes, barcode, size, price, recalls and shortage, through the SQL views."""
+    lake = open_lake(spark, data_dir, warehouse_dir).store(*PROFILED_TABLES)
+    return answer_sql(lake.warehouse, PACKAGE_PROFILES_SQL)

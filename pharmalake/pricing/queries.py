@@ -4,54 +4,77 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.plans.lake import Lake
-from pharmalake.pricing import billing, history, packs
-from pharmalake.terminology.graph_lake import graph_lake
+from pharmalake.plans.job_lakes import graph_lake, open_lake
+from pharmalake.pricing import billing, history, markets, packs
+from pharmalake.pricing.delivery import deliver_pricing
+from pharmalake.storage.scratch import new_folder
+from pharmalake.terminology.package_codes import ndc_to_product
 
 # The day from which look-back flags count unless another is given; a fixed day keeps reruns comparable.
 REPORT_DAY = date(2025, 1, 20)
 
 
-def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The price periods of each package code."""
-    return Lake(spark, data_dir).get(history.price_history)
+    return open_lake(spark, data_dir, warehouse_dir).get(history.price_history)
 
 
-def latest_prices(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def latest_prices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DAY
+) -> DataFrame:
     """The last price of each package code, with its product and look-back flags."""
-    return graph_lake(spark, data_dir).compute(history.latest_prices, today=today)
+    return graph_lake(spark, data_dir, warehouse_dir).compute(history.latest_prices, today=today)
 
 
-def product_price_history(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def product_price_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DAY
+) -> DataFrame:
     """Every price period with its product and look-back flags."""
-    return graph_lake(spark, data_dir).compute(history.product_price_history, today=today)
+    return graph_lake(spark, data_dir, warehouse_dir).compute(history.product_price_history, today=today)
 
 
-def quarterly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_price_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Price rises and falls per quarter, for generics and brands."""
-    return Lake(spark, data_dir).get(history.quarterly_price_changes)
+    return open_lake(spark, data_dir, warehouse_dir).get(history.quarterly_price_changes)
 
 
-def pack_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_pricing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The last acquisition price and the retail price of each package."""
-    return Lake(spark, data_dir).get(packs.pack_pricing)
+    return open_lake(spark, data_dir, warehouse_dir).get(packs.pack_pricing)
 
 
-def pack_pricing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_pricing_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every acquisition price of each package beside its retail price."""
-    return Lake(spark, data_dir).get(packs.pack_pricing_history)
+    return open_lake(spark, data_dir, warehouse_dir).get(packs.pack_pricing_history)
 
 
 def retail_price_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw retail price list."""
-    return Lake(spark, data_dir, warehouse_dir).store(packs.retail_prices).get(packs.retail_prices)
+    return open_lake(spark, data_dir, warehouse_dir).store(packs.retail_prices).get(packs.retail_prices)
 
 
 def billing_sheets_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of the three billing sheets, and give each package its payment limit."""
-    return Lake(spark, data_dir, warehouse_dir).store(*billing.BILLING_TABLES).get(billing.package_payment_limits)
+    return open_lake(spark, data_dir, warehouse_dir).store(*billing.BILLING_TABLES).get(billing.package_payment_limits)
 
 
-def product_billing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_billing_codes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The J codes under which products are billed."""
-    return Lake(spark, data_dir).get(billing.product_billing_codes)
+    return open_lake(spark, data_dir, warehouse_dir).get(billing.product_billing_codes)
+
+
+def acquisition_price_index(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """A chained weekly index of generic and of brand acquisition prices."""
+    return open_lake(spark, data_dir, warehouse_dir).get(markets.acquisition_price_index)
+
+
+def generic_competition(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How many generics each clinical product has, how cheap they are, and until when its brand is protected."""
+    return open_lake(spark, data_dir, warehouse_dir).keep(ndc_to_product).get(markets.generic_competition)
+
+
+def pricing_marts_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery_dir: str | None = None
+) -> DataFrame:
+    """Build the price history and both pricing marts, and replace their last delivery with sorted files."""
+    return deliver_pricing(open_lake(spark, data_dir, warehouse_dir), delivery_dir or new_folder(spark, "delivery"))

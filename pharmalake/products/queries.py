@@ -2,42 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.job_lakes import graph_lake, open_lake
 from pharmalake.products import lookups, marts, substances
-from pharmalake.terminology.graph_lake import graph_lake
 
 
-def product_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The names, brand, ingredients, dose form and strength of every drug product."""
-    return graph_lake(spark, data_dir).get(marts.product_sheet)
+    return graph_lake(spark, data_dir, warehouse_dir).get(marts.product_sheet)
 
 
-def product_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_synonyms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All names in use for each prescribable product."""
-    return Lake(spark, data_dir).get(marts.product_synonyms)
+    return open_lake(spark, data_dir, warehouse_dir).get(marts.product_synonyms)
 
 
-def brand_related_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_related_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The brand and generic packages that correspond to each brand product."""
-    return Lake(spark, data_dir).get(marts.brand_related_ndcs)
+    return open_lake(spark, data_dir, warehouse_dir).get(marts.brand_related_ndcs)
 
 
-def product_excipients(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_excipients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The inactive ingredients of label products, with preservatives flagged."""
-    return Lake(spark, data_dir).get(substances.product_excipients)
+    return open_lake(spark, data_dir, warehouse_dir).get(substances.product_excipients)
 
 
-def ndc_gluten_dye_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_gluten_dye_flags(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which packages contain gluten sources or dyes."""
-    return Lake(spark, data_dir).get(substances.ndc_gluten_dye_flags)
+    return open_lake(spark, data_dir, warehouse_dir).get(substances.ndc_gluten_dye_flags)
 
 
 def substance_registry_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw substance table, and list the substances with their gluten and dye flags."""
-    lake = Lake(spark, data_dir, warehouse_dir)
+    lake = open_lake(spark, data_dir, warehouse_dir)
     return lake.store(*substances.REGISTRY_TABLES).get(substances.registered_substances)
 
 
 def lookup_lists_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the five lookup tables, and tell which of their lines were accepted."""
-    return Lake(spark, data_dir, warehouse_dir).store(*lookups.LOOKUP_TABLES).get(lookups.lookup_list_lines)
+    return open_lake(spark, data_dir, warehouse_dir).store(*lookups.LOOKUP_TABLES).get(lookups.lookup_list_lines)

@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.job_lakes import graph_lake, open_lake
 from pharmalake.quality import suites
-from pharmalake.terminology.graph_lake import graph_lake
 from pharmalake.terminology.package_codes import ndc_to_product
-from pharmalake.terminology.products import clinical_product_ingredients
+from pharmalake.terminology.products import clinical_product_components, clinical_product_ingredients
 
 
-def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The identifiers and codes that fail a not-null, uniqueness, code list or parent test."""
-    return Lake(spark, data_dir).get(suites.failed_core_tests)
+    return open_lake(spark, data_dir, warehouse_dir).get(suites.failed_core_tests)
 
 
-def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The values in cost reports, the 340B workbook and the shortage list that fail a test."""
-    return Lake(spark, data_dir).get(suites.failed_source_tests)
+    return open_lake(spark, data_dir, warehouse_dir).get(suites.failed_source_tests)
 
 
-def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The values in terminology models, price periods and marts that fail a test."""
-    return graph_lake(spark, data_dir).keep(ndc_to_product, clinical_product_ingredients).get(suites.failed_model_tests)
+    lake = graph_lake(spark, data_dir, warehouse_dir).keep(ndc_to_product, clinical_product_components)
+    return lake.keep(clinical_product_ingredients).get(suites.failed_model_tests)

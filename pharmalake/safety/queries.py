@@ -2,42 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.job_lakes import graph_lake, open_lake
 from pharmalake.safety import hazard_classes, recalls, shortages
-from pharmalake.terminology.graph_lake import graph_lake
 from pharmalake.terminology.package_codes import ndc_to_product
 
 
-def recall_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The package codes that recalls mention or list."""
-    return Lake(spark, data_dir).get(recalls.recall_ndcs)
+    return open_lake(spark, data_dir, warehouse_dir).get(recalls.recall_ndcs)
 
 
-def recall_excipients(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_excipients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ingredients of every package beside the recalls of its product."""
-    return graph_lake(spark, data_dir).keep(recalls.recall_ndcs, ndc_to_product).get(recalls.recall_excipients)
+    lake = graph_lake(spark, data_dir, warehouse_dir)
+    return lake.keep(recalls.recall_ndcs, ndc_to_product).get(recalls.recall_excipients)
 
 
-def excipient_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def excipient_recall_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How often the products that contain each inactive ingredient were recalled."""
-    return Lake(spark, data_dir).keep(recalls.excipient_uses).get(recalls.excipient_recall_rates)
+    return open_lake(spark, data_dir, warehouse_dir).keep(recalls.excipient_uses).get(recalls.excipient_recall_rates)
 
 
-def recall_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_class_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The predicted hazard class of recent and unclassified recalls."""
-    return Lake(spark, data_dir).get(hazard_classes.predicted_hazard_classes)
+    return open_lake(spark, data_dir, warehouse_dir).get(hazard_classes.predicted_hazard_classes)
 
 
 def shortage_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of shortages and their items, and list the shortages."""
-    return shortages.load_shortages(Lake(spark, data_dir, warehouse_dir)).get(shortages.shortages)
+    return shortages.load_shortages(open_lake(spark, data_dir, warehouse_dir)).get(shortages.shortages)
 
 
-def shortage_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The affected and available packages of each shortage."""
-    return Lake(spark, data_dir).get(shortages.shortage_ndcs)
+    return open_lake(spark, data_dir, warehouse_dir).get(shortages.shortage_ndcs)
 
 
-def shortage_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_alternatives(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The unaffected packages that could replace each drug in shortage, and the cheapest of them."""
-    return Lake(spark, data_dir).keep(shortages.shortage_ndcs, ndc_to_product).get(shortages.shortage_alternatives)
+    lake = open_lake(spark, data_dir, warehouse_dir)
+    return lake.keep(shortages.shortage_ndcs, ndc_to_product).get(shortages.shortage_alternatives)

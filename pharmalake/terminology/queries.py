@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmalake.plans.lake import Lake
+from pharmalake.plans.build import load_sources
+from pharmalake.plans.job_lakes import graph_lake, open_lake
 from pharmalake.terminology import (
     concepts,
     history,
@@ -14,106 +15,111 @@ from pharmalake.terminology import (
     prescribing,
     products,
 )
-from pharmalake.terminology.graph_lake import graph_lake
 
 
-def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingredients, forms, brands and products with their status, and each product's clinical product."""
-    return Lake(spark, data_dir).get(concepts.concept_catalog)
+    return open_lake(spark, data_dir, warehouse_dir).get(concepts.concept_catalog)
 
 
 def concept_ids(
-    spark: SparkSession, data_dir: str, types: Sequence[str] = concepts.PRODUCTS, active_only: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    types: Sequence[str] = concepts.PRODUCTS,
+    active_only: bool = True,
 ) -> DataFrame:
     """The ids of the concepts of some term types: what a fetcher asks the class and history services about."""
-    return concepts.concept_ids(Lake(spark, data_dir).get(concepts.concepts), types, active_only)
+    return concepts.concept_ids(open_lake(spark, data_dir, warehouse_dir).get(concepts.concepts), types, active_only)
 
 
-def brand_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_ingredients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ingredient behind each brand name in use."""
-    return Lake(spark, data_dir).get(ingredients.brand_ingredients)
+    return open_lake(spark, data_dir, warehouse_dir).get(ingredients.brand_ingredients)
 
 
-def ingredient_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingredients broken into their single ingredients."""
-    return Lake(spark, data_dir).get(ingredients.ingredient_components)
+    return open_lake(spark, data_dir, warehouse_dir).get(ingredients.ingredient_components)
 
 
-def ingredient_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_strengths(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingredient strengths with their attributes as columns."""
-    return Lake(spark, data_dir).get(ingredients.ingredient_strengths)
+    return open_lake(spark, data_dir, warehouse_dir).get(ingredients.ingredient_strengths)
 
 
-def brand_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_product_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What brand products and packs contain, with each component's clinical counterpart and brand."""
-    return Lake(spark, data_dir).get(products.brand_product_components)
+    return open_lake(spark, data_dir, warehouse_dir).get(products.brand_product_components)
 
 
-def clinical_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What clinical products and packs contain, with each component's ingredient and forms."""
-    return graph_lake(spark, data_dir).get(products.clinical_product_components)
+    return graph_lake(spark, data_dir, warehouse_dir).get(products.clinical_product_components)
 
 
-def clinical_product_dose_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_dose_forms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The dose forms and dose form groups of each clinical product."""
-    return graph_lake(spark, data_dir).get(products.clinical_product_dose_forms)
+    return graph_lake(spark, data_dir, warehouse_dir).get(products.clinical_product_dose_forms)
 
 
-def clinical_product_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_ingredients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A one-row summary of each clinical product's components, dose forms and ingredients."""
-    return graph_lake(spark, data_dir).get(products.clinical_product_ingredients)
+    return graph_lake(spark, data_dir, warehouse_dir).get(products.clinical_product_ingredients)
 
 
-def clinical_product_single_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_single_ingredients(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The single ingredients of each clinical product's components."""
-    return graph_lake(spark, data_dir).get(products.clinical_product_single_ingredients).distinct()
+    return graph_lake(spark, data_dir, warehouse_dir).get(products.clinical_product_single_ingredients).distinct()
 
 
-def clinical_product_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_strengths(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How much of each single ingredient a clinical product holds."""
-    return graph_lake(spark, data_dir).get(products.clinical_product_strengths)
+    return graph_lake(spark, data_dir, warehouse_dir).get(products.clinical_product_strengths)
 
 
-def label_product_substances(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_product_substances(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The active ingredients, active moieties and inactive ingredients of label products."""
-    return Lake(spark, data_dir).get(label_substances.label_product_substances)
+    return open_lake(spark, data_dir, warehouse_dir).get(label_substances.label_product_substances)
 
 
-def ndc_to_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndc_to_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The product and clinical product of each package code."""
-    return Lake(spark, data_dir).get(package_codes.ndc_to_product)
+    return open_lake(spark, data_dir, warehouse_dir).get(package_codes.ndc_to_product)
 
 
-def all_source_ndc_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_source_ndc_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The product of each eleven-digit package code, according to any open vocabulary."""
-    return Lake(spark, data_dir).get(package_codes.all_source_ndc_products)
+    return open_lake(spark, data_dir, warehouse_dir).get(package_codes.all_source_ndc_products)
 
 
-def clinical_product_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_product_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All generic and brand package codes of each clinical product, beside its ingredients."""
-    return graph_lake(spark, data_dir).get(package_codes.clinical_product_ndcs)
+    return graph_lake(spark, data_dir, warehouse_dir).get(package_codes.clinical_product_ndcs)
 
 
-def vocabulary_ndc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_ndc_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimates of how many packages, products and concepts each vocabulary covers."""
-    return Lake(spark, data_dir).get(package_codes.vocabulary_ndc_coverage)
+    return open_lake(spark, data_dir, warehouse_dir).get(package_codes.vocabulary_ndc_coverage)
 
 
-def latest_historical_ndcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_historical_ndcs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The last product to which each package code belonged, where that is unambiguous."""
-    return Lake(spark, data_dir).get(history.latest_historical_ndcs)
+    return open_lake(spark, data_dir, warehouse_dir).get(history.latest_historical_ndcs)
 
 
-def retired_concept_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def retired_concept_resolution(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The concepts that replace each retired concept id."""
-    return Lake(spark, data_dir).get(history.retired_concept_resolution)
+    return open_lake(spark, data_dir, warehouse_dir).get(history.retired_concept_resolution)
 
 
 def ndc_history_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw table of package code periods with those in the history service's answers."""
-    return Lake(spark, data_dir, warehouse_dir).store(history.ndc_history).get(history.ndc_history)
+    return load_sources(open_lake(spark, data_dir, warehouse_dir), ["rxnorm_historical"]).get(history.ndc_history)
 
 
 def rxterms_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw tables of the prescribing vocabulary, and list the names and strengths in use."""
-    return Lake(spark, data_dir, warehouse_dir).store(*prescribing.RAW_TABLES).get(prescribing.prescribing_terms)
+    return open_lake(spark, data_dir, warehouse_dir).store(*prescribing.RAW_TABLES).get(prescribing.prescribing_terms)

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from pharmalake.cli import jobs
+from pharmalake.plans.catalog import jobs
 from pharmalake.quality.statements import statement, statement_names
 from tests.comparison import differences
 
