@@ -15,8 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pharmalake.functions.text import as_column, or_empty
 from pharmalake.llm.distributions import binomial_quantile
-from pharmalake.llm.expressions import WHITE_SPACE, bind, or_empty, words_of
+from pharmalake.llm.expressions import WHITE_SPACE, bind, words_of
 from pharmalake.storage.scratch import materialize, temporary_tables
 
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -81,8 +82,7 @@ def measure(docs: DataFrame, stratum: Column | str = "lang") -> DataFrame:
     parts = F.array(F.struct(words_of(text).alias("words"), lines.alias("lines")))
     # As the output of a generator, the counts are worked out once whatever is later asked of them.
     counts = F.inline(F.transform(parts, lambda part: _counts(text, part.words, part.lines)))
-    stratum = F.col(stratum) if isinstance(stratum, str) else stratum
-    measured = docs.select("doc_id", stratum.cast("string").alias("stratum"), counts)
+    measured = docs.select("doc_id", as_column(stratum).cast("string").alias("stratum"), counts)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return materialize(measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
 

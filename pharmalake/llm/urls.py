@@ -8,7 +8,8 @@ without a hint, so Spark broadcasts short lists and shuffles long ones, splittin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.llm.expressions import lower_ascii, or_empty
+from pharmalake.functions.text import or_empty
+from pharmalake.llm.expressions import lower_ascii
 from pharmalake.session import allow_skew_splitting
 from pharmalake.storage.scratch import materialize
 
