@@ -15,17 +15,15 @@ from pharmalake.labels.documents import list_label_bundles, list_label_folders,
 from pharmalake.operators.profile import profile_columns
 from pharmalake.payers import release as plan_release
 from pharmalake.plans.build import FAMILIES, MARTS, WEEKLY_FAMILIES, build
-from pharmalake.plans.catalog import jobs, layouts, models
+from pharmalake.plans.catalog import jobs, layouts, models, sheets
 from pharmalake.plans.export import EXPORTED_MARTS, export
 from pharmalake.plans.lake import Lake
 from pharmalake.plans.publish import publish_with_ancestors
 from pharmalake.plans.refresh import refresh
 from pharmalake.plans.views import answer_sql
-from pharmalake.pricing import billing
 from pharmalake.pricing.acquisition import load_prices, read_price_files
 from pharmalake.pricing.delivery import deliver_pricing
 from pharmalake.pricing.updates import apply_release
-from pharmalake.providers import covered_entities
 from pharmalake.safety.recalls import load_reports
 from pharmalake.session import build_session
 from pharmalake.sources.fixed_width import sas_input_fields
@@ -38,7 +36,6 @@ from pharmalake.streaming.recalls import follow_recall_reports
 from pharmalake.terminology import release as terminology_release
 
 FILE_SOURCES = "terminology drug-plans directory prices price-release recalls labels label-bundles".split()
-SHEETS = {sheet.dataset: sheet for sheet in (*covered_entities.SHEETS, *billing.SHEETS)}
 STREAMS = {"prices": follow_price_releases, "labels": follow_label_updates, "recalls": follow_recall_reports}
 
 
@@ -62,9 +59,9 @@ def _land(lake: Lake, args: argparse.Namespace) -> None:
 
 def _load_text(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Replace the raw table of a delimited dataset or a sheet with the files of its new release."""
-    if args.dataset not in SHEETS:
+    sheet = sheets().get(args.dataset)
+    if sheet is None:
         return load_release(lake.warehouse, layouts()[args.dataset], args.path, args.charset)
-    sheet = SHEETS[args.dataset]
     return profile_columns({sheet.dataset: load_files(lake.warehouse, sheet, args.path, args.charset).get(sheet.table)})
 
 
@@ -162,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--add", action="store_true", help="keep the dataset's other files, as parts of the same release")
 
     option = add(_load_text, needs="warehouse")
-    option("dataset", choices=[*layouts(), *SHEETS], metavar="dataset")
+    option("dataset", choices=[*layouts(), *sheets()], metavar="dataset")
     option("path")
     option("--charset", choices=(UTF_8, WINDOWS_1252), default=UTF_8)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pharmalake.plans.model import Model, lineage
 from pharmalake.sources.delimited import Layout
+from pharmalake.sources.sheets import Sheet
 
 SUBJECTS = """terminology classification directory products pricing labels safety payers providers households
     plans quality""".split()
@@ -18,7 +19,8 @@ def _declared() -> Iterator[object]:
     for subject in SUBJECTS:
         package = importlib.import_module(f"pharmalake.{subject}")
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            yield from vars(importlib.import_module(module.name)).values()
+            for value in vars(importlib.import_module(module.name)).values():
+                yield from value if isinstance(value, tuple) else [value]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,3 +38,7 @@ def layouts() -> dict[str, Layout]:
     known = models()
     found = {value.dataset: value for value in _declared() if isinstance(value, Layout)}
     return {name: layout for name, layout in found.items() if name in known and known[name].dataset == name}
+
+
+def sheets() -> dict[str, Sheet]:
+    return {value.dataset: value for value in _declared() if isinstance(value, Sheet)}

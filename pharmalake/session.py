@@ -30,8 +30,12 @@ def build_session(app_name: str = "pharmalake", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Apply the skew settings to a session made elsewhere, leaving those that its owner has set."""
-    for name, value in SKEW_SETTINGS.items():
+def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply settings to a session made elsewhere, leaving those that its owner has set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def allow_skew_splitting(spark: SparkSession) -> None:
+    apply_defaults(spark, SKEW_SETTINGS)

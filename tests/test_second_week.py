@@ -1,5 +1,6 @@
 """A warehouse through more than one release of its sources. All files are made up for the tests."""
 
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -13,13 +14,13 @@ from pharmalake.plans.model import mart
 from pharmalake.plans.queries import package_profiles
 from pharmalake.plans.views import answer_sql, register_views
 from pharmalake.pricing.queries import pricing_marts_delivery
-from pharmalake.quality.statements import complete
+from pharmalake.quality.statements import complete, statement
 from pharmalake.sources.landed import nadac, rxnconso, rxnrel, rxnsat
 from pharmalake.sources.releases import load_release
 from pharmalake.sources.text_files import land_files
 from pharmalake.terminology.concepts import concepts
 from tests.builders import table, write_files
-from tests.comparison import bag, connect, differences, rows_of
+from tests.comparison import bag, connect, rows_of
 
 NOW = datetime(2024, 12, 31, 5, tzinfo=UTC)
 
@@ -95,17 +96,22 @@ def test_names_follow_a_reload_and_views_are_not_stored(spark, lake):
 
 
 def test_package_profiles_join_the_marts_by_name(spark, rough_dir, rough_database):
-    expected = """
-        SELECT ndc, rxcui, rxnorm_description, fda_description,
-            (SELECT coalesce(list_sort(list_distinct(list(atc_4_code))), []) FROM product_atc_classes a
-                WHERE a.rxcui = d.rxcui) AS atc_4_codes,
-            (SELECT min(gtin14) FROM gtins WHERE ndc11 = d.ndc) AS gtin14,
-            (SELECT max(total_product) FROM pack_size WHERE ndc11 = d.ndc) AS pack_quantity,
-            (SELECT count(DISTINCT recall_number) FROM recall_ndcs WHERE ndc11 = d.ndc) AS recalls,
-            (SELECT nadac_per_unit FROM price_history p WHERE p.ndc = d.ndc AND is_last_price) AS nadac_per_unit,
-            EXISTS (FROM shortage_ndcs WHERE ndc_11 = d.ndc AND ndc_type = 'affected') AS in_shortage
-        FROM ndc_descriptions d"""
-    assert not differences(package_profiles(spark, rough_dir), rough_database.sql(complete(expected)))
+    def values(table: str, key: str, column: str, where: str = "true") -> defaultdict[str, set]:
+        found = defaultdict(set)
+        for own_key, value in rough_database.sql(statement(table)).filter(where).select(key, column).fetchall():
+            found[own_key] |= {value} - {None}
+        return found
+
+    classes, barcodes = values("product_atc_classes", "rxcui", "atc_4_code"), values("gtins", "ndc11", "gtin14")
+    sizes, recalls = values("pack_size", "ndc11", "total_product"), values("recall_ndcs", "ndc11", "recall_number")
+    prices = values("price_history", "ndc", "nadac_per_unit", "is_last_price")
+    shortages = values("shortage_ndcs", "ndc_11", "ndc_type")
+    expected = [
+        (ndc, rxcui, own, listed, sorted(classes[rxcui or ""]), min(barcodes[ndc], default=None))
+        + (max(sizes[ndc], default=None), len(recalls[ndc]), *(prices[ndc] or [None]), "affected" in shortages[ndc])
+        for ndc, rxcui, own, listed, *_ in rough_database.sql(statement("ndc_descriptions")).fetchall()
+    ]
+    assert rows_of(package_profiles(spark, rough_dir)) == bag(expected)
 
 
 def test_delivered_files_are_whole_and_sorted(spark, tiny_dir, tmp_path):
