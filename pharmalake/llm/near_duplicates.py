@@ -81,7 +81,7 @@ def _near_links(sets: DataFrame, all_texts: DataFrame, similarity: Similarity, k
     members = keep(banded.join(shared, "bucket").withColumn("neighbours", neighbours))
     hubs = keep(members.groupBy("bucket").agg(F.max(F.struct("neighbours", "id")).id.alias("hub")))
     members = members.join(hubs, "bucket").withColumn("is_hub", F.col("id") == F.col("hub"))
-    texts = keep(all_texts.join(members.select("id"), "id", "semi"))
+    texts = keep(all_texts.join(members.select("id"), "id", "semi").distinct())
 
     stars = members.select(F.col("hub").alias("cell"), "id", "n_shingles", F.col("is_hub").alias("is_probe"))
     hub_links = confirm(stars.distinct(), texts, similarity, keep)
