@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee, made of built-in functions only.
 
-`measure` counts, `calibrate` picks cutoffs on a labelled holdout, and `judge` applies them. With the stated
-confidence, the rules together reject at most the stated share of good documents, in all strata at once. That
+`measure` counts, `calibrate` picks cutoffs on a labelled holdout, and `apply_cutoffs` gives the verdicts. With the
+stated confidence, the rules together reject at most the stated share of good documents, in all strata at once. That
 speaks of documents that pass the fixed base rule, and takes the holdout's good documents to be a random sample.
 
 The bound is exact. Cutting `m` of `n` sample points off the ends of any measures leaves out a share of the
@@ -152,7 +152,9 @@ def _best_cutoffs(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES, borrow: bool = True) -> DataFrame:
+def apply_cutoffs(
+    measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES, borrow: bool = True
+) -> DataFrame:
     """Each measured row, repeated ones too, with `failed_rules`, `kept` and `guaranteed`.
 
     A measure equal to its cutoff passes. Documents whose stratum is null or has no cutoffs are judged by those of

@@ -16,7 +16,7 @@ from pharmalake.llm.near_duplicates import near_duplicate_groups
 from pharmalake.llm.packing import cut_pieces, place_pieces
 from pharmalake.llm.tokens import fit_encoder, load_tokenizer
 from pharmalake.llm.toxicity import fit_toxicity
-from pharmalake.llm.urls import ALLOW, BLOCK, index_rules, judge_urls, pattern_rules, site_rules
+from pharmalake.llm.urls import ALLOW, BLOCK, index_rules, match_urls, pattern_rules, site_rules
 from pharmalake.llm.verification import Similarity
 from pharmalake.sources.constants import constant_rows
 
@@ -53,7 +53,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, under cutoffs calibrated for each language on the labelled documents."""
     measured = quality.measure(read_table(spark, data_dir, "documents"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    judged = quality.judge(measured, quality.calibrate(measured.join(labels, "doc_id")))
+    judged = quality.apply_cutoffs(measured, quality.calibrate(measured.join(labels, "doc_id")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "guaranteed")
 
@@ -89,7 +89,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     sites = constant_rows(spark, SITES, "verdict string, host string, path string")
     patterns = constant_rows(spark, [(BLOCK, text) for text in BLOCKED_PATTERNS], "verdict string, pattern string")
-    return judge_urls(pages, index_rules(site_rules(sites).union(pattern_rules(patterns)), pages))
+    return match_urls(pages, index_rules(site_rules(sites).union(pattern_rules(patterns)), pages))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     return materialize(rarest)
 
 
-def judge_urls(pages: DataFrame, index: DataFrame, default: str = ALLOW) -> DataFrame:
+def match_urls(pages: DataFrame, index: DataFrame, default: str = ALLOW) -> DataFrame:
     """For each row of `page_id` and `url`: `host`, `path`, the deciding site `rule` or `pattern`, and `verdict`.
 
     The host follows the first '://' and is lower-cased from A to Z; the path follows it up to '?' or '#'. Site

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.llm.distributions import binomial_quantile
 from pharmalake.llm.expressions import uniform
-from pharmalake.llm.quality import calibrate, judge, measure
+from pharmalake.llm.quality import apply_cutoffs, calibrate, measure
 from pharmalake.llm.queries import document_quality
 from pharmalake.sources.constants import constant_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_id
@@ -65,7 +65,7 @@ def test_strata_get_their_own_cutoffs_and_thin_ones_borrow(spark):
     measured = constant_rows(spark, [(*case, None, False) for case in cases], HOLDOUT)
 
     def verdicts(borrow: bool) -> list[tuple]:
-        found = {row[:2]: row[-2:] for row in judge(measured, cutoffs, {"x": "x"}, borrow).collect()}
+        found = {row[:2]: row[-2:] for row in apply_cutoffs(measured, cutoffs, {"x": "x"}, borrow).collect()}
         return [found[case] for case in cases]
 
     own = [(True, True), (False, True), (True, True)]
@@ -77,8 +77,8 @@ def test_without_labels_only_the_base_rule_applies(spark):
     docs = documents(spark, [prose(random.Random(1), 50).upper(), "short", None])
     measured = measure(docs.union(docs).union(without_id(docs)))
     cutoffs = calibrate(measured.withColumn("good", F.lit(None).cast("boolean")))
-    assert Counter(row.kept for row in judge(measured, cutoffs).collect()) == {True: 3, False: 6}
-    assert not judge(measure(docs.limit(0)), cutoffs).collect()
+    assert Counter(row.kept for row in apply_cutoffs(measured, cutoffs).collect()) == {True: 3, False: 6}
+    assert not apply_cutoffs(measure(docs.limit(0)), cutoffs).collect()
 
 
 def test_junk_goes_and_good_documents_stay(spark, small_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalake.llm.queries import page_verdicts
 from pharmalake.llm.statements import SITE_VERDICTS_SQL
-from pharmalake.llm.urls import index_rules, judge_urls, pattern_rules, site_rules
+from pharmalake.llm.urls import index_rules, match_urls, pattern_rules, site_rules
 from pharmalake.sources.constants import constant_rows
 from tests.comparison import differences
 from tests.llm.corpus import with_clashes
@@ -24,7 +24,7 @@ def pages_of(spark, urls):
 
 def verdicts(spark, urls, sites=(), patterns=()) -> list[tuple]:
     pages = with_clashes(pages_of(spark, urls), "host path rule token verdict")
-    judged = judge_urls(pages, index_rules(compiled(spark, sites, patterns), pages))
+    judged = match_urls(pages, index_rules(compiled(spark, sites, patterns), pages))
     return [row[1:] for row in sorted(judged.collect())]
 
 
@@ -71,9 +71,9 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     pages = constant_rows(spark, [(1, "http://a.org/")] * 2 + [(None, "http://a.org/")], "page_id long, url string")
     index = index_rules(compiled(spark, [("block", "org", "/")] * 2), pages.limit(0))
-    assert [row.verdict for row in judge_urls(pages, index).collect()] == ["block"] * 3
-    assert [row.verdict for row in judge_urls(pages, index_rules(compiled(spark), pages)).collect()] == ["allow"] * 3
-    assert not judge_urls(pages.limit(0), index).collect()
+    assert [row.verdict for row in match_urls(pages, index).collect()] == ["block"] * 3
+    assert [row.verdict for row in match_urls(pages, index_rules(compiled(spark), pages)).collect()] == ["allow"] * 3
+    assert not match_urls(pages.limit(0), index).collect()
     with pytest.raises(PySparkException, match="verdict must be"):
         index_rules(compiled(spark, [("maybe", "org", "/")]), pages)
 
