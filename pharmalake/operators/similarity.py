@@ -3,9 +3,9 @@
 It builds on prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", WWW 2008). With every text's words ordered from rare to common, the first two words that similar
 texts share come early in both, and all others lie in the *tails* that start there. Texts meet only on such a
-pair of words, which stays rare as the vocabulary fills up, and equal tails of equally long texts are compared
-once. A pair found in a large share of the texts is followed by the few words that are commoner still, so all
-these texts collapse into a handful of tails.
+pair of words and on sizes at which both tails could still be enough, and equal tails of equally long texts are
+compared once. A pair found in a large share of the texts is followed by the few words that are commoner still,
+so all these texts collapse into a handful of tails.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,9 @@ from pharmalake.operators.joins import join_lookup, tagged_union
 from pharmalake.operators.ranking import smallest_per_key
 from pharmalake.storage.scratch import materialize
 
+# Sizes within a sixth of each other share a band.
+BANDS_PER_LOG = 6
+
 
 def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return shared / (size + other_size - shared)
@@ -55,6 +58,17 @@ def _tails(ordered: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _by_size_bands(tails: DataFrame, threshold: float, own: str, other: str) -> DataFrame:
+    """Add the band of the text's `own` size, and each band of `other` sizes with which the tail could be enough."""
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(F.greatest(size, F.lit(1))) * BANDS_PER_LOG)
+
+    size, shared = F.col("size"), F.size("tail")
+    smallest, largest = F.ceil(size * threshold - 1e-9), F.floor(shared / threshold + shared - size + 1e-9)
+    return tails.withColumn(own, band(size)).withColumn(other, F.explode(F.sequence(band(smallest), band(largest))))
+
+
 def best_word_matches(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Each `query` text with its most similar `candidate` text, if the `similarity` reaches the threshold.
 
@@ -69,17 +83,15 @@ def best_word_matches(queries: DataFrame, candidates: DataFrame, threshold: floa
     candidate_tails = (
         _tails(ordered.where(~F.col("is_query")), threshold)
         .groupBy(*tail_key)
-        .agg(F.min("text"))
-        .toDF("pair", "other_tail", "other_size", "candidate")
+        .agg(F.min("text").alias("candidate"))
     )
-    sizes = F.col("size"), F.col("other_size")
-    at_best = _jaccard(F.least(F.size("tail"), F.size("other_tail")), *sizes)
-    similarity = _jaccard(F.size(F.array_intersect("tail", "other_tail")), *sizes)
+    bands = ["query_band", "candidate_band"]
+    offered = _by_size_bands(candidate_tails, threshold, *reversed(bands))
+    similarity = _jaccard(F.size(F.array_intersect("tail", "other_tail")), F.col("size"), F.col("other_size"))
     scored = (
-        query_tails.select(*tail_key)
-        .distinct()
-        .join(candidate_tails, "pair")
-        .where((at_best >= threshold) & (similarity >= threshold))
+        _by_size_bands(query_tails.select(*tail_key).distinct(), threshold, *bands)
+        .join(offered.withColumnsRenamed({"tail": "other_tail", "size": "other_size"}), ["pair", *bands])
+        .where(similarity >= threshold)
         .select(*tail_key, "candidate", (-similarity).alias("negated_similarity"))
     )
     best_first = ["negated_similarity", "candidate"]
