@@ -76,7 +76,6 @@ def _examples(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(drawn(0).union(drawn(1))), "doc_id")
         .select("text", "label", "weight", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
         .distinct()
     )
 
