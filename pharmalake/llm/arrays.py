@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import pharmalake
+from pharmalake.session import apply_defaults
 
 # Tasks carry the helpers that they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(pharmalake)
@@ -20,6 +21,11 @@ cloudpickle.register_pickle_by_value(pharmalake)
 SLICE_BYTES = 2**20
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of an Arrow batch, in the JVM and in Python, and gains nothing from a large one."""
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)})
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts and their offsets. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmalake.llm.arrays import per_row, sliced, text_function, utf8
+from pharmalake.llm.arrays import per_row, prefer_small_batches, sliced, text_function, utf8
 from pharmalake.llm.context_tree import MAX_ORDER, ContextTree, gram_keys
 from pharmalake.llm.expressions import uniform
 
@@ -68,6 +68,7 @@ def fit_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang") != "")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

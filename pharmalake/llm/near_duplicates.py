@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pharmalake.llm.arrays import mix, per_row, text_function
+from pharmalake.llm.arrays import mix, per_row, prefer_small_batches, text_function
 from pharmalake.llm.components import connected_components
 from pharmalake.llm.superminhash import band_keys, band_width_for, shingle_sets, signatures
 from pharmalake.llm.verification import Similarity, confirm
@@ -30,6 +30,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     than `doc_id` and `text` are ignored.
     """
     allow_skew_splitting(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     with temporary_tables(docs.sparkSession) as keep:
         sketches = keep(texts.select("id", _sketch(similarity).alias("sketch")).select("id", "sketch.*"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pharmalake.llm.arrays import offsets_of, per_row, sliced, spans, text_function, utf8
+from pharmalake.llm.arrays import offsets_of, per_row, prefer_small_batches, sliced, spans, text_function, utf8
 from pharmalake.llm.pre_tokens import IDS, PreTokenTable, Splitter, encode_each
 
 # Longer pre-tokens are encoded whenever they occur. With the numbers of entries, this bounds both tiers in bytes.
@@ -105,6 +105,7 @@ def fit_encoder(docs: DataFrame, tokenizer: Tokenizer, table_entries: int = 2**1
 
     It is exact for any other text too, so one encoder can serve many batches of a corpus.
     """
+    prefer_small_batches(docs.sparkSession)
     splitter, context = Splitter.of(tokenizer), docs.sparkSession.sparkContext
     shared_tokenizer = context.broadcast(tokenizer)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmalake.functions.text import or_empty
-from pharmalake.llm.arrays import text_function
+from pharmalake.llm.arrays import prefer_small_batches, text_function
 from pharmalake.llm.toxic_features import FEATURES, Lexicon, dense_features
 from pharmalake.llm.toxic_lexicon import ALL_FOLDS, FOLDS, learn_lexicon
 from pharmalake.sources.constants import constant_rows
@@ -89,6 +89,7 @@ def fit_toxicity(
     most `max_terms`. These two bound everything that is broadcast or collected. Other columns are ignored.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     with temporary_tables(spark) as keep:
         examples = keep(_examples(docs, labels, sample_size))
         for_trees = F.col("fold") != CALIBRATION_FOLD
