@@ -45,6 +45,19 @@ def _first_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(patterns, float).reshape(-1, len(demand)), np.array(bins)
 
 
+def _first_inverse(uses: np.ndarray) -> np.ndarray:
+    """The inverse of the first basis, given with a row for each size, by substitution in the order they ran out.
+
+    `np.linalg.inv` is no choice: OpenBLAS can deadlock in it once the process has forked, as it does to start Spark.
+    """
+    inverse = np.zeros(uses.shape)
+    for pattern, item in enumerate(np.argsort([np.flatnonzero(row)[-1] for row in uses])):
+        earlier = np.flatnonzero(uses[item, :pattern])
+        inverse[pattern, item] = 1
+        inverse[pattern] = (inverse[pattern] - uses[item, earlier] @ inverse[earlier]) / uses[item, pattern]
+    return inverse
+
+
 def solve_relaxed(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and the fractional bins of each that meet the demand, by the revised simplex method.
 
@@ -54,7 +67,7 @@ def solve_relaxed(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarra
     # Slightly uneven demands rule out the ties on which the method could cycle.
     demand = demand + (demand > 0) * np.random.default_rng(0).uniform(1e-4, 1e-3, capacity) * max(1, demand.max() / 1e6)
     basis, bins = _first_basis(demand)
-    inverse = np.linalg.inv(basis[:, wanted].T)
+    inverse = _first_inverse(basis[:, wanted].T)
     least, prices = demand @ np.arange(1, capacity + 1) / capacity, np.zeros(capacity)
 
     while bins.sum() > least * (1 + gap):

@@ -1,5 +1,7 @@
 import itertools
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -57,6 +59,19 @@ def test_a_plan_holds_exactly_the_demand(most):
         assert all(pattern @ np.arange(1, capacity + 1) <= capacity for pattern, _ in plan)
 
 
+def test_planning_ends_in_a_process_that_has_forked(pytestconfig):
+    script = """
+import os
+import numpy as np
+from pharmalake.llm.cutting_stock import plan_bins
+
+if os.fork() == 0:
+    os._exit(0)
+plan_bins(np.full(512, 40))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 def test_sequences_give_back_every_document(spark, tokenizer, encoder):
     rng = random.Random(4)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(rng, 20_000), *(prose(rng, rng.randrange(60)) for _ in range(200))]
