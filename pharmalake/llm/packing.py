@@ -3,14 +3,18 @@
 A document is cut only where it is longer than a sequence. The histogram of the pieces' lengths is all that the
 planner sees; it answers with patterns and how many sequences follow each. The n-th piece of a length then takes
 the n-th place of that length, which every task can work out for itself.
+
+Sequences are numbered so that a trainer can read them in order: any stretch holds the patterns in their overall
+proportions, and the copies of a repeated document lie far apart.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmalake.llm.arrays import offsets_of, sliced, spans
@@ -56,7 +60,8 @@ def place_pieces(pieces: DataFrame, sequence_length: int, resolution: int = 512)
 
     Lengths are rounded up to one of `resolution` sizes for planning, which bounds the planner's work at the price
     of half a step of padding for each piece. Pieces of one size are ranked by a hash of `doc_id` and `start`, so the
-    result doesn't depend on partitioning; equal rows take neighbouring ranks. No pieces give no rows.
+    result doesn't depend on partitioning. Equal rows take neighbouring ranks, and a pattern deals ranks to its
+    sequences in turn, so they share a sequence only if they outnumber the pattern's. No pieces give no rows.
     """
     spark, resolution = pieces.sparkSession, min(resolution, sequence_length)
     size = F.ceil(F.col("length") * resolution / sequence_length).alias("size")
@@ -70,9 +75,10 @@ def place_pieces(pieces: DataFrame, sequence_length: int, resolution: int = 512)
     shards = max(MIN_SHARDS, math.ceil(demand.max() / PIECES_PER_SHARD))
 
     # The plan has a few patterns for each size at most, whatever the number of pieces.
-    places = F.broadcast(_places(spark, plan_bins(demand)))
+    plan = plan_bins(demand)
+    places = F.broadcast(_places(spark, plan))
     nth = F.col("rank") - F.col("first_rank")
-    sequence_id = F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))
+    sequence_id = scattered(F.col("first_sequence") + nth % F.col("sequences"), sum(count for _, count in plan))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     return (
         _ranked(stored, shards)
@@ -84,6 +90,13 @@ def place_pieces(pieces: DataFrame, sequence_length: int, resolution: int = 512)
     )
 
 
+def scattered(position: Column, total: int) -> Column:
+    """A permutation of the numbers below `total`. Steps of the golden ratio spread any run of neighbours evenly."""
+    golden = int(total * (math.sqrt(5) - 1) / 2)
+    step = next(step for step in itertools.count(golden) if math.gcd(step, total) == 1)
+    return (position.cast("decimal(19,0)") * step % max(total, 1)).cast("long")
+
+
 def _ranked(pieces: DataFrame, shards: int) -> DataFrame:
     """Number the pieces of each size from 0. Shards count for themselves, so no task gets all pieces of a size."""
     sharded = pieces.withColumn("shard", F.pmod("draw", F.lit(shards)))
@@ -94,15 +107,15 @@ def _ranked(pieces: DataFrame, shards: int) -> DataFrame:
 
 
 def _places(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame:
-    """For each pattern and size in it: the ranks that it takes, and its first sequence."""
+    """For each pattern and size in it: the ranks that it takes, and the sequences that they go to."""
     rows, taken, first_sequence = [], {}, 0
     for pattern, sequences in plan:
         for size in (np.flatnonzero(pattern) + 1).tolist():
-            first_rank, per_sequence = taken.get(size, 0), int(pattern[size - 1])
-            rows.append((size, first_rank, per_sequence * sequences, per_sequence, first_sequence))
-            taken[size] = first_rank + per_sequence * sequences
+            first_rank, places = taken.get(size, 0), int(pattern[size - 1]) * sequences
+            rows.append((size, first_rank, places, first_sequence, sequences))
+            taken[size] = first_rank + places
         first_sequence += sequences
-    return constant_rows(spark, rows, "size long, first_rank long, places long, per_sequence long, first_sequence long")
+    return constant_rows(spark, rows, "size long, first_rank long, places long, first_sequence long, sequences long")
 
 
 def assemble(placed: DataFrame, sequence_length: int, pad_id: int = 0, id_bytes: int = 4) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmalake.llm.cutting_stock import best_patterns, plan_bins, solve_relaxed
-from pharmalake.llm.packing import assemble, cut_pieces, place_pieces
+from pharmalake.llm.packing import assemble, cut_pieces, place_pieces, scattered
 from pharmalake.llm.pre_tokens import encode_each
 from pharmalake.llm.queries import packed_pieces
 from pharmalake.llm.tokens import fit_encoder
@@ -105,6 +105,26 @@ def test_a_hot_length_is_placed_alike_under_any_partitioning(spark):
         place_pieces(pieces, 499)
 
 
+def test_copies_are_kept_apart_and_lengths_are_mixed_along_the_sequences(spark):
+    doc_id = F.floor(F.col("id") / 3)
+    length = F.get(F.lit([10, 25, 100]), (doc_id % 3).cast("int"))
+    pieces = spark.range(9000).select(doc_id.alias("doc_id"), F.lit(0).alias("start"), length.alias("length"))
+    placed = place_pieces(pieces, 100).collect()
+    total, homes = len(filled(placed, 100)), defaultdict(list)
+    for piece in placed:
+        homes[piece.doc_id].append(piece.sequence_id)
+    assert min(np.diff(sorted(own)).min() for own in homes.values()) > total / 10
+    by_tenth = Counter((10 * piece.sequence_id // total, piece.length) for piece in placed)
+    assert list(by_tenth.values()) == pytest.approx([300] * 30, rel=0.1)
+
+
+@pytest.mark.parametrize("total", [1, 2, 6, 1000, 10**12])
+def test_scattering_gives_no_number_twice(spark, total):
+    last = spark.range(max(total - 1000, 0), total)
+    found = {row[0] for row in last.select(scattered(F.col("id"), total)).collect()}
+    assert len(found) == min(total, 1000) and 0 <= min(found) and max(found) < total
+
+
 def test_documents_are_packed_whole_and_with_little_padding(spark, tiny_dir, tokenizer):
     docs = pq.read_table(f"{tiny_dir}/documents.parquet").to_pydict()
     ids = {doc_id: [*own, 1] for doc_id, own in zip(docs["doc_id"], encode_each(tokenizer, docs["text"]))}
