@@ -54,9 +54,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns; once, even if its row was repeated."""
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group, with all its columns; once, even if its row was repeated.
+
+    Only rows that share an id are compared by text. The lists of ids are stored, so Spark knows their size: it
+    filters the texts where they lie while a list is small, and shuffles them by id beyond that.
+    """
+    groups = near_duplicate_groups(docs, similarity)
+    ids = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    set_aside = materialize(ids.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    repeated = materialize(set_aside.where("kept"))
+
+    def listed_in(listed: DataFrame, how: str) -> DataFrame:
+        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
+
+    return listed_in(set_aside, "anti").union(listed_in(repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(similarity: Similarity) -> Column:

@@ -17,7 +17,7 @@ from pharmalake.llm.verification import Similarity, confirm
 from pharmalake.sources.constants import constant_rows
 from pharmalake.storage.scratch import materialize
 from tests.comparison import differences
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_id
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashes, without_id
 
 
 def plain_set(text: str | None, width: int) -> set:
@@ -128,5 +128,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 0, 2, 3, 4]
 
 
+def test_texts_with_ids_of_their_own_are_filtered_without_a_shuffle(spark):
+    kept = drop_near_duplicates(materialize(documents(spark, ["a b", "A b", "c"])))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    final_plan, _ = plan_of(kept).split("== Initial Plan ==")
+    assert "Exchange hashpartitioning" not in final_plan
+
+
 def test_documents_match_the_statement(spark, small_dir, corpus_database):
     assert not differences(duplicate_groups(spark, small_dir), corpus_database.sql(DUPLICATE_GROUPS_SQL))
