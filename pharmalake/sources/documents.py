@@ -9,24 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pharmalake.session import apply_defaults
+
 # Tasks carry the few helpers that they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
+# A Python worker holds several copies of the batch that Spark sends it, and what is found in documents
+# takes far more room as Python objects than in Arrow.
+BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut between rows into slices with about `SLICE_BYTES` of documents."""
+    for batch in batches:
+        start = size = 0
+        for stop, document in enumerate(batch[column], 1):
+            size += document.as_buffer().size if document.is_valid else 0
+            if size >= SLICE_BYTES or stop == len(batch):
+                yield batch[start:stop]
+                start, size = stop, 0
+
 
 def parse_documents(
     frame: DataFrame, column: str, parse: Callable[[str | bytes], dict], schema: str
 ) -> DataFrame:
-    """Replace a column of documents with the fields that `parse` finds in each, one Arrow batch at a time.
+    """Replace a column of documents with the fields that `parse` finds in each, a small slice at a time.
 
-    Fields that `parse` leaves out are null, as are all fields of a null document.
+    Fields that `parse` leaves out are null, as are all fields of a null document. Unless the session sets a size
+    for Arrow batches, it is given `BATCH_BYTES`, so a task's memory follows the longest document and not their number.
     """
+    apply_defaults(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
     fields = StructType.fromDDL(schema)
     arrow_fields = pa.struct(to_arrow_schema(fields))
     kept = [field for field in frame.schema if field.name != column]
     kept_names = [field.name for field in kept]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches, column):
             found = [parse(document.as_py()) if document.is_valid else {} for document in batch[column]]
             columns = batch.select(kept_names).columns + pa.array(found, arrow_fields).flatten()
             yield pa.record_batch(columns, kept_names + fields.names)
