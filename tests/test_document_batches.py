@@ -8,6 +8,7 @@ import pytest
 from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 
 from pharmalake.labels.documents import parsed_labels
+from pharmalake.labels.queries import label_establishment_items
 from pharmalake.plans.lake import Lake
 from pharmalake.sources.documents import parse_documents
 from tests.comparison import bag, rows_of
@@ -18,6 +19,12 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LABEL_COUNT = 400
 INTERACTIONS = "x" * 50_000
 LONG_LABEL = """<document xmlns="urn:hl7-org:v3"><setId root="set {n}"/>
+<author><assignedEntity><representedOrganization><assignedEntity><assignedOrganization><assignedEntity>
+  <assignedOrganization><id extension="site {n}"/></assignedOrganization>
+  <performance><actDefinition><code code="PACK" displayName="pack"/><product><manufacturedProduct>
+    <manufacturedMaterialKind><code code="item {n}"/></manufacturedMaterialKind>
+  </manufacturedProduct></product></actDefinition></performance>
+</assignedEntity></assignedOrganization></assignedEntity></representedOrganization></assignedEntity></author>
 <section><code code="34073-7"/>{interactions}</section>
 </document>"""
 
@@ -65,6 +72,14 @@ def test_the_label_table_is_built_a_few_megabytes_at_a_time(spark, label_dir, ba
     assert max(returned.value) < 2 * MB
 
 
+def test_establishment_items_are_read_a_few_megabytes_at_a_time(spark, label_dir, batch_sizes):
+    received, _ = batch_sizes
+    assert rows_of(label_establishment_items(spark, label_dir)) == bag(
+        (f"zip {n}", f"set {n}", 2, f"site {n}", "PACK", "pack", f"item {n}") for n in range(LABEL_COUNT)
+    )
+    assert max(received.value) < 5 * MB
+
+
 def test_a_large_batch_size_of_the_session_is_kept_and_parsed_in_slices(spark, label_dir, batch_sizes):
     received, returned = batch_sizes
     spark.conf.set(BATCH_SETTING, str(64 * MB))
