@@ -11,6 +11,7 @@ from pharmalake.directory.listings import use_loaded_listings
 from pharmalake.operators.joins import tagged_union, union_all
 from pharmalake.plans.build import WATCHED_SOURCES, load_sources, stale_in, store_marts
 from pharmalake.plans.lake import Lake
+from pharmalake.plans.model import Model
 from pharmalake.plans.run_log import logged_loads, resumable_run
 from pharmalake.sources.constants import constant_rows
 
@@ -28,17 +29,24 @@ def refresh(lake: Lake, now: datetime) -> DataFrame:
     return _report(lake, run_id).select(F.lit(now.date()).alias("refresh_date"), "*")
 
 
+def _sizes(lake: Lake, *models: Model) -> dict[Model, int]:
+    """How many rows each model has. Only one that the warehouse lacks has to be read for that."""
+    counts = lake.warehouse.row_counts(*(model.table for model in models if lake.is_stored(model)))
+    stored = {row["table"]: row["count"] or 0 for row in tagged_union("table", counts).collect()}
+    return {model: stored[model.table] if model.table in stored else lake.get(model).count() for model in models}
+
+
 def _report(lake: Lake, run_id: str) -> DataFrame:
     """Each source's load before this run, whether this run loaded it, and the rows that it has stored and supplied."""
-    one, is_own = F.lit(1), F.col("run_id").eqNullSafe(run_id)
-    stored = {source: lake.get(tables[-1]).select(one.alias("stored")) for source, tables in WATCHED_SOURCES.items()}
-    flags = [F.col(flag).alias(flag.removesuffix("_ndcs")) for flag in SOURCE_FLAGS]
+    is_own = F.col("run_id").eqNullSafe(run_id)
+    sizes = _sizes(lake, product_atc_classes, *(tables[-1] for tables in WATCHED_SOURCES.values()))
+    stored = [(source, sizes[tables[-1]], 0) for source, tables in WATCHED_SOURCES.items()]
+    classified = ("rxclass", 0, sizes[product_atc_classes])
+    flagged = (F.count_if(F.col(flag) == 1).alias(flag.removesuffix("_ndcs")) for flag in SOURCE_FLAGS)
     tallies = [
-        constant_rows(lake.spark, list(zip(WATCHED_SOURCES)), "source string"),
+        constant_rows(lake.spark, [*stored, classified], "source string, stored bigint, supplied bigint"),
         logged_loads(lake.warehouse),
-        tagged_union("source", stored),
-        lake.get(ndc_sources).unpivot([], flags, "source", "supplied"),
-        lake.get(product_atc_classes).select(F.lit("rxclass").alias("source"), one.alias("supplied")),
+        lake.get(ndc_sources).agg(*flagged).unpivot([], None, "source", "supplied"),
     ]
     return (
         union_all(tallies)
@@ -46,7 +54,7 @@ def _report(lake: Lake, run_id: str) -> DataFrame:
         .agg(
             F.max(F.when(~is_own, F.col("execution_date"))).alias("last_run"),
             F.bool_or(is_own).alias("reloaded"),
-            F.count("stored").alias("stored_rows"),
-            F.count_if(F.col("supplied") == 1).alias("mart_rows"),
+            F.sum("stored").alias("stored_rows"),
+            F.sum("supplied").alias("mart_rows"),
         )
     )

@@ -37,5 +37,13 @@ def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with these settings on top, for a query that needs them while other jobs must not."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def allow_skew_splitting(spark: SparkSession) -> None:
     apply_defaults(spark, SKEW_SETTINGS)

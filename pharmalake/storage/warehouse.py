@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pharmalake.session import session_with
 from pharmalake.storage import folders
 
 log = logging.getLogger(__name__)
 
 FULL, ADDED = "full", "added"
 
+# A Parquet file's footer holds its row count, but only Spark's V2 reader answers a count from there.
+FOOTER_COUNT_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -34,6 +38,11 @@ class Warehouse:
             raise LookupError(f"{self.root} has no table {table}")
         return self.spark.read.load(paths, "parquet", schema)
 
+    def row_counts(self, *tables: str) -> dict[str, DataFrame]:
+        """Each table's `count`, as a frame that reads only the footers of its files. It is null for an empty table."""
+        reader = Warehouse(session_with(self.spark, FOOTER_COUNT_SETTINGS), self.root)
+        return {table: reader.read(table, StructType()).groupBy().count() for table in tables}
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's current rows, newest first."""
         return [f"{self.root}/{table}/{name}" for name in self._current_writes(table)]

@@ -43,6 +43,17 @@ def test_appended_rows_last_until_the_next_replacement(spark, lake):
     assert warehouse.last_run_id("raw/numbers") == "2024.12"
 
 
+def test_current_rows_are_counted_from_footers_and_the_session_keeps_its_settings(spark, lake):
+    warehouse, settings = lake.warehouse, spark.conf.getAll
+    warehouse.replace("raw/numbers", spark.range(100))
+    warehouse.replace("raw/numbers", spark.range(8).where("id > 4"))
+    warehouse.append("raw/numbers", spark.range(2))
+    count = warehouse.row_counts("raw/numbers")["raw/numbers"]
+    assert count.collect() == [(5,)]
+    assert "PushedAggregation: [COUNT(*)]" in count._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.getAll == settings
+
+
 def test_a_run_id_must_fit_in_a_folder_name(lake):
     with pytest.raises(ValueError, match="run id"):
         lake.warehouse.next_path("raw/numbers", run_id="../2024-12-31T05:00")
