@@ -42,12 +42,8 @@ def registered_substances(registry: DataFrame, gluten_sources: DataFrame, dyes:
     return _mark_listed(_mark_listed(substances, "unii", gluten_sources, "is_gluten"), "unii", dyes, "is_dye")
 
 
-@mart(label_product_excipients, REGISTRY.table, PRESERVATIVES.table)
-def product_excipients(excipients: DataFrame, registry: DataFrame, preservatives: DataFrame) -> DataFrame:
-    """Each label product's inactive ingredients, resolved in the registry and flagged if they are preservatives.
-
-    A substance without a code is looked up by its concept id.
-    """
+def _registry_entries(registry: DataFrame, preservatives: DataFrame) -> DataFrame:
+    """The distinct registry entries that each `identifier` leads to. `found_by` tells a code from a concept id."""
     entry = {"unii": "fda_unii_code", "display_name": "fda_unii_display_name", "pubchem": "pubchem_id"}
     entries = (
         _mark_listed(registry, "rn", preservatives, "is_preservative")
@@ -55,16 +51,25 @@ def product_excipients(excipients: DataFrame, registry: DataFrame, preservatives
         .groupBy(*entry.values())
         .agg(F.max("is_preservative").cast("int").alias("preservative"))
     )
-    uncoded = registry.select(F.lit(NO_CODE), "rxcui", "unii").distinct().toDF(*SUBSTANCE_KEY, "concept_unii")
-    code = F.when(F.col("substance_unii") == NO_CODE, F.col("concept_unii")).otherwise(F.col("substance_unii"))
+    identifiers = registry.unpivot(F.col("unii").alias("fda_unii_code"), ["unii", "rxcui"], "found_by", "identifier")
+    return identifiers.distinct().join(entries, "fda_unii_code", "left")
+
+
+@mart(label_product_excipients, REGISTRY.table, PRESERVATIVES.table)
+def product_excipients(excipients: DataFrame, registry: DataFrame, preservatives: DataFrame) -> DataFrame:
+    """Each label product's inactive ingredients, resolved in the registry and flagged if they are preservatives.
+
+    A substance without a code is looked up by its concept id.
+    """
+    key, listed = ("ndc9", "ndc", "product_rxcui", *SUBSTANCE_KEY, *FLAGS), ("product_name", "substance_name")
+    is_uncoded = F.col("substance_unii") == NO_CODE
     return (
-        excipients.join(uncoded, SUBSTANCE_KEY, "left")
-        .join(entries, code == F.col("fda_unii_code"), "left")
-        .groupBy("ndc9", "ndc", "product_rxcui", *SUBSTANCE_KEY, *FLAGS, *entry.values())
-        .agg(
-            *(text_list(sorted_set(name)).alias(name) for name in ("product_name", "substance_name")),
-            F.max("preservative").alias("preservative"),
-        )
+        excipients.groupBy(*key)
+        .agg(*(text_list(sorted_set(name)).alias(name) for name in listed))
+        .withColumn("found_by", F.when(is_uncoded, "rxcui").otherwise("unii"))
+        .withColumn("identifier", F.when(is_uncoded, F.col("substance_rxcui")).otherwise(F.col("substance_unii")))
+        .join(_registry_entries(registry, preservatives), ["found_by", "identifier"], "left")
+        .select(*key, "fda_unii_code", "fda_unii_display_name", "pubchem_id", *listed, "preservative")
     )
 
 

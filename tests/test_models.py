@@ -11,9 +11,11 @@ from pharmalake.directory.descriptions import ndc_descriptions
 from pharmalake.directory.packages import directory_classes
 from pharmalake.directory.packaging import pack_size, packaging_kit_parts
 from pharmalake.plans.lake import Lake
+from pharmalake.products.substances import product_excipients
 from pharmalake.safety.recalls import recall_ndcs
 from pharmalake.safety.shortages import SHORTAGE_SITE, shortage_ndcs, shortages
 from pharmalake.sources import landed
+from pharmalake.sources.constants import constant_rows
 from pharmalake.terminology.concepts import concept_ids, concepts
 from pharmalake.terminology.history import latest_historical_ndcs
 from tests.builders import table
@@ -144,3 +146,31 @@ def test_a_shortage_listed_under_two_names_has_its_items_once(given):
     assert rows_of(lake.get(shortage_ndcs)) == bag(
         [(7, "Drug (a", " b c)", " Maker, 5 mg, vial", "00001000203", "affected")]
     )
+
+
+def test_excipients_with_null_repeated_and_ambiguous_identifiers(spark):
+    substances = [("U1", "2", "water"), ("U1", "2", "water"), ("U1", "2", "aqua"), (None, "1", None), ("1", None, "a")]
+    substances += [("NOCODE", "1", "b"), ("NOCODE", "U2", "c"), ("NOCODE", None, "d")]
+    excipients = constant_rows(
+        spark,
+        [(*substance, "000010002", "1-2", None, "drug", True, False) for substance in substances],
+        """substance_unii string, substance_rxcui string, substance_name string, ndc9 string, ndc string,
+        product_rxcui string, product_name string, active boolean, prescribable boolean""",
+    )
+    entries = [("U1", "WATER", "1", "listed"), ("U1", "WATER", "1", None), ("U1", "ICE", None, "other")]
+    entries += [("U2", None, "1", None), (None, "LOST", "1", "listed"), ("NOCODE", "NONE", "3", None)]
+    registry = constant_rows(
+        spark,
+        [(*entry, None) for entry in entries] * 2,
+        "unii string, display_name string, rxcui string, rn string, pubchem string",
+    )
+    preservatives = constant_rows(spark, [("listed",), ("listed",), (None,)], "cas_rn string")
+    found = product_excipients(excipients, registry, preservatives)
+    water, nothing = [("U1", "WATER", 1), ("U1", "ICE", None)], (None, None, None)
+    assert rows_of(found.select("substance_name", "fda_unii_code", "fda_unii_display_name", "preservative")) == bag(
+        [
+            *(("aqua | water", *entry) for entry in water),
+            *(("b", *entry) for entry in (*water, ("U2", None, None), nothing)),
+            *((name, *nothing) for name in (None, "a", "c", "d")),
+        ]
+    )

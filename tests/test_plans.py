@@ -9,7 +9,7 @@ from pharmalake.classification.queries import product_diseases
 from pharmalake.plans.build import MARTS
 from pharmalake.plans.lake import Lake
 from pharmalake.pricing.history import latest_prices, price_history
-from pharmalake.products.substances import ndc_gluten_dye_flags
+from pharmalake.products.substances import ndc_gluten_dye_flags, product_excipients
 from pharmalake.safety.recalls import recall_excipients
 from pharmalake.terminology.ingredients import ingredient_strengths
 from pharmalake.terminology.package_codes import clinical_product_ndcs, ndc_to_product
@@ -54,6 +54,12 @@ def test_branches_share_one_scan(spark, tiny_dir, model, column):
     assert sum("FileScan" in line and column in line for line in plan_of(rows).splitlines()) == 1
 
 
+def test_excipient_rows_are_grouped_once_and_looked_up_once(spark, tiny_dir, tiny_partitions):
+    plan = plan_of(Lake(spark, tiny_dir).get(product_excipients))
+    after_joining_products = plan[: plan.index("SortMergeJoin [product_rxaui")]
+    assert after_joining_products.count("Exchange") == 2
+
+
 def test_the_disease_mart_reads_narrow_copies_a_bounded_number_of_times(spark, tiny_dir):
     rows = product_diseases(spark, tiny_dir)
     rows.collect()
