rxnorm_release_load: read sound release files only once

Symptom: Every release file was read twice, once for its records and once to look for damaged or incomplete lines.
Evidence: At 10 x sf0.1 the second pass read 3,602,301 lines, a quarter of all rows read, and found nothing.
Fix: Count lines and complete records while the table is written, and search only the files where the two differ. Such a file is still read twice, and its problems are listed as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 477 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2366 -> 1943 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.10 -> 22.69 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 619 -> 519 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.69 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pharmalake.operators.joins import tagged_union, union_all
@@ -13,6 +13,7 @@ from pharmalake.plans.run_log import log_loads
 from pharmalake.sources.delimited import Layout, names
 from pharmalake.sources.landed import rxnconso, rxnrel, rxnsat
 from pharmalake.storage import folders
+from pharmalake.storage.concurrent import run_each
 
 # The fields that must be filled in the three files that the models read.
 CORE_FILES = {rxnconso: "rxcui lat rxaui sab tty code str", rxnrel: "sab", rxnsat: "atn sab"}
@@ -58,12 +59,28 @@ def _layout(table: Model) -> Layout:
     return Layout(table.name, (*table.column_types, "blank"), "|", quoted=False)
 
 
+def _required(table: Model) -> tuple[str, ...]:
+    return names((CORE_FILES | EXTRA_FILES)[table])
+
+
 def _problems(table: Model, lines: DataFrame) -> DataFrame:
     """The lines that are damaged, and so not stored, or that are stored although they lack a required field."""
-    strict = replace(_layout(table), required=names((CORE_FILES | EXTRA_FILES)[table]))
+    strict = replace(_layout(table), required=_required(table))
     return strict.refused(lines).select("file_name", "line_text", "problem")
 
 
+def _load_table(lake: Lake, table: Model, lines: DataFrame) -> DataFrame:
+    """Replace the table with the records among these lines, and return the lines' problems.
+
+    Lines and complete records are counted during the write. Only if they differ is the file searched for problems.
+    """
+    read, stored = Observation(), Observation()
+    is_complete = F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in _required(table))]))
+    records = _layout(table).parse(lines.observe(read, F.count("*").alias("lines"))).drop("blank")
+    lake.load({table: records.observe(stored, F.count_if(is_complete).alias("complete"))})
+    return _problems(table, lines.limit(0) if read.get["lines"] == stored.get["complete"] else lines)
+
+
 def load_release(lake: Lake, release_dir: str) -> DataFrame:
     """Replace the raw terminology tables with a release's files, and report what the core tables now hold."""
     present = folders.entry_names(lake.spark, release_dir)
@@ -73,8 +90,8 @@ def load_release(lake: Lake, release_dir: str) -> DataFrame:
         )
         for table in (*CORE_FILES, *(extra for extra in EXTRA_FILES if file_name(extra) in present))
     }
-    records = {table: _layout(table).parse(text).drop("blank") for table, text in lines.items()}
-    lake.load(records | {release_problems: union_all(_problems(table, text) for table, text in lines.items())})
+    problems = run_each(lake.spark, lambda table: _load_table(lake, table, lines[table]), lines)
+    lake.load({release_problems: union_all(problems)})
     log_loads(lake.warehouse, "rxnorm")
     return release_report(lake)
 

@@ -20,6 +20,7 @@ from pharmalake.safety.recalls import load_reports, reports_with_codes
 from pharmalake.safety.shortages import load_shortages, shortages
 from pharmalake.sources.fixed_width import adjacent_fields, sas_input_fields
 from pharmalake.sources.landed import landed_lines, nadac, ndc_product, recall_reports, rxnconso, scraped_pages
+from pharmalake.storage.warehouse import Warehouse
 from pharmalake.terminology import release as terminology_release
 from tests.builders import lines, table, write_files, zipped
 from tests.comparison import bag, rows_of
@@ -47,6 +48,35 @@ def test_terminology_release(lake, tmp_path):
     assert rows_of(problems) == bag([("no str",), ("wrong number of fields",)])
 
 
+@pytest.mark.parametrize(
+    ("odd_line", "problem", "stored_rows"),
+    [("", "wrong number of fields", 2), ("|" * 14, "wrong number of fields", 2), ("|" * 13, "no atn", 4)],
+)
+def test_only_release_files_with_problems_are_read_twice(lake, tmp_path, monkeypatch, odd_line, problem, stored_rows):
+    files_read, replace = [], Warehouse.replace
+
+    def recorded_replace(warehouse, name, rows, run_id=None):
+        files_read.extend(Path(path).name for path in rows.inputFiles())
+        return replace(warehouse, name, rows, run_id)
+
+    def load(attributes: str):
+        files_read.clear()
+        terminology_release.load_release(lake, write_files(tmp_path / "release", release | {"RXNSAT.RRF": attributes}))
+        return rows_of(reopened(lake).get(terminology_release.release_problems))
+
+    monkeypatch.setattr(Warehouse, "replace", recorded_replace)
+    sound = "007||||||||NDC|RXNORM|1|||\n" * 2
+    release = {"RXNCONSO.RRF": "7|ENG||||||A1||||RXNORM|IN|7|a||N||\n", "RXNREL.RRF": "||||||||||RXNORM||||||\n"}
+
+    problems = load(sound + f"{odd_line}\n" * 2)
+    assert problems == bag([(f"file:{tmp_path}/release/RXNSAT.RRF", odd_line, problem)] * 2)
+    assert lake.warehouse.read("raw/rxnsat").count() == stored_rows
+    assert sorted(files_read) == [*release, "RXNSAT.RRF", "RXNSAT.RRF"]
+
+    assert load(sound) == bag([])
+    assert sorted(files_read) == [*release, "RXNSAT.RRF"]
+
+
 def test_one_listing_with_its_shorter_layout(lake, tmp_path):
     product = "p1\t0001-0002\tBULK\t\"Café – \"\"™\"\"\t x\"" + "\t" * 10 + "\r\n"
     damaged = "p2\tcut short\r\n" + "p3" + "\t" * 14
